@@ -1,0 +1,100 @@
+"""Landing weather responses and feed deliveries as they arrive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbscore.config import DEFAULT_MODEL, DemandModel
+from curbscore.execution import concurrently
+from curbscore.functions.text import city_key
+from curbscore.model.weather import MEASUREMENTS, delivered_readings, with_marks
+from curbscore.operators.selection import last_per_key, stack
+from curbscore.sinks.outputs import Output, Outputs
+from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
+from curbscore.sources import deliveries
+from curbscore.sources.inputs import Source
+from curbscore.sources.schemas import FEED_SCHEMAS
+from curbscore.sources.weather_log import rejected_responses
+from curbscore.streaming import runner
+from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
+
+
+def stream_weather_ingest(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    model: DemandModel = DEFAULT_MODEL,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Append each arriving response exactly once to table ``accepted_responses`` or, with its raw
+    payload, to table ``rejected_responses``. Returns the outcome of every response.
+    """
+
+    def accepted(responses: DataFrame) -> DataFrame:
+        return with_marks(delivered_readings(responses), model)
+
+    outputs = Outputs.at(spark, output)
+    # Only a reject's payload is kept, so the bulk of the log is not shuffled.
+    kept_payload = F.when(F.col("temperature").isNull(), F.col("payload"))
+    responses = runner.response_stream(spark, source, options).withColumn("payload", kept_payload)
+    readings = VersionedTable(
+        outputs, "accepted_responses", accepted(responses).schema, by_day("fetched_at")
+    )
+    rejects = VersionedTable(outputs, "rejected_responses", rejected_responses(responses).schema)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        concurrently(
+            spark,
+            lambda: readings.append(accepted(batch), batch_id),
+            lambda: rejects.append(rejected_responses(batch), batch_id),
+        )
+
+    stream = runner.first_deliveries(responses, options)
+    runner.run_stream(stream, outputs, "weather_ingest", land, options)
+    return stack([readings.read(), rejects.read().withColumn("city", city_key())]).select(
+        "response_id",
+        "city",
+        F.col("reason").isNull().alias("accepted"),
+        *MEASUREMENTS,
+        "temp_marks",
+        "rain_marks",
+        "reason",
+    )
+
+
+def stream_feed_files(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Validate arriving deliveries and keep each city's newest figures in tables ``current_FEED``.
+
+    Bad lines are appended to table ``rejected_lines``. A late, older file replaces nothing.
+    """
+    outputs = Outputs.at(spark, output)
+    lines = deliveries.validate_lines(runner.read_stream(spark, source, "feed_files", options))
+    by_city = by_hash("city", options.buckets)
+    tables = {
+        feed: VersionedTable(
+            outputs, f"current_{feed}", deliveries.good_lines(lines, feed).schema, by_city
+        )
+        for feed in FEED_SCHEMAS
+    }
+    rejects = VersionedTable(outputs, "rejected_lines", deliveries.bad_lines(lines).schema)
+    newest = partial(last_per_key, keys=["city"], order_by=deliveries.NEWEST)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        upserts = [
+            partial(table.merge, deliveries.good_lines(batch, feed), newest, batch_id)
+            for feed, table in tables.items()
+        ]
+        concurrently(spark, *upserts, lambda: rejects.append(deliveries.bad_lines(batch), batch_id))
+
+    runner.run_stream(lines, outputs, "feed_files", load, options)
+    current = stack(table.read().withColumn("feed", F.lit(feed)) for feed, table in tables.items())
+    measures = deliveries.measure_list().alias("measures")
+    return current.select("feed", "city", "file_id", "exported_at", measures)
