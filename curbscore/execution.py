@@ -41,13 +41,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a part of a scan whose rows are costly to parse.
 
-    A large input already has enough splits and is returned without a shuffle.
+    A large input already has enough splits and is returned without a shuffle. A stream cannot be
+    measured, and passes the same input at rest as ``sized_like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    splits = (sized_like or scan).rdd.getNumPartitions()
+    return scan if splits >= cores else scan.repartition(cores, key)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

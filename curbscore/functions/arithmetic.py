@@ -28,8 +28,8 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def table_literal(values: Sequence, data_type: str) -> Column:
-    """A lookup array of numbers as one constant; ``F.lit`` would build an expression for each."""
+def table_literal(values: Sequence | Mapping, data_type: str) -> Column:
+    """A lookup array or map as one constant; ``F.lit`` would build an expression per entry."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
@@ -38,9 +38,9 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def checked_sum(*columns: Column | str) -> Column:
-    """Add the columns of a row; null if one of them is null or a step overflows."""
-    return reduce(F.try_add, columns)
+def checked_sum(*columns: str) -> Column:
+    """Add the named columns of a row; null if one of them is null or a step overflows."""
+    return reduce(F.try_add, map(F.col, columns))
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:

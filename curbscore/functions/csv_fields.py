@@ -25,8 +25,3 @@ def split_fields(line: Column) -> Column:
         closed.rlike(rf"\A(?:{_FIELD})++\z"),
         F.transform(F.regexp_extract_all(closed, F.lit(_FIELD), 1), _unquote),
     )
-
-
-def field_named(name: str, header: Column, fields: Column) -> Column:
-    """The field under the first header entry equal to ``name``; null if there is none."""
-    return F.get(fields, (F.array_position(header, name) - 1).cast("int"))

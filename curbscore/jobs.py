@@ -20,6 +20,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         run.demand_end_to_end,
+        run.resume_demand_run,
         run.demand_run_restart,
         run.score_matrix_job,
         ingest.population_table,

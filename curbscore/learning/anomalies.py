@@ -29,8 +29,8 @@ _MIN_SPREAD = 1.0
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
-def _spread(values: Column) -> Column:
-    quartiles = F.percentile_approx(values, [0.25, 0.75])
+def _spread(column: str) -> Column:
+    quartiles = F.percentile_approx(column, [0.25, 0.75])
     return (quartiles[1] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
 
 
@@ -42,24 +42,38 @@ def _with_daily_cycle(readings: DataFrame) -> DataFrame:
     return timed.join(F.broadcast(materialize(per_hour)), "hour", "left")
 
 
+def _city_norms(residuals: DataFrame, common_spread: Column) -> DataFrame:
+    """Each city's ``offset`` from the cycle, and the ``spread`` to expect around it.
+
+    The spread is the city's own, pulled towards the typical one, plus the doubt about an offset
+    that rests on few readings.
+    """
+    count, own_variance = F.col("readings"), F.pow("spread", 2)
+    own = materialize(
+        with_city(residuals)
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("readings"),
+            F.percentile_approx("residual", 0.5).alias("offset"),
+            _spread("residual").alias("spread"),
+        )
+    )
+    typical = overall(own, F.sum(count * own_variance) / F.sum(count))
+    variance = (count * own_variance + _SPREAD_PRIOR * typical) / (count + _SPREAD_PRIOR)
+    doubt = F.pow(common_spread, 2) / (count + _OFFSET_PRIOR)
+    offset = F.col("offset") * count / (count + _OFFSET_PRIOR)
+    return own.withColumns({"offset": offset, "spread": F.sqrt(variance + doubt)})
+
+
 def flag_anomalies(readings: DataFrame, outputs: Outputs, max_deviation: float) -> DataFrame:
     """Judge marked readings, which are read several times; see ``weather_anomalies``."""
-    temperature, rainfall, count = F.col("temperature"), F.col("rainfall_mm"), F.col("readings")
-    residual = temperature - F.col("cycle")
+    temperature, rainfall = F.col("temperature"), F.col("rainfall_mm")
     timed = _with_daily_cycle(readings)
-    possible = timed.where(temperature.between(COLDEST, HOTTEST))
-    common_spread = overall(possible, _spread(residual))
-    own = with_city(possible).groupBy("city").agg(
-        F.count("*").alias("readings"),
-        F.percentile_approx(residual, 0.5).alias("offset"),
-        _spread(residual).alias("spread"),
+    residuals = timed.where(temperature.between(COLDEST, HOTTEST)).select(
+        "city", (temperature - F.col("cycle")).alias("residual")
     )
-    variance = count * F.pow("spread", 2) + _SPREAD_PRIOR * F.pow(common_spread, 2)
-    borrowed = {
-        "offset": F.col("offset") * count / (count + _OFFSET_PRIOR),
-        "spread": F.sqrt(variance / (count + _SPREAD_PRIOR)),
-    }
-    norms = outputs.replace_table("weather_norms", own.withColumns(borrowed))
+    common_spread = F.lit(residuals.agg(_spread("residual")).first()[0])
+    norms = outputs.replace_table("weather_norms", _city_norms(residuals, common_spread))
 
     expected = F.col("cycle") + F.coalesce("offset", F.lit(0.0))
     spread = F.greatest(F.coalesce("spread", common_spread), F.lit(_MIN_SPREAD))

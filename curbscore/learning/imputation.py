@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.execution import materialize
 from curbscore.learning.linear import power_law_prediction
 from curbscore.model.demand import SCORE_COLUMNS
 from curbscore.plans.market.all_cities import score_market
@@ -32,4 +31,4 @@ def revenue_imputation(
     spark: SparkSession, source: Source, model: DemandModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Predict every city's revenue share, so that one without revenue data need not score 0."""
-    return impute_score(materialize(score_market(spark, source, model)), "revenue_score")
+    return impute_score(score_market(spark, source, model), "revenue_score")

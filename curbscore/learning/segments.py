@@ -20,7 +20,9 @@ from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sources.inputs import Source
 
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
-STARTS = 4
+STARTS = 3
+# A start ends when no centre moves by more than this part of the profiles' spread.
+_SETTLED = 0.01
 _AXES = range(len(SCORE_COLUMNS))
 
 
@@ -37,8 +39,10 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
     centres = [row.profile for row in distinct.take(segments + 1)]
     if len(centres) > segments:
         points = distinct.select(array_to_vector("profile").alias("features"), "count")
+        variance = add_up(F.var_pop(F.col("profile")[axis]) for axis in _AXES)
+        tolerance = _SETTLED * distinct.agg(F.sqrt(variance)).first()[0]
         starts = [
-            KMeans(k=segments, weightCol="count", initSteps=3, tol=1e-3, maxIter=100, seed=seed)
+            KMeans(k=segments, weightCol="count", initSteps=3, tol=tolerance, maxIter=100, seed=seed)
             for seed in range(STARTS)
         ]
         fits = concurrently(profiles.sparkSession, *(partial(s.fit, points) for s in starts))

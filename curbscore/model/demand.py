@@ -6,7 +6,7 @@ because two decimals would turn most shares into 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +37,11 @@ def _highest_per_city(scores: DataFrame) -> DataFrame:
 
 
 def shortlist_matrix(
-    shortlist: DataFrame, score_tables: Iterable[DataFrame], model: DemandModel
+    shortlist: DataFrame, scored: Mapping[str, DataFrame], model: DemandModel
 ) -> DataFrame:
-    """The scores of each shortlisted city, from ``(city, score)`` tables; gaps are null."""
-    scores = _highest_per_city(on_shortlist(stack(score_tables), shortlist, model))
+    """Each shortlisted city's highest score in each signal's scored rows; gaps are null."""
+    rows = stack(table.select("city", f"{signal}_score") for signal, table in scored.items())
+    scores = _highest_per_city(on_shortlist(rows, shortlist, model))
     return shortlist.select("city").join(scores, "city", "left")
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscore.config import DemandModel
+from curbscore.config import Clock, DemandModel
+from curbscore.functions.arithmetic import percent, table_literal
 from curbscore.operators.shares import overall, share_of_total
 
+_NO_SCORE = "hour %d has no time score"
+
 
 def hour_profile(spark: SparkSession, model: DemandModel) -> DataFrame:
     """``(hour, time_value)`` for each hour that the model gives a value."""
     is_whole = not any(isinstance(value, float) for value in model.hour_values)
-    values = F.lit(list(model.hour_values)).cast("array<long>" if is_whole else "array<double>")
+    values = table_literal(model.hour_values, "array<long>" if is_whole else "array<double>")
     hours = spark.range(0, 24, numPartitions=1).toDF("hour")
     return hours.withColumn("time_value", F.get(values, F.col("hour").cast("int"))).dropna()
 
@@ -28,12 +33,20 @@ def time_scores(spark: SparkSession, model: DemandModel) -> DataFrame:
     return score_hours(hour_profile(spark, model), model)
 
 
+def current_time_score(model: DemandModel, clock: Clock) -> Column:
+    """The score of the clock's hour as a constant. Fails at once if the hour has none."""
+    value, total = model.hour_values[clock.hour], math.fsum(filter(None, model.hour_values))
+    if value is None or total == 0:
+        raise ValueError(_NO_SCORE % clock.hour)
+    return F.round(percent(F.lit(value), F.lit(total)), model.decimals)
+
+
 def _or_fail(score: Column, hour: Column) -> Column:
-    return F.coalesce(score, F.raise_error(F.format_string("hour %d has no time score", hour)))
+    return F.coalesce(score, F.raise_error(F.format_string(_NO_SCORE, hour)))
 
 
 def time_score_at(scores: DataFrame, hour: int) -> Column:
-    """One hour's score as a value on every row. The query fails if there is none."""
+    """One hour's score in a table, as a value on every row. The query fails if there is none."""
     return _or_fail(overall(scores.where(F.col("hour") == hour), F.max("time_score")), F.lit(hour))
 
 

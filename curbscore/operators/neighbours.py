@@ -23,7 +23,7 @@ from curbscore.operators.selection import top_k
 
 ship_with_tasks(__name__)
 
-CURVES = 8
+CURVES = 5
 CHUNK_POINTS = 512
 _BITS_PER_AXIS = 20
 
@@ -56,23 +56,20 @@ def _nearest_in_chunk(chunk: pa.Table, k: int) -> pa.Table:
     points, rows = _matrix(chunk["vector"].combine_chunks()), np.arange(len(chunk))
     distances = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
     distances[rows, rows] = np.inf
-    shape = (min(k, len(rows) - 1), len(rows))
-    nearest, lengths = np.empty(shape, np.int64), np.empty(shape)
-    for turn in range(shape[0]):
-        nearest[turn] = distances.argmin(axis=1)
-        lengths[turn] = distances[rows, nearest[turn]]
-        distances[rows, nearest[turn]] = np.inf
-    return pa.table(
-        {
-            "id": chunk["id"].take(np.tile(rows, shape[0])),
-            "distance": lengths.ravel(),
-            "neighbour": chunk["id"].take(nearest.ravel()),
-        }
-    )
+    found = min(k, len(rows) - 1)
+    nearest, lengths = np.empty((len(rows), found), np.int64), np.empty((len(rows), found))
+    for turn in range(found):
+        nearest[:, turn] = distances.argmin(axis=1)
+        lengths[:, turn] = distances[rows, nearest[:, turn]]
+        distances[rows, nearest[:, turn]] = np.inf
+    neighbours = chunk["id"].combine_chunks().take(nearest.ravel())
+    finds = pa.StructArray.from_arrays([lengths.ravel(), neighbours], ["distance", "neighbour"])
+    offsets = np.arange(len(rows) + 1) * found
+    return pa.table({"id": chunk["id"], "finds": pa.ListArray.from_arrays(offsets, finds)})
 
 
 def _search_curves(points: DataFrame, k: int, curves: int, chunk_points: int) -> DataFrame:
-    """``(id, distance, neighbour)``: up to ``k`` finds per point and curve."""
+    """``(id, finds)``: up to ``k`` distances and neighbours per point and curve."""
     count, dimensions, low, high = points.agg(
         F.count("*"),
         F.max(F.size("vector")),
@@ -90,7 +87,7 @@ def _search_curves(points: DataFrame, k: int, curves: int, chunk_points: int) ->
         .groupBy("chunk")
         .applyInArrow(
             lambda table: _nearest_in_chunk(table, k),
-            f"id {id_type}, distance double, neighbour {id_type}",
+            f"id {id_type}, finds array<struct<distance double, neighbour {id_type}>>",
         )
     )
 
@@ -111,14 +108,13 @@ def nearest_neighbours(
     rows = df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     # Of many equal vectors only the first k + 1 can be anyone's neighbour.
     points = materialize(top_k(rows, ["id"], k + 1, "copy", per=["vector"]))
-    twins = points.where(F.col("copy") <= k).select(
-        "vector", F.lit(0.0).alias("distance"), F.col("id").alias("neighbour")
-    )
+    twin = F.struct(F.lit(0.0).alias("distance"), F.col("id").alias("neighbour"))
+    twins = points.groupBy("vector").agg(F.collect_list(twin).alias("finds"))
     surplus = materialize(rows.join(points.select("id"), "id", "left_anti"))
     finds = _search_curves(points.drop("copy"), k, curves, chunk_points).unionByName(
         salted_join(surplus, twins, ["vector"], "inner").drop("vector")
     )
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, k)
+    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("finds")))), 1, k)
     return (
         finds.groupBy(F.col("id").alias(key))
         .agg(nearest.alias("nearest"))

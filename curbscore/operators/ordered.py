@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
+from curbscore.functions.arithmetic import table_literal
 from curbscore.operators.joins import salted_join
 
 Aggregate = Callable[[Column | str], Column]
@@ -38,18 +39,18 @@ def _sorted_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
 
 
 def with_position(df: DataFrame, order_by: Sequence[Column | str], out: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The result's partitions are in that order."""
+    """Number all rows from 1 without gaps. The result's partitions are in that order.
+
+    Only one row count per partition is collected.
+    """
     ranges = _sorted_ranges(df, order_by)
-    spans = ranges.groupBy("_table", "_range").agg(
-        F.count("*").alias("rows"), F.max("_seq").alias("last_seq")
-    )
-    last_position = F.sum("rows").over(Window.partitionBy("_table").orderBy("_range"))
-    shift_per_range = spans.select("_range", (last_position - F.col("last_seq")).alias("_shift"))
-    return (
-        ranges.join(F.broadcast(shift_per_range), "_range")
-        .withColumn(out, F.col("_seq") + F.col("_shift"))
-        .drop("_shift", *_HELPER_COLUMNS)
-    )
+    spans = ranges.groupBy("_range").agg(F.count("*"), F.min("_seq"))
+    shifts, position = [], 1
+    for number, rows, first_seq in sorted(spans.collect()):
+        shifts += [None] * (number - len(shifts)) + [position - first_seq]
+        position += rows
+    shift = table_literal(shifts, "array<long>")[F.col("_range")]
+    return ranges.withColumn(out, F.col("_seq") + shift).drop(*_HELPER_COLUMNS)
 
 
 def with_running(

@@ -60,7 +60,7 @@ def top_k(
 def priority_union(
     lists: Mapping[str, DataFrame], key: str, size: int, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Chain lists ordered by ``pos`` and keep the first ``size`` distinct keys.
+    """Chain ``top_k`` lists, ordered by ``pos``, and keep the first ``size`` distinct keys.
 
     Returns the ``per`` columns, ``key``, ``source`` (the name of the list where the key first
     appears) and ``slot``, counted from 1.
@@ -69,5 +69,7 @@ def priority_union(
         rows.select(*per, key, F.lit(tier).alias("tier"), "pos", F.lit(name).alias("source"))
         for tier, (name, rows) in enumerate(lists.items())
     )
+    # Without groups the lists are short by nature, and merging them needs no shuffle.
+    entries = entries if per else entries.coalesce(1)
     appearances = first_per_key(entries, [*per, key], ["tier", "pos"])
     return top_k(appearances, ["tier", "pos"], size, "slot", per).drop("tier", "pos")

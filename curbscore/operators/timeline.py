@@ -76,15 +76,15 @@ def period_totals(
     instants = events.groupBy(key, F.col(event_time).alias("_time")).agg(
         *(combine(term).alias(out) for out, (combine, term) in aggregates.items())
     )
-    timeline = stack(
-        [
-            on_grid(periods.select(key, start).distinct(), start, length, is_period=True),
-            on_grid(instants, "_time", timedelta(0), is_period=False),
-        ]
-    )
+    segment = [key, "_part", "_step"]
+    parts = on_grid(periods.select(key, start).distinct(), start, length, is_period=True)
+    is_empty = (F.col("_part") == "head") & (F.col("_offset") == interval(timedelta(0)))
+    parts = parts.where(~is_empty)
+    inside = on_grid(instants, "_time", timedelta(0), is_period=False)
+    timeline = stack([parts, inside.join(parts, segment, "left_semi")])
     partial = {out: (combine, F.col(out)) for out, (combine, _) in aggregates.items()}
     return (
-        with_running(materialize(timeline), ["_offset", "_tie"], partial, [key, "_part", "_step"])
+        with_running(materialize(timeline), ["_offset", "_tie"], partial, per=segment)
         .where(F.col(start).isNotNull())
         .groupBy(key, start)
         .agg(*(combine(term).alias(out) for out, (combine, term) in partial.items()))

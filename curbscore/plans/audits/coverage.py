@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.functions.arithmetic import add_up, exact_sum
+from curbscore.execution import concurrently, materialize
+from curbscore.functions.arithmetic import add_up
 from curbscore.functions.text import city_key
 from curbscore.model.cities import on_shortlist, valid_rows
 from curbscore.model.weather import delivered_readings
@@ -50,13 +50,21 @@ def share_reconciliation(
     are ``off_shortlist`` or have ``no_city``.
     """
     feeds = scored_feeds(spark, source, model)
+    # Rounded scores are added as whole multiples of their last decimal place, which is exact.
+    per_unit = 10**model.decimals
     rows = stack(
-        scored.select(F.lit(signal), city_key(), f"{signal}_pct", f"{signal}_score").toDF(
-            "signal", "city", "pct", "score"
+        scored.select(
+            F.lit(signal).alias("signal"),
+            city_key().alias("city"),
+            F.col(f"{signal}_pct").alias("pct"),
+            F.rint(F.col(f"{signal}_score") * per_unit).alias("score"),
         )
         for signal, scored in feeds.items()
     )
-    shortlisted = on_shortlist(rows, compute_shortlist(spark, source, model), model)
+    rows, shortlist = concurrently(
+        spark, lambda: materialize(rows), lambda: materialize(compute_shortlist(spark, source, model))
+    )
+    shortlisted = on_shortlist(rows, shortlist, model)
     best = shortlisted.groupBy("signal", "city").agg(F.max(F.struct("pct", "score")).alias("best"))
     best = broadcast_if_short(best, at_most=len(feeds) * model.shortlist_size)
     is_best = F.col("best") == F.struct("pct", "score")
@@ -66,14 +74,14 @@ def share_reconciliation(
         .otherwise("repeat")
     )
 
-    def total(value: Column) -> Column:
-        return F.coalesce(exact_sum(value, DoubleType()), F.lit(0.0))
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0.0))
 
     # The copies of a city's best row form a group of their own, which then gives up one row.
     groups = (
         rows.join(best, ["signal", "city"], "left")
         .groupBy("signal", fate.alias("fate"), F.when(is_best, F.struct("city", "best")).alias("top"))
-        .agg(F.count("*").alias("rows"), *(total(F.col(n)).alias(n) for n in ("pct", "score")))
+        .agg(F.count("*").alias("rows"), *(total(n).alias(n) for n in ("pct", "score")))
     )
 
     def copies(name: str, count: Column) -> Column:
@@ -88,7 +96,7 @@ def share_reconciliation(
         .groupBy("signal", "fate")
         .agg(
             F.sum("rows").alias("row_count"),
-            total(F.col("pct")).alias("pct_sum"),
-            F.round(total(F.col("score")), model.decimals).alias("score_sum"),
+            total("pct").alias("pct_sum"),
+            (total("score") / per_unit).alias("score_sum"),
         )
     )

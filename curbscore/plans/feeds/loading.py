@@ -68,5 +68,5 @@ def feed_lines_validate(spark: SparkSession, source: Source, output: Output = No
         "feed",
         "status",
         F.when(is_ok, F.col("city")).alias("city"),
-        F.when(is_ok, deliveries.measure_list()).alias("measures"),
+        F.when(is_ok, F.col("measures")).alias("measures"),
     )

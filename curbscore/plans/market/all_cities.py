@@ -33,8 +33,8 @@ def score_market(
 ) -> DataFrame:
     """Every known city with its state, six unrounded scores and ``base_demand``.
 
-    Pages and payloads are parsed once; the result is cheap to read again. A caller that needs
-    the decoded weather log itself passes it as ``decoded``.
+    Pages and payloads are parsed once, and the result is materialized. A caller that needs the
+    decoded weather log itself passes it as ``decoded``.
     """
     cities, weather = concurrently(
         spark,
@@ -42,7 +42,7 @@ def score_market(
         lambda: current_weather(decoded or read_responses(spark, source), model),
     )
     signals = materialize(demand.with_weather_marks(cities, weather))
-    return demand.with_base_demand(demand.market_matrix(signals, model), model)
+    return materialize(demand.with_base_demand(demand.market_matrix(signals, model), model))
 
 
 def all_city_dimension(
@@ -80,8 +80,8 @@ def all_city_demand(
     clock: Clock = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Store every known city's unrounded demand, contribution and rank at the clock's hour."""
+    time_score = hours.current_time_score(model, clock)
     market = score_market(spark, source, model).select("city", "state", "base_demand")
-    time_score = hours.time_score_at(hours.time_scores(spark, model), clock.hour)
     columns = demand.demand_columns(market, time_score, model)
     ranked = demand.with_demand_rank(market).withColumns(columns)
     table = ranked.select(*market.columns, *columns, "demand_rank")

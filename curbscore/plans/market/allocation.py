@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.execution import materialize
 from curbscore.model.demand import highest_demand_first
 from curbscore.operators.apportion import capped_share, cumulative_shares, largest_remainder
 from curbscore.operators.shares import overall, share_of_total
@@ -16,7 +15,7 @@ from curbscore.sources.inputs import Source
 
 def _cities_with_demand(spark: SparkSession, source: Source, model: DemandModel) -> DataFrame:
     market = score_market(spark, source, model).select("city", "base_demand")
-    return materialize(market.where(F.col("base_demand") > 0))
+    return market.where(F.col("base_demand") > 0)
 
 
 def demand_coverage_curve(

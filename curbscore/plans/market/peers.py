@@ -31,7 +31,7 @@ def undominated_cities(
 ) -> DataFrame:
     """Find the cities that no other beats on all six signals: the winners under any weights."""
     matrix = score_market(spark, source, model).select("city", *SCORE_COLUMNS)
-    return undominated(materialize(matrix), SCORE_COLUMNS)
+    return undominated(matrix, SCORE_COLUMNS)
 
 
 def similar_cities(

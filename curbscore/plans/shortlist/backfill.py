@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
+from curbscore.execution import concurrently, materialize
 from curbscore.functions.arithmetic import exact_sum, percent
 from curbscore.functions.times import HOUR, ceil_time, hour_of_day, interval, seconds_between
-from curbscore.model import demand, hours, signals, weather
+from curbscore.model import demand, hours, weather
 from curbscore.operators.selection import last_per_key
 from curbscore.operators.shares import overall
 from curbscore.plans.shortlist import ingest
-from curbscore.plans.shortlist.scores import matrix_of, scored_feeds
+from curbscore.plans.shortlist.scores import matrix_without_weather
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sources.inputs import Source, read_input
 
@@ -56,11 +57,14 @@ def hourly_demand_backfill(
     reduced to one row per city and hour first, so the windows see only hours or the shortlist.
     """
     dimension = ingest.compute_dimension(spark, source, model)
-    scored = {"city": signals.score_city(dimension, model), **scored_feeds(spark, source, model)}
-    log = read_input(spark, source, "weather_payloads")
-    grid = _for_every_hour(matrix_of(dimension, scored, model), log)
+    decoded = ingest.shortlist_responses(spark, source, dimension, model)
+    matrix, marks = concurrently(
+        spark,
+        lambda: matrix_without_weather(spark, source, dimension, model),
+        lambda: materialize(_marks_by_hour(decoded, model)),
+    )
+    grid = _for_every_hour(matrix, read_input(spark, source, "weather_payloads"))
     grid = grid.withColumn("hour", hour_of_day(F.col("as_of"), zone))
-    marks = _marks_by_hour(ingest.shortlist_responses(spark, source, dimension, model), model)
 
     def share_of_hour(name: str, data_type: DataType) -> Column:
         total = exact_sum(F.col(name), data_type, Window.partitionBy("as_of"))

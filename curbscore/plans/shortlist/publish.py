@@ -47,7 +47,7 @@ def expected_demand_job(
 
     Stores ``final_expected_demand.csv`` in rank order, and fails if the hour has no score.
     """
-    time_score = hours.time_score_at(hours.time_scores(spark, model), clock.hour)
+    time_score = hours.current_time_score(model, clock)
     ranked = demand.rank_shortlist(compute_matrix(spark, source, model), time_score, model)
     return Outputs.at(spark, output).write(datasets.DEMAND_FILE, ranked)
 
@@ -63,7 +63,7 @@ def score_report_job(
 
     A score that a city lacks shows as null here, although the demand counts it as 0.
     """
-    time_score = hours.time_score_at(hours.time_scores(spark, model), clock.hour)
+    time_score = hours.current_time_score(model, clock)
     matrix = materialize(compute_matrix(spark, source, model))
     ranked = demand.rank_shortlist(matrix, time_score, model)
     report = demand.score_report(matrix, ranked, time_score)

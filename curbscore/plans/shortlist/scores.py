@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,32 +100,29 @@ def weather_score(
     return scored.select("city", "weather_raw_score", "weather_score")
 
 
-def matrix_of(
-    shortlist: DataFrame, scored: Mapping[str, DataFrame], model: DemandModel
+def matrix_without_weather(
+    spark: SparkSession, source: Source, dimension: DataFrame, model: DemandModel
 ) -> DataFrame:
-    """The shortlist's scores, with null gaps, from each signal's scored rows."""
-    tables = [rows.select("city", f"{signal}_score") for signal, rows in scored.items()]
-    return demand.shortlist_matrix(shortlist, tables, model)
+    """The five scores of the shortlist that do not change by the hour, materialized."""
+    scored = {"city": signals.score_city(dimension, model), **scored_feeds(spark, source, model)}
+    return materialize(demand.shortlist_matrix(dimension, scored, model))
 
 
 def compute_matrix(spark: SparkSession, source: Source, model: DemandModel) -> DataFrame:
     """The shortlist's scores, with null gaps, straight from the raw inputs."""
-    dimension, feeds = concurrently(
+    dimension = ingest.compute_dimension(spark, source, model)
+    others, weather = concurrently(
         spark,
-        lambda: ingest.compute_dimension(spark, source, model),
-        lambda: scored_feeds(spark, source, model),
+        lambda: matrix_without_weather(spark, source, dimension, model),
+        lambda: signals.score_weather(_compute_weather(spark, source, dimension, model), model),
     )
-    scored = {
-        "city": signals.score_city(dimension, model),
-        "weather": signals.score_weather(_compute_weather(spark, source, dimension, model), model),
-    }
-    return matrix_of(dimension, scored | feeds, model)
+    return others.join(weather.select("city", "weather_score"), "city", "left")
 
 
 def stored_matrix(outputs: Outputs, model: DemandModel) -> DataFrame:
     """The shortlist's scores, with null gaps, from the stored score tables."""
     scored = {signal: outputs.read(dataset) for signal, dataset in datasets.SCORES.items()}
-    return matrix_of(scored["city"], scored, model)
+    return demand.shortlist_matrix(scored["city"], scored, model)
 
 
 def store_scores(

@@ -15,8 +15,6 @@ SETTINGS = {
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

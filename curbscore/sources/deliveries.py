@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import operator
 import os
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from curbscore.execution import with_column_once
-from curbscore.functions.csv_fields import field_named, split_fields
+from curbscore.execution import spread, with_column_once
+from curbscore.files import Files
+from curbscore.functions.arithmetic import add_up, table_literal
+from curbscore.functions.csv_fields import split_fields
 from curbscore.functions.text import city_key, normalize_key, parse_double, parse_long
 from curbscore.functions.times import as_utc_time
-from curbscore.files import Files
 from curbscore.sources.inputs import TABLE_PREFIX, Source, read_input
 from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 
@@ -23,8 +22,6 @@ from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 NEWEST = ("exported_at", "file_id", "line_no")
 RAW_FOLDER = "deliveries"
 
-_MEASURE_TYPES = {f.name: f.dataType for schema in FEED_SCHEMAS.values() for f in schema.fields[1:]}
-
 
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The files in the source's ``deliveries`` folder if it has one, else its ``feed_files``."""
@@ -35,7 +32,7 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
         folder = f"{os.fspath(source).rstrip('/')}/{RAW_FOLDER}"
         if Files(spark).exists(folder):
             return read_delivery_folder(spark, folder)
-    return read_input(spark, source, "feed_files")
+    return spread(read_input(spark, source, "feed_files"), "file_id")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,101 +50,109 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line, the header included, with ``line_no`` counted from 1.
-
-    ``fields`` are the line's unquoted fields and ``header`` the trimmed, lower-cased fields of
-    the file's first line. Either is null if its quoting is broken.
-    """
+def _with_header(files: DataFrame) -> DataFrame:
     content = F.col("content")
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     first_line = F.get("lines", 0)
     header = F.when(first_line != "", F.transform(split_fields(first_line), normalize_key))
-    keys = [name for name in files.columns if name != "content"]
-    return (
-        files.select(*keys, F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header", header)
-        .select(*keys, "header", F.posexplode("lines").alias("index", "line"))
+    lines = files.withColumn("lines", F.split(text, r"\r?\n")).drop("content")
+    return lines.withColumn("header", header)
+
+
+def _one_row_per_line(files: DataFrame) -> DataFrame:
+    # With a plain posexplode, Spark splits each file again to filter out those without lines.
+    lines = (
+        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.col("line") != "")
         .withColumn("line_no", (F.col("index") + 1).cast("long"))
-        .transform(with_column_once, "fields", split_fields(F.col("line")))
-        .drop("index")
+        .drop("lines", "index")
     )
+    return with_column_once(lines, "fields", split_fields(F.col("line")))
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty line, the header included, with ``line_no`` counted from 1.
+
+    ``fields`` are the line's unquoted fields and ``header`` the trimmed, lower-cased fields of
+    the file's first line. Either is null if its quoting is broken.
+    """
+    return _one_row_per_line(_with_header(files))
 
 
 def _data_lines(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    named = files.where(F.col("file_name").isin([f"{feed}.csv" for feed in feeds]))
-    return split_lines(named).where(F.col("line_no") > 1)
+    """The data lines of the files named ``FEED.csv``, each with its ``feed``.
 
+    ``places`` says where the header has each declared column, counted from 1, or 0 if it lacks
+    it. It is worked out once per file.
+    """
+    declared = table_literal({f: FEED_SCHEMAS[f].names for f in feeds}, "map<string, array<string>>")
+    feed = F.substring_index("file_name", ".", 1)
+    places = F.transform(declared[feed], lambda name: F.array_position("header", name))
+    named = files.where(F.col("file_name").isin([f"{name}.csv" for name in feeds]))
+    layout = {"feed": feed, "places": places, "width": F.array_size("header")}
+    return _one_row_per_line(_with_header(named).withColumns(layout)).where(F.col("line_no") > 1)
 
-def _field(name: str) -> Column:
-    return field_named(name, F.col("header"), F.col("fields"))
 
+def _declared_field(index: int) -> Column:
+    """A data line's text for the feed's column at ``index``; the city is column 0."""
+    return F.get("fields", (F.get("places", index) - 1).cast("int"))
 
-def _measure(name: str) -> Column:
-    parse = parse_double if isinstance(_MEASURE_TYPES[name], DoubleType) else parse_long
-    return parse(F.trim(_field(name)))
+
+def _has_fractions(feed: str) -> bool:
+    return any(isinstance(field.dataType, DoubleType) for field in FEED_SCHEMAS[feed])
 
 
 def load_lines(files: DataFrame, feed: str) -> DataFrame:
     """Every data line of a feed's files as a typed row, with null for what cannot be read."""
+    parse = parse_double if _has_fractions(feed) else parse_long
+    measures = enumerate(measures_of(feed), start=1)
     return _data_lines(files, [feed]).select(
         "file_id",
         "line_no",
-        F.nullif(_field("city"), F.lit("")).alias("city"),
-        *(_measure(name).alias(name) for name in measures_of(feed)),
-    )
-
-
-def _status(feed: str) -> Column:
-    declared = F.array(*map(F.lit, FEED_SCHEMAS[feed].names))
-    has_columns = F.size(F.array_except(declared, "header")).eqNullSafe(0)
-    unreadable = reduce(
-        operator.or_,
-        (F.col(name).isNull() & (F.trim(_field(name)) != "") for name in measures_of(feed)),
-    )
-    return (
-        F.when(~has_columns, "missing_column")
-        .when(~F.size("fields").eqNullSafe(F.size("header")), "bad_shape")
-        .when(unreadable, "bad_number")
-        .when(F.col("city").isNull(), "no_city")
-        .otherwise("ok")
+        F.nullif(_declared_field(0), F.lit("")).alias("city"),
+        *(parse(F.trim(_declared_field(index))).alias(name) for index, name in measures),
     )
 
 
-def _per_feed(feeds: Sequence[str], value: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed, value(feed)) for feed in feeds))
-
-
 def validate_lines(files: DataFrame, feeds: Sequence[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
-    """Check every data line of the files named ``FEED.csv`` against that feed's columns.
+    """Check every data line of the files named ``FEED.csv``, for all feeds in one pass.
 
-    Returns the raw ``line``, its ``feed``, city key and typed measures, and a ``status``: the
-    first that applies of ``missing_column``, ``bad_shape``, ``bad_number`` and ``no_city``,
-    else ``ok``. All feeds are checked in one pass.
+    ``status`` is the first that applies of ``missing_column``, ``bad_shape``, ``bad_number`` and
+    ``no_city``, else ``ok``. Beside it are the raw ``line``, its ``feed`` and city key, and its
+    measures in table order, as doubles in ``measures`` and exactly in ``integers``.
     """
-    measures = [name for feed in feeds for name in measures_of(feed)]
-    values = F.struct(
-        F.substring_index("file_name", ".", 1).alias("feed"),
-        city_key(_field("city")).alias("city"),
-        *(_measure(name).alias(name) for name in measures),
+    most_measures = max(len(measures_of(feed)) for feed in feeds)
+    texts = [F.trim(_declared_field(index + 1)) for index in range(most_measures)]
+    parsed = {
+        "city": city_key(_declared_field(0)),
+        "integers": F.array(*map(parse_long, texts)),
+        "filled": add_up((text != "").eqNullSafe(True).cast("int") for text in texts),
+    }
+    has_fractions = F.col("feed").isin(list(filter(_has_fractions, feeds)))
+    numbers = F.when(has_fractions, F.array(*map(parse_double, texts))).otherwise(F.col("integers"))
+    readable = add_up(F.get("measures", i).isNotNull().cast("int") for i in range(most_measures))
+    status = (
+        F.when(~(F.array_min("places") > 0).eqNullSafe(True), "missing_column")
+        .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
+        .when(readable < F.col("filled"), "bad_number")
+        .when(F.col("city").isNull(), "no_city")
+        .otherwise("ok")
     )
-    typed = with_column_once(_data_lines(files, feeds), "values", values).select("*", "values.*")
-    status = _per_feed(feeds, _status).alias("status")
-    return typed.select(*NEWEST, "feed", status, "line", "city", *measures)
-
-
-def measure_list() -> Column:
-    """The measures of a validated line's feed as doubles, in table order."""
-    return _per_feed(
-        list(FEED_SCHEMAS), lambda feed: F.array(*measures_of(feed)).cast("array<double>")
+    return (
+        _data_lines(files, feeds)
+        .withColumns(parsed)
+        .withColumn("measures", F.slice(numbers, 1, F.array_size("places") - 1))
+        .transform(with_column_once, "status", status)
+        .select(*NEWEST, "feed", "status", "line", "city", "measures", "integers")
     )
 
 
 def good_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The validated lines of one feed that are ``ok``, with that feed's columns."""
+    """The validated lines of one feed that are ``ok``, with that feed's typed columns."""
+    values = F.col("measures" if _has_fractions(feed) else "integers")
+    measures = [F.get(values, index).alias(name) for index, name in enumerate(measures_of(feed))]
     good = lines.where((F.col("feed") == feed) & (F.col("status") == "ok"))
-    return good.select(*FEED_SCHEMAS[feed].names, *NEWEST)
+    return good.select("city", *measures, *NEWEST)
 
 
 def read_good_lines(spark: SparkSession, source: Source, feed: str) -> DataFrame:

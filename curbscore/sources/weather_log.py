@@ -35,6 +35,17 @@ def _is_faultless_object(parsed: Column) -> Column:
     return (parsed["fault"].isNull() & F.get(items, 0).isNotNull() & complete).eqNullSafe(True)
 
 
+def _read_object(payload: Column, *fields: str) -> Column:
+    """The given fields, each null if it has another type; null unless there is one valid object."""
+
+    def body_of(parsed: Column) -> Column:
+        # A field of the wrong type is a fault too. Those few payloads get a check of syntax alone.
+        is_object = _is_faultless_object(parsed) | _is_faultless_object(_parse(payload))
+        return F.when(is_object, F.get(parsed["items"], 0))
+
+    return F.transform(F.array(_parse(payload, *fields)), body_of)[0]
+
+
 def decode_responses(responses: DataFrame, with_place: bool = False) -> DataFrame:
     """Add ``temperature``, ``rainfall_mm`` and ``reason`` to every stored response.
 
@@ -46,13 +57,8 @@ def decode_responses(responses: DataFrame, with_place: bool = False) -> DataFram
     ``with_place`` adds the place that the service took the city for: ``place_id``,
     ``place_name``, and ``lat`` and ``lon`` where both are valid.
     """
-    payload, parsed, body = F.col("payload"), F.col("_parsed"), F.col("_body")
+    payload, body = F.col("payload"), F.col("_body")
     fields = [_MEASUREMENTS, _PLACE] if with_place else [_MEASUREMENTS]
-    # A field of the wrong type is a fault too. Those few payloads get a check of syntax alone.
-    is_object = _is_faultless_object(parsed) | _is_faultless_object(_parse(payload))
-    bodies = with_column_once(responses, "_parsed", _parse(payload, *fields))
-    bodies = with_column_once(bodies, "_body", F.when(is_object, F.get(parsed["items"], 0)))
-
     temperature = finite(body["main"]["temp"])
     rainfall = F.coalesce(finite(body["rain"]["1h"]), F.lit(0.0))
     columns = {
@@ -69,7 +75,8 @@ def decode_responses(responses: DataFrame, with_place: bool = False) -> DataFram
         located = lat.between(-90, 90) & lon.between(-180, 180)
         columns["lat"], columns["lon"] = F.when(located, lat), F.when(located, lon)
         columns["place_id"], columns["place_name"] = body["id"], body["name"]
-    return bodies.withColumns(columns).drop("_parsed", "_body")
+    bodies = with_column_once(responses, "_body", _read_object(payload, *fields))
+    return bodies.withColumns(columns).drop("_body")
 
 
 def read_responses(spark: SparkSession, source: Source, with_place: bool = False) -> DataFrame:

@@ -70,7 +70,7 @@ def stream_live_demand(
     latest = VersionedTable(outputs, "live_demand_weather", _LATEST_SCHEMA, by_city)
     published = VersionedTable(outputs, "live_demand", _DEMAND_SCHEMA)
     cities = materialize(standing_signals(spark, source, model))
-    time_score = hours.time_score_at(hours.time_scores(spark, model), clock.hour)
+    time_score = hours.current_time_score(model, clock)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         latest.merge(batch, weather.latest_readings, batch_id)

@@ -16,7 +16,7 @@ from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
 from curbscore.sources import deliveries
 from curbscore.sources.inputs import Source
-from curbscore.sources.schemas import FEED_SCHEMAS
+from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 from curbscore.sources.weather_log import rejected_responses
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -76,7 +76,7 @@ def stream_feed_files(
     Bad lines are appended to table ``rejected_lines``. A late, older file replaces nothing.
     """
     outputs = Outputs.at(spark, output)
-    lines = deliveries.validate_lines(runner.read_stream(spark, source, "feed_files", options))
+    lines = deliveries.validate_lines(runner.document_stream(spark, source, "feed_files", options))
     by_city = by_hash("city", options.buckets)
     tables = {
         feed: VersionedTable(
@@ -95,6 +95,13 @@ def stream_feed_files(
         concurrently(spark, *upserts, lambda: rejects.append(deliveries.bad_lines(batch), batch_id))
 
     runner.run_stream(lines, outputs, "feed_files", load, options)
-    current = stack(table.read().withColumn("feed", F.lit(feed)) for feed, table in tables.items())
-    measures = deliveries.measure_list().alias("measures")
-    return current.select("feed", "city", "file_id", "exported_at", measures)
+    return stack(
+        table.read().select(
+            F.lit(feed).alias("feed"),
+            "city",
+            "file_id",
+            "exported_at",
+            F.array(*measures_of(feed)).cast("array<double>").alias("measures"),
+        )
+        for feed, table in tables.items()
+    )

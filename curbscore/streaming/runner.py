@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curbscore.config import DemandModel
+from curbscore.execution import spread
 from curbscore.functions.times import as_instant
 from curbscore.model import weather
 from curbscore.sinks.outputs import Outputs
 from curbscore.sinks.versioned import DEFAULT_BUCKETS
-from curbscore.sources.inputs import TABLE_PREFIX, Source, locate
+from curbscore.sources.inputs import TABLE_PREFIX, Source, conform, locate
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sources.weather_log import decode_responses
 
@@ -45,17 +47,31 @@ class StreamOptions:
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def read_stream(spark: SparkSession, source: Source, name: str, options: StreamOptions) -> DataFrame:
-    """The named input's Parquet files as they arrive, with the declared schema."""
-    place = locate(spark, source, name)
-    reader = spark.readStream.option("maxFilesPerTrigger", options.max_files_per_batch)
+def _read(reader: DataFrameReader | DataStreamReader, place: str, name: str) -> DataFrame:
     if place.startswith(TABLE_PREFIX):
-        return reader.table(place.removeprefix(TABLE_PREFIX)).to(INPUT_SCHEMAS[name])
-    # The file source takes a folder or a pattern. As a pattern, a path may also be one file.
+        return conform(reader.table(place.removeprefix(TABLE_PREFIX)), name)
+    # A stream reads a folder or a pattern. As a pattern, a path may also be one file.
     folder, slash, last_part = place.rpartition("/")
     return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}{slash}{{{last_part}}}")
 
 
+def read_stream(
+    spark: SparkSession, source: Source, name: str, options: StreamOptions
+) -> DataFrame:
+    """The named input's Parquet files as they arrive, with the declared schema."""
+    reader = spark.readStream.option("maxFilesPerTrigger", options.max_files_per_batch)
+    return _read(reader, locate(spark, source, name), name)
+
+
+def document_stream(
+    spark: SparkSession, source: Source, name: str, options: StreamOptions
+) -> DataFrame:
+    """``read_stream`` for rows that must be parsed, which even a few files spread over all cores."""
+    stream = read_stream(spark, source, name, options)
+    at_rest = _read(spark.read, locate(spark, source, name), name)
+    return spread(stream, stream.columns[0], sized_like=at_rest)
+
+
 def first_deliveries(responses: DataFrame, options: StreamOptions) -> DataFrame:
     """Drop second deliveries of a response, also across batches and restarts."""
     if options.max_lateness is None:
@@ -70,7 +86,7 @@ def first_deliveries(responses: DataFrame, options: StreamOptions) -> DataFrame:
 
 def response_stream(spark: SparkSession, source: Source, options: StreamOptions) -> DataFrame:
     """The arriving weather responses, decoded; second deliveries are still among them."""
-    return decode_responses(read_stream(spark, source, "weather_payloads", options))
+    return decode_responses(document_stream(spark, source, "weather_payloads", options))
 
 
 def reading_stream(
