@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from curbscore.learning import anomalies, backtest, calibration, forecast, imputation, segments
-from curbscore.plans.audits import coverage, quality
+from curbscore.plans.audits import coverage, documents, quality
 from curbscore.plans.feeds import loading, revenue, safety
-from curbscore.plans.market import all_cities, allocation, breakdowns, peers
+from curbscore.plans.market import all_cities, allocation, breakdowns, peers, priorities
 from curbscore.plans.names import identity, matching
 from curbscore.plans.population import listing, rollout
 from curbscore.plans.shortlist import backfill, ingest, publish, run, scores
@@ -58,6 +58,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         allocation.capped_contribution,
         peers.undominated_cities,
         peers.similar_cities,
+        priorities.shortlist_review,
+        priorities.weather_poll_plan,
         readings.weather_readings,
         readings.weather_rejects,
         readings.response_time_scores,
@@ -80,9 +82,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.approx_signal_quantiles,
         coverage.source_coverage_audit,
         coverage.share_reconciliation,
+        documents.population_page_audit,
+        documents.feed_header_drift,
         matching.city_name_suggestions,
         matching.city_alias_groups,
         identity.city_identity_resolution,
+        identity.resolved_city_demand,
         backtest.rides_by_weather_marks,
         backtest.demand_backtest,
         calibration.fit_blend_weights,

@@ -36,18 +36,20 @@ def fit_blend_weights(
     stored in ``fitted_weights.json``; if all are 0, the file keeps the given model's weights.
     """
     cities = with_mean_rides(score_market(spark, source, model), read_counts(spark, source))
-    terms = [F.lit(1.0), *(F.col(f"{signal}_score") for signal in SIGNALS), F.col("mean_rides")]
+    terms = [*(F.col(f"{signal}_score") for signal in SIGNALS), F.col("mean_rides")]
     gram = gram_matrices(cities, terms, F.lit(0)).get(0, np.zeros((len(terms), len(terms))))
-    coefficients = dict(zip(SIGNALS, non_negative_least_squares(gram[1:, 1:]).tolist()))
+    coefficients = dict(zip(SIGNALS, non_negative_least_squares(gram).tolist()))
     total = sum(coefficients.values())
     weights = {s: c / total * (1 - model.time_weight) for s, c in coefficients.items() if total}
 
     fitted = replace(model, weights=weights or model.weights)
     save_model(spark, fitted, Outputs.at(spark, output).path(WEIGHTS_FILE))
-    return spark.createDataFrame(
-        [(s, coefficients[s], weights.get(s), int(gram[0, 0])) for s in SIGNALS],
-        "signal string, coefficient double, weight double, cities long",
-    )
+    rows = [
+        {"signal": signal, "coefficient": coefficient, "weight": weights.get(signal)}
+        for signal, coefficient in coefficients.items()
+    ]
+    fit = table_literal(rows, "array<struct<signal string, coefficient double, weight double>>")
+    return cities.agg(F.count("*").alias("cities")).select(F.inline(fit), "cities")
 
 
 def fit_hour_profile(

@@ -86,7 +86,9 @@ def train_ride_model(
     factors = np.exp(design @ fit_effects(cells, design, _RIDGE, tolerance=1e-5)).tolist()
 
     exposure = F.col("counts") * table_literal(factors, "array<double>")[F.col("cell")]
-    counted = cells.groupBy("city").agg(F.sum("rides").alias("rides"), F.sum(exposure).alias("exposure"))
+    counted = cells.groupBy("city").agg(
+        F.sum("rides").alias("rides"), F.sum(exposure).alias("exposure")
+    )
     cities = materialize(
         signals.join(counted, "city", "full")
         .withColumn("observed", F.col("rides") / F.col("exposure"))

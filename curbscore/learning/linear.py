@@ -76,7 +76,8 @@ def power_law_prediction(
             held_out = fold_key is not None and key // patterns == own_fold
             if key & pattern == pattern and not held_out:
                 gram += grams[key]
-        return _ridge_fit(gram, [0, *(bit + 1 for bit in range(len(features)) if pattern >> bit & 1)])
+        used = [bit + 1 for bit in range(len(features)) if pattern >> bit & 1]
+        return _ridge_fit(gram, [0, *used])
 
     models = [fit(*divmod(key, patterns)) for key in range(folds * patterns)]
     own = table_literal(models, "array<array<double>>")[group]

@@ -41,10 +41,8 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
         points = distinct.select(array_to_vector("profile").alias("features"), "count")
         variance = add_up(F.var_pop(F.col("profile")[axis]) for axis in _AXES)
         tolerance = _SETTLED * distinct.agg(F.sqrt(variance)).first()[0]
-        starts = [
-            KMeans(k=segments, weightCol="count", initSteps=3, tol=tolerance, maxIter=100, seed=seed)
-            for seed in range(STARTS)
-        ]
+        settings = {"weightCol": "count", "initSteps": 3, "tol": tolerance, "maxIter": 100}
+        starts = [KMeans(k=segments, seed=seed, **settings) for seed in range(STARTS)]
         fits = concurrently(profiles.sparkSession, *(partial(s.fit, points) for s in starts))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]

@@ -1 +1 @@
-"""The demand model as functions from DataFrames to DataFrames, without reads or writes."""
+"""The demand model as functions from DataFrames to DataFrames, apart from inputs and outputs."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.config import SIGNALS, DemandModel
+from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent, weighted_sum
 from curbscore.model.cities import on_shortlist
 from curbscore.model.signals import score_city, score_weather
@@ -30,7 +31,7 @@ SCORE_COLUMNS = (
 )
 
 
-def _highest_per_city(scores: DataFrame) -> DataFrame:
+def highest_per_city(scores: DataFrame) -> DataFrame:
     """Turn stacked score tables into one row per city: one shuffle in place of a join each."""
     highest = [F.max(name).alias(name) for name in scores.columns if name != "city"]
     return scores.groupBy("city").agg(*highest)
@@ -41,7 +42,7 @@ def shortlist_matrix(
 ) -> DataFrame:
     """Each shortlisted city's highest score in each signal's scored rows; gaps are null."""
     rows = stack(table.select("city", f"{signal}_score") for signal, table in scored.items())
-    scores = _highest_per_city(on_shortlist(rows, shortlist, model))
+    scores = highest_per_city(on_shortlist(rows, shortlist, model))
     return shortlist.select("city").join(scores, "city", "left")
 
 
@@ -84,29 +85,26 @@ def demand_contribution(demand: DataFrame, model: DemandModel) -> DataFrame:
     return demand.select("city", F.round(share, model.decimals).alias("contribution"))
 
 
-def with_feed_shares(dimension: DataFrame, scored_feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Give every city its highest unrounded share in each feed, as that signal's score."""
+def feed_shares(scored_feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each city's highest unrounded share in each feed, as that signal's score."""
     shares = stack(
         scored.select("city", F.col(f"{signal}_pct").alias(f"{signal}_score"))
         for signal, scored in scored_feeds.items()
     )
-    return dimension.join(_highest_per_city(keyed_by_city(shares)), "city", "left")
+    return highest_per_city(keyed_by_city(shares))
 
 
-def with_weather_marks(cities: DataFrame, weather: DataFrame) -> DataFrame:
-    """Give every city the marks of its current weather, if it has any."""
-    return cities.join(weather.select("city", "temp_marks", "rain_marks"), "city", "left")
+def market_matrix(cities: DataFrame, weather: DataFrame, model: DemandModel) -> DataFrame:
+    """Each city's state, six unrounded scores and ``base_demand``, its demand without the hour.
 
-
-def market_matrix(cities: DataFrame, model: DemandModel) -> DataFrame:
-    """State and six unrounded scores, from a dimension with feed shares and weather marks."""
-    scored = score_weather(score_city(cities, model), model)
+    ``cities`` is a dimension with its feed shares, and ``weather`` holds the current marks. Their
+    join is materialized, because the shares read it twice.
+    """
+    marks = weather.select("city", "temp_marks", "rain_marks")
+    signals = materialize(cities.join(marks, "city", "left"))
+    scored = score_weather(score_city(signals, model), model)
     unrounded = {"city_score": F.col("city_pct"), "weather_score": F.col("weather_pct")}
-    return without_gaps(scored.withColumns(unrounded).select("city", "state", *SCORE_COLUMNS))
-
-
-def with_base_demand(matrix: DataFrame, model: DemandModel) -> DataFrame:
-    """Add ``base_demand``, the part of demand that does not depend on the hour."""
+    matrix = without_gaps(scored.withColumns(unrounded).select("city", "state", *SCORE_COLUMNS))
     return matrix.withColumn("base_demand", base_demand(model.weights))
 
 

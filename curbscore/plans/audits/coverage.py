@@ -15,7 +15,7 @@ from curbscore.operators.joins import broadcast_if_short
 from curbscore.operators.selection import stack
 from curbscore.plans.population.listing import population_rows
 from curbscore.plans.shortlist.ingest import compute_shortlist
-from curbscore.plans.shortlist.scores import scored_feeds
+from curbscore.plans.shortlist.scores import FEED_SIGNALS, scored_feeds
 from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 from curbscore.sources.weather_log import read_responses
@@ -32,7 +32,7 @@ def source_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
         "in_weather": delivered_readings(read_responses(spark, source)),
         **{f"in_{feed.removesuffix('_cities')}": rows for feed, rows in feeds.items()},
     }
-    mentions = stack(rows.select("city", F.lit(flag).alias("flag")) for flag, rows in inputs.items())
+    mentions = stack(df.select("city", F.lit(flag).alias("flag")) for flag, df in inputs.items())
     return (
         keyed_by_city(mentions)
         .groupBy("city")
@@ -41,6 +41,19 @@ def source_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _feed_shares(spark: SparkSession, source: Source, model: DemandModel) -> DataFrame:
+    """Every feed row's share, and its score in whole ``points`` of the last decimal place."""
+    return stack(
+        scored.select(
+            F.lit(signal).alias("signal"),
+            city_key().alias("city"),
+            F.col(f"{signal}_pct").alias("pct"),
+            F.rint(F.col(f"{signal}_score") * 10**model.decimals).alias("points"),
+        )
+        for signal, scored in scored_feeds(spark, source, model).items()
+    )
+
+
 def share_reconciliation(
     spark: SparkSession, source: Source, model: DemandModel = DEFAULT_MODEL
 ) -> DataFrame:
@@ -49,54 +62,42 @@ def share_reconciliation(
     A shortlisted city's best row is ``used`` and its others are a ``repeat``. The remaining rows
     are ``off_shortlist`` or have ``no_city``.
     """
-    feeds = scored_feeds(spark, source, model)
-    # Rounded scores are added as whole multiples of their last decimal place, which is exact.
-    per_unit = 10**model.decimals
-    rows = stack(
-        scored.select(
-            F.lit(signal).alias("signal"),
-            city_key().alias("city"),
-            F.col(f"{signal}_pct").alias("pct"),
-            F.rint(F.col(f"{signal}_score") * per_unit).alias("score"),
-        )
-        for signal, scored in feeds.items()
-    )
     rows, shortlist = concurrently(
-        spark, lambda: materialize(rows), lambda: materialize(compute_shortlist(spark, source, model))
+        spark,
+        lambda: materialize(_feed_shares(spark, source, model)),
+        lambda: materialize(compute_shortlist(spark, source, model)),
     )
-    shortlisted = on_shortlist(rows, shortlist, model)
-    best = shortlisted.groupBy("signal", "city").agg(F.max(F.struct("pct", "score")).alias("best"))
-    best = broadcast_if_short(best, at_most=len(feeds) * model.shortlist_size)
-    is_best = F.col("best") == F.struct("pct", "score")
+    values = ("pct", "points")
+    best = on_shortlist(rows, shortlist, model).groupBy("signal", "city")
+    best = best.agg(F.max(F.struct(*values)).alias("best"))
+    best = broadcast_if_short(best, at_most=len(FEED_SIGNALS) * model.shortlist_size)
     fate = (
         F.when(F.col("city").isNull(), "no_city")
         .when(F.col("best").isNull(), "off_shortlist")
         .otherwise("repeat")
     )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0.0))
-
-    # The copies of a city's best row form a group of their own, which then gives up one row.
+    # The copies of a city's best row form a group of their own, of which one row is used.
+    top = F.when(F.col("best") == F.struct(*values), F.struct("city", "best"))
     groups = (
         rows.join(best, ["signal", "city"], "left")
-        .groupBy("signal", fate.alias("fate"), F.when(is_best, F.struct("city", "best")).alias("top"))
-        .agg(F.count("*").alias("rows"), *(total(n).alias(n) for n in ("pct", "score")))
+        .groupBy("signal", fate.alias("fate"), top.alias("top"))
+        .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in values))
     )
 
-    def copies(name: str, count: Column) -> Column:
-        sums = [(F.col(f"top.best.{n}") * count).alias(n) for n in ("pct", "score")]
-        return F.struct(F.lit(name).alias("fate"), count.cast("long").alias("rows"), *sums)
+    def copies(their_fate: str, count: Column) -> Column:
+        sums = [(F.col("top.best")[name] * count).alias(name) for name in values]
+        return F.struct(F.lit(their_fate).alias("fate"), count.cast("long").alias("rows"), *sums)
 
     split = F.array(copies("used", F.lit(1)), copies("repeat", F.col("rows") - 1))
-    whole = F.array(F.struct("fate", "rows", "pct", "score"))
+    whole = F.array(F.struct("fate", "rows", *values))
     return (
         groups.select("signal", F.inline(F.when(F.col("top").isNull(), whole).otherwise(split)))
         .where(F.col("rows") > 0)
+        .fillna(0.0, subset=values)
         .groupBy("signal", "fate")
         .agg(
             F.sum("rows").alias("row_count"),
-            total("pct").alias("pct_sum"),
-            (total("score") / per_unit).alias("score_sum"),
+            F.sum("pct").alias("pct_sum"),
+            (F.sum("points") / 10**model.decimals).alias("score_sum"),
         )
     )

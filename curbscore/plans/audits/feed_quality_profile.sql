@@ -1,6 +1,7 @@
 -- uses: feed_rows, feed_columns
 WITH cells AS (
-    SELECT feed, column_name, measures, if(isfinite(measures[place]), measures[place], NULL) AS value
+    SELECT feed, column_name, measures,
+        if(isfinite(measures[place]), measures[place], NULL) AS value
     FROM (
         SELECT feed, unnest(names) AS column_name, generate_subscripts(names, 1) AS place
         FROM feed_columns

@@ -8,7 +8,8 @@ WITH shares(signal, name, pct, score) AS (
     SELECT signal, pct, score, CASE
         WHEN coalesce(trim(name, ' '), '') = '' THEN 'no_city'
         WHEN city IS NULL THEN 'off_shortlist'
-        WHEN row_number() OVER (PARTITION BY signal, city ORDER BY pct DESC NULLS LAST) = 1 THEN 'used'
+        WHEN row_number() OVER (PARTITION BY signal, city ORDER BY pct DESC NULLS LAST) = 1
+            THEN 'used'
         ELSE 'repeat'
     END AS fate
     FROM shares LEFT JOIN city_shortlist ON city = lower(trim(name, ' '))

@@ -10,7 +10,8 @@ SELECT file_id, column_pos, column_name,
         WHEN count(value) = 0 THEN 'string'
         WHEN count(try_cast(regexp_extract(value, '^[+-]?[0-9]+$') AS BIGINT)) = count(value)
             THEN 'long'
-        WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(value) AS value_count

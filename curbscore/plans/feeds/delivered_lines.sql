@@ -18,6 +18,7 @@ WITH lines AS (
     WHERE line <> ''
 )
 SELECT *, list_transform(
-    max(fields) FILTER (line_no = 1) OVER (PARTITION BY file_id), lambda name: lower(trim(name, ' '))
+    max(fields) FILTER (line_no = 1) OVER (PARTITION BY file_id),
+    lambda name: lower(trim(name, ' '))
 ) AS header
 FROM split

@@ -3,7 +3,9 @@ WITH reports AS (
     SELECT city, exported_at, try_cast(texts AS BIGINT[]) AS figures
     FROM validated_lines
     WHERE feed = 'safety' AND status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY city, exported_at ORDER BY file_id DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY city, exported_at ORDER BY file_id DESC, line_no DESC
+    ) = 1
 ), starts AS (
     SELECT * FROM reports
     QUALIFY figures IS DISTINCT FROM lag(figures) OVER (PARTITION BY city ORDER BY exported_at)

@@ -25,7 +25,7 @@ def standing_signals(spark: SparkSession, source: Source, model: DemandModel) ->
         lambda: scored_feeds(spark, source, model),
     )
     sizes = dimension.select("city", "state", "population_L", "tourists_count_cr")
-    return demand.with_feed_shares(sizes, feeds)
+    return sizes.join(demand.feed_shares(feeds), "city", "left")
 
 
 def score_market(
@@ -41,8 +41,7 @@ def score_market(
         lambda: standing_signals(spark, source, model),
         lambda: current_weather(decoded or read_responses(spark, source), model),
     )
-    signals = materialize(demand.with_weather_marks(cities, weather))
-    return materialize(demand.with_base_demand(demand.market_matrix(signals, model), model))
+    return materialize(demand.market_matrix(cities, weather, model))
 
 
 def all_city_dimension(

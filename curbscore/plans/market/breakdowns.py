@@ -117,8 +117,9 @@ def signal_sensitivity(
     ordered = with_position(market.select("city", F.inline(F.array(*scenarios))), order, "position")
     rank = (F.col("position") - 1) % overall(market, F.count("*")) + 1
     full_rank = F.max(F.when(F.col("dropped_signal").isNull(), F.col("scenario_rank")))
+    gain = full_rank.over(Window.partitionBy("city")) - F.col("scenario_rank")
     return (
         ordered.select("dropped_signal", "city", "scenario_demand", rank.alias("scenario_rank"))
-        .withColumn("rank_gain", full_rank.over(Window.partitionBy("city")) - F.col("scenario_rank"))
+        .withColumn("rank_gain", gain)
         .where(F.col("dropped_signal").isNotNull())
     )

@@ -3,7 +3,8 @@ WITH RECURSIVE neighbours AS (
     SELECT city, other
     FROM cities_within_ten_km
     WHERE distance_km <= 3
-        AND city IN (SELECT city FROM all_city_demand) AND other IN (SELECT city FROM all_city_demand)
+        AND city IN (SELECT city FROM all_city_demand)
+        AND other IN (SELECT city FROM all_city_demand)
 ), reached(city, other) AS (
     SELECT city, other FROM neighbours
     UNION

@@ -8,19 +8,21 @@ merged with each other, so one wrong answer of the weather service cannot unite
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.functions.text import clean_label, fold_name
-from curbscore.model.cities import CITY_CELL, MIN_CELLS
-from curbscore.model.weather import delivered_readings, with_city
+from curbscore.model import cities, demand, weather
 from curbscore.operators.joins import salted_join
-from curbscore.operators.selection import first_per_key, stack
+from curbscore.operators.selection import first_per_key, last_per_key, stack
 from curbscore.operators.spelling import nearest_spelling
-from curbscore.plans.population.listing import html_table_rows
+from curbscore.plans.population.listing import html_table_rows, read_tourism
+from curbscore.plans.shortlist.scores import scored_feeds
 from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 from curbscore.sources.weather_log import read_responses
@@ -29,80 +31,126 @@ from curbscore.sources.weather_log import read_responses
 PLACEHOLDERS = ("", "unknown")
 # A name that this many of the seven inputs share is no slip of the pen.
 WIDELY_KNOWN = 4
-# A misspelling needs this many characters per edit; short names are too easily confused.
-CHARACTERS_PER_EDIT = 5
+# A misspelling needs this many characters per slip; short names are too easily confused.
+CHARACTERS_PER_SLIP = 5
+
+
+class _Mentions(NamedTuple):
+    """All that names a city, parsed once."""
+
+    list_rows: DataFrame
+    answers: DataFrame
+    feeds: dict[str, DataFrame]
+
+
+def _read_mentions(spark: SparkSession, source: Source) -> _Mentions:
+    """``answers`` holds the latest reading for each city and place that it was taken for."""
+    rows = html_table_rows(spark, source).where(F.size("cells") >= cities.MIN_CELLS)
+    decoded = read_responses(spark, source, with_place=True)
+    readings = weather.with_city(weather.delivered_readings(decoded, "place_name"))
+    answers = last_per_key(readings, ["city", "place_name"], weather.READING_ORDER)
+    return _Mentions(
+        *concurrently(
+            spark,
+            lambda: materialize(rows),
+            lambda: materialize(answers),
+            lambda: read_inputs(spark, source, FEED_SCHEMAS),
+        )
+    )
 
 
-def _only_target(pairs: DataFrame) -> DataFrame:
-    """Keep the ``(name, target)`` pairs of names that never point anywhere else."""
-    targets = pairs.groupBy("name").agg(F.min("target").alias("target"), F.max("target").alias("z"))
-    return targets.where(F.col("target") == F.col("z")).drop("z")
+def _spellings(inputs: Sequence[DataFrame]) -> DataFrame:
+    """Each ``city`` key with its folded ``name``, and in ``inputs`` a bit per input that has it."""
+    rows = stack(df.select("city", F.lit(1 << bit).alias("bit")) for bit, df in enumerate(inputs))
+    keys = keyed_by_city(rows).groupBy("city").agg(F.bit_or("bit").alias("inputs"))
+    folded = materialize(keys.withColumn("name", fold_name("city")))
+    return folded.where(~F.col("name").isin(*PLACEHOLDERS))
 
 
-def _spellings(mentions: Mapping[str, DataFrame]) -> DataFrame:
-    """``(city, name, inputs)``: each city key, folded, with one bit per input that uses it."""
-    rows = stack(
-        names.select("city", F.lit(1 << bit).alias("inputs"))
-        for bit, names in enumerate(mentions.values())
-    )
-    spellings = keyed_by_city(rows).groupBy("city").agg(F.bit_or("inputs").alias("inputs"))
-    return spellings.withColumn("name", fold_name("city")).where(~F.col("name").isin(*PLACEHOLDERS))
+def _is_listed() -> Column:
+    return F.col("inputs") % 2 == 1
 
 
-def resolve_identities(
-    labels: DataFrame, answers: DataFrame, feeds: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Map every city key to its identity; see ``city_identity_resolution`` for the columns.
+def _folded_pairs(df: DataFrame, name: Column | str, target: Column | str) -> DataFrame:
+    return materialize(df.select(fold_name(name).alias("name"), fold_name(target).alias("target")))
 
-    ``labels`` holds the raw ``label`` of each list row, and ``answers`` each ``city`` asked of
-    the weather service with the ``place_name`` it answered for.
-    """
-    listed = labels.select(clean_label("label").alias("city"))
-    spellings = materialize(_spellings({"population": listed, "weather": answers, **feeds}))
-    is_listed, input_count = F.col("inputs") % 2 == 1, F.bit_count("inputs")
-    answered = answers.select(fold_name("city").alias("name"), fold_name("place_name").alias("target"))
+
+def _unambiguous(pairs: DataFrame) -> DataFrame:
+    """Keep the ``(name, target)`` pairs of names that never point anywhere else."""
+    only_target = F.when(F.min("target") == F.max("target"), F.min("target"))
+    return pairs.groupBy("name").agg(only_target.alias("target")).dropna()
+
+
+def _misspellings(names: DataFrame, established: DataFrame) -> DataFrame:
+    """``(name, target)`` pairs that are near for their length. Swapped letters are one slip."""
+    letters, target_letters = (F.sort_array(F.split(name, "")) for name in ("name", "suggestion"))
+    slips = F.when(letters == target_letters, 1).otherwise(F.col("distance"))
+    return (
+        nearest_spelling(names, established, "name")
+        .where(F.length("suggestion") >= slips * CHARACTERS_PER_SLIP)
+        .select("name", F.col("suggestion").alias("target"))
+    )
+
+
+def _classify(spellings: DataFrame, answered: DataFrame) -> DataFrame:
+    """``(name, established)`` for every folded name."""
     places = answered.select(F.col("target").alias("name"), F.lit(True).alias("is_place"))
-    names = materialize(
+    established = _is_listed() | F.col("is_place") | (F.bit_count("inputs") >= WIDELY_KNOWN)
+    return materialize(
         stack([spellings, places])
         .groupBy("name")
         .agg(F.bit_or("inputs").alias("inputs"), (F.count("is_place") > 0).alias("is_place"))
         .dropna(subset="inputs")
-        .withColumn("established", is_listed | F.col("is_place") | (input_count >= WIDELY_KNOWN))
+        .select("name", established.alias("established"))
     )
-    established = names.where("established").select("name")
-    open_names = names.where("NOT established").select("name")
 
-    former = F.regexp_extract("label", r"(?is)\(formerly\s(.*)\)", 1)
-    renamed = labels.select(fold_name(former).alias("name"), fold_name("label").alias("target"))
-    near = nearest_spelling(open_names, established, "name")
-    near = near.where(F.length("suggestion") >= F.col("distance") * CHARACTERS_PER_EDIT)
+
+def _attach(names: DataFrame, renamed: DataFrame, answered: DataFrame) -> DataFrame:
+    """``(name, target, match)``: the folded name that each folded name stands for, and why."""
+    established = names.where("established").select("name")
+    others = names.where("NOT established").select("name")
     strongest_first = {
-        "former_name": _only_target(renamed),
-        "weather_alias": _only_target(answered),
-        "misspelling": near.select("name", F.col("suggestion").alias("target")),
+        "former_name": _unambiguous(renamed),
+        "weather_alias": _unambiguous(answered),
+        "misspelling": _misspellings(others, established),
     }
     evidence = (
         stack(
-            pairs.withColumns({"strength": F.lit(order), "match": F.lit(kind)})
+            pairs.withColumns({"order": F.lit(order), "match": F.lit(kind)})
             for order, (kind, pairs) in enumerate(strongest_first.items())
         )
-        .join(open_names, "name", "left_semi")
+        .join(others, "name", "left_semi")
         .join(established.toDF("target"), "target", "left_semi")
     )
     itself = F.when(F.col("established"), "established").otherwise("unresolved")
-    targets = names.join(first_per_key(evidence, ["name"], ["strength"]), "name", "left").select(
-        "name", F.coalesce("target", "name").alias("target"), F.coalesce("match", itself).alias("match")
+    return names.join(first_per_key(evidence, ["name"], ["order"]), "name", "left").select(
+        "name",
+        F.coalesce("target", "name").alias("target"),
+        F.coalesce("match", itself).alias("match"),
+    )
+
+
+def _resolve(mentions: _Mentions) -> DataFrame:
+    label = F.get("cells", cities.CITY_CELL)
+    former = F.regexp_extract(label, r"(?is)\(formerly\s(.*)\)", 1)
+    listed = mentions.list_rows.select(clean_label(label).alias("city"))
+    spellings, renamed, answered = concurrently(
+        listed.sparkSession,
+        lambda: _spellings([listed, mentions.answers, *mentions.feeds.values()]),
+        lambda: _folded_pairs(mentions.list_rows.where(former != ""), former, label),
+        lambda: _folded_pairs(mentions.answers, "city", "place_name"),
     )
+    targets = _attach(_classify(spellings, answered), renamed, answered)
 
-    preference = F.struct(-input_count, ~is_listed, F.length("city"), "city")
-    identities = spellings.groupBy(F.col("name").alias("target"))
-    identities = identities.agg(F.min_by("city", preference).alias("identity"))
+    input_count = F.bit_count("inputs").cast("long")
+    preferred = F.min_by("city", F.struct(-input_count, ~_is_listed(), F.length("city"), "city"))
+    identities = spellings.groupBy(F.col("name").alias("target")).agg(preferred.alias("identity"))
     is_variant = (F.col("name") == F.col("target")) & (F.col("city") != F.col("identity"))
     return salted_join(spellings, targets.join(identities, "target"), ["name"]).select(
         "city",
         "identity",
         F.when(is_variant, "variant").otherwise(F.col("match")).alias("match"),
-        input_count.cast("long").alias("source_count"),
+        input_count.alias("source_count"),
     )
 
 
@@ -119,12 +167,30 @@ def city_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
     * ``misspelling``: it is one or two edits from that city's name;
     * ``unresolved``: nothing ties it to another name, so it is its own identity.
     """
-    rows = html_table_rows(spark, source).where(F.size("cells") >= MIN_CELLS)
-    readings = delivered_readings(read_responses(spark, source, with_place=True), "place_name")
-    labels, answers, feeds = concurrently(
-        spark,
-        lambda: materialize(rows.select(F.get("cells", CITY_CELL).alias("label"))),
-        lambda: materialize(with_city(readings).select("city", "place_name").distinct()),
-        lambda: read_inputs(spark, source, FEED_SCHEMAS),
+    return _resolve(_read_mentions(spark, source))
+
+
+def resolved_city_demand(
+    spark: SparkSession, source: Source, model: DemandModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Score and rank every city with all of its names counted as one.
+
+    A city no longer loses a signal because one input spells it differently, nor appears twice.
+    """
+    mentions = _read_mentions(spark, source)
+    identities = materialize(_resolve(mentions).select("city", "identity"))
+
+    def by_identity(df: DataFrame) -> DataFrame:
+        named = salted_join(keyed_by_city(df), identities, ["city"], "inner")
+        return named.withColumn("city", F.col("identity")).drop("identity")
+
+    known = cities.known_cities(
+        by_identity(cities.parse_population(mentions.list_rows)),
+        by_identity(cities.highest_tourists(read_tourism(spark, mentions.feeds))),
+    )
+    shares = materialize(demand.feed_shares(scored_feeds(spark, mentions.feeds, model)))
+    standing = cities.full_dimension(known, model).join(
+        demand.highest_per_city(by_identity(shares)), "city", "left"
     )
-    return resolve_identities(labels, answers, feeds)
+    current = weather.with_marks(weather.latest_readings(by_identity(mentions.answers)), model)
+    return demand.with_demand_rank(demand.market_matrix(standing, current, model))

@@ -1,6 +1,7 @@
 -- uses: first_listings, highest_tourists
 SELECT city,
-    row_number() OVER (ORDER BY source DESC, tourists DESC NULLS LAST, page_id, row_pos, city) AS slot,
+    row_number() OVER (ORDER BY source DESC, tourists DESC NULLS LAST, page_id, row_pos, city)
+        AS slot,
     source
 FROM (
     SELECT city, tourists, 'tourism' AS source FROM highest_tourists

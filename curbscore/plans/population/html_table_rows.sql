@@ -12,7 +12,8 @@ WITH tokens AS (
     SELECT page_id, pos,
         lower(regexp_extract(token, '^<(/?\w+)', 1)) AS tag,
         regexp_replace(token, '^<(?:"[^"]*"|''[^'']*''|[^>])*>', '') AS text,
-        trim(regexp_extract(token, '(?i)\sclass\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"''') AS class,
+        trim(regexp_extract(token, '(?i)\sclass\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"''')
+            AS class,
         count_if(tag = 'table') OVER so_far - count_if(tag = '/table') OVER so_far AS depth
     FROM tokens
     WINDOW so_far AS (PARTITION BY page_id ORDER BY pos)
@@ -49,7 +50,8 @@ WITH tokens AS (
             WHEN part LIKE '&#x%' THEN chr(('0' || part[3:-2])::INT)
             WHEN part LIKE '&#%' THEN chr(part[3:-2]::INT)
             ELSE coalesce(
-                MAP {'&nbsp;': chr(160), '&mdash;': chr(8212), '&amp;': '&', '&quot;': '"'}[part], part
+                MAP {'&nbsp;': chr(160), '&mdash;': chr(8212), '&amp;': '&', '&quot;': '"'}[part],
+                part
             )
         END
     ), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text

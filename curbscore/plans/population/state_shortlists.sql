@@ -1,6 +1,7 @@
 -- uses: first_listings, highest_tourists
 WITH cities AS (
-    SELECT *, row_number() OVER (PARTITION BY state ORDER BY tourists DESC NULLS LAST, city) AS place,
+    SELECT *,
+        row_number() OVER (PARTITION BY state ORDER BY tourists DESC NULLS LAST, city) AS place,
         if(tourists IS NOT NULL AND place <= 5, place, NULL) AS pick
     FROM first_listings LEFT JOIN highest_tourists USING (city)
     WHERE state IS NOT NULL

@@ -26,8 +26,9 @@ def _for_every_hour(cities: DataFrame, log: DataFrame) -> DataFrame:
     """One row per city and whole hour, ``as_of``, from the log's first fetch to its last."""
     first, last = (ceil_time(extreme("fetched_at"), HOUR) for extreme in (F.min, F.max))
     steps = (seconds_between(first, last) / HOUR.total_seconds()).cast("long")
+    span = overall(log, F.struct(first.alias("first"), steps.alias("steps")))
     return (
-        cities.withColumn("span", overall(log, F.struct(first.alias("first"), steps.alias("steps"))))
+        cities.withColumn("span", span)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "span.steps")))
         .withColumn("as_of", F.col("span.first") + interval(HOUR) * F.col("step"))
         .drop("span", "step")
@@ -70,10 +71,11 @@ def hourly_demand_backfill(
         total = exact_sum(F.col(name), data_type, Window.partitionBy("as_of"))
         return F.round(percent(F.col(name), total), model.decimals)
 
+    latest_marks = F.last("marks", True).over(Window.partitionBy("city").orderBy("as_of"))
     weather_scores = (
         hours.with_time_score(grid, hours.time_scores(spark, model))
         .join(marks, ["city", "as_of"], "left")
-        .withColumn("marks", F.last("marks", True).over(Window.partitionBy("city").orderBy("as_of")))
+        .withColumn("marks", latest_marks)
         .withColumn("weather_score", share_of_hour("marks", LongType()))
     )
     expected = F.round(demand.blend(F.col("time_score"), model), model.decimals)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.model import cities, hours, signals
-from curbscore.model.weather import current_weather
+from curbscore.model.weather import READING_ORDER, current_weather
+from curbscore.operators.selection import last_per_key
 from curbscore.plans.population.listing import population_rows, read_tourism
 from curbscore.plans.shortlist import datasets
 from curbscore.sinks.outputs import Output, Outputs
@@ -94,10 +95,18 @@ def ingest_weather(
 ) -> DataFrame:
     """Store the current weather and the failed responses of the stored shortlist's cities."""
     decoded = shortlist_responses(spark, source, outputs.read(datasets.SHORTLIST), model)
+    # One pass keeps each city's latest reading and, as groups of their own, all failures.
+    failed = F.col("temperature").isNull()
+    only_if_failed = {
+        "failure": F.when(failed, F.col("response_id")),
+        "payload": F.when(failed, F.col("payload")),
+    }
+    grouped = decoded.withColumns(only_if_failed)
+    kept = materialize(last_per_key(grouped, ["city", "failure"], READING_ORDER))
     weather, _ = concurrently(
         spark,
-        lambda: outputs.write(datasets.WEATHER_FILE, current_weather(decoded, model)),
-        lambda: outputs.write(datasets.WEATHER_FAILURES, rejected_responses(decoded).distinct()),
+        lambda: outputs.write(datasets.WEATHER_FILE, current_weather(kept, model)),
+        lambda: outputs.write(datasets.WEATHER_FAILURES, rejected_responses(kept)),
     )
     return weather
 

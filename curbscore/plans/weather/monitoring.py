@@ -76,7 +76,8 @@ def approx_busiest_cities(spark: SparkSession, source: Source, min_pct: float =
     """
     names = keyed_by_city(read_input(spark, source, "weather_payloads").select("city"))
     support = min_pct / 200
-    candidates = names.freqItems(["city"], support).select(F.explode("city_freqItems").alias("city"))
+    summary = names.freqItems(["city"], support)
+    candidates = summary.select(F.explode("city_freqItems").alias("city"))
     counted = restrict_keys(names, candidates, "city", at_most=int(1 / support)).groupBy("city")
     return counted.agg(F.count("*").alias("estimated_rows")).where(
         F.col("estimated_rows") * 100 >= overall(names, F.count("*")) * min_pct

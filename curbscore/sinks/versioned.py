@@ -13,6 +13,7 @@ from curbscore.sinks.outputs import Outputs
 
 DEFAULT_BUCKETS = 8
 _PARTITION = "partition"
+_UNDIVIDED = "'all'"
 
 
 def by_day(time: str) -> str:
@@ -37,22 +38,31 @@ class VersionedTable:
     earlier runs are left alone.
 
     Args:
+        schema: The columns. Leave them out to open an existing table for reading.
         partition_by: ``by_day`` or ``by_hash``. An existing table keeps the one it began with.
     """
 
     def __init__(
-        self, outputs: Outputs, name: str, schema: StructType | str, partition_by: str = "'all'"
+        self,
+        outputs: Outputs,
+        name: str,
+        schema: StructType | str | None = None,
+        partition_by: str = _UNDIVIDED,
     ) -> None:
         self._spark = outputs.spark
         self._files = outputs.files
         self._path = outputs.path(name)
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._schema = declared.toNullable()
         self._own_folders: list[OwnFolder] = []
         self._current = {"number": 0, "batch_id": -1, "partition_by": partition_by, "folders": {}}
         published = [n for n in self._files.names(f"{self._path}/versions") if n.endswith(".json")]
         if published:
             self._current = self._files.read_json(f"{self._path}/versions/{published[-1]}")
+        if schema is not None:
+            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._current["schema"] = declared.toNullable().jsonValue()
+        elif not published:
+            raise FileNotFoundError(f"{self._path} holds no table")
+        self._schema = StructType.fromJson(self._current["schema"])
 
     @property
     def exists(self) -> bool:
@@ -114,7 +124,8 @@ class VersionedTable:
         if batch_id is not None and batch_id <= previous["batch_id"]:
             return
         folder = self._write(rows)
-        folders = {p: list(names) for p, names in previous["folders"].items() if p not in partitions}
+        kept = sorted(self.partitions.difference(partitions))
+        folders = {partition: list(previous["folders"][partition]) for partition in kept}
         for entry in self._files.names(folder.path):
             if entry.startswith(f"{_PARTITION}="):
                 folders.setdefault(entry.removeprefix(f"{_PARTITION}="), []).append(folder.name)

@@ -79,18 +79,24 @@ def split_lines(files: DataFrame) -> DataFrame:
     return _one_row_per_line(_with_header(files))
 
 
+def feed_headers(files: DataFrame, feeds: Sequence[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
+    """The files named ``FEED.csv``, with ``feed``, its ``declared`` columns and ``header``."""
+    columns = table_literal({f: FEED_SCHEMAS[f].names for f in feeds}, "map<string, array<string>>")
+    feed = F.substring_index("file_name", ".", 1)
+    named = files.where(F.col("file_name").isin([f"{name}.csv" for name in feeds]))
+    return _with_header(named).withColumns({"feed": feed, "declared": columns[feed]})
+
+
 def _data_lines(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """The data lines of the files named ``FEED.csv``, each with its ``feed``.
 
     ``places`` says where the header has each declared column, counted from 1, or 0 if it lacks
     it. It is worked out once per file.
     """
-    declared = table_literal({f: FEED_SCHEMAS[f].names for f in feeds}, "map<string, array<string>>")
-    feed = F.substring_index("file_name", ".", 1)
-    places = F.transform(declared[feed], lambda name: F.array_position("header", name))
-    named = files.where(F.col("file_name").isin([f"{name}.csv" for name in feeds]))
-    layout = {"feed": feed, "places": places, "width": F.array_size("header")}
-    return _one_row_per_line(_with_header(named).withColumns(layout)).where(F.col("line_no") > 1)
+    places = F.transform("declared", lambda name: F.array_position("header", name))
+    layout = {"places": places, "width": F.array_size("header")}
+    lines = _one_row_per_line(feed_headers(files, feeds).withColumns(layout))
+    return lines.where(F.col("line_no") > 1)
 
 
 def _declared_field(index: int) -> Column:

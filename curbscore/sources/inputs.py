@@ -65,7 +65,9 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return conform(raw, name)
 
 
-def read_inputs(spark: SparkSession, source: Source, names: Collection[str]) -> dict[str, DataFrame]:
+def read_inputs(
+    spark: SparkSession, source: Source, names: Collection[str]
+) -> dict[str, DataFrame]:
     """Several inputs by name. Their files are listed side by side."""
     reads = [partial(read_input, spark, source, name) for name in names]
     return dict(zip(names, concurrently(spark, *reads)))

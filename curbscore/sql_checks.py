@@ -31,5 +31,6 @@ def checked_jobs() -> set[str]:
 
 def check_sql(name: str) -> str:
     """One self-contained statement over views named after the raw inputs."""
-    steps = [f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in _with_dependencies(name)]
+    texts = _statements()
+    steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in _with_dependencies(name)]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

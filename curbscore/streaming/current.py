@@ -74,8 +74,7 @@ def stream_live_demand(
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         latest.merge(batch, weather.latest_readings, batch_id)
-        signals = materialize(demand.with_weather_marks(cities, latest.read()))
-        market = demand.with_base_demand(demand.market_matrix(signals, model), model)
+        market = demand.market_matrix(cities, latest.read(), model)
         columns = demand.demand_columns(market, time_score, model)
         published.overwrite(market.withColumns(columns), batch_id)
 

@@ -20,8 +20,13 @@ from curbscore.sources.inputs import TABLE_PREFIX, Source, conform, locate
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sources.weather_log import decode_responses
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PREFIX = "spark.sql.streaming.stateStore."
+# State lives on disk instead of the heap, and a batch saves only what it changed.
+_STATE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ def read_stream(
 def document_stream(
     spark: SparkSession, source: Source, name: str, options: StreamOptions
 ) -> DataFrame:
-    """``read_stream`` for rows that must be parsed, which even a few files spread over all cores."""
+    """``read_stream`` for rows that are costly to parse: even one file keeps all cores busy."""
     stream = read_stream(spark, source, name, options)
     at_rest = _read(spark.read, locate(spark, source, name), name)
     return spread(stream, stream.columns[0], sized_like=at_rest)
@@ -93,22 +98,24 @@ def reading_stream(
     spark: SparkSession, source: Source, model: DemandModel, options: StreamOptions
 ) -> DataFrame:
     """Each arriving reading that names a city, once, with its total ``marks``."""
-    readings = weather.with_city(weather.delivered_readings(response_stream(spark, source, options)))
+    responses = response_stream(spark, source, options)
+    readings = weather.with_city(weather.delivered_readings(responses))
     marked = weather.with_marks(first_deliveries(readings, options), model)
     return marked.select(*readings.columns, weather.comfort().alias("marks"))
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state out of the heap, unless the session has chosen a state store itself."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session has not chosen itself, for one stream's start."""
+    defaults = {_STATE_PREFIX + name: value for name, value in _STATE_DEFAULTS.items()}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(
@@ -139,7 +146,7 @@ def run_stream(
         writer = writer.trigger(processingTime=options.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(outputs.spark):
+    with _state_defaults(outputs.spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -147,7 +147,7 @@ FEED_FILES = [
         4,
         "poi.csv",
         at(0),
-        '﻿" MALLS_COUNT ",City,office_count,pg_count,col_uni_count,city\r\n'
+        '\ufeff" MALLS_COUNT ",City,office_count,pg_count,col_uni_count,city\r\n'
         '1,"Dogwood, ""East""", +2 ,-3,"4",x\r\n\r\n'
         '1,"open,2,3,4,x\n1,"a"b,2,3,4,x\n1,O"Hara,2.0,1e3,99999999999999999999,x\n'
         '1,"",,,,\n1,Elm\n1,Fir,2,3,4,x,surplus\n \n,Gum,,,,',

@@ -42,7 +42,7 @@ EXAMPLE = {
         response(5, "fir", 0, payload(25)),
         response(6, "fir", 1, '{"cod":"404"}'),
     ],
-    "tourism_cities": [("Elm", 9.0), ("Cedar", 6.5), ("Alder", 2.0), ("Fir", 2.0), ("Dogwood", 0.5)],
+    "tourism_cities": [("Elm", 9), ("Cedar", 6.5), ("Alder", 2), ("Fir", 2), ("Dogwood", 0.5)],
     "third_parties": [
         ("Alder", 900, 1100),
         ("Birch", 400, 600),

@@ -48,7 +48,7 @@ CASES = {
     "folded name": (
         "string",
         text.fold_name,
-        {"Mt. Cédre[b]\t": "mt cedre", "Cédre (Urban)": "cedre", "पुणे": "पुणे"},
+        {"Mt. Cédre[b]\t": "mt cedre", "Ce\u0301dre (Urban)": "cedre", "पुणे": "पुणे"},
     ),
     "grouped digits": (
         "string",
@@ -68,7 +68,11 @@ CASES = {
     "local hour": (
         "timestamp_ntz",
         lambda v: times.hour_of_day(v, "Asia/Kolkata"),
-        {datetime(2024, 1, 1, 3, 30): 9, datetime(2024, 1, 1, 3, 29, 59): 8, SKIPPED_IN_NEW_YORK: 8},
+        {
+            datetime(2024, 1, 1, 3, 30): 9,
+            datetime(2024, 1, 1, 3, 29, 59): 8,
+            SKIPPED_IN_NEW_YORK: 8,
+        },
     ),
     "floor to the hour": (
         "timestamp_ntz",
@@ -113,7 +117,8 @@ def test_expression(spark, case):
 
 def test_a_checked_sum_is_null_if_any_step_overflows(spark):
     rows = [(5, 1, -1), (LARGEST, 1, -1), (LARGEST, -1, 1), (5, None, 1)]
-    sums = spark.createDataFrame(rows, "a long, b long, c long").select(arithmetic.checked_sum(*"abc"))
+    table = spark.createDataFrame(rows, "a long, b long, c long")
+    sums = table.select(arithmetic.checked_sum("a", "b", "c"))
     assert rows_of(sums) == [(5,), (None,), (LARGEST,), (None,)]
 
 

@@ -1,7 +1,15 @@
 """Identity resolution on invented names whose true identities are known."""
 
-from curbscore.plans.names.identity import city_identity_resolution
-from tests.support import assert_rows, list_page, payload, response, sql_result, write_inputs
+from curbscore.plans.names.identity import city_identity_resolution, resolved_city_demand
+from tests.support import (
+    assert_rows,
+    list_page,
+    payload,
+    response,
+    rows_of,
+    sql_result,
+    write_inputs,
+)
 
 LISTED = ["Alderton (formerly Oakhollow)", "Aldertown", "Cédarville[b]", "Elm", "Birchington"]
 ANSWERS = [
@@ -17,7 +25,7 @@ FEED_NAMES = [
     "Alderton (Urban)",
     "Oakhollow",
     "Cedarville",
-    "Cédarville\t",
+    "Ce\u0301darville\t",
     "Cedarvlile",
     "Elk",
     "Unknown",
@@ -45,7 +53,7 @@ def test_each_kind_of_evidence(spark, tmp_path):
             ("aldertown", "aldertown", "established"),
             ("cedarville", "cedarville", "established"),
             ("cédarville[b]", "cedarville", "variant"),
-            ("cédarville\t", "cedarville", "variant"),
+            ("ce\u0301darville\t", "cedarville", "variant"),
             ("cedarvlile", "cedarville", "misspelling"),
             ("birchington", "birchington", "established"),
             ("birchingdon", "birchingdon", "established"),
@@ -57,6 +65,28 @@ def test_each_kind_of_evidence(spark, tmp_path):
     )
 
 
+def test_resolved_demand_equals_the_demand_of_inputs_without_mistakes(spark, tmp_path):
+    def inputs(listed, visited, served, rated, polled):
+        return {
+            "population_pages": [(1, list_page((listed, "N", "900000"), ("Birch", "N", "300000")))],
+            "tourism_cities": [(visited, 4.0), ("Alderton", 3.0), ("Birch", 1.0)],
+            "movements": [(served, 1, 1, 5, 5), ("Birch", 1, 1, 2, 2), (None, 1, 1, 9, 9)],
+            "safety": [(rated, 80, 10), ("Alderton", 20, 70), ("Birch", 50, 50)],
+            "weather_payloads": [
+                response(1, "Alderton", 1, payload(35, name="Alderton")),
+                response(2, polled, 2, payload(25, name="Alderton")),
+                response(3, "Birch", 2, payload(15, name="Birch")),
+            ],
+        }
+
+    names = ["Alderton[a] (formerly Oak)", "Aldérton", "Oak", "Aldreton", "Crossroads"]
+    messy = write_inputs(tmp_path / "messy", inputs(*names))
+    clean = write_inputs(tmp_path / "clean", inputs(*["Alderton"] * 5))
+    columns = ["city", "state", "base_demand", "demand_rank"]
+    expected = rows_of(sql_result("all_city_demand", clean).select(columns))
+    assert_rows(resolved_city_demand(spark, messy).select(columns), expected)
+
+
 def test_every_name_gets_one_identity_that_is_its_own(spark, sample):
     result = city_identity_resolution(spark, sample).toPandas()
     identity = result.set_index("city", verify_integrity=True).identity

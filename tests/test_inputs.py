@@ -16,7 +16,7 @@ from tests.support import assert_rows, rows_of
 
 
 def test_a_csv_feed_is_read_by_its_header_with_declared_types(spark, tmp_path):
-    text = '﻿Crime_Rate,note, city ,safety_index\r\n 5 ,x,"A, ""B""",\r\nmany,x, b ,\r\n'
+    text = '\ufeffCrime_Rate,note, city ,safety_index\r\n 5 ,x,"A, ""B""",\r\nmany,x, b ,\r\n'
     (tmp_path / "safety.csv").write_text(text, encoding="utf-8", newline="")
     feed = read_input(spark, tmp_path, "safety")
     assert feed.dtypes == [("city", "string"), ("safety_index", "bigint"), ("crime_rate", "bigint")]

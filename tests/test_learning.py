@@ -1,7 +1,6 @@
 """Fitted and estimated results, judged by what they promise rather than by fixed values."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,8 +33,9 @@ def profiles_of(folder):
     return np.log1p(len(scores) * scores.clip(lower=0) / 100)
 
 
-def count_rows(*counts):
-    return {"ride_counts": [(n, city, at(hour), rides) for n, (city, hour, rides) in enumerate(counts)]}
+def write_counts(folder, counts):
+    rows = [(number, city, at(hour), rides) for number, (city, hour, rides) in enumerate(counts)]
+    return write_inputs(folder, {"ride_counts": rows})
 
 
 @pytest.mark.parametrize("name", UNSTATED)
@@ -72,8 +72,9 @@ def test_the_hour_profile_reproduces_the_rides_of_every_hour(spark, request, dat
 
 
 def test_the_hour_profile_ignores_which_cities_were_counted_when(spark, tiny, outputs, tmp_path):
-    counts = [("big", 8, 1000), ("big", 9, 3000), ("small", 9, 6), ("small", 10, 12), ("small", 3, 0)]
-    curve = calibration.fit_hour_profile(spark, write_inputs(tmp_path, count_rows(*counts)), outputs)
+    counts = [("big", 8, 1000), ("big", 9, 3000)]
+    counts += [("small", 9, 6), ("small", 10, 12), ("small", 3, 0)]
+    curve = calibration.fit_hour_profile(spark, write_counts(tmp_path, counts), outputs)
     scores = dict(rows_of(curve.select("hour", "learned_score")))
     assert scores == pytest.approx({3: 0, 8: 10, 9: 30, 10: 60})
 
@@ -83,7 +84,7 @@ def test_the_hour_profile_ignores_which_cities_were_counted_when(spark, tiny, ou
 
 
 def test_the_hour_profile_is_null_without_rides(spark, tmp_path):
-    source = write_inputs(tmp_path, count_rows(("a", 1, 0), ("b", 1, 0)))
+    source = write_counts(tmp_path, [("a", 1, 0), ("b", 1, 0)])
     assert_rows(calibration.fit_hour_profile(spark, source), [(1, 2, None)])
 
 
@@ -123,7 +124,8 @@ def test_imputed_revenue_beats_the_median(spark, sample):
     error = np.log(known.predicted_score / known.revenue_score).abs().median()
     assert error <= 0.6 * np.log(known.revenue_score.median() / known.revenue_score).abs().median()
     assert np.isfinite(result.predicted_score).all() and (result.predicted_score > 0).all()
-    assert result.filled_score.equals(result.revenue_score.where(result.known, result.predicted_score))
+    filled = result.revenue_score.where(result.known, result.predicted_score)
+    assert result.filled_score.equals(filled)
 
 
 def test_a_city_is_imputed_without_its_own_revenue(spark, awkward):
@@ -172,7 +174,7 @@ def test_similar_cities_are_nearly_always_the_nearest(spark, request, data):
     folder = request.getfixturevalue(data)
     profiles, found = profiles_of(folder), similar_cities(spark, folder).toPandas()
     points = profiles.to_numpy()
-    fifth = pd.Series([np.sort(np.linalg.norm(points - p, axis=1))[5] for p in points], profiles.index)
+    fifth = profiles.apply(lambda p: np.sort(np.linalg.norm(points - p, axis=1))[5], 1, raw=True)
     offsets = profiles.loc[found.city].to_numpy() - profiles.loc[found.neighbour].to_numpy()
     assert len(found) == 5 * len(profiles) and (found.city != found.neighbour).all()
     assert np.allclose(found.distance, np.linalg.norm(offsets, axis=1))

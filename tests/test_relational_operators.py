@@ -87,7 +87,8 @@ def test_priority_union_is_distinct_and_capped(spark, size, expected):
 def test_a_salted_join_equals_a_plain_one(spark, table, how):
     entries = [(0, "zero"), (0, "nil"), (7, "seven"), (99, "unused"), (None, "none")]
     lookup = spark.createDataFrame(entries, "value int, name string")
-    assert_rows(salted_join(table, lookup, ["value"], how), rows_of(table.join(lookup, "value", how)))
+    plain = rows_of(table.join(lookup, "value", how))
+    assert_rows(salted_join(table, lookup, ["value"], how), plain)
 
 
 def test_a_salted_join_spreads_one_key_over_all_tasks(spark):
@@ -116,17 +117,15 @@ def test_running_aggregates_continue_across_the_ranges_of_a_hot_key(table):
     aggregates = {"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))}
     expected = []
     for row in ROWS:
-        seen = [v for number, key, _, v in ROWS if key == row[1] and number < row[0] and v is not None]
+        seen = [v for _, key, _, v in ROWS[: row[0]] if key == row[1] and v is not None]
         expected.append((*row, sum(seen) if seen else None, max(seen, default=None)))
     assert_rows(ordered.with_running(table, ["id"], aggregates, ["key"], False), expected)
 
 
 def test_ties_share_a_rank(table):
     values = [row[3] for row in ROWS if row[3] is not None]
-    expected = [
-        (number, None, None) if v is None else (number, 1 + sum(o > v for o in values), values.count(v))
-        for number, _, _, v in ROWS
-    ]
+    ranks = {v: (1 + sum(other > v for other in values), values.count(v)) for v in values}
+    expected = [(number, *ranks.get(value, (None, None))) for number, _, _, value in ROWS]
     assert_rows(ordered.with_rank(table, "value").select("id", "rank", "ties"), expected)
 
 
@@ -144,7 +143,7 @@ def test_as_of_join(table, probes):
     events = selection.last_per_key(table, ["key", "time"], ["id"]).drop("value")
     expected = []
     for key, start in PROBES:
-        recent = [(t, number) for number, k, t, _ in ROWS if k == key and start - HOUR <= t <= start]
+        recent = [(t, n) for n, k, t, _ in ROWS if k == key and start - HOUR <= t <= start]
         expected.append((key, start, *max(recent, default=(None, None))))
     assert_rows(timeline.as_of_join(probes, events, "key", "start", "time", HOUR), expected)
 

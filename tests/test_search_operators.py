@@ -131,7 +131,8 @@ def test_neighbours_are_exact_within_one_chunk_even_among_copies(spark, count):
     for name, point in enumerate(points):
         lengths = np.linalg.norm(points - point, axis=1).tolist()
         nearest = sorted((length, other) for other, length in enumerate(lengths) if other != name)
-        expected += [(name, rank, o, length) for rank, (length, o) in enumerate(nearest[:5], start=1)]
+        for rank, (length, other) in enumerate(nearest[:5], start=1):
+            expected.append((name, rank, other, length))
     assert sorted(find_neighbours(spark, points)) == expected
 
 

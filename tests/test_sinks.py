@@ -24,8 +24,9 @@ def failing(rows):
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
-    alphabet = ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "é", "﻿"]
-    texts = [None, "null", *("".join(t) for size in range(4) for t in product(alphabet, repeat=size))]
+    alphabet = ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "é", "\ufeff"]
+    texts = ["".join(text) for size in range(4) for text in product(alphabet, repeat=size)]
+    texts += [None, "null", "a\0b", "\0", "\x01", "\x85", "x" * 100_000]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "first string, number long, last string")
     path = tmp_path / "texts.csv"
@@ -67,7 +68,7 @@ def test_a_table_that_was_not_written_to_the_end_cannot_be_read(spark, outputs):
 
 
 class TestVersionedTable:
-    @pytest.fixture
+    @pytest.fixture(autouse=True)
     def table(self, spark, outputs):
         table = VersionedTable(outputs, "counts", COUNTS, by_hash("key", 4))
         table.merge(spark.createDataFrame([(key, 1) for key in "abcdefgh"], COUNTS), add_counts, 0)
@@ -89,7 +90,7 @@ class TestVersionedTable:
         reopened.merge(change, add_counts, 1)
         assert dict(rows_of(reopened.read()))["a"] == 11
 
-    def test_it_keeps_its_buckets_when_reopened_with_others(self, table, change, outputs):
+    def test_it_keeps_its_buckets_when_reopened_with_others(self, change, outputs):
         reopened = VersionedTable(outputs, "counts", COUNTS, by_hash("key", 97))
         reopened.merge(change, add_counts)
         assert rows_of(reopened.read().where("key = 'a'")) == [("a", 11)]
@@ -106,9 +107,9 @@ class TestVersionedTable:
         table.merge(change, add_counts)
         with pytest.raises(Exception, match="already exists"):
             rival.overwrite(change)
-        assert VersionedTable(outputs, "counts", COUNTS).read().count() == 8
+        assert VersionedTable(outputs, "counts").read().count() == 8
 
-    def test_it_removes_only_its_own_superseded_data(self, table, change, outputs, tmp_path):
+    def test_it_removes_only_its_own_superseded_data(self, change, outputs, tmp_path):
         earlier_run = file_versions(tmp_path)
         later = VersionedTable(outputs, "counts", COUNTS)
         for _ in range(4):

@@ -66,7 +66,8 @@ def test_redoing_a_day_replaces_only_that_day(spark, outputs, tmp_path, job):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_the_ranking_is_exported_in_order(spark, sample, empty, outputs, tmp_path, single_file):
     def exported():
-        return [path.read_text("utf-8").split("\n")[:-1] for path in sorted(tmp_path.rglob("*.csv"))]
+        files = sorted(tmp_path.rglob("*.csv"))
+        return [path.read_text("utf-8").split("\n")[:-1] for path in files]
 
     rows = ranked_csv_export(spark, sample, outputs, single_file).count()
     assert (len(exported()) == 1) == single_file

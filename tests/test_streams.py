@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, at, input_table, payload, response
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_INPUTS = ("weather_payloads", "feed_files", "ride_counts")
+RESENT_ROWS = {"weather_payloads": 40}
 ONE_FILE_AT_A_TIME = StreamOptions(max_files_per_batch=1, buckets=3)
 
 
@@ -42,7 +43,7 @@ def in_three_parts(table, resend):
 def test_a_stream_survives_disorder_and_a_crash(spark, tiny, outputs, tmp_path, monkeypatch, name):
     source = {table: tiny / f"{table}.parquet" for table in INPUT_SCHEMAS}
     parts = {
-        table: in_three_parts(pq.read_table(source[table]), 40 if table == "weather_payloads" else 0)
+        table: in_three_parts(pq.read_table(source[table]), RESENT_ROWS.get(table, 0))
         for table in STREAMED_INPUTS
     }
     source |= {table: tmp_path / table for table in STREAMED_INPUTS}
