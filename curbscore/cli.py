@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timedelta
 from typing import Any
+from zoneinfo import ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from curbscore.jobs import JOBS
 from curbscore.session import build_session
 from curbscore.sinks.model_files import load_model
 from curbscore.sinks.outputs import Outputs
+from curbscore.sources.inputs import InputError
 from curbscore.streaming.runner import StreamOptions
 
 _SHARED_PARAMETERS = ("spark", "source", "output", "model", "clock", "options")
@@ -102,7 +104,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     flags = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    result = JOBS[flags.job](spark, **_job_arguments(spark, flags))
+    try:
+        result = JOBS[flags.job](spark, **_job_arguments(spark, flags))
+    except (InputError, FileNotFoundError, ZoneInfoNotFoundError) as mistake:
+        raise SystemExit(f"curbscore: {mistake}") from mistake
     if flags.save:
         result.write.parquet(flags.save)
     else:

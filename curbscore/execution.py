@@ -48,7 +48,7 @@ def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> Da
     measured, and passes the same input at rest as ``sized_like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (sized_like or scan).rdd.getNumPartitions()
+    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
     return scan if splits >= cores else scan.repartition(cores, key)
 
 

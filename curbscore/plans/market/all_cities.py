@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import concurrently, materialize
@@ -12,10 +15,15 @@ from curbscore.model.signals import score_weather
 from curbscore.model.weather import MEASUREMENTS, current_weather
 from curbscore.plans.population.listing import read_known_cities
 from curbscore.plans.shortlist.scores import scored_feeds
-from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sources.inputs import Source
+from curbscore.sinks.outputs import Dataset, Output, Outputs
+from curbscore.sources.inputs import Source, read_input
 from curbscore.sources.weather_log import read_responses
 
+MATRIX = Dataset(
+    "all_city_score_matrix",
+    "city string, state string, " + ", ".join(f"{name} double" for name in demand.SCORE_COLUMNS),
+)
+
 
 def standing_signals(spark: SparkSession, source: Source, model: DemandModel) -> DataFrame:
     """Every known city with its size and feed shares: all that scores it except the weather."""
@@ -34,14 +42,18 @@ def score_market(
     """Every known city with its state, six unrounded scores and ``base_demand``.
 
     Pages and payloads are parsed once, and the result is materialized. A caller that needs the
-    decoded weather log itself passes it as ``decoded``.
+    decoded weather log itself passes it as ``decoded``. A source that names a stored
+    ``all_city_score_matrix`` is spared all of that: many views can then share one scoring run.
     """
-    cities, weather = concurrently(
+    if isinstance(source, Mapping) and MATRIX.name in source:
+        stored = read_input(spark, source, MATRIX.name, StructType.fromDDL(MATRIX.schema))
+        return stored.withColumn("base_demand", demand.base_demand(model.weights))
+    cities, responses = concurrently(
         spark,
         lambda: standing_signals(spark, source, model),
-        lambda: current_weather(decoded or read_responses(spark, source), model),
+        lambda: read_responses(spark, source) if decoded is None else decoded,
     )
-    return materialize(demand.market_matrix(cities, weather, model))
+    return materialize(demand.market_matrix(cities, current_weather(responses, model), model))
 
 
 def all_city_dimension(
@@ -67,8 +79,8 @@ def all_city_score_matrix(
     spark: SparkSession, source: Source, output: Output = None, model: DemandModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Store the six unrounded signal shares of every known city, with 0 in the gaps."""
-    matrix = score_market(spark, source, model).select("city", *demand.SCORE_COLUMNS)
-    return Outputs.at(spark, output).replace_table("all_city_score_matrix", matrix)
+    matrix = score_market(spark, source, model)
+    return Outputs.at(spark, output).write(MATRIX, matrix).drop("state")
 
 
 def all_city_demand(

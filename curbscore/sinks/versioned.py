@@ -93,9 +93,10 @@ class VersionedTable:
         """The days or buckets into which the rows fall."""
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
-    def falls_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the partitions."""
-        return self._partition().isin(list(partitions))
+    def days_from(self, rows: DataFrame) -> set[str]:
+        """In a table divided by day: the days of the rows, and all stored days after the first."""
+        days = self.partitions_of(rows)
+        return days | {day for day in self.partitions if days and day > min(days)}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,26 +19,19 @@ from curbscore.execution import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
+# A piece of markup with the text that follows it.
 _TOKEN = re.compile(
-    r"""(?P<text>[^<]++)
-      | <(?P<script>script|style)(?=[\s/>])[^>]*+>(?P<code>.*?)(?:</(?P=script)\s*>|\Z)
-      | <(?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
-      | <!--.*?(?:-->|\Z)
-      | <[!?/][^>]*+>?
-      | (?P<bracket><)""",
+    r"""<(?: (?P<script>script|style)(?=[\s/>])[^>]*+>?(?P<code>.*?)(?:</(?P=script)\s*>|\Z)
+           | (?P<tag>/?[a-z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+           | !--.*?(?:-->|\Z)
+           | [!?/][^>]*+>?
+        )(?P<text>[^<]*+(?:<(?![a-z!?/])[^<]*+)*+)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-@dataclass
-class _OpenTable:
-    """The row and the cell that one level of nesting is filling."""
-
-    row: list[list[str]] | None = None
-    cell: list[str] | None = None
-
-
 def _classes(attributes: str) -> list[str]:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
@@ -48,37 +41,42 @@ def _classes(attributes: str) -> list[str]:
 
 def table_cells(html: str, css_class: str, index: int = 0) -> list[list[str]]:
     """The ``td`` texts of each row of the page's ``index``-th table of the class."""
+    tokens = iter(_TOKEN.findall(html))
+    openings = (
+        tag
+        for _, _, tag, attributes, _ in tokens
+        if tag.lower() == "table" and css_class in _classes(attributes)
+    )
+    # Consumes the tokens up to the table's start, or all of them if there is no such table.
+    next(islice(openings, index, None), None)
+
     rows: list[list[list[str]]] = []
-    tables: list[_OpenTable] = []
-    for text, _, code, tag, attributes, bracket in _TOKEN.findall(html):
-        tag = tag.lower()
-        if not tables:
-            if tag == "table" and css_class in _classes(attributes):
-                if index == 0:
-                    tables.append(_OpenTable())
-                index -= 1
-        elif not tag:
-            for table in tables:
-                if table.cell is not None:
-                    table.cell.append(unescape(text) or code or bracket)
-        elif tag == "td":
-            tables[-1].cell = cell = []
-            for table in tables:
-                if table.row is not None:
-                    table.row.append(cell)
-        elif tag in ("/td", "th"):
-            tables[-1].cell = None
-        elif tag == "tr":
-            tables[-1] = _OpenTable(row=[])
-            rows.append(tables[-1].row)
-        elif tag == "/tr":
-            tables[-1] = _OpenTable()
-        elif tag == "table":
-            tables.append(_OpenTable())
-        elif tag == "/table":
-            tables.pop()
-            if not tables:
+    # What is open here, what is open around the current table, and the same for each outer table.
+    open_rows, open_cells, outer_rows, outer_cells, enclosing = (), (), (), (), []
+    for _, code, tag, _, text in tokens:
+        match tag.lower():
+            case "td":
+                cell: list[str] = []
+                open_cells = (*outer_cells, cell)
+                for row in open_rows:
+                    row.append(cell)
+            case "/td" | "th":
+                open_cells = outer_cells
+            case "tr":
+                rows.append([])
+                open_rows, open_cells = (*outer_rows, rows[-1]), outer_cells
+            case "/tr":
+                open_rows, open_cells = outer_rows, outer_cells
+            case "table":
+                enclosing.append((outer_rows, outer_cells))
+                outer_rows, outer_cells = open_rows, open_cells
+            case "/table" if enclosing:
+                open_rows, open_cells = outer_rows, outer_cells
+                outer_rows, outer_cells = enclosing.pop()
+            case "/table":
                 break
+        for cell in open_cells:
+            cell.append(code + unescape(text))
     return [["".join(cell).strip() for cell in row] for row in rows]
 
 

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, TimestampType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from curbscore.execution import concurrently
 from curbscore.files import Files
@@ -47,14 +47,16 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
     raise InputError(f"input {name} not found; looked for {places}")
 
 
-def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The named input with exactly its declared columns and types.
+def read_input(
+    spark: SparkSession, source: Source, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The named input with exactly its declared columns and types, or those of ``schema``.
 
     Columns are found by name, whatever their order, case and padding. A value that does not
     fit its declared type becomes null.
     """
     if isinstance(source, Mapping) and isinstance(source.get(name), DataFrame):
-        return conform(source[name], name)
+        return conform(source[name], name, schema)
     place = locate(spark, source, name)
     if place.startswith(TABLE_PREFIX):
         raw = spark.table(place.removeprefix(TABLE_PREFIX))
@@ -62,7 +64,7 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
         raw = read_csv(spark, place)
     else:
         raw = spark.read.parquet(place)
-    return conform(raw, name)
+    return conform(raw, name, schema)
 
 
 def read_inputs(
@@ -73,9 +75,9 @@ def read_inputs(
     return dict(zip(names, concurrently(spark, *reads)))
 
 
-def conform(raw: DataFrame, name: str) -> DataFrame:
+def conform(raw: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
     """Select and cast the declared columns of the named input."""
-    schema = INPUT_SCHEMAS[name]
+    schema = schema or INPUT_SCHEMAS[name]
     found = {field.name.strip().lower(): field for field in reversed(raw.schema.fields)}
     missing = [column for column in schema.names if column not in found]
     if missing:

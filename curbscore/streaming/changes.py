@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.model.weather import READING_ORDER
-from curbscore.operators.selection import last_per_key
+from curbscore.model.weather import READING_ORDER, latest_readings
+from curbscore.operators.selection import first_per_key, stack
 from curbscore.operators.timeline import change_points
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day
+from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
 from curbscore.sources.inputs import Source
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 
-_LOG_SCHEMA = "response_id long, city string, fetched_at timestamp_ntz, marks long"
+_MARKS_SCHEMA = "response_id long, city string, fetched_at timestamp_ntz, marks long"
+
+
+def _opening_marks(undone: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each city's marks before a replay: those that its first ``undone`` change replaced, or if
+    it has none, its ``latest`` marks.
+    """
+    first = first_per_key(undone, ["city"], READING_ORDER)
+    replaced = first.select("city", F.col("old_marks").alias("marks"))
+    unchanged = latest.join(first, "city", "left_anti").select("city", "marks")
+    return replaced.dropna().unionByName(unchanged)
 
 
 def stream_marks_changes(
@@ -28,23 +38,24 @@ def stream_marks_changes(
     """Keep every reading whose marks differ from the city's previous one in ``marks_changes``.
 
     A late reading can create or disprove a change, so all marks are logged by day and a batch
-    replays the log from its earliest day on. The table also holds each city's first reading;
-    its earlier days therefore give the marks from which the replay starts.
+    replays the log from its earliest day on; earlier days are not read. The stored table also
+    holds each city's first reading, without old marks.
     """
     outputs = Outputs.at(spark, output)
-    daily = by_day("fetched_at")
-    log = VersionedTable(outputs, "marks_log", _LOG_SCHEMA, daily)
-    changes = VersionedTable(outputs, "marks_changes", f"{_LOG_SCHEMA}, old_marks long", daily)
+    daily, by_city = by_day("fetched_at"), by_hash("city", options.buckets)
+    log = VersionedTable(outputs, "marks_log", _MARKS_SCHEMA, daily)
+    changes = VersionedTable(outputs, "marks_changes", f"{_MARKS_SCHEMA}, old_marks long", daily)
+    latest = VersionedTable(outputs, "latest_marks", _MARKS_SCHEMA, by_city)
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        arrived = log.partitions_of(batch)
-        days = {day for day in log.partitions if any(day >= other for other in arrived)}
-        settled = changes.read(changes.partitions - days).drop("old_marks")
-        timeline = log.read(days).unionByName(last_per_key(settled, ["city"], READING_ORDER))
+        days = log.days_from(batch)
+        # Opening marks have no time, so they sort before the city's readings.
+        timeline = stack([log.read(days), _opening_marks(changes.read(days), latest.read())])
         found = change_points(timeline, "city", READING_ORDER, ["marks"])
-        found = found.withColumn("old_marks", F.col("previous.marks"))
-        changes.replace(found.where(changes.falls_in(days)), days, batch_id)
+        found = found.dropna(subset="fetched_at").withColumn("old_marks", F.col("previous.marks"))
+        changes.replace(found, days, batch_id)
+        latest.merge(batch, latest_readings, batch_id)
 
     readings = runner.reading_stream(spark, source, model, options)
     runner.run_stream(readings, outputs, "marks_changes", replay, options)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.functions.arithmetic import percent
-from curbscore.functions.times import HOUR, floor_time
+from curbscore.functions.times import HOUR, floor_time, interval
 from curbscore.model.weather import delivered_readings, with_city
 from curbscore.operators.timeline import merge_spans
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
+from curbscore.sinks.versioned import VersionedTable, by_day
 from curbscore.sources.inputs import Source
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -107,7 +107,8 @@ def stream_rain_spells(
     """Keep each city's rain spells in table ``rain_spells``.
 
     Rainy readings at most ``max_pause`` apart form a spell. Every new one enters as a spell of
-    its own and is united with the stored ones, so a late reading can join two spells.
+    its own and is united with the stored ones, so a late reading can join two spells. Spells
+    that ended on a day out of the batch's reach are not read.
     """
     outputs = Outputs.at(spark, output)
     readings = with_city(delivered_readings(runner.response_stream(spark, source, options)))
@@ -118,14 +119,15 @@ def stream_rain_spells(
         F.lit(1).cast("long").alias("readings"),
         F.col("rainfall_mm").alias("max_rainfall_mm"),
     )
-    table = VersionedTable(outputs, "rain_spells", spells.schema, by_hash("city", options.buckets))
-
-    def unite(rows: DataFrame) -> DataFrame:
-        figures = {"readings": F.sum, "max_rainfall_mm": F.max}
-        return merge_spans(rows, "city", "spell_start", "spell_end", max_pause, figures)
+    table = VersionedTable(outputs, "rain_spells", spells.schema, by_day("spell_end"))
+    figures = {"readings": F.sum, "max_rainfall_mm": F.max}
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, unite, batch_id)
+        reach = (F.col("spell_start") - interval(max_pause)).alias("spell_end")
+        days = table.days_from(batch.select(reach))
+        candidates = table.read(days).unionByName(batch)
+        united = merge_spans(candidates, "city", "spell_start", "spell_end", max_pause, figures)
+        table.replace(united, days, batch_id)
 
     runner.run_stream(spells, outputs, "rain_spells", add, options)
     return table.read()

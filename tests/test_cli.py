@@ -32,6 +32,11 @@ def test_model_clock_and_output_reach_the_job(tiny, tmp_path):
     assert city["expected_demand"] - city["base_demand"] == pytest.approx(6.67)
 
 
+def test_a_missing_input_ends_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="input weather_payloads not found"):
+        main(["weather_readings", "--source", str(tmp_path)])
+
+
 def test_a_jobs_own_parameters_become_flags(tiny, tmp_path):
     log = ["--input", "weather_payloads", str(tiny / "weather_payloads.parquet")]
     main(["weather_gaps", *log, "--max-age", "48", "--save", str(tmp_path / "gaps")])

@@ -47,6 +47,6 @@ def test_any_text_survives_rendering_and_extraction(rows, closed):
     assert table_cells(OPEN + body, "list") == [[cell.strip() for cell in row] for row in rows]
 
 
-@pytest.mark.parametrize("noise", ["<a ", "<!--", "<script>", "<", '<a b="'])
+@pytest.mark.parametrize("noise", ["<a ", "<!--", "<script>", "<script ", "<", '<a b="'])
 def test_a_long_run_of_unclosed_markup_is_read_to_the_end(noise):
     assert table_cells(f"{OPEN}<tr><td>a</td>" + noise * 200_000, "list") == [["a"]]

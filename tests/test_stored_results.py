@@ -7,6 +7,8 @@ import pytest
 from curbscore.plans.feeds.loading import feed_lines_validate
 from curbscore.plans.feeds.revenue import ranked_csv_export, revenue_upsert
 from curbscore.plans.feeds.safety import safety_history
+from curbscore.plans.market.all_cities import MATRIX, all_city_score_matrix
+from curbscore.plans.market.breakdowns import demand_by_state
 from curbscore.plans.shortlist.backfill import hourly_demand_backfill
 from curbscore.plans.weather.history import daily_weather_scores
 from curbscore.plans.weather.readings import weather_rejects
@@ -31,6 +33,12 @@ def test_deliveries_may_come_late_and_twice(spark, awkward, outputs, tmp_path, j
     assert_matches_sql(result, job.__name__, awkward)
 
 
+def test_views_can_start_from_the_stored_matrix(spark, tiny, outputs):
+    all_city_score_matrix(spark, tiny, outputs)
+    stored = {MATRIX.name: outputs.path(MATRIX.name)}
+    assert_matches_sql(demand_by_state(spark, stored), "demand_by_state", tiny)
+
+
 def test_validation_stores_each_line_once(spark, awkward, outputs):
     for _ in range(2):
         statuses = feed_lines_validate(spark, awkward, outputs)
