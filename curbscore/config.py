@@ -104,6 +104,7 @@ class Clock:
     zone: str = "UTC"
 
     def __post_init__(self) -> None:
+        # An unknown zone fails here, before a run has written anything.
         ZoneInfo(self.zone)
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(UTC).replace(tzinfo=None))

@@ -14,23 +14,29 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbscore.execution import materialize
+from curbscore.execution import materialize, spread
 from curbscore.operators.selection import first_per_key, stack
 
 MAX_EDITS = 2
-SMALL_BLOCK_WORDS = 64
+SMALL_BLOCK_WORDS = 256
 _PARTS = 6
-# By how many characters two edits can lengthen or shorten two parts.
-_GROWTHS = [(a, b) for a, b in product(range(-2, 3), repeat=2) if abs(a) + abs(b) <= MAX_EDITS]
+# Two parts, and by how many characters each is longer than in the word. In a name, either each
+# part has at most one edit, or a single part has both.
+_PAIRS = list(combinations(range(_PARTS), 2))
+_WORD_CUTS = [(*pair, 0, 0) for pair in _PAIRS]
+_NAME_CUTS = [
+    *((*pair, *growths) for pair in _PAIRS for growths in product((-1, 0, 1), repeat=2)),
+    *((0, 1, growth, 0) for growth in (-2, 2)),
+    *((0, part, 0, growth) for part in range(1, _PARTS) for growth in (-2, 2)),
+]
 
 
 def _for_each(rows: Iterable[tuple[int, ...]], *names: str) -> Column:
     return F.inline(F.expr(f"array({', '.join(map(str, rows))})")).alias(*names)
 
 
-def _into_blocks(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+def _into_blocks(texts: DataFrame, choices: Sequence[tuple[int, ...]]) -> DataFrame:
     """For each choice of two parts of ``rest``, hash the others into ``block`` and keep the two."""
-    choices = [(*parts, *growth) for parts in combinations(range(_PARTS), 2) for growth in growths]
     first, second, growth1, growth2 = map(F.col, ("first", "second", "growth1", "growth2"))
     word_length = F.col("length") - growth1 - growth2
 
@@ -47,7 +53,8 @@ def _into_blocks(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFr
     ]
     pieces = [F.substring("rest", start + 1, end - start) for start, end in pairwise(cuts)]
     return (
-        texts.withColumn("length", F.length("rest"))
+        spread(texts, "text")
+        .withColumn("length", F.length("rest"))
         .select("*", _for_each(choices, "first", "second", "growth1", "growth2"))
         .where((word_length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
         .select(
@@ -72,8 +79,8 @@ def _pairs_by_character(names: DataFrame, words: DataFrame) -> DataFrame:
 
     def by_kept_characters(texts: DataFrame, positions: Iterable[tuple[int, int]]) -> DataFrame:
         kept = [F.when(F.col(p) > 0, F.substring("rest", F.col(p), 1)).otherwise("") for p in "ab"]
-        spread = texts.select("*", _for_each(positions, "a", "b"))
-        return spread.select("text", F.xxhash64("block", *kept).alias("block"))
+        placed = texts.select("*", _for_each(positions, "a", "b"))
+        return placed.select("text", F.xxhash64("block", *kept).alias("block"))
 
     first_words = by_kept_characters(words, product((0, 1), (0, 2))).groupBy("block")
     anywhere = product(range(2 * MAX_EDITS + 1), repeat=2)
@@ -86,13 +93,13 @@ def nearest_spelling(
     """``(column, suggestion, distance)`` for each name with a word at most two edits away.
 
     An edit inserts, deletes or replaces one code point; ties go to the first word. Both tables
-    hold distinct texts in ``column`` and are read several times.
+    hold distinct texts in ``column``, and should be materialized.
     """
     start = [F.col(column).alias("text"), F.lit(0).alias("block"), F.col(column).alias("rest")]
     names, words = names.select(start), vocabulary.select(start)
     candidates = []
     while True:
-        names, words = _into_blocks(names, _GROWTHS), _into_blocks(words, [(0, 0)])
+        names, words = _into_blocks(names, _NAME_CUTS), _into_blocks(words, _WORD_CUTS)
         blocks = words.groupBy("block").agg(
             F.count("*").alias("words"), F.max(F.length("rest") <= MAX_EDITS).alias("is_last")
         )

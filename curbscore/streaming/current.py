@@ -59,25 +59,32 @@ def stream_live_demand(
     model: DemandModel = DEFAULT_MODEL,
     clock: Clock = DEFAULT_CLOCK,
     options: StreamOptions = DEFAULT_OPTIONS,
+    follow_clock: bool = False,
 ) -> DataFrame:
     """Publish every city's demand and contribution in table ``live_demand`` after each batch.
 
     The other inputs are scored once per start. One new reading moves the weather total and with
-    it every share, so each batch publishes a whole new version.
+    it every share, so each batch publishes a whole new version. With ``follow_clock``, each is
+    scored at the hour it is published, in the clock's zone.
     """
     outputs = Outputs.at(spark, output)
     by_city = by_hash("city", options.buckets)
     latest = VersionedTable(outputs, "live_demand_weather", _LATEST_SCHEMA, by_city)
     published = VersionedTable(outputs, "live_demand", _DEMAND_SCHEMA)
     cities = materialize(standing_signals(spark, source, model))
-    time_score = hours.current_time_score(model, clock)
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        latest.merge(batch, weather.latest_readings, batch_id)
+    def publish(batch_id: int | None = None) -> None:
+        moment = Clock.now(clock.zone) if follow_clock else clock
         market = demand.market_matrix(cities, latest.read(), model)
-        columns = demand.demand_columns(market, time_score, model)
+        columns = demand.demand_columns(market, hours.current_time_score(model, moment), model)
         published.overwrite(market.withColumns(columns), batch_id)
 
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        latest.merge(batch, weather.latest_readings, batch_id)
+        publish(batch_id)
+
     readings = _marked_readings(spark, source, model, options)
     runner.run_stream(readings, outputs, "live_demand", rescore, options)
+    if not published.exists:
+        publish()
     return published.read()

@@ -125,7 +125,7 @@ def run_stream(
     update: Callable[[DataFrame, int], None],
     options: StreamOptions,
 ) -> None:
-    """Call ``update(batch, batch_id)`` for every micro-batch, which it may read repeatedly.
+    """Call ``update(batch, batch_id)`` for each micro-batch with rows; it may read them again.
 
     Progress is kept beside the tables. After a failure the last batch comes again under the same
     id, and a ``VersionedTable`` that already holds it skips it.
@@ -135,7 +135,7 @@ def run_stream(
         batch.persist()
         try:
             # Reading the whole batch also commits the stream's state when every table skips it.
-            if batch.count() or batch_id == 0:
+            if batch.count():
                 update(batch, batch_id)
         finally:
             batch.unpersist()

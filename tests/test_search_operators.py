@@ -108,6 +108,19 @@ def test_no_spelling_within_two_edits_is_missed(spark, block_limit):
     assert_rows(nearest_spelling(*tables, "name", block_limit), expected)
 
 
+def test_two_edits_are_found_wherever_they_fall(spark):
+    def edited(text):
+        cuts = [(text[:index], text[index:]) for index in range(len(text) + 1)]
+        return {a + new + b[gone:] for a, b in cuts for new in ("", "#") for gone in (0, 1)}
+
+    words = ["abcdefghijklmn", "vwxyz"]
+    near = {(twice, word) for word in words for once in edited(word) for twice in edited(once)}
+    names = spark.createDataFrame([(name,) for name, _ in near], "name string")
+    vocabulary = spark.createDataFrame([(word,) for word in words], "name string")
+    expected = [(name, word, edit_distance(name, word)) for name, word in near]
+    assert_rows(nearest_spelling(names, vocabulary, "name"), expected)
+
+
 def test_undominated_rows_when_there_are_more_than_fit_one_pass(spark):
     rng = np.random.default_rng(0)
     trade_offs = rng.dirichlet([1, 1, 1], 150) * 12
