@@ -7,7 +7,9 @@ effects alone: each step is one pass over the cities, and a handful of steps con
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,16 @@ ship_with_tasks(__name__)
 
 _MAX_PASSES = 200
 _MAX_STEP = 3.0
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-10
+_ROUNDING = 1e-12
+
+
+class _Fit(NamedTuple):
+    """The log-likelihood at some effects, with its first and negated second derivatives."""
+
+    likelihood: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 def _batch_sums(cities: pa.ListArray, design: np.ndarray, effects: np.ndarray) -> np.ndarray:
@@ -38,9 +49,7 @@ def _batch_sums(cities: pa.ListArray, design: np.ndarray, effects: np.ndarray) -
     return np.concatenate([[rides @ np.log(share)], gradient, curvature.ravel()])
 
 
-def _evaluate(
-    cities: DataFrame, design: np.ndarray, effects: np.ndarray, ridge: float
-) -> tuple[float, np.ndarray, np.ndarray]:
+def _evaluate(cities: DataFrame, design: np.ndarray, ridge: float, effects: np.ndarray) -> _Fit:
     size = len(effects)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,13 +61,33 @@ def _evaluate(
     parts = cities.mapInArrow(add_batches, "index long, value double")
     for index, value in parts.groupBy("index").sum("value").collect():
         sums[index] = value
-    return (
+    return _Fit(
         sums[0] - ridge * effects @ effects / 2,
         sums[1 : size + 1] - ridge * effects,
         sums[size + 1 :].reshape(size, size) + ridge * np.eye(size),
     )
 
 
+def _maximize(
+    evaluate: Callable[[np.ndarray], _Fit], rides: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Take Newton steps, halving any that does harm. ``rides`` is the evidence for each effect."""
+    effects, max_step, scale = np.zeros(len(rides)), _MAX_STEP, np.sqrt(rides + 1)
+    fit = evaluate(effects)
+    for _ in range(_MAX_PASSES):
+        if (np.abs(fit.gradient) <= tolerance * (rides + 1)).all():
+            return effects
+        curvature = fit.curvature / np.outer(scale, scale)
+        step = np.linalg.lstsq(curvature, fit.gradient / scale, rcond=1e-13)[0] / scale
+        step *= min(1.0, max_step / np.abs(step).max())
+        trial = evaluate(effects + step)
+        if trial.likelihood >= fit.likelihood - _ROUNDING * rides.sum():
+            effects, fit, max_step = effects + step, trial, _MAX_STEP
+        else:
+            max_step = np.abs(step).max() / 2
+    raise ArithmeticError(f"the Poisson fit did not converge in {_MAX_PASSES} passes")
+
+
 def fit_effects(
     cells: DataFrame, design: np.ndarray, ridge: float = 0.0, tolerance: float = _TOLERANCE
 ) -> np.ndarray:
@@ -66,25 +95,12 @@ def fit_effects(
 
     ``cells`` has one row per ``city`` and ``cell`` with its number of ``counts`` and their total
     ``rides``; ``cell`` is a row number of ``design``, which bounds the rows of a city. The fit
-    ends when modelled and counted rides agree to within ``tolerance`` of all rides.
+    ends when modelled and counted rides agree for every effect to a relative ``tolerance``.
     """
     observed = F.collect_list(F.struct("cell", "counts", "rides")).alias("cells")
     cities = cells.groupBy("city").agg(observed, F.sum("rides").alias("rides"))
-    cities = materialize(cities.where(F.col("rides") > 0).drop("city"))
-    allowed = tolerance * (cities.agg(F.sum("rides")).first()[0] or 0.0)
-
-    effects = np.zeros(design.shape[1])
-    likelihood, gradient, curvature = _evaluate(cities, design, effects, ridge)
-    max_step = _MAX_STEP
-    for _ in range(_MAX_PASSES):
-        if np.abs(gradient).max(initial=0.0) <= allowed:
-            return effects
-        step = np.linalg.lstsq(curvature, gradient, rcond=1e-13)[0]
-        step *= min(1.0, max_step / np.abs(step).max())
-        trial = _evaluate(cities, design, effects + step, ridge)
-        if trial[0] >= likelihood - allowed:
-            effects, max_step = effects + step, _MAX_STEP
-            likelihood, gradient, curvature = trial
-        else:
-            max_step = np.abs(step).max() / 2
-    raise ArithmeticError(f"the Poisson fit did not converge in {_MAX_PASSES} passes")
+    cities = materialize(cities.where(F.col("rides") > 0).select("cells"))
+    rides = np.zeros(len(design))
+    for cell, total in cells.groupBy("cell").sum("rides").collect():
+        rides[cell] = total
+    return _maximize(partial(_evaluate, cities, design, ridge), rides @ design, tolerance)

@@ -54,7 +54,7 @@ def segment_profiles(profiles: DataFrame, segments: int, outputs: Outputs) -> Da
     fitted = table_literal(_fit_centres(profiles, segments), "array<array<double>>")
     nearest = F.array_position("distances", F.array_min("distances"))
     assigned = profiles.withColumn("distances", F.transform(fitted, _distance_to))
-    assigned = assigned.select("city", "profile", nearest.alias("segment"))
+    assigned = materialize(assigned.select("city", "profile", nearest.alias("segment")))
     means = assigned.groupBy("segment").agg(
         F.count("*").alias("cities"),
         F.array(*(F.avg(F.col("profile")[axis]) for axis in _AXES)).alias("centre"),

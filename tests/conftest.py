@@ -19,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny inputs are mostly planning, which these two make cheaper.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -12,9 +12,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_every_job_has_a_help_page(capsys):
+    parser = build_parser()
     for name in JOBS:
         with pytest.raises(SystemExit):
-            build_parser().parse_args([name, "--help"])
+            parser.parse_args([name, "--help"])
         assert "--source" in capsys.readouterr().out
 
 

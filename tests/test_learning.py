@@ -24,6 +24,11 @@ from tests.support import assert_rows, at, payload, response, rows_of, sql_resul
 UNSTATED = [name for name in JOBS if name not in {*checked_jobs(), "resume_demand_run"}]
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def frame(name, folder):
     return sql_result(name, folder).to_pandas()
 
@@ -43,10 +48,10 @@ def test_empty_inputs_are_no_error(spark, empty, name):
     assert JOBS[name](spark, empty).count() == (len(SIGNALS) if name == "fit_blend_weights" else 0)
 
 
-def test_blend_weights_are_the_best_non_negative_ones(spark, sample, outputs):
-    fit = calibration.fit_blend_weights(spark, sample, outputs).toPandas().set_index("signal")
-    rides = frame("usable_counts", sample).groupby("city").rides.mean()
-    cities = frame("all_city_score_matrix", sample).join(rides, on="city", how="inner")
+def test_blend_weights_are_the_best_non_negative_ones(spark, folder, outputs):
+    fit = calibration.fit_blend_weights(spark, folder, outputs).toPandas().set_index("signal")
+    rides = frame("usable_counts", folder).groupby("city").rides.mean()
+    cities = frame("all_city_score_matrix", folder).join(rides, on="city", how="inner")
     scores = cities[[f"{signal}_score" for signal in fit.index]].to_numpy()
     residual = scores @ fit.coefficient.to_numpy() - cities.rides.to_numpy()
     slope = scores.T @ residual / np.linalg.norm(scores, axis=0) / np.linalg.norm(residual)
@@ -57,9 +62,7 @@ def test_blend_weights_are_the_best_non_negative_ones(spark, sample, outputs):
     assert load_model(spark, outputs.path(calibration.WEIGHTS_FILE)).weights == fit.weight.to_dict()
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_the_hour_profile_reproduces_the_rides_of_every_hour(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_the_hour_profile_reproduces_the_rides_of_every_hour(spark, folder):
     curve = calibration.fit_hour_profile(spark, folder).toPandas().set_index("hour").sort_index()
     counts = frame("usable_counts", folder)
     hour = counts.hour_start.dt.hour
@@ -123,6 +126,11 @@ def test_imputed_revenue_beats_the_median(spark, sample):
     known = result[result.known]
     error = np.log(known.predicted_score / known.revenue_score).abs().median()
     assert error <= 0.6 * np.log(known.revenue_score.median() / known.revenue_score).abs().median()
+
+
+def test_every_city_gets_a_positive_revenue(spark, folder):
+    result = revenue_imputation(spark, folder).toPandas()
+    assert len(result) == len(frame("all_city_score_matrix", folder))
     assert np.isfinite(result.predicted_score).all() and (result.predicted_score > 0).all()
     filled = result.revenue_score.where(result.known, result.predicted_score)
     assert result.filled_score.equals(filled)
@@ -138,25 +146,27 @@ def test_a_city_is_imputed_without_its_own_revenue(spark, awkward):
     assert 0 < prediction_for_alder(1.0) == pytest.approx(prediction_for_alder(1e6), abs=0)
 
 
-def test_segments_are_close_to_the_best_of_many_starts(spark, sample, outputs):
-    profiles = profiles_of(sample)
-    result = city_segments(spark, sample, outputs).toPandas().set_index("city").loc[profiles.index]
+def distances_to_means(profiles, labels):
+    centres = profiles.groupby(labels).mean().to_numpy()
+    return np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
+
 
-    def distances_to_means(labels):
-        centres = profiles.groupby(labels).mean().to_numpy()
-        return np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
+def cost_from_random_start(profiles, seed):
+    labels = np.random.default_rng(seed).integers(5, size=len(profiles))
+    for _ in range(40):
+        labels = distances_to_means(profiles, labels).argmin(axis=1)
+    return (distances_to_means(profiles, labels).min(axis=1) ** 2).sum()
 
-    def cost_from_random_start(seed):
-        labels = np.random.default_rng(seed).integers(5, size=len(profiles))
-        for _ in range(40):
-            labels = distances_to_means(labels).argmin(axis=1)
-        return (distances_to_means(labels).min(axis=1) ** 2).sum()
 
-    distances = distances_to_means(result.segment)
+def test_segments_are_settled_and_close_to_the_best_of_many_starts(spark, folder, outputs):
+    profiles = profiles_of(folder)
+    result = city_segments(spark, folder, outputs).toPandas().set_index("city").loc[profiles.index]
+    distances = distances_to_means(profiles, result.segment)
+    best_cost = min(cost_from_random_start(profiles, seed) for seed in range(10))
     assert sorted(set(result.segment)) == [1, 2, 3, 4, 5]
     assert np.allclose(result.distance, distances[range(len(result)), result.segment - 1])
     assert (distances.argmin(axis=1) + 1 == result.segment).mean() >= 0.95
-    assert (result.distance**2).sum() <= 1.1 * min(map(cost_from_random_start, range(10)))
+    assert (result.distance**2).sum() <= 1.1 * best_cost
     assert spark.table("segment_centres").count() == 5
 
 
@@ -169,9 +179,7 @@ def test_few_distinct_profiles_use_as_many_segments_as_they_can(spark, outputs,
     assert segments == set(range(1, min(distinct, 5) + 1))
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_similar_cities_are_nearly_always_the_nearest(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_similar_cities_are_nearly_always_the_nearest(spark, folder):
     profiles, found = profiles_of(folder), similar_cities(spark, folder).toPandas()
     points = profiles.to_numpy()
     fifth = profiles.apply(lambda p: np.sort(np.linalg.norm(points - p, axis=1))[5], 1, raw=True)
@@ -181,10 +189,10 @@ def test_similar_cities_are_nearly_always_the_nearest(spark, request, data):
     assert (found.distance <= found.city.map(fifth) + 1e-9).mean() >= 0.95
 
 
-def test_daily_city_counts_are_within_five_percent(spark, sample):
-    readings = frame("city_readings", sample)
+def test_daily_city_counts_are_within_five_percent(spark, folder):
+    readings = frame("city_readings", folder)
     days = readings.fetched_at.dt.date
-    rows = rows_of(approx_daily_cities(spark, sample))
+    rows = rows_of(approx_daily_cities(spark, folder))
     assert len(rows) == days.nunique()
     for day, count, day_cities, cities_so_far in rows:
         assert count == (days == day).sum()
@@ -192,15 +200,15 @@ def test_daily_city_counts_are_within_five_percent(spark, sample):
         assert cities_so_far == pytest.approx(readings.city[days <= day].nunique(), rel=0.05)
 
 
-def test_quantiles_are_within_a_thousandth_of_their_rank(spark, sample):
+def test_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
     signals = {
-        "revenue": frame("revenue_score", sample).city_revenue,
-        "transport": frame("transport_score", sample).transport_raw_score,
-        "poi": frame("poi_score", sample).poi_raw_score,
-        "safety": frame("safety_score", sample).safety_raw,
-        "temperature": frame("weather_readings", sample).temperature,
+        "revenue": frame("revenue_score", folder).city_revenue,
+        "transport": frame("transport_score", folder).transport_raw_score,
+        "poi": frame("poi_score", folder).poi_raw_score,
+        "safety": frame("safety_score", folder).safety_raw,
+        "temperature": frame("weather_readings", folder).temperature,
     }
-    rows = rows_of(approx_signal_quantiles(spark, sample))
+    rows = rows_of(approx_signal_quantiles(spark, folder))
     assert len(rows) == 25
     for signal, percentile, count, estimate in rows:
         values = np.sort(signals[signal].dropna())
