@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timedelta
@@ -103,6 +104,8 @@ def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str,
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     flags = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("curbscore").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = JOBS[flags.job](spark, **_job_arguments(spark, flags))

@@ -44,8 +44,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a part of a scan whose rows are costly to work on.
 
-    A large input already has enough splits and is returned without a shuffle. A stream cannot be
-    measured, and passes the same input at rest as ``sized_like``.
+    A large input already has enough splits and is returned without a shuffle. What cannot be
+    measured for free, such as a stream or a join, passes the scan behind it as ``sized_like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()

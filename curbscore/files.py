@@ -40,6 +40,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
+    def partition_values(self, folder: str, column: str) -> list[str]:
+        """The values in the names of a table's ``column=value`` folders."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
+
     def publish(self, staged: str, target: str, replace: bool = True) -> None:
         """Give a finished file its final name. Without ``replace``, fail if that is taken."""
         rename = getattr(self._hadoop, "Options$Rename")
@@ -49,11 +54,11 @@ class Files:
         context = self._hadoop.FileContext.getFileContext(destination.toUri(), self._settings)
         context.rename(self._locate(staged)[1], destination, options)
 
-    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
-        """Create a folder with a unique name. No other kind of folder can be removed."""
+    def new_folder(self, parent: str, prefix: str) -> OwnPath:
+        """Create a folder with a unique name."""
         file_system, located = self._locate(f"{parent}/{prefix}{uuid.uuid4().hex}")
         file_system.mkdirs(located)
-        return OwnFolder(file_system, located)
+        return OwnPath(file_system, located)
 
     @contextmanager
     def staging(self, target: str) -> Iterator[str]:
@@ -70,8 +75,16 @@ class Files:
         with closing(file_system.open(located)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def write_json(self, path: str, document: Any, replace: bool = True) -> None:
-        """Store a small JSON document so that readers see all of it or nothing."""
+    def write_json(self, path: str, document: Any) -> None:
+        """Store or replace a small JSON document, so that readers see all of it or nothing."""
+        self._store_json(path, document, replace=True)
+
+    def create_json(self, path: str, document: Any) -> OwnPath:
+        """Like ``write_json``, but fail if the path is taken."""
+        self._store_json(path, document, replace=False)
+        return OwnPath(*self._locate(path))
+
+    def _store_json(self, path: str, document: Any, replace: bool) -> None:
         with self.staging(path) as folder:
             file_system, staged = self._locate(f"{folder}/document.json")
             with closing(file_system.create(staged)) as stream:
@@ -79,8 +92,8 @@ class Files:
             self.publish(staged.toString(), path, replace)
 
 
-class OwnFolder:
-    """A folder that this process created, and may therefore remove."""
+class OwnPath:
+    """A file or folder that this process created. Nothing else is ever removed."""
 
     def __init__(self, file_system: Any, located: Any) -> None:
         self._file_system = file_system
@@ -89,5 +102,5 @@ class OwnFolder:
         self.name: str = located.getName()
 
     def remove(self) -> None:
-        """Delete the folder with everything in it."""
+        """Delete it, with everything inside."""
         self._file_system.delete(self._located, True)

@@ -66,7 +66,7 @@ def _city_norms(residuals: DataFrame, common_spread: Column) -> DataFrame:
 
 
 def flag_anomalies(readings: DataFrame, outputs: Outputs, max_deviation: float) -> DataFrame:
-    """Judge marked readings, which are read several times; see ``weather_anomalies``."""
+    """Assess marked readings, which are read several times; see ``weather_anomalies``."""
     temperature, rainfall = F.col("temperature"), F.col("rainfall_mm")
     timed = _with_daily_cycle(readings)
     residuals = timed.where(temperature.between(COLDEST, HOTTEST)).select(

@@ -20,6 +20,11 @@ CITY_CELL, STATE_CELL, POPULATION_CELL = 1, 2, 3
 MIN_CELLS = 5
 
 
+def keyed_by_city(df: DataFrame) -> DataFrame:
+    """Replace ``city`` by its matching key and drop the rows that have none."""
+    return df.where(F.trim("city") != "").withColumn("city", normalize_key("city"))
+
+
 def parse_population(table_rows: DataFrame) -> DataFrame:
     """Read city, state and population from the cells of list rows.
 

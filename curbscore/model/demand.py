@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from curbscore.config import SIGNALS, DemandModel
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent, weighted_sum
-from curbscore.model.cities import on_shortlist
+from curbscore.model.cities import keyed_by_city, on_shortlist
 from curbscore.model.signals import score_city, score_weather
 from curbscore.operators.ordered import with_position
 from curbscore.operators.selection import stack, top_k
 from curbscore.operators.shares import overall, share_of_total, total_of
-from curbscore.sources.inputs import keyed_by_city
 
 SCORE_COLUMNS = (
     "city_score",

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.config import DemandModel
+from curbscore.model.cities import keyed_by_city
 from curbscore.model.weather import MEASUREMENTS, with_city, with_marks
 from curbscore.operators.selection import last_per_key
 from curbscore.operators.timeline import as_of_join
-from curbscore.sources.inputs import keyed_by_city
 
 MAX_WEATHER_AGE = timedelta(hours=3)
 

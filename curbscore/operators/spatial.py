@@ -103,7 +103,8 @@ def nearest_site(
 ) -> DataFrame:
     """``(key, site, distance_km)`` for each point that has a site within ``max_km``.
 
-    Both tables have a unique ``key``, ``lat`` and ``lon``. Ties go to the lowest site key.
+    Both tables have ``lat`` and ``lon``. Points have a unique ``key``, and sites a value ``site``
+    of any sortable type; of equally near sites the lowest wins.
     """
 
     def no_further_than_a_sample(sampled: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def nearest_site(
         return sampled.withColumn("reach", F.least("reach", nearest))
 
     _require_positive(max_km)
-    spots = _in_space(sites.groupBy("lat", "lon").agg(F.min(key).alias("id")))
+    spots = _in_space(sites.groupBy("lat", "lon").agg(F.min("site").alias("id")))
     origins = _in_space(points.select(F.col(key).alias("id"), "lat", "lon"))
     searches = _look_around(origins, max_km, max_km)
     met = _find(searches, spots, max_km, max_km, no_further_than_a_sample, sparse_limit)

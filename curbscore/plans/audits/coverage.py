@@ -9,14 +9,14 @@ from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.functions.arithmetic import add_up
 from curbscore.functions.text import city_key
-from curbscore.model.cities import on_shortlist, valid_rows
+from curbscore.model.cities import keyed_by_city, on_shortlist, valid_rows
 from curbscore.model.weather import delivered_readings
 from curbscore.operators.joins import broadcast_if_short
 from curbscore.operators.selection import stack
 from curbscore.plans.population.listing import population_rows
 from curbscore.plans.shortlist.ingest import compute_shortlist
 from curbscore.plans.shortlist.scores import FEED_SIGNALS, scored_feeds
-from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
+from curbscore.sources.inputs import Source, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 from curbscore.sources.weather_log import read_responses
 

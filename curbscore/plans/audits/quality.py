@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.functions.arithmetic import finite
+from curbscore.model.cities import keyed_by_city
 from curbscore.model.signals import RAW_COLUMNS
 from curbscore.operators.selection import stack
 from curbscore.plans.shortlist.scores import scored_feeds
 from curbscore.plans.weather.readings import weather_readings
-from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
+from curbscore.sources.inputs import Source, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 
 # The rank of an estimated quantile is off by at most one in this many values.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent
+from curbscore.model.cities import keyed_by_city
 from curbscore.model.signals import city_revenue
 from curbscore.operators.ordered import with_position, with_rank
 from curbscore.operators.selection import last_per_key, stack
@@ -15,7 +16,7 @@ from curbscore.sinks.csv_export import read_csv_export, write_csv_file, write_cs
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
 from curbscore.sources.deliveries import NEWEST, read_good_lines
-from curbscore.sources.inputs import Source, keyed_by_city, read_input
+from curbscore.sources.inputs import Source, read_input
 from curbscore.sources.schemas import measures_of
 
 _FEED = "third_parties"

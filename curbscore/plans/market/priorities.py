@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.functions.times import seconds_between, time_literal
+from curbscore.model.cities import keyed_by_city
 from curbscore.model.demand import with_demand_rank
 from curbscore.operators.selection import top_k
 from curbscore.plans.market.all_cities import score_market
 from curbscore.plans.shortlist.ingest import compute_shortlist
-from curbscore.sources.inputs import Source, keyed_by_city
+from curbscore.sources.inputs import Source
 from curbscore.sources.weather_log import read_responses
 
 

@@ -23,7 +23,7 @@ from curbscore.operators.selection import first_per_key, last_per_key, stack
 from curbscore.operators.spelling import nearest_spelling
 from curbscore.plans.population.listing import html_table_rows, read_tourism
 from curbscore.plans.shortlist.scores import scored_feeds
-from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
+from curbscore.sources.inputs import Source, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 from curbscore.sources.weather_log import read_responses
 
@@ -62,7 +62,7 @@ def _read_mentions(spark: SparkSession, source: Source) -> _Mentions:
 def _spellings(inputs: Sequence[DataFrame]) -> DataFrame:
     """Each ``city`` key with its folded ``name``, and in ``inputs`` a bit per input that has it."""
     rows = stack(df.select("city", F.lit(1 << bit).alias("bit")) for bit, df in enumerate(inputs))
-    keys = keyed_by_city(rows).groupBy("city").agg(F.bit_or("bit").alias("inputs"))
+    keys = cities.keyed_by_city(rows).groupBy("city").agg(F.bit_or("bit").alias("inputs"))
     folded = materialize(keys.withColumn("name", fold_name("city")))
     return folded.where(~F.col("name").isin(*PLACEHOLDERS))
 
@@ -181,7 +181,7 @@ def resolved_city_demand(
     identities = materialize(_resolve(mentions).select("city", "identity"))
 
     def by_identity(df: DataFrame) -> DataFrame:
-        named = salted_join(keyed_by_city(df), identities, ["city"], "inner")
+        named = salted_join(cities.keyed_by_city(df), identities, ["city"], "inner")
         return named.withColumn("city", F.col("identity")).drop("identity")
 
     known = cities.known_cities(

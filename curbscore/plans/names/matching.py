@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
-from curbscore.model.cities import valid_rows
+from curbscore.model.cities import keyed_by_city, valid_rows
 from curbscore.model.weather import delivered_readings
 from curbscore.operators.components import with_component
 from curbscore.operators.joins import salted_join
 from curbscore.operators.selection import stack
 from curbscore.operators.spelling import nearest_spelling
 from curbscore.plans.population.listing import population_rows
-from curbscore.sources.inputs import Source, keyed_by_city, read_inputs
+from curbscore.sources.inputs import Source, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 from curbscore.sources.weather_log import read_responses
 

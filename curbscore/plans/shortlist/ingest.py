@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.execution import concurrently, materialize
+from curbscore.execution import concurrently, materialize, spread
 from curbscore.model import cities, hours, signals
 from curbscore.model.weather import READING_ORDER, current_weather
 from curbscore.operators.selection import last_per_key
@@ -36,7 +36,8 @@ def shortlist_responses(
 ) -> DataFrame:
     """The decoded responses of shortlisted cities. No other city's payload is parsed."""
     log = read_input(spark, source, "weather_payloads")
-    return decode_responses(cities.on_shortlist(log, shortlist, model))
+    wanted = cities.on_shortlist(log, shortlist, model)
+    return decode_responses(spread(wanted, "response_id", sized_like=log))
 
 
 def population_table(

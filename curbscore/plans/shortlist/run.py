@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from curbscore.sinks.outputs import Dataset, Output, Outputs
 from curbscore.sources.inputs import Source, read_inputs
 from curbscore.sources.schemas import FEED_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 RAW_INPUTS = ("population_pages", "weather_payloads", *FEED_SCHEMAS)
 EVENING_CLOCK = Clock(datetime(2024, 1, 15, 18))
 
@@ -123,9 +126,11 @@ class DemandRun:
         finished = {"finished_by": self.run_id}
         is_recorded = files.exists(record) and files.read_json(record) == finished
         if is_recorded and all(map(self.outputs.is_complete, STAGE_OUTPUTS[name])):
+            log.info("run %s reuses stage %s", self.run_id, name)
             for dataset in STAGE_OUTPUTS[name]:
                 self.outputs.register(dataset)
         else:
+            log.info("run %s starts stage %s", self.run_id, name)
             work(*arguments)
             files.write_json(record, finished)
 

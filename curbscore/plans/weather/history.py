@@ -13,11 +13,12 @@ from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent
 from curbscore.functions.times import floor_time, interval, time_literal
 from curbscore.model import weather
+from curbscore.model.cities import keyed_by_city
 from curbscore.operators.joins import salted_join
 from curbscore.operators.selection import stack
 from curbscore.operators.spatial import nearest_site
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sources.inputs import Source, keyed_by_city
+from curbscore.sources.inputs import Source
 from curbscore.sources.weather_log import read_responses
 
 
@@ -41,6 +42,7 @@ def daily_weather_scores(
             F.count("*").alias("readings"), F.avg(weather.comfort()).alias("mean_marks")
         )
     )
+    # One row per calendar day, however many cities there are.
     total_per_day = daily.groupBy("day").agg(F.sum("mean_marks").alias("total"))
     shares = daily.join(F.broadcast(total_per_day), "day").select(
         *daily.columns, percent(F.col("mean_marks"), F.col("total")).alias("weather_pct")
@@ -110,7 +112,7 @@ def weather_nearest_fill(
     is_fresh = F.col("fetched_at") >= time_literal(clock.as_of - max_age)
     stale = located.where(~is_fresh).select("city", "lat", "lon")
     offer = F.struct(F.col("city").alias("donor"), weather.comfort().alias("weather_raw_score"))
-    fresh = located.where(is_fresh).select(offer.alias("city"), "lat", "lon")
+    fresh = located.where(is_fresh).select(offer.alias("site"), "lat", "lon")
     return stale.join(nearest_site(stale, fresh, "city", max_km), "city", "left").select(
         "city", "site.donor", "distance_km", "site.weather_raw_score"
     )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
 from curbscore.functions.times import seconds_between
+from curbscore.model.cities import keyed_by_city
 from curbscore.model.weather import delivered_readings, with_city
 from curbscore.operators.joins import restrict_keys
 from curbscore.operators.ordered import exact_percentiles
 from curbscore.operators.shares import overall
-from curbscore.sources.inputs import Source, keyed_by_city, read_input
+from curbscore.sources.inputs import Source, read_input
 from curbscore.sources.weather_log import read_responses
 
 # 2 ** 14 registers give a distinct count with a standard error of 0.8 percent.

@@ -38,8 +38,9 @@ class Dataset:
 class Outputs:
     """Named results under one root folder.
 
-    A table's name is registered once its data is complete, and a file is renamed into place,
-    so neither name ever leads to a half-written result.
+    No name leads to a half-written result. A file is renamed into place. A table's parts stay
+    hidden until Spark commits the whole write, and only then is its name registered and does
+    ``read`` accept it.
 
     Args:
         root: The folder. By default a new one inside ``spark.checkpoint.dir``.

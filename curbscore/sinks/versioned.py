@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbscore.files import OwnFolder
+from curbscore.files import OwnPath
 from curbscore.sinks.outputs import Outputs
 
 DEFAULT_BUCKETS = 8
@@ -26,6 +27,26 @@ def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> str:
     return f"pmod(xxhash64({key}), {buckets})"
 
 
+def days_onward(days: set[str], stored: set[str]) -> set[str]:
+    """The ``days``, and all ``stored`` days after the first of them."""
+    return days | {day for day in stored if days and day > min(days)}
+
+
+@dataclass(frozen=True)
+class _Version:
+    """One state of a table; ``folders`` says which data folder holds each partition."""
+
+    schema: dict
+    partition_by: str
+    number: int = 0
+    batch_id: int = -1
+    folders: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:012d}.json"
+
+
 class VersionedTable:
     """A table whose every update becomes visible at once or not at all.
 
@@ -34,12 +55,12 @@ class VersionedTable:
     in force, and of two simultaneous updates one fails. An update that repeats the last
     ``batch_id`` is skipped, which makes a replayed micro-batch harmless.
 
-    Folders that this object wrote are removed two versions after their last use. Those of
-    earlier runs are left alone.
+    What this object wrote is removed two versions after its last use. What earlier runs wrote is
+    left alone.
 
     Args:
-        schema: The columns. Leave them out to open an existing table for reading.
-        partition_by: ``by_day`` or ``by_hash``. An existing table keeps the one it began with.
+        schema: The columns of a new table.
+        partition_by: How a new table is divided: ``by_day`` or ``by_hash``.
     """
 
     def __init__(
@@ -52,40 +73,37 @@ class VersionedTable:
         self._spark = outputs.spark
         self._files = outputs.files
         self._path = outputs.path(name)
-        self._own_folders: list[OwnFolder] = []
-        self._current = {"number": 0, "batch_id": -1, "partition_by": partition_by, "folders": {}}
-        published = [n for n in self._files.names(f"{self._path}/versions") if n.endswith(".json")]
-        if published:
-            self._current = self._files.read_json(f"{self._path}/versions/{published[-1]}")
-        if schema is not None:
+        self._written: list[OwnPath] = []
+        if latest := self._latest_file():
+            self._version = _Version(**self._files.read_json(f"{self._path}/versions/{latest}"))
+        elif schema is not None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._current["schema"] = declared.toNullable().jsonValue()
-        elif not published:
+            self._version = _Version(declared.toNullable().jsonValue(), partition_by)
+        else:
             raise FileNotFoundError(f"{self._path} holds no table")
-        self._schema = StructType.fromJson(self._current["schema"])
+        self._schema = StructType.fromJson(self._version.schema)
 
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._current["number"] > 0
+        return self._version.number > 0
 
     @property
     def partition_by(self) -> str:
         """The SQL expression that divides the table."""
-        return self._current["partition_by"]
+        return self._version.partition_by
 
     @property
     def partitions(self) -> set[str]:
         """The days or buckets that hold rows."""
-        return set(self._current["folders"])
+        return set(self._version.folders)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         paths = [
             f"{self._path}/{folder}/{_PARTITION}={partition}"
-            for partition, folders in self._current["folders"].items()
+            for partition, folder in self._version.folders.items()
             if partitions is None or partition in partitions
-            for folder in folders
         ]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -93,15 +111,6 @@ class VersionedTable:
         """The days or buckets into which the rows fall."""
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
-    def days_from(self, rows: DataFrame) -> set[str]:
-        """In a table divided by day: the days of the rows, and all stored days after the first."""
-        days = self.partitions_of(rows)
-        return days | {day for day in self.partitions if days and day > min(days)}
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, (), batch_id)
-
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows."""
         self.replace(rows, self.partitions, batch_id)
@@ -114,51 +123,59 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(stored rows + changes)``."""
         touched = self.partitions_of(changes) if self.exists else set()
-        rows = self._conform(changes).unionByName(self.read(touched))
+        rows = changes.to(self._schema).unionByName(self.read(touched))
         self.replace(combine(rows), touched, batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
     ) -> None:
-        """Take out the given partitions and add ``rows``, as one new version."""
-        previous = self._current
-        if batch_id is not None and batch_id <= previous["batch_id"]:
+        """Put ``rows`` in place of the given partitions, as one new version.
+
+        Columns that the rows lack are null. They may open new partitions but not fall into others.
+        """
+        old = self._version
+        if batch_id is not None and batch_id <= old.batch_id:
             return
-        folder = self._write(rows)
-        kept = sorted(self.partitions.difference(partitions))
-        folders = {partition: list(previous["folders"][partition]) for partition in kept}
-        for entry in self._files.names(folder.path):
-            if entry.startswith(f"{_PARTITION}="):
-                folders.setdefault(entry.removeprefix(f"{_PARTITION}="), []).append(folder.name)
-        number = previous["number"] + 1
-        version = {**previous, "number": number, "folders": folders}
-        if batch_id is not None:
-            version["batch_id"] = batch_id
-        self._files.write_json(f"{self._path}/versions/{number:012d}.json", version, replace=False)
-        self._current = version
-        self._own_folders.append(folder)
-        self._remove_own_folders_except(*previous["folders"].values(), *folders.values())
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in its order and types; those that ``rows`` lacks are null."""
-        return rows.to(self._schema)
+        kept = {name: folder for name, folder in old.folders.items() if name not in partitions}
+        folder, filled = self._write(rows, kept)
+        new = _Version(
+            old.schema,
+            old.partition_by,
+            old.number + 1,
+            old.batch_id if batch_id is None else batch_id,
+            kept | dict.fromkeys(filled, folder.name),
+        )
+        listing = self._files.create_json(f"{self._path}/versions/{new.file_name}", asdict(new))
+        self._version = new
+        self._written += [folder, listing]
+        self._remove_unless_used_by(old, new)
+
+    def _latest_file(self) -> str:
+        names = self._files.names(f"{self._path}/versions")
+        return max((name for name in names if name.endswith(".json")), default="")
 
     def _partition(self) -> Column:
         return F.expr(self.partition_by).cast("string").alias(_PARTITION)
 
-    def _write(self, rows: DataFrame) -> OwnFolder:
+    def _write(self, rows: DataFrame, kept: Collection[str]) -> tuple[OwnPath, list[str]]:
+        """Write a data folder that is fit to publish, and name the partitions it fills."""
         folder = self._files.new_folder(self._path, "data-")
         try:
-            placed = self._conform(rows).select("*", self._partition())
+            placed = rows.to(self._schema).select("*", self._partition())
             writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
             writer.mode("append").parquet(folder.path)
+            filled = self._files.partition_values(folder.path, _PARTITION)
+            if any(partition in kept for partition in filled):
+                raise ValueError(f"rows fall into partitions of {self._path} that are to be kept")
+            if self._latest_file() > self._version.file_name:
+                raise FileExistsError(f"a newer version of {self._path} already exists")
         except Exception:
             folder.remove()
             raise
-        return folder
+        return folder, filled
 
-    def _remove_own_folders_except(self, *in_use: Collection[str]) -> None:
-        needed = set().union(*in_use)
-        for folder in [folder for folder in self._own_folders if folder.name not in needed]:
-            folder.remove()
-            self._own_folders.remove(folder)
+    def _remove_unless_used_by(self, *versions: _Version) -> None:
+        used = {name for v in versions for name in (v.file_name, *v.folders.values())}
+        for unused in [path for path in self._written if path.name not in used]:
+            unused.remove()
+            self._written.remove(unused)

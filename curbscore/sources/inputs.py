@@ -19,7 +19,6 @@ from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from curbscore.execution import concurrently
 from curbscore.files import Files
-from curbscore.functions.text import city_key
 from curbscore.functions.times import as_utc_time
 from curbscore.sources.csv_scan import read_csv
 from curbscore.sources.schemas import INPUT_SCHEMAS
@@ -92,8 +91,3 @@ def _typed(found: StructField, name: str, data_type: DataType) -> Column | str:
     if isinstance(found.dataType, TimestampType):
         value = as_utc_time(value)
     return value.try_cast(data_type).alias(name)
-
-
-def keyed_by_city(df: DataFrame) -> DataFrame:
-    """Replace ``city`` by its matching key and drop the rows that have none."""
-    return df.where(F.trim("city") != "").withColumn("city", city_key())

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.model.weather import READING_ORDER, latest_readings
 from curbscore.operators.selection import first_per_key, stack
 from curbscore.operators.timeline import change_points
+from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
+from curbscore.sinks.versioned import VersionedTable, by_day, by_hash, days_onward
 from curbscore.sources.inputs import Source
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -43,13 +45,13 @@ def stream_marks_changes(
     """
     outputs = Outputs.at(spark, output)
     daily, by_city = by_day("fetched_at"), by_hash("city", options.buckets)
-    log = VersionedTable(outputs, "marks_log", _MARKS_SCHEMA, daily)
+    log = BatchLog(outputs, "marks_log", StructType.fromDDL(_MARKS_SCHEMA), "fetched_at")
     changes = VersionedTable(outputs, "marks_changes", f"{_MARKS_SCHEMA}, old_marks long", daily)
     latest = VersionedTable(outputs, "latest_marks", _MARKS_SCHEMA, by_city)
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        days = log.days_from(batch)
+        days = days_onward(changes.partitions_of(batch), log.days)
         # Opening marks have no time, so they sort before the city's readings.
         timeline = stack([log.read(days), _opening_marks(changes.read(days), latest.read())])
         found = change_points(timeline, "city", READING_ORDER, ["marks"])

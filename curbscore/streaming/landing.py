@@ -12,8 +12,9 @@ from curbscore.execution import concurrently
 from curbscore.functions.text import city_key
 from curbscore.model.weather import MEASUREMENTS, delivered_readings, with_marks
 from curbscore.operators.selection import last_per_key, stack
+from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day, by_hash
+from curbscore.sinks.versioned import VersionedTable, by_hash
 from curbscore.sources import deliveries
 from curbscore.sources.inputs import Source
 from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
@@ -40,10 +41,10 @@ def stream_weather_ingest(
     # Only a reject's payload is kept, so the bulk of the log is not shuffled.
     kept_payload = F.when(F.col("temperature").isNull(), F.col("payload"))
     responses = runner.response_stream(spark, source, options).withColumn("payload", kept_payload)
-    readings = VersionedTable(
-        outputs, "accepted_responses", accepted(responses).schema, by_day("fetched_at")
+    readings = BatchLog(outputs, "accepted_responses", accepted(responses).schema, "fetched_at")
+    rejects = BatchLog(
+        outputs, "rejected_responses", rejected_responses(responses).schema, "fetched_at"
     )
-    rejects = VersionedTable(outputs, "rejected_responses", rejected_responses(responses).schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         concurrently(
@@ -84,7 +85,7 @@ def stream_feed_files(
         )
         for feed in FEED_SCHEMAS
     }
-    rejects = VersionedTable(outputs, "rejected_lines", deliveries.bad_lines(lines).schema)
+    rejects = BatchLog(outputs, "rejected_lines", deliveries.bad_lines(lines).schema, "exported_at")
     newest = partial(last_per_key, keys=["city"], order_by=deliveries.NEWEST)
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from curbscore.functions.times import HOUR, floor_time, interval
 from curbscore.model.weather import delivered_readings, with_city
 from curbscore.operators.timeline import merge_spans
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day
+from curbscore.sinks.versioned import VersionedTable, by_day, days_onward
 from curbscore.sources.inputs import Source
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -124,7 +124,7 @@ def stream_rain_spells(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         reach = (F.col("spell_start") - interval(max_pause)).alias("spell_end")
-        days = table.days_from(batch.select(reach))
+        days = days_onward(table.partitions_of(batch.select(reach)), table.partitions)
         candidates = table.read(days).unionByName(batch)
         united = merge_spans(candidates, "city", "spell_start", "spell_end", max_pause, figures)
         table.replace(united, days, batch_id)

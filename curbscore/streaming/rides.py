@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.functions.times import HOUR, interval
@@ -13,6 +14,7 @@ from curbscore.model.rides import usable_counts
 from curbscore.operators.joins import salted_join
 from curbscore.operators.selection import stack
 from curbscore.operators.timeline import period_totals
+from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_day
 from curbscore.sources.inputs import Source
@@ -55,7 +57,7 @@ def stream_rides_with_weather(
     the readings are logged, and a batch pairs again the days that its rows can affect.
     """
     outputs = Outputs.at(spark, output)
-    log = VersionedTable(outputs, "rides_weather_log", _LOG_SCHEMA, by_day("fetched_at"))
+    log = BatchLog(outputs, "rides_weather_log", StructType.fromDDL(_LOG_SCHEMA), "fetched_at")
     paired = VersionedTable(outputs, "rides_with_weather", _PAIRED_SCHEMA, by_day("hour_start"))
     counts = usable_counts(runner.read_stream(spark, source, "ride_counts", options))
     is_count, fetched_at = F.col("count_id").isNotNull(), F.col("fetched_at")

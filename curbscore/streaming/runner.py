@@ -128,7 +128,7 @@ def run_stream(
     """Call ``update(batch, batch_id)`` for each micro-batch with rows; it may read them again.
 
     Progress is kept beside the tables. After a failure the last batch comes again under the same
-    id, and a ``VersionedTable`` that already holds it skips it.
+    id, which neither a ``VersionedTable`` nor a ``BatchLog`` counts twice.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -74,7 +74,10 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 def test_nearest_site(spark, sparse_limit):
     points, sites = scattered_places(1), scattered_places(2)
     points.append((-1, *sites[3][1:]))
-    tables = [spark.createDataFrame(places, PLACES) for places in (points, sites)]
+    tables = [
+        spark.createDataFrame(points, PLACES),
+        spark.createDataFrame(sites, PLACES).withColumnRenamed("name", "site"),
+    ]
     expected = [
         (point[0], int(distances.argmin()), pytest.approx(distances.min()))
         for point, distances in zip(points, kilometres(points, sites))

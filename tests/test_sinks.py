@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbscore import Outputs
+from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.csv_export import read_csv_export, write_csv_file
 from curbscore.sinks.outputs import Dataset
 from curbscore.sinks.versioned import VersionedTable, by_hash
-from tests.support import assert_rows, file_versions, leftovers, rows_of
+from tests.support import assert_rows, at, file_versions, leftovers, rows_of
 
 COUNTS = "key string, n long"
 
@@ -67,6 +68,16 @@ def test_a_table_that_was_not_written_to_the_end_cannot_be_read(spark, outputs):
         outputs.read(dataset)
 
 
+def test_a_batch_log_holds_a_replayed_batch_once(spark, outputs):
+    rows = spark.createDataFrame([(at(1),), (at(25),)], "time timestamp_ntz")
+    log = BatchLog(outputs, "log", rows.schema, "time")
+    assert log.read().count() == 0
+    for batch_id in (0, 1, 1):
+        log.append(rows, batch_id)
+    assert_rows(log.read({"2024-01-02", "2024-01-03"}), [(at(25),)] * 2)
+    assert spark.read.parquet(outputs.path("log")).count() == 4
+
+
 class TestVersionedTable:
     @pytest.fixture(autouse=True)
     def table(self, spark, outputs):
@@ -115,4 +126,8 @@ class TestVersionedTable:
         for _ in range(4):
             later.overwrite(change)
         assert earlier_run.items() <= file_versions(tmp_path).items()
-        assert len(list(tmp_path.rglob("data-*"))) == 3
+        assert len(list(tmp_path.rglob("data-*"))) == len(list(tmp_path.rglob("*.json"))) == 3
+
+    def test_rows_cannot_displace_a_partition_that_is_to_be_kept(self, table, change):
+        with pytest.raises(ValueError, match="to be kept"):
+            table.replace(change, partitions=())

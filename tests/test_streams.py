@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbscore.jobs import JOBS
+from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.versioned import VersionedTable
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.streaming.periods import stream_hourly_weather
@@ -18,6 +19,7 @@ from tests.support import assert_matches_sql, at, input_table, payload, response
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_INPUTS = ("weather_payloads", "feed_files", "ride_counts")
 RESENT_ROWS = {"weather_payloads": 40}
+CRASH_AFTER = {"stream_weather_ingest": (BatchLog, "append")}
 ONE_FILE_AT_A_TIME = StreamOptions(max_files_per_batch=1, buckets=3)
 
 
@@ -39,6 +41,17 @@ def in_three_parts(table, resend):
     return [table.take(part) for part in (rows[:half], rows[half - resend :], few + few[:resend])]
 
 
+def crashing_in_the_second_batch(write):
+    """Let a table's write succeed, and then fail before the stream can record its progress."""
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        if arguments[-1] == 1:
+            raise ConnectionError("crashed")
+
+    return write_and_crash
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_disorder_and_a_crash(spark, tiny, outputs, tmp_path, monkeypatch, name):
     source = {table: tiny / f"{table}.parquet" for table in INPUT_SCHEMAS}
@@ -47,18 +60,12 @@ def test_a_stream_survives_disorder_and_a_crash(spark, tiny, outputs, tmp_path,
         for table in STREAMED_INPUTS
     }
     source |= {table: tmp_path / table for table in STREAMED_INPUTS}
-    commit = VersionedTable.replace
-
-    def crash_after_a_commit_of_the_second_batch(table, rows, partitions, batch_id=None):
-        commit(table, rows, partitions, batch_id)
-        if batch_id == 1:
-            raise ConnectionError("crashed")
-
     for table in STREAMED_INPUTS:
         for part in parts[table][:2]:
             deliver(part, source[table])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(VersionedTable, "replace", crash_after_a_commit_of_the_second_batch)
+        sink, method = CRASH_AFTER.get(name, (VersionedTable, "replace"))
+        patch.setattr(sink, method, crashing_in_the_second_batch(getattr(sink, method)))
         JOBS[name](spark, source, outputs, options=ONE_FILE_AT_A_TIME)
 
     for table in STREAMED_INPUTS:
