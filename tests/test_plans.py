@@ -1,9 +1,13 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import inspect
+import re
+import sys
 from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from curbscore.execution import shared_folder, spread
@@ -70,7 +74,23 @@ def test_an_input_with_enough_splits_is_not_shuffled(spark, plan_of):
     assert "Exchange" not in plan_of(spread(scan, "id"))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_checkpoint_folder(master, chosen):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context.setCheckpointDir = chosen.append
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+def test_only_a_local_session_may_leave_out_the_shared_folder():
+    chosen = []
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_checkpoint_folder("yarn", chosen))
+    assert [shared_folder(session_without_checkpoint_folder("local[2]", chosen))] == chosen
+
+
+def test_executors_do_not_need_the_package():
+    with_python_tasks = {
+        name
+        for name, module in list(sys.modules.items())
+        if name.startswith("curbscore.") and re.search(r"InArrow|_udf", inspect.getsource(module))
+    }
+    assert with_python_tasks and with_python_tasks <= cloudpickle.list_registry_pickle_by_value()
