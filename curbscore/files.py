@@ -46,7 +46,7 @@ class Files:
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
     def publish(self, staged: str, target: str, replace: bool = True) -> None:
-        """Give a finished file its final name. Without ``replace``, fail if that is taken."""
+        """Give a finished file or folder its final name. Without ``replace`` that must be free."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE

@@ -38,9 +38,9 @@ class Dataset:
 class Outputs:
     """Named results under one root folder.
 
-    No name leads to a half-written result. A file is renamed into place. A table's parts stay
-    hidden until Spark commits the whole write, and only then is its name registered and does
-    ``read`` accept it.
+    No name leads to a half-written result. Files and new tables are written aside and renamed
+    into place. A table that is already there is overwritten by Spark, which takes it out of the
+    catalog and hides the new parts until all are committed; until then ``read`` refuses it too.
 
     Args:
         root: The folder. By default a new one inside ``spark.checkpoint.dir``.
@@ -58,7 +58,7 @@ class Outputs:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(os.fspath(root) if root else scratch_folder(spark))
-        self.database = database
+        self.database = database or spark.catalog.currentDatabase()
         self.table_format = table_format
 
     @classmethod
@@ -71,14 +71,22 @@ class Outputs:
         return f"{self.root}/{name}"
 
     def table_name(self, name: str) -> str:
-        """The named result's name in the catalog."""
-        return f"{self.database}.{name}" if self.database else name
+        """The named result's full name in the catalog, which no temporary view can shadow."""
+        return f"{self.database}.{name}"
 
     def replace_table(self, name: str, df: DataFrame, csv_parts: bool = False) -> DataFrame:
         """Overwrite a table, schema included, and read it back by name."""
-        file_format, options = self._storage(name, csv_parts)
-        df.write.saveAsTable(self.table_name(name), file_format, "overwrite", **options)
-        return self.spark.table(self.table_name(name))
+        table, path = self.table_name(name), self.path(name)
+        file_format, options = self._storage(csv_parts)
+        if self.files.exists(path):
+            df.write.saveAsTable(table, file_format, "overwrite", path=path, **options)
+        else:
+            with self.files.staging(path) as staging:
+                df.write.save(f"{staging}/table", file_format, **options)
+                self.files.publish(f"{staging}/table", path, replace=False)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._create_table(name, df.schema, csv_parts)
+        return self.spark.table(table)
 
     def replace_days(self, name: str, df: DataFrame, days: Sequence[date] | None) -> DataFrame:
         """Store a history divided by its ``day`` column and read all of it back.
@@ -116,16 +124,18 @@ class Outputs:
 
     def register(self, dataset: Dataset) -> None:
         """Enter a stored table in a catalog that does not know it, as after a restart."""
-        table = self.table_name(dataset.name)
-        if not dataset.is_file and not self.spark.catalog.tableExists(table):
-            file_format, options = self._storage(dataset.name, dataset.csv_parts)
-            schema = StructType.fromDDL(dataset.schema)
-            self.spark.catalog.createTable(table, source=file_format, schema=schema, **options)
+        if not (dataset.is_file or self.spark.catalog.tableExists(self.table_name(dataset.name))):
+            self._create_table(dataset.name, StructType.fromDDL(dataset.schema), dataset.csv_parts)
 
-    def _storage(self, name: str, csv_parts: bool) -> tuple[str, dict[str, str]]:
+    def _create_table(self, name: str, schema: StructType, csv_parts: bool) -> None:
+        file_format, options = self._storage(csv_parts)
+        table, path = self.table_name(name), self.path(name)
+        self.spark.catalog.createTable(table, path, file_format, schema.toNullable(), **options)
+
+    def _storage(self, csv_parts: bool) -> tuple[str, dict[str, str]]:
         if csv_parts:
-            return "csv", {"path": self.path(name), "multiLine": "true", **WRITE_OPTIONS}
-        return self.table_format, {"path": self.path(name)}
+            return "csv", {"multiLine": "true", **WRITE_OPTIONS}
+        return self.table_format, {}
 
 
 Output = str | os.PathLike | Outputs | None

@@ -59,15 +59,26 @@ def test_a_table_is_replaced_with_its_schema(spark, tmp_path, table_format):
     assert_rows(outputs.read(Dataset(name, COUNTS)), [("b", 1)])
 
 
-def test_a_table_that_was_not_written_to_the_end_cannot_be_read(spark, outputs):
-    dataset = Dataset("broken_off", COUNTS)
+@pytest.mark.parametrize("is_rerun", [False, True])
+def test_a_table_that_was_not_written_to_the_end_is_not_shown(spark, outputs, tmp_path, is_rerun):
+    dataset, rows = Dataset("broken_off", COUNTS), spark.createDataFrame([("a", 1)], COUNTS)
+    if is_rerun:
+        outputs.write(dataset, rows)
     with pytest.raises(Exception, match="lost"):
-        outputs.write(dataset, failing(spark.createDataFrame([("a", 1)], COUNTS)))
+        outputs.write(dataset, rows.union(failing(rows)))
     assert not spark.catalog.tableExists(dataset.name)
+    assert (tmp_path / "out" / dataset.name).exists() == is_rerun
+    assert not list(tmp_path.glob(f"out/{dataset.name}/part-*"))
     with pytest.raises(FileNotFoundError):
         outputs.read(dataset)
 
 
+def test_a_temporary_view_of_the_same_name_is_left_alone(spark, outputs):
+    spark.range(3).createOrReplaceTempView("namesake")
+    assert outputs.replace_table("namesake", spark.range(1)).count() == 1
+    assert spark.table("namesake").count() == 3
+
+
 def test_a_batch_log_holds_a_replayed_batch_once(spark, outputs):
     rows = spark.createDataFrame([(at(1),), (at(25),)], "time timestamp_ntz")
     log = BatchLog(outputs, "log", rows.schema, "time")
