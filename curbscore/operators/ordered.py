@@ -26,7 +26,8 @@ def _sorted_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     """Sort into ranges ``_range``; ``_seq`` grows by one from row to row within a range.
 
     The input partition breaks ties, so that masses of equal rows are split too. Both numbers
-    are stored at once: a retried task could not otherwise be trusted to repeat them.
+    are stored at once: a retried task could not otherwise be trusted to repeat them. The constant
+    ``_table`` is the one group of an ungrouped table.
     """
     ranges = (
         df.withColumn("_origin", F.spark_partition_id())

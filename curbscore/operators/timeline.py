@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
 from curbscore.functions.times import floor_time, interval
+from curbscore.operators.joins import salted_join
 from curbscore.operators.ordered import Aggregate, with_running
 from curbscore.operators.selection import stack
 
@@ -47,7 +48,47 @@ def as_of_join(
     )
 
 
-def period_totals(
+def _on_grid(
+    df: DataFrame, time: Column, step: timedelta, is_tail: bool, tie: int = 0
+) -> DataFrame:
+    """Place rows in their grid step: backwards from its end for tails, forwards for heads."""
+    offset = time - floor_time(time, step)
+    return df.withColumns(
+        {
+            "_step": floor_time(time, step),
+            "_is_tail": F.lit(is_tail),
+            "_offset": -offset if is_tail else offset,
+            "_tie": F.lit(tie),
+        }
+    )
+
+
+def _overlapping_totals(
+    starts: DataFrame, instants: DataFrame, length: timedelta, combine: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Totals of the periods ``(key, start)`` from totals per ``(key, _time)``.
+
+    On a grid with the step ``length``, a period is the tail of one step and the head of the next,
+    and tails and heads are running aggregates. Sorted by ``_offset`` and ``_tie``, each comes right
+    after the events it covers; an event at its own offset belongs to a tail but not to a head.
+    """
+    key, start = starts.columns
+    with_head = starts.where(F.col(start) > floor_time(F.col(start), length))
+    tails = _on_grid(starts, F.col(start), length, is_tail=True, tie=1)
+    heads = _on_grid(with_head, F.col(start) + interval(length), length, is_tail=False, tie=-1)
+    parts, segment = stack([tails, heads]), [key, "_step", "_is_tail"]
+    events = stack(_on_grid(instants, F.col("_time"), length, side) for side in (True, False))
+    timeline = materialize(stack([parts, events.join(parts, segment, "left_semi")]))
+    running = {out: (aggregate, F.col(out)) for out, aggregate in combine.items()}
+    return (
+        with_running(timeline, ["_offset", "_tie"], running, per=segment)
+        .where(F.col(start).isNotNull())
+        .groupBy(key, start)
+        .agg(*(aggregate(out).alias(out) for out, aggregate in combine.items()))
+    )
+
+
+def with_period_totals(
     periods: DataFrame,
     events: DataFrame,
     key: str,
@@ -56,39 +97,20 @@ def period_totals(
     length: timedelta,
     aggregates: Mapping[str, tuple[Aggregate, Column]],
 ) -> DataFrame:
-    """Aggregate a key's events from ``start``, inclusive, to ``length`` later, exclusive.
+    """Add aggregates of the key's events from ``start``, inclusive, to ``length`` later, exclusive.
 
-    Returns one row per distinct key and start. Periods may overlap freely: on a grid with the
-    step ``length`` each is the tail of one step and the head of the next, and tails and heads
-    are running aggregates.
+    They are null without events. Periods may overlap freely, and no pairs are formed. If all
+    start on a multiple of ``length``, a plain aggregation does the work.
     """
-
-    def on_grid(df: DataFrame, time: str, head_delay: timedelta, is_period: bool) -> DataFrame:
-        step = floor_time(F.col(time), length)
-        offset = F.col(time) - step
-        # An event at the very offset of a period belongs to its tail but not to its head.
-        tail = (F.lit("tail"), step, -offset, F.lit(is_period))
-        head = (F.lit("head"), step + interval(head_delay), offset, F.lit(not is_period))
-        names = ("_part", "_step", "_offset", "_tie")
-        parts = [F.struct(*(c.alias(n) for c, n in zip(part, names))) for part in (tail, head)]
-        return df.select("*", F.inline(F.array(*parts)))
-
-    instants = events.groupBy(key, F.col(event_time).alias("_time")).agg(
-        *(combine(term).alias(out) for out, (combine, term) in aggregates.items())
-    )
-    segment = [key, "_part", "_step"]
-    parts = on_grid(periods.select(key, start).distinct(), start, length, is_period=True)
-    is_empty = (F.col("_part") == "head") & (F.col("_offset") == interval(timedelta(0)))
-    parts = parts.where(~is_empty)
-    inside = on_grid(instants, "_time", timedelta(0), is_period=False)
-    timeline = stack([parts, inside.join(parts, segment, "left_semi")])
-    partial = {out: (combine, F.col(out)) for out, (combine, _) in aggregates.items()}
-    return (
-        with_running(materialize(timeline), ["_offset", "_tie"], partial, per=segment)
-        .where(F.col(start).isNotNull())
-        .groupBy(key, start)
-        .agg(*(combine(term).alias(out) for out, (combine, term) in partial.items()))
-    )
+    totals = [combine(term).alias(out) for out, (combine, term) in aggregates.items()]
+    if periods.where(F.col(start) > floor_time(F.col(start), length)).isEmpty():
+        found = events.groupBy(key, floor_time(F.col(event_time), length).alias(start)).agg(*totals)
+    else:
+        instants = events.groupBy(key, F.col(event_time).alias("_time")).agg(*totals)
+        combiners = {out: combine for out, (combine, _) in aggregates.items()}
+        starts = periods.select(key, start).distinct()
+        found = _overlapping_totals(starts, instants, length, combiners)
+    return salted_join(periods, found, [key, start])
 
 
 def change_points(

@@ -32,7 +32,7 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     Only lines with as many fields as the header count. A column without values is a string.
     """
     lines = deliveries.split_lines(deliveries.read_deliveries(spark, source))
-    fields = lines.where(F.array_size("fields") == F.array_size("header")).select(
+    fields = lines.where(F.array_size("fields") == F.col("width")).select(
         "file_id", "line_no", F.posexplode("fields").alias("index", "field")
     )
     text, is_header = F.trim("field"), F.col("line_no") == 1

@@ -51,12 +51,13 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
+    """Split files into ``lines``; ``header`` is the trimmed, lower-cased fields of the first."""
     content = F.col("content")
     text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     first_line = F.get("lines", 0)
     header = F.when(first_line != "", F.transform(split_fields(first_line), normalize_key))
     lines = files.withColumn("lines", F.split(text, r"\r?\n")).drop("content")
-    return lines.withColumn("header", header)
+    return lines.withColumn("header", header).withColumn("width", F.array_size("header"))
 
 
 def _one_row_per_line(files: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _one_row_per_line(files: DataFrame) -> DataFrame:
         files.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.col("line") != "")
         .withColumn("line_no", (F.col("index") + 1).cast("long"))
-        .drop("lines", "index")
+        .drop("lines", "header", "index")
     )
     return with_column_once(lines, "fields", split_fields(F.col("line")))
 
@@ -73,8 +74,8 @@ def _one_row_per_line(files: DataFrame) -> DataFrame:
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line, the header included, with ``line_no`` counted from 1.
 
-    ``fields`` are the line's unquoted fields and ``header`` the trimmed, lower-cased fields of
-    the file's first line. Either is null if its quoting is broken.
+    ``fields`` are the line's unquoted fields and ``width`` is the number of the header's. Either
+    is null if the quoting is broken.
     """
     return _one_row_per_line(_with_header(files))
 
@@ -94,8 +95,7 @@ def _data_lines(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     it. It is worked out once per file.
     """
     places = F.transform("declared", lambda name: F.array_position("header", name))
-    layout = {"places": places, "width": F.array_size("header")}
-    lines = _one_row_per_line(feed_headers(files, feeds).withColumns(layout))
+    lines = _one_row_per_line(feed_headers(files, feeds).withColumn("places", places))
     return lines.where(F.col("line_no") > 1)
 
 

@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.functions.times import HOUR, interval
 from curbscore.model.rides import usable_counts
-from curbscore.operators.joins import salted_join
 from curbscore.operators.selection import stack
-from curbscore.operators.timeline import period_totals
+from curbscore.operators.timeline import with_period_totals
 from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_day
@@ -35,8 +34,8 @@ def pair_with_weather(counts: DataFrame, readings: DataFrame) -> DataFrame:
         "total_marks": (F.sum, F.col("marks")),
         "max_rainfall_mm": (F.max, F.col("rainfall_mm")),
     }
-    hours = period_totals(counts, readings, "city", "hour_start", "fetched_at", HOUR, figures)
-    return salted_join(counts, hours, ["city", "hour_start"]).select(
+    hours = with_period_totals(counts, readings, "city", "hour_start", "fetched_at", HOUR, figures)
+    return hours.select(
         *counts.columns,
         F.coalesce("readings", F.lit(0)).alias("readings"),
         (F.col("total_marks") / hours["readings"]).alias("mean_marks"),

@@ -148,13 +148,14 @@ def test_as_of_join(table, probes):
     assert_rows(timeline.as_of_join(probes, events, "key", "start", "time", HOUR), expected)
 
 
-def test_period_totals_with_overlapping_periods(table, probes):
+@pytest.mark.parametrize("length", [HOUR, HOUR / 4], ids=["overlapping", "on a grid"])
+def test_period_totals(table, probes, length):
     aggregates = {"events": (F.sum, F.lit(1)), "last": (F.max, F.col("id"))}
     expected = []
-    for key, start in set(PROBES):
-        inside = [number for number, k, t, _ in ROWS if k == key and start <= t < start + HOUR]
+    for key, start in PROBES:
+        inside = [number for number, k, t, _ in ROWS if k == key and start <= t < start + length]
         expected.append((key, start, len(inside) or None, max(inside, default=None)))
-    found = timeline.period_totals(probes, table, "key", "start", "time", HOUR, aggregates)
+    found = timeline.with_period_totals(probes, table, "key", "start", "time", length, aggregates)
     assert_rows(found, expected)
 
 
