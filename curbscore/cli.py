@@ -18,7 +18,7 @@ from curbscore.jobs import JOBS
 from curbscore.session import build_session
 from curbscore.sinks.model_files import load_model
 from curbscore.sinks.outputs import Outputs
-from curbscore.sources.inputs import InputError
+from curbscore.sources.inputs import OTHER_INPUTS, InputError
 from curbscore.streaming.runner import StreamOptions
 
 _SHARED_PARAMETERS = ("spark", "source", "output", "model", "clock", "options")
@@ -48,10 +48,14 @@ def _add_plain_flag(parser: argparse.ArgumentParser, name: str, default: Any) ->
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
-    where = parser.add_mutually_exclusive_group(required=True)
-    where.add_argument("--source", help="the folder of all inputs, or table:DATABASE")
-    where.add_argument(
-        "--input", nargs=2, action="append", metavar=("NAME", "PLACE"), help="one input; repeatable"
+    parser.add_argument("--source", help="the folder of the inputs, or table:DATABASE")
+    parser.add_argument(
+        "--input",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PLACE"),
+        help="an input that lies elsewhere; repeatable",
     )
     parser.add_argument("--save", help="write the result to this new Parquet folder")
     if "output" in parameters:
@@ -89,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(JOBS[flags.job]).parameters
     values = {name: getattr(flags, name) for name in parameters if name not in _SHARED_PARAMETERS}
-    values["source"] = flags.source or dict(flags.input)
+    values["source"] = {OTHER_INPUTS: flags.source, **dict(flags.input)}
     if "output" in parameters:
         values["output"] = Outputs(spark, flags.output, flags.database)
     if "model" in parameters and flags.model:

@@ -60,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         peers.similar_cities,
         priorities.shortlist_review,
         priorities.weather_poll_plan,
+        readings.decoded_weather,
         readings.weather_readings,
         readings.weather_rejects,
         readings.response_time_scores,

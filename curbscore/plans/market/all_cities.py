@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,7 +14,7 @@ from curbscore.model.weather import MEASUREMENTS, current_weather
 from curbscore.plans.population.listing import read_known_cities
 from curbscore.plans.shortlist.scores import scored_feeds
 from curbscore.sinks.outputs import Dataset, Output, Outputs
-from curbscore.sources.inputs import Source, read_input
+from curbscore.sources.inputs import Source, names_input, read_input
 from curbscore.sources.weather_log import read_responses
 
 MATRIX = Dataset(
@@ -45,7 +43,7 @@ def score_market(
     decoded weather log itself passes it as ``decoded``. A source that names a stored
     ``all_city_score_matrix`` is spared all of that: many views can then share one scoring run.
     """
-    if isinstance(source, Mapping) and MATRIX.name in source:
+    if names_input(source, MATRIX.name):
         stored = read_input(spark, source, MATRIX.name, StructType.fromDDL(MATRIX.schema))
         return stored.withColumn("base_demand", demand.base_demand(model.weights))
     cities, responses = concurrently(

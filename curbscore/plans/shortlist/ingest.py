@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.execution import concurrently, materialize, spread
+from curbscore.execution import concurrently, materialize
 from curbscore.model import cities, hours, signals
 from curbscore.model.weather import READING_ORDER, current_weather
 from curbscore.operators.selection import last_per_key
@@ -14,7 +16,7 @@ from curbscore.plans.population.listing import population_rows, read_tourism
 from curbscore.plans.shortlist import datasets
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sources.inputs import Source, read_input
-from curbscore.sources.weather_log import decode_responses, rejected_responses
+from curbscore.sources.weather_log import read_responses, rejected_responses, without_good_payloads
 
 
 def compute_shortlist(spark: SparkSession, source: Source, model: DemandModel) -> DataFrame:
@@ -35,9 +37,8 @@ def shortlist_responses(
     spark: SparkSession, source: Source, shortlist: DataFrame, model: DemandModel
 ) -> DataFrame:
     """The decoded responses of shortlisted cities. No other city's payload is parsed."""
-    log = read_input(spark, source, "weather_payloads")
-    wanted = cities.on_shortlist(log, shortlist, model)
-    return decode_responses(spread(wanted, "response_id", sized_like=log))
+    wanted = partial(cities.on_shortlist, shortlist=shortlist, model=model)
+    return read_responses(spark, source, wanted=wanted)
 
 
 def population_table(
@@ -97,12 +98,8 @@ def ingest_weather(
     """Store the current weather and the failed responses of the stored shortlist's cities."""
     decoded = shortlist_responses(spark, source, outputs.read(datasets.SHORTLIST), model)
     # One pass keeps each city's latest reading and, as groups of their own, all failures.
-    failed = F.col("temperature").isNull()
-    only_if_failed = {
-        "failure": F.when(failed, F.col("response_id")),
-        "payload": F.when(failed, F.col("payload")),
-    }
-    grouped = decoded.withColumns(only_if_failed)
+    failure = F.when(F.col("temperature").isNull(), F.col("response_id"))
+    grouped = without_good_payloads(decoded).withColumn("failure", failure)
     kept = materialize(last_per_key(grouped, ["city", "failure"], READING_ORDER))
     weather, _ = concurrently(
         spark,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,25 @@ from curbscore.operators.joins import salted_join
 from curbscore.plans.population.listing import read_known_cities
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sources.inputs import Source, read_input
-from curbscore.sources.weather_log import read_responses, rejected_responses
+from curbscore.sources.weather_log import (
+    DECODED_LOG,
+    read_responses,
+    rejected_responses,
+    without_good_payloads,
+)
+
+
+def decoded_weather(
+    spark: SparkSession, source: Source, output: Output = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Parse the weather log once and store it by day, as an input for the other batch jobs.
+
+    Every delivery keeps its row, with all decoded fields; only rejects keep their payload. With
+    ``days``, only those are parsed and replaced.
+    """
+    decoded = without_good_payloads(read_responses(spark, source, with_place=True))
+    by_day = decoded.withColumn("day", F.col("fetched_at").cast("date"))
+    return Outputs.at(spark, output).replace_days(DECODED_LOG, by_day, days)
 
 
 def weather_readings(

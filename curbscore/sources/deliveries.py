@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from curbscore.functions.arithmetic import add_up, table_literal
 from curbscore.functions.csv_fields import split_fields
 from curbscore.functions.text import city_key, normalize_key, parse_double, parse_long
 from curbscore.functions.times import as_utc_time
-from curbscore.sources.inputs import TABLE_PREFIX, Source, read_input
+from curbscore.sources.inputs import TABLE_PREFIX, Source, common_place, names_input, read_input
 from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 
 # Of several lines for one city, the one that is highest in these columns is the newest.
@@ -25,13 +25,12 @@ RAW_FOLDER = "deliveries"
 
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The files in the source's ``deliveries`` folder if it has one, else its ``feed_files``."""
-    if isinstance(source, Mapping):
-        if RAW_FOLDER in source:
-            return read_delivery_folder(spark, os.fspath(source[RAW_FOLDER]))
-    elif not os.fspath(source).startswith(TABLE_PREFIX):
-        folder = f"{os.fspath(source).rstrip('/')}/{RAW_FOLDER}"
-        if Files(spark).exists(folder):
-            return read_delivery_folder(spark, folder)
+    if names_input(source, RAW_FOLDER):
+        return read_delivery_folder(spark, os.fspath(source[RAW_FOLDER]))
+    common = None if names_input(source, "feed_files") else common_place(source)
+    folder = f"{common}/{RAW_FOLDER}"
+    if common and not common.startswith(TABLE_PREFIX) and Files(spark).exists(folder):
+        return read_delivery_folder(spark, folder)
     return spread(read_input(spark, source, "feed_files"), "file_id")
 
 

@@ -5,6 +5,7 @@ Every job takes a ``source``, which is one of:
 * a folder holding ``NAME.parquet`` or ``NAME.csv`` for each input, as a file or a folder;
 * ``table:DATABASE``, a database holding one table per input;
 * a mapping from input name to a DataFrame, a Parquet path, a ``.csv`` path or ``table:NAME``.
+  Its entry ``"*"`` may give the folder or database of the inputs that it does not name.
 """
 
 from __future__ import annotations
@@ -25,20 +26,35 @@ from curbscore.sources.schemas import INPUT_SCHEMAS
 
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 TABLE_PREFIX = "table:"
+OTHER_INPUTS = "*"
 
 
 class InputError(ValueError):
     """An input, or a column that it must have, is missing."""
 
 
+def names_input(source: Source, name: str) -> bool:
+    """Whether the source is a mapping that lists this very input."""
+    return isinstance(source, Mapping) and name in source
+
+
+def common_place(source: Source) -> str | None:
+    """The folder or database of the inputs that the source does not list."""
+    place = source.get(OTHER_INPUTS) if isinstance(source, Mapping) else source
+    return None if place is None else os.fspath(place).rstrip("/")
+
+
 def locate(spark: SparkSession, source: Source, name: str) -> str:
     """The path of the named input, or ``table:`` and its table."""
-    if isinstance(source, Mapping):
-        places = [os.fspath(source[name]).rstrip("/")] if name in source else []
-    elif os.fspath(source).startswith(TABLE_PREFIX):
-        places = [f"{source}.{name}"]
+    common = common_place(source)
+    if names_input(source, name):
+        places = [os.fspath(source[name]).rstrip("/")]
+    elif common is None:
+        places = []
+    elif common.startswith(TABLE_PREFIX):
+        places = [f"{common}.{name}"]
     else:
-        places = [f"{os.fspath(source).rstrip('/')}/{name}.{kind}" for kind in ("parquet", "csv")]
+        places = [f"{common}/{name}.parquet", f"{common}/{name}.csv"]
     for place in places:
         table = place.removeprefix(TABLE_PREFIX)
         if spark.catalog.tableExists(table) if table != place else Files(spark).exists(place):
@@ -54,7 +70,7 @@ def read_input(
     Columns are found by name, whatever their order, case and padding. A value that does not
     fit its declared type becomes null.
     """
-    if isinstance(source, Mapping) and isinstance(source.get(name), DataFrame):
+    if names_input(source, name) and isinstance(source[name], DataFrame):
         return conform(source[name], name, schema)
     place = locate(spark, source, name)
     if place.startswith(TABLE_PREFIX):

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbscore.execution import spread, with_column_once
 from curbscore.functions.arithmetic import finite
-from curbscore.sources.inputs import Source, read_input
-
+from curbscore.sources.inputs import Source, names_input, read_input
+
+DECODED_LOG = "decoded_weather"
+_DECODED_SCHEMA = (
+    "response_id long, city string, fetched_at timestamp_ntz, stored_at timestamp_ntz, "
+    "payload string, temperature double, rainfall_mm double, reason string, "
+    "lat double, lon double, place_id long, place_name string"
+)
 _MEASUREMENTS = "main struct<temp double>, rain struct<`1h` double>"
 _PLACE = "coord struct<lat double, lon double>, id long, name string"
 _STRICT_JSON = {
@@ -79,10 +88,25 @@ def decode_responses(responses: DataFrame, with_place: bool = False) -> DataFram
     return bodies.withColumns(columns).drop("_body")
 
 
-def read_responses(spark: SparkSession, source: Source, with_place: bool = False) -> DataFrame:
-    """The source's whole weather log, decoded."""
-    log = spread(read_input(spark, source, "weather_payloads"), "response_id")
-    return decode_responses(log, with_place)
+def read_responses(
+    spark: SparkSession,
+    source: Source,
+    with_place: bool = False,
+    wanted: Callable[[DataFrame], DataFrame] = lambda log: log,
+) -> DataFrame:
+    """The source's weather log, decoded; ``wanted`` may narrow it before any payload is parsed.
+
+    A source that names a stored ``decoded_weather`` is read from there, without parsing.
+    """
+    if names_input(source, DECODED_LOG):
+        return wanted(read_input(spark, source, DECODED_LOG, StructType.fromDDL(_DECODED_SCHEMA)))
+    log = read_input(spark, source, "weather_payloads")
+    return decode_responses(spread(wanted(log), "response_id", sized_like=log), with_place)
+
+
+def without_good_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the raw payload of rejects only, which sheds the bulk of the log."""
+    return decoded.withColumn("payload", F.when(F.col("temperature").isNull(), F.col("payload")))
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:

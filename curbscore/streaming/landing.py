@@ -18,7 +18,7 @@ from curbscore.sinks.versioned import VersionedTable, by_hash
 from curbscore.sources import deliveries
 from curbscore.sources.inputs import Source
 from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
-from curbscore.sources.weather_log import rejected_responses
+from curbscore.sources.weather_log import rejected_responses, without_good_payloads
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 
@@ -38,9 +38,7 @@ def stream_weather_ingest(
         return with_marks(delivered_readings(responses), model)
 
     outputs = Outputs.at(spark, output)
-    # Only a reject's payload is kept, so the bulk of the log is not shuffled.
-    kept_payload = F.when(F.col("temperature").isNull(), F.col("payload"))
-    responses = runner.response_stream(spark, source, options).withColumn("payload", kept_payload)
+    responses = without_good_payloads(runner.response_stream(spark, source, options))
     readings = BatchLog(outputs, "accepted_responses", accepted(responses).schema, "fetched_at")
     rejects = BatchLog(
         outputs, "rejected_responses", rejected_responses(responses).schema, "fetched_at"

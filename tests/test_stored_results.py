@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from curbscore.jobs import JOBS
 from curbscore.plans.feeds.loading import feed_lines_validate
 from curbscore.plans.feeds.revenue import ranked_csv_export, revenue_upsert
 from curbscore.plans.feeds.safety import safety_history
@@ -12,7 +13,7 @@ from curbscore.plans.market.breakdowns import demand_by_state
 from curbscore.plans.shortlist.backfill import hourly_demand_backfill
 from curbscore.plans.weather.history import daily_weather_scores
 from curbscore.plans.weather.readings import weather_rejects
-from tests.awkward_inputs import AWKWARD_INPUTS, FEED_FILES
+from tests.awkward_inputs import AWKWARD_INPUTS, FEED_FILES, WEATHER
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -33,6 +34,14 @@ def test_deliveries_may_come_late_and_twice(spark, awkward, outputs, tmp_path, j
     assert_matches_sql(result, job.__name__, awkward)
 
 
+def test_jobs_can_start_from_the_decoded_log(spark, awkward, outputs, tmp_path):
+    assert JOBS["decoded_weather"](spark, awkward, outputs).count() == len(WEATHER)
+    without_log = write_inputs(tmp_path / "rest", AWKWARD_INPUTS | {"weather_payloads": []})
+    source = {"*": without_log, "decoded_weather": outputs.path("decoded_weather")}
+    for name in ("weather_readings", "weather_rejects", "weather_ingest_job", "city_alias_groups"):
+        assert_matches_sql(JOBS[name](spark, source), name, awkward)
+
+
 def test_views_can_start_from_the_stored_matrix(spark, tiny, outputs):
     all_city_score_matrix(spark, tiny, outputs)
     stored = {MATRIX.name: outputs.path(MATRIX.name)}
