@@ -6,7 +6,10 @@ moves times that fall into a daylight-saving gap. These never do.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import operator
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +59,11 @@ def ceil_time(time: Column, step: timedelta) -> Column:
     return floor_time(time + interval(step - MICROSECOND), step)
 
 
+def on_days(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``. Unlike ``isin``, this reaches a scan as time ranges."""
+    return reduce(operator.or_, (day == one for one in days), F.lit(False))
+
+
 def hour_of_day(time: Column, zone: str = "UTC") -> Column:
     """The hour, 0 to 23, that clocks in ``zone`` show at a UTC time."""
     return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(zone), time)).cast("long")

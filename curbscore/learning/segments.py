@@ -35,7 +35,7 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
 
     Equal profiles enter as one weighted point, so a mass of them cannot claim several centres.
     """
-    distinct = materialize(profiles.groupBy("profile").count())
+    distinct = materialize(profiles.groupBy("profile").count().sortWithinPartitions("profile"))
     centres = [row.profile for row in distinct.take(segments + 1)]
     if len(centres) > segments:
         points = distinct.select(array_to_vector("profile").alias("features"), "count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent
-from curbscore.functions.times import floor_time, interval, time_literal
+from curbscore.functions.times import floor_time, interval, on_days, time_literal
 from curbscore.model import weather
 from curbscore.model.cities import keyed_by_city
 from curbscore.operators.joins import salted_join
@@ -36,7 +36,7 @@ def daily_weather_scores(
     readings = weather.with_city(weather.distinct_readings(read_responses(spark, source), model))
     readings = readings.withColumn("day", F.col("fetched_at").cast("date"))
     if days is not None:
-        readings = readings.where(F.col("day").isin(list(days)))
+        readings = readings.where(on_days(F.col("day"), days))
     daily = materialize(
         readings.groupBy("day", "city").agg(
             F.count("*").alias("readings"), F.avg(weather.comfort()).alias("mean_marks")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from curbscore.execution import scratch_folder
 from curbscore.files import Files
+from curbscore.functions.times import on_days
 from curbscore.sinks.csv_export import WRITE_OPTIONS, read_csv_export, write_csv_file
 
 
@@ -93,7 +94,7 @@ class Outputs:
 
         With ``days``, only those are replaced, and the files of the others are not touched.
         """
-        rows = df if days is None else df.where(F.col("day").isin(list(days)))
+        rows = df if days is None else df.where(on_days(F.col("day"), days))
         writer = rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
         writer = writer.option("partitionOverwriteMode", "static" if days is None else "dynamic")
         writer.save(self.path(name), self.table_format)

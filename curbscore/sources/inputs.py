@@ -59,7 +59,7 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
         table = place.removeprefix(TABLE_PREFIX)
         if spark.catalog.tableExists(table) if table != place else Files(spark).exists(place):
             return place
-    raise InputError(f"input {name} not found; looked for {places}")
+    raise InputError(f"input {name} not found at {' or '.join(places) or 'any given place'}")
 
 
 def read_input(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from curbscore.sources.inputs import TABLE_PREFIX, Source, conform, locate
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sources.weather_log import decode_responses
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
 _STATE_PREFIX = "spark.sql.streaming.stateStore."
 # State lives on disk instead of the heap, and a batch saves only what it changed.
 _STATE_DEFAULTS = {
@@ -140,14 +143,13 @@ def run_stream(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", outputs.path(f"_streams/{name}"))
+    writer = stream.writeStream.option("checkpointLocation", outputs.path(f"_streams/{name}"))
     if options.poll_interval:
         writer = writer.trigger(processingTime=options.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_defaults(outputs.spark):
-        query = writer.start()
+    with _STARTING, _state_defaults(outputs.spark):
+        query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:

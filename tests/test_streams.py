@@ -8,13 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbscore import Clock
 from curbscore.jobs import JOBS
 from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.versioned import VersionedTable
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.streaming.periods import stream_hourly_weather
 from curbscore.streaming.runner import StreamOptions
-from tests.support import assert_matches_sql, at, input_table, payload, response, rows_of
+from tests.support import (
+    assert_matches_sql,
+    at,
+    input_table,
+    payload,
+    response,
+    rows_of,
+    write_inputs,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_INPUTS = ("weather_payloads", "feed_files", "ride_counts")
@@ -82,6 +91,17 @@ def test_a_lateness_limit_ignores_older_responses(spark, outputs, tmp_path):
     assert sorted(rows_of(result.select("hour_start", "readings"))) == [(at(90), 1), (at(100), 1)]
 
 
+def test_live_demand_is_published_at_the_present_hour_before_any_weather(
+    spark, outputs, tmp_path, monkeypatch
+):
+    folder = write_inputs(tmp_path / "in", {"tourism_cities": [("Alder", 1.0)]})
+    (tmp_path / "log").mkdir()
+    monkeypatch.setattr(Clock, "now", lambda zone: Clock(at(8), zone))
+    source = {"*": folder, "weather_payloads": tmp_path / "log"}
+    result = JOBS["stream_live_demand"](spark, source, outputs, follow_clock=True)
+    assert rows_of(result) == [("alder", 0.0, 20.5, 100.0)]
+
+
 def test_a_polling_stream_picks_up_files_that_arrive_later(spark, outputs, tmp_path):
     log, options = tmp_path / "log", StreamOptions(poll_interval="1 second")
     log.mkdir()
