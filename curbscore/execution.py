@@ -41,7 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a part of a scan whose rows are costly to work on.
 
     A large input already has enough splits and is returned without a shuffle. What cannot be
@@ -49,7 +49,7 @@ def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> Da
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    return scan if splits >= cores else scan.repartition(cores, key)
+    return scan if splits >= cores else scan.repartition(cores)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

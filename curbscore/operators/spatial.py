@@ -138,7 +138,7 @@ def with_cluster(
     side = (chord_km(max_km) - _SLACK_KM) / math.sqrt(3)
     placed = _in_space(points).withColumn("_cube", F.concat_ws(" ", *_cube_of(side).values()))
     spots = materialize(placed.select(F.col("_cube").alias("id"), "lat", "lon", *_AXES).distinct())
-    searches = _look_around(spread(spots, "x"), side, max_km)
+    searches = _look_around(spread(spots), side, max_km)
     one_way = searches.where(F.array(*_CUBE) > F.array(*_cube_of(side).values()))
     links = _find(one_way, spots, side, max_km, not_yet_linked, sparse_limit).select("id", "site")
     clustered = with_component(placed.drop(*_AXES), "_cube", links)

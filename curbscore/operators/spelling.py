@@ -53,7 +53,7 @@ def _into_blocks(texts: DataFrame, choices: Sequence[tuple[int, ...]]) -> DataFr
     ]
     pieces = [F.substring("rest", start + 1, end - start) for start, end in pairwise(cuts)]
     return (
-        spread(texts, "text")
+        spread(texts)
         .withColumn("length", F.length("rest"))
         .select("*", _for_each(choices, "first", "second", "growth1", "growth2"))
         .where((word_length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))

@@ -31,7 +31,7 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     folder = f"{common}/{RAW_FOLDER}"
     if common and not common.startswith(TABLE_PREFIX) and Files(spark).exists(folder):
         return read_delivery_folder(spark, folder)
-    return spread(read_input(spark, source, "feed_files"), "file_id")
+    return spread(read_input(spark, source, "feed_files"))
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,7 +94,7 @@ def extract_table_rows(pages: DataFrame, css_class: str = "wikitable", index: in
             rows = pa.array(tables, pa.list_(pa.list_(pa.string())))
             yield pa.record_batch({"page_id": batch["page_id"], "rows": rows})
 
-    stored = spread(pages.select("page_id", "html").where(F.col("html").isNotNull()), "page_id")
+    stored = spread(pages.select("page_id", "html").where(F.col("html").isNotNull()))
     return (
         stored.mapInArrow(extract, "page_id long, rows array<array<string>>")
         .select("page_id", F.posexplode("rows").alias("index", "cells"))

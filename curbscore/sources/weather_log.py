@@ -101,7 +101,7 @@ def read_responses(
     if names_input(source, DECODED_LOG):
         return wanted(read_input(spark, source, DECODED_LOG, StructType.fromDDL(_DECODED_SCHEMA)))
     log = read_input(spark, source, "weather_payloads")
-    return decode_responses(spread(wanted(log), "response_id", sized_like=log), with_place)
+    return decode_responses(spread(wanted(log), sized_like=log), with_place)
 
 
 def without_good_payloads(decoded: DataFrame) -> DataFrame:

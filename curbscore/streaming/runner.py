@@ -77,7 +77,7 @@ def document_stream(
     """``read_stream`` for rows that are costly to parse: even one file keeps all cores busy."""
     stream = read_stream(spark, source, name, options)
     at_rest = _read(spark.read, locate(spark, source, name), name)
-    return spread(stream, stream.columns[0], sized_like=at_rest)
+    return spread(stream, sized_like=at_rest)
 
 
 def first_deliveries(responses: DataFrame, options: StreamOptions) -> DataFrame:

@@ -71,7 +71,7 @@ def test_only_a_short_key_list_is_broadcast(spark, plan_of, at_most):
 
 def test_an_input_with_enough_splits_is_not_shuffled(spark, plan_of):
     scan = spark.range(0, 1000, numPartitions=1000).withColumn("text", F.lit("x"))
-    assert "Exchange" not in plan_of(spread(scan, "id"))
+    assert "Exchange" not in plan_of(spread(scan))
 
 
 def session_without_checkpoint_folder(master, chosen):
