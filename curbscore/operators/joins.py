@@ -47,5 +47,8 @@ def salted_join(
     same_types = {key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys}
     copied = lookup.withColumns(same_types).select("*", slot).join(hot, "_slot", "left")
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    if how == "inner":
+        # Else Spark may broadcast the facts, whose size it underestimates after an explode.
+        copied = copied.hint("merge")
     joined = dealt.join(copied.drop("_slot", "_salts"), [*keys, "_salt"], how)
     return joined.drop("_slot", "_salts", "_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbscore.execution import shared_folder, spread
 from curbscore.jobs import JOBS
-from curbscore.operators.joins import MAX_BROADCAST_ROWS, restrict_keys
+from curbscore.operators.joins import MAX_BROADCAST_ROWS, restrict_keys, salted_join
 
 
 @pytest.fixture
@@ -69,6 +69,13 @@ def test_only_a_short_key_list_is_broadcast(spark, plan_of, at_most):
     assert ("Broadcast" in plan) == (at_most == 10)
 
 
+def test_exploded_facts_are_not_broadcast_even_if_no_key_is_hot(spark, plan_of):
+    facts = spark.range(1).select(F.explode(F.sequence("id", F.lit(50_000))).alias("id"))
+    joined = salted_join(facts, spark.range(10), ["id"], "inner")
+    assert len(joined.collect()) == 10
+    assert "SortMergeJoin" in plan_of(joined).partition("Initial Plan")[0]
+
+
 def test_an_input_with_enough_splits_is_not_shuffled(spark, plan_of):
     scan = spark.range(0, 1000, numPartitions=1000).withColumn("text", F.lit("x"))
     assert "Exchange" not in plan_of(spread(scan))
