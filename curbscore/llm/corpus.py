@@ -17,6 +17,7 @@ Folder = str | PathLike[str]
 Store = Callable[[DataFrame], DataFrame]
 
 WORD = r"[^\x20\x09-\x0D]+"
+_STANDARD = ("doc_id", "text", "lang", "source", "n_chars")
 _SMALL_BYTES_PER_CORE = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -73,6 +74,15 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator and return just the columns of ``docs``.
+
+    Extra columns go by other names meanwhile, so that no column of the operator replaces them.
+    """
+    names = [name if name in _STANDARD else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that computes a table once, into the shared folder, and reads it back.

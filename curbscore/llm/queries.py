@@ -9,18 +9,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.llm.corpus import Folder, read_table
+from curbscore.llm.forest import near_duplicate_groups
+from curbscore.llm.lines import remove_repeated_lines
 from curbscore.llm.mixing import cyclic_weights, plan_mix
 from curbscore.llm.packing import pack_documents
+from curbscore.llm.passages import remove_repeated_passages
+from curbscore.llm.quality import fit_quality, score_quality
+from curbscore.llm.search import build_index, search
+from curbscore.llm.toxicity import Chain, fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def similar_documents(spark: SparkSession, corpus: Folder, every: int = 100) -> DataFrame:
+    """The ten best BM25 matches for the whole text of each document whose id ``every`` divides."""
+    docs = read_table(spark, corpus, "documents")
+    asked = docs.where(F.col("doc_id") % every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), asked)
+
+
+def near_duplicates(spark: SparkSession, corpus: Folder) -> DataFrame:
+    """The group of each document, by shingles of four words."""
+    return near_duplicate_groups(read_table(spark, corpus, "documents"), shingle_words=4)
+
+
+def deduplicated_passages(spark: SparkSession, corpus: Folder) -> DataFrame:
+    """Each text without the passages that repeat an earlier document, and where they came from."""
+    return remove_repeated_passages(read_table(spark, corpus, "documents").select("doc_id", "text"))
+
+
+def deduplicated_lines(spark: SparkSession, corpus: Folder) -> DataFrame:
+    """Each text without the lines that repeat an earlier line, and the numbers of those lines."""
+    return remove_repeated_lines(read_table(spark, corpus, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, corpus: Folder) -> DataFrame:
     """How often to use each document when the sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, corpus, "documents")
     return plan_mix(docs, cyclic_weights(docs))
 
 
+def quality_scores(spark: SparkSession, corpus: Folder, threshold: float = 0.7) -> DataFrame:
+    """Each document's quality. The labels of a quarter of the ids are ``held_out`` to judge it by."""
+    docs = read_table(spark, corpus, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_quality(docs, read_table(spark, corpus, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def toxicity_chain(spark: SparkSession, corpus: Folder) -> Chain:
+    """A chain over three kinds of toxicity and the overall verdict, from the corpus's labels."""
+    docs, labels = (read_table(spark, corpus, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels, kinds=3)
+
+
+def toxicity_scores(spark: SparkSession, corpus: Folder) -> DataFrame:
+    """Each document's toxicity, its verdict and the probability of each kind."""
+    docs = read_table(spark, corpus, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_chain(spark, corpus)).drop("text")
+
+
 def packed_pieces(docs: DataFrame, tokenizers: Folder | None = None) -> DataFrame:
     """The pieces of ``pack_documents``, each with a checksum of its ids.
 
