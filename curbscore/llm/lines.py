@@ -10,7 +10,7 @@ one comparison per line, not one per pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize, with_column_once
@@ -33,6 +33,7 @@ _SLOTS_PER_BLOCK = 4096
 _CROWDED_LEVEL = 16 * _LEVELS_PER_DOUBLING
 # Bitmaps tell little about long lines. These must share one more prefix word per so many words.
 _WORDS_PER_WITNESS = 64
+_TRIES = (1, 32, 1000)
 _LINE = ["doc_id", "line_no"]
 _EARLIER_LINE = ["earlier_doc_id", "earlier_line_no"]
 
@@ -172,18 +173,22 @@ def _verified(meetings: DataFrame, word_sets: DataFrame, jaccard: Jaccard, store
 def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Of lines with distinct sets, those that match an earlier one.
 
-    Each line first tries the earliest line of each of its prefix words. Only the lines that this
-    does not settle meet all earlier postings.
+    A line tries the earliest line of each of its prefix words, then ever more of them. Only the
+    lines that this does not settle meet all earlier postings.
     """
     postings = store(_promising_postings(sets, jaccard))
     word_sets = store(_word_sets(texts, postings))
-    posting = F.struct(*postings.drop("token").columns)
-    heads = postings.groupBy("token").agg(F.min(posting).alias("head")).select("token", "head.*")
-    first_try = salted_join(postings, _as_earlier(heads, "token"), ["token"], "inner")
-    settled = _verified(first_try, word_sets, jaccard, store)
+    (longest_list,) = postings.groupBy("token").count().agg(F.max("count")).first()
+    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
+    settled = postings.select(*_LINE).limit(0)
+    for tries in (tries for tries in _TRIES if 8 * tries < (longest_list or 0)):
+        heads = postings.withColumn("place", place).where(F.col("place") <= tries)
+        unsettled = postings.join(settled, _LINE, "left_anti")
+        meetings = salted_join(unsettled, _as_earlier(heads, "token"), ["token"], "inner")
+        settled = settled.union(_verified(meetings, word_sets, jaccard, store))
     unsettled = postings.join(settled, _LINE, "left_anti")
-    all_earlier = salted_join(_as_earlier(postings, "token"), unsettled, ["token"], "inner")
-    return settled.union(_verified(all_earlier, word_sets, jaccard, store))
+    meetings = salted_join(_as_earlier(postings, "token"), unsettled, ["token"], "inner")
+    return settled.union(_verified(meetings, word_sets, jaccard, store))
 
 
 def repeated_lines(texts: DataFrame, threshold: float = 0.8, slots: int = 1 << 20) -> DataFrame:
