@@ -97,7 +97,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 def _shared_leaves(originals: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """A row for each tree in which a document has company: its ``region``, the region's
     ``members``, and the ``path`` by which it descends further."""
-    ring = F.concat("signature", F.rpad("signature", 2 * _DEEPER_LEVELS, "signature"))
+    ring = F.concat("signature", F.substring("signature", 1, 2 * _DEEPER_LEVELS))
     leaves = originals.withColumn("signature", ring)
     leaves = leaves.withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
     start, length = F.col("tree") * 2 * forest.min_depth + 1, 2 * forest.min_depth
