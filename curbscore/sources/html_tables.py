@@ -30,12 +30,20 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_ENTITY = re.compile(r"&#([0-9]{9,})")
+
+
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already out of range, and Python refuses thousands."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_ENTITY.sub(lambda entity: f"&#0{entity[1].lstrip('0')[:8]}", text))
 
 
 def _classes(attributes: str) -> list[str]:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return re.split(r"[ \t\r\n\f]+", unescape("".join(value)))
+            return re.split(r"[ \t\r\n\f]+", _decode("".join(value)))
     return []
 
 
@@ -76,7 +84,7 @@ def table_cells(html: str, css_class: str, index: int = 0) -> list[list[str]]:
             case "/table":
                 break
         for cell in open_cells:
-            cell.append(code + unescape(text))
+            cell.append(code + _decode(text))
     return [["".join(cell).strip() for cell in row] for row in rows]
 
 

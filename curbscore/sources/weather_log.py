@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ _DECODED_SCHEMA = (
 )
 _MEASUREMENTS = "main struct<temp double>, rain struct<`1h` double>"
 _PLACE = "coord struct<lat double, lon double>, id long, name string"
+# The wrapper around a payload has names that no payload can know, and so none can imitate it.
+_ITEMS, _END = (f"{letter}{secrets.token_hex(6)}" for letter in "ie")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,14 +36,14 @@ def _parse(payload: Column, *fields: str) -> Column:
     ``from_json`` stops after the first complete value and would accept text that follows it.
     The end mark is only reached if the payload is exactly one value.
     """
-    document = F.concat(F.lit('{"items":['), payload, F.lit(',{"end_of_payload":true}]}'))
-    item = ", ".join([*fields, "end_of_payload boolean"])
-    return F.from_json(document, f"items array<struct<{item}>>, fault string", _STRICT_JSON)
+    document = F.concat(F.lit(f'{{"{_ITEMS}":['), payload, F.lit(f',{{"{_END}":true}}]}}'))
+    item = ", ".join([*fields, f"{_END} boolean"])
+    return F.from_json(document, f"{_ITEMS} array<struct<{item}>>, fault string", _STRICT_JSON)
 
 
 def _is_faultless_object(parsed: Column) -> Column:
-    items = parsed["items"]
-    complete = (F.size(items) == 2) & F.get(items, 1)["end_of_payload"]
+    items = parsed[_ITEMS]
+    complete = (F.size(items) == 2) & F.get(items, 1)[_END]
     return (parsed["fault"].isNull() & F.get(items, 0).isNotNull() & complete).eqNullSafe(True)
 
 
@@ -50,7 +53,7 @@ def _read_object(payload: Column, *fields: str) -> Column:
     def body_of(parsed: Column) -> Column:
         # A field of the wrong type is a fault too. Those few payloads get a check of syntax alone.
         is_object = _is_faultless_object(parsed) | _is_faultless_object(_parse(payload))
-        return F.when(is_object, F.get(parsed["items"], 0))
+        return F.when(is_object, F.get(parsed[_ITEMS], 0))
 
     return F.transform(F.array(_parse(payload, *fields)), body_of)[0]
 

@@ -33,6 +33,12 @@ def test_markup(html, rows):
     assert table_cells(html, "list") == rows
 
 
+def test_an_entity_of_thousands_of_digits_is_decoded():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    page = f"<table class='{huge} list'><tr><td>{huge}<td>{padded}"
+    assert table_cells(page, "list") == [["\ufffd", "A"]]
+
+
 def test_a_later_table_can_be_chosen():
     assert table_cells(f"{OPEN}<tr><td>a</table>{OPEN}<tr><td>b</table>", "list", 1) == [["b"]]
 

@@ -45,6 +45,15 @@ def assert_decodes_like_python(spark, payloads):
             assert tuple(found) == decode_in_python(payload), payload
 
 
+def test_a_payload_cannot_imitate_the_wrapper_that_it_is_parsed_in(spark):
+    payloads = [
+        '{"main":{"temp":25}}],"items":[{"main":{"temp":99}}',
+        '{"main":{"temp":25}},{"end_of_payload":true}]} junk',
+        '{"main":{"temp":25},"end_of_payload":"x","fault":"y"}',
+    ]
+    assert_decodes_like_python(spark, payloads)
+
+
 def test_every_type_of_value_in_every_place(spark):
     values = ['"7"', '""', '"NaN"', "NaN", "7", "-7.5e1", "1e999", "9" * 30, "null", "true"]
     values += ["[]", "[7]", "{}", '{"temp":7,"1h":7}', '[{"temp":7}]', r'"{\"temp\":7}"']
