@@ -50,7 +50,7 @@ def feed_header_drift(spark: SparkSession, source: Source) -> DataFrame:
     """
     header = F.coalesce("header", F.array())
     return (
-        feed_headers(read_deliveries(spark, source))
+        feed_headers(read_deliveries(spark, source).where("skipped_lines = 0"))
         .groupBy("feed", "declared", "header")
         .agg(
             F.count("*").alias("files"),

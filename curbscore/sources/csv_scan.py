@@ -2,14 +2,50 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbscore.functions.csv_fields import split_fields
+
+MULTI_LINE_PREFIX = "multiline:"
+
+
+class InputError(ValueError):
+    """An input is missing or cannot be read, or lacks a column that it must have."""
+
+
+def _require_whole_lines(spark: SparkSession, path: str) -> None:
+    """Fail on broken quoting, which Spark's reader would turn into wrong rows without a word."""
+    line = F.ltrim(F.col("value"), F.lit("\ufeff"))
+    lines = spark.read.text(path).where(line.contains('"') & split_fields(line).isNull())
+    for file, text in lines.select("_metadata.file_path", F.left(line, F.lit(80))).head(1):
+        raise InputError(
+            f"{file} has a line with broken quoting: {text!r}. "
+            f"If its fields hold line breaks, name the input as {MULTI_LINE_PREFIX}{path}"
+        )
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Read a file, or a folder of files with one header, naming columns after the header.
 
-    Columns are text unless ``infer_types`` is set, which costs an extra pass over the data.
+    An empty field is null and a quoted one is empty text. Columns are text unless ``infer_types``
+    is set, which costs an extra pass over the data. By default each line is a record, so that many
+    tasks can share a file, and a quote that its line does not close is an error. With
+    ``multi_line`` quoted fields may hold line breaks, and each file is read by one task.
     """
+    if not multi_line:
+        _require_whole_lines(spark, path)
     return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types
+        path,
+        header=True,
+        escape='"',
+        enforceSchema=False,
+        inferSchema=infer_types,
+        multiLine=multi_line,
+        # By default Spark also reads "" as null. A marker that occurs nowhere turns that off.
+        nullValue=uuid.uuid4().hex,
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from curbscore.execution import spread, with_column_once
+from curbscore.execution import materialize, spread, with_column_once
 from curbscore.files import Files
 from curbscore.functions.arithmetic import add_up, table_literal
 from curbscore.functions.csv_fields import split_fields
@@ -21,6 +21,9 @@ from curbscore.sources.schemas import FEED_SCHEMAS, measures_of
 # Of several lines for one city, the one that is highest in these columns is the newest.
 NEWEST = ("exported_at", "file_id", "line_no")
 RAW_FOLDER = "deliveries"
+# A raw file up to this size is one row; a larger one is cut into parts of at most so many lines.
+WHOLE_FILE_BYTES = 4 << 20
+PART_LINES = 10_000
 
 
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,22 +34,55 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     folder = f"{common}/{RAW_FOLDER}"
     if common and not common.startswith(TABLE_PREFIX) and Files(spark).exists(folder):
         return read_delivery_folder(spark, folder)
-    return spread(read_input(spark, source, "feed_files"))
+    return spread(read_input(spark, source, "feed_files")).withColumn("skipped_lines", F.lit(0))
+
+
+def _file_columns() -> list[Column]:
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return [
+        F.xxhash64(path, modified).alias("file_id"),
+        F.col("_metadata.file_name"),
+        as_utc_time(modified).alias("exported_at"),
+    ]
+
+
+def _parts_of_large_files(lines: DataFrame) -> DataFrame:
+    """Gather lines into parts. Only each part's line count and first line meet in one task."""
+    numbered = lines.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.struct(F.monotonically_increasing_id().alias("order"), "value").alias("line"),
+    ).withColumn("part", F.expr(f"line.order DIV {PART_LINES}"))
+    place = ["file_id", "split", "part"]
+    in_order = F.sort_array(F.collect_list("line"))["value"].alias("lines")
+    parts = materialize(numbered.groupBy(*place, "file_name", "exported_at").agg(in_order))
+
+    so_far = Window.partitionBy("file_id").orderBy("split", "part")
+    before = F.sum(F.size("lines")).over(so_far) - F.size("lines")
+    first_line = F.first(F.get("lines", 0)).over(so_far)
+    starts = parts.select(*place, before.alias("before"), first_line.alias("first_line"))
+    header = F.when(F.col("before") > 0, F.col("first_line"))
+    return parts.join(starts.hint("shuffle_hash"), place).select(
+        "file_id",
+        "file_name",
+        "exported_at",
+        F.make_valid_utf8(F.concat_ws("\n", header, "lines", F.lit(""))).alias("content"),
+        F.col("before").alias("skipped_lines"),
+    )
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth below a folder, with the columns of ``feed_files``.
+    """The files at any depth below a folder, with the columns of ``feed_files``.
 
     The modification time stands for the export time. The id is a hash of it and the path, so
-    a file keeps its id from run to run.
+    a file keeps its id from run to run. A large file is read by many tasks and has a row for each
+    of its parts, whose ``content`` is the header and the lines after ``skipped_lines``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        as_utc_time(F.col("modificationTime")).alias("exported_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    whole = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(~is_large)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    content = F.make_valid_utf8(F.col("content").cast("string"))
+    return _parts_of_large_files(lines).union(whole.select(*_file_columns(), content, F.lit(0)))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -61,11 +97,12 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _one_row_per_line(files: DataFrame) -> DataFrame:
     # With a plain posexplode, Spark splits each file again to filter out those without lines.
+    index, skipped = F.col("index"), F.col("skipped_lines")
     lines = (
         files.select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.col("line") != "")
-        .withColumn("line_no", (F.col("index") + 1).cast("long"))
-        .drop("lines", "header", "index")
+        .where((F.col("line") != "") & ((index > 0) | (skipped == 0)))
+        .withColumn("line_no", (index + F.greatest(skipped, F.lit(1))).cast("long"))
+        .drop("lines", "header", "index", "skipped_lines")
     )
     return with_column_once(lines, "fields", split_fields(F.col("line")))
 

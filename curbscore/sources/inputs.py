@@ -6,6 +6,7 @@ Every job takes a ``source``, which is one of:
 * ``table:DATABASE``, a database holding one table per input;
 * a mapping from input name to a DataFrame, a Parquet path, a ``.csv`` path or ``table:NAME``.
   Its entry ``"*"`` may give the folder or database of the inputs that it does not name.
+  CSV whose quoted fields hold line breaks is named as ``multiline:PATH``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 from curbscore.execution import concurrently
 from curbscore.files import Files
 from curbscore.functions.times import as_utc_time
-from curbscore.sources.csv_scan import read_csv
+from curbscore.sources.csv_scan import MULTI_LINE_PREFIX, InputError, read_csv
 from curbscore.sources.schemas import INPUT_SCHEMAS
 
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
@@ -29,10 +30,6 @@ TABLE_PREFIX = "table:"
 OTHER_INPUTS = "*"
 
 
-class InputError(ValueError):
-    """An input, or a column that it must have, is missing."""
-
-
 def names_input(source: Source, name: str) -> bool:
     """Whether the source is a mapping that lists this very input."""
     return isinstance(source, Mapping) and name in source
@@ -56,8 +53,8 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
     else:
         places = [f"{common}/{name}.parquet", f"{common}/{name}.csv"]
     for place in places:
-        table = place.removeprefix(TABLE_PREFIX)
-        if spark.catalog.tableExists(table) if table != place else Files(spark).exists(place):
+        table, path = place.removeprefix(TABLE_PREFIX), place.removeprefix(MULTI_LINE_PREFIX)
+        if spark.catalog.tableExists(table) if table != place else Files(spark).exists(path):
             return place
     raise InputError(f"input {name} not found at {' or '.join(places) or 'any given place'}")
 
@@ -75,6 +72,8 @@ def read_input(
     place = locate(spark, source, name)
     if place.startswith(TABLE_PREFIX):
         raw = spark.table(place.removeprefix(TABLE_PREFIX))
+    elif place.startswith(MULTI_LINE_PREFIX):
+        raw = read_csv(spark, place.removeprefix(MULTI_LINE_PREFIX), multi_line=True)
     elif place.endswith(".csv"):
         raw = read_csv(spark, place)
     else:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbscore.functions.csv_fields import split_fields
-from curbscore.plans.feeds.loading import poi_load_job
+from curbscore.plans.audits.documents import feed_header_drift
+from curbscore.plans.feeds.loading import csv_schema_inference, poi_load_job
+from curbscore.sources import deliveries
 from curbscore.sources.csv_scan import read_csv
 from curbscore.sources.inputs import InputError, read_input
 from tests.awkward_inputs import FEED_FILES
@@ -23,6 +25,20 @@ def test_a_csv_feed_is_read_by_its_header_with_declared_types(spark, tmp_path):
     assert_rows(feed, [('A, "B"', None, 5), (" b ", None, None)])
 
 
+def test_quotes_and_empty_names_survive_and_line_breaks_need_to_be_announced(spark, tmp_path):
+    path = tmp_path / "safety.csv"
+    text = 'city,safety_index,crime_rate\n"",1,""\n,2,2\n"a ""b""",3,3\n5" gauge,4,4\n'
+    rows = [("", 1, None), (None, 2, 2), ('a "b"', 3, 3), ('5" gauge', 4, 4)]
+    path.write_text(text)
+    assert_rows(read_input(spark, tmp_path, "safety"), rows)
+
+    path.write_text(text + '"New\nTown",30,30\n')
+    with pytest.raises(InputError, match="broken quoting.*multiline:"):
+        read_input(spark, tmp_path, "safety")
+    announced = read_input(spark, {"safety": f"multiline:{path}"}, "safety")
+    assert_rows(announced, [*rows, ("New\nTown", 30, 30)])
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b\n1.5,x\n")
     inferred = read_csv(spark, str(tmp_path / "any.csv"), infer_types=True)
@@ -79,3 +95,22 @@ def test_a_folder_of_files_loads_like_stored_rows(spark, awkward, tmp_path):
         (folder / name).write_bytes((content or "").encode())
     stored = rows_of(poi_load_job(spark, awkward).drop("file_id"))
     assert_rows(poi_load_job(spark, tmp_path).drop("file_id"), stored)
+
+
+def test_one_large_delivery_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, many_partitions):
+    header = "\ufeffpg_count,city,office_count,col_uni_count,malls_count"
+    lines = [header, *(f"{n},é{n},1,2,3" if n % 7 else "" for n in range(2, 3000))]
+    (tmp_path / "deliveries").mkdir()
+    (tmp_path / "deliveries" / "poi.csv").write_bytes("\r\n".join(lines).encode())
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(deliveries, "PART_LINES", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        loaded = poi_load_job(spark, tmp_path).drop("file_id")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(n, f"é{n}", 1, n, 2, 3) for n in range(2, 3000) if n % 7]
+    assert_rows(loaded, expected)
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(feed_header_drift(spark, tmp_path).select("files"), [(1,)])
+    assert_rows(csv_schema_inference(spark, tmp_path).select("value_count"), [(len(expected),)] * 5)
