@@ -37,13 +37,17 @@ def clean_label(label: Column | str) -> Column:
     return F.lower(F.regexp_replace(F.substring_index(label, "(", 1), r"(?U)\A\s++|\s++\z", ""))
 
 
+def bare_name(name: Column | str) -> Column:
+    """A name's words in lower case, without punctuation, footnote or a closing part in brackets."""
+    unmarked = F.regexp_replace(F.lower(name), r"\[[^\[\]]*+\]", "")
+    stem = F.regexp_replace(unmarked, r"(?sU)(?<=[^\s(])\s*+\(.*\)\s*+\z", "")
+    return F.trim(F.regexp_replace(stem, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
 def fold_name(name: Column | str) -> Column:
-    """Reduce a name to its bare words: no case, accents, punctuation, footnote or ending in
-    brackets.
-    """
-    bare = F.regexp_replace(F.lower(name), r"(?s)\(.*|\[[^\[\]]*+\]|[\u0300-\u036f]", "")
-    plain = F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
+    """The ``bare_name`` without accents."""
+    composed = F.regexp_replace(bare_name(name), r"[\u0300-\u036f]", "")
+    return F.translate(composed, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
 
 
 def parse_grouped_int(text: Column | str) -> Column:

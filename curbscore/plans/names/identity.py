@@ -4,6 +4,7 @@ Names are folded to their bare words. A folded name is *established* if the popu
 the weather service uses it for a place, or if most inputs know it. Every other name is attached
 to at most one established name, by the strongest evidence there is. Established names are never
 merged with each other, so one wrong answer of the weather service cannot unite two real cities.
+Nor are listed cities that fold alike but lie in different states.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.execution import concurrently, materialize
-from curbscore.functions.text import clean_label, fold_name
+from curbscore.functions.text import bare_name, clean_label, fold_name
 from curbscore.model import cities, demand, weather
 from curbscore.operators.joins import salted_join
 from curbscore.operators.selection import first_per_key, last_per_key, stack
@@ -64,6 +65,8 @@ def _spellings(inputs: Sequence[DataFrame]) -> DataFrame:
     rows = stack(df.select("city", F.lit(1 << bit).alias("bit")) for bit, df in enumerate(inputs))
     keys = cities.keyed_by_city(rows).groupBy("city").agg(F.bit_or("bit").alias("inputs"))
     folded = materialize(keys.withColumn("name", fold_name("city")))
+    is_all_signs = (F.col("name") == "") & F.col("city").rlike(r"(?U)\S")
+    folded = folded.withColumn("name", F.when(is_all_signs, F.col("city")).otherwise(F.col("name")))
     return folded.where(~F.col("name").isin(*PLACEHOLDERS))
 
 
@@ -130,6 +133,46 @@ def _attach(names: DataFrame, renamed: DataFrame, answered: DataFrame) -> DataFr
     )
 
 
+def _preferred_key() -> Column:
+    """Of a group's keys the most widely used, then a listed one, then the shortest."""
+    rank = F.struct(-F.bit_count("inputs"), ~_is_listed(), F.length("city"), "city")
+    return F.min_by("city", rank).alias("identity")
+
+
+def _namesakes(spellings: DataFrame, list_rows: DataFrame) -> DataFrame:
+    """``(name, city, identity)`` of the listed keys whose folded name occurs in several states."""
+    listings = cities.keyed_by_city(cities.parse_population(list_rows)).dropna(subset="state")
+    first = first_per_key(listings.dropna(subset="population"), ["city"], ["page_id", "row_pos"])
+    by_state = spellings.join(first.select("city", "state"), "city").groupBy("name", "state")
+    places = by_state.agg(_preferred_key(), F.collect_list("city").alias("keys"))
+    places = places.withColumn("states", F.count("*").over(Window.partitionBy("name")))
+    contested = places.where("states > 1")
+    return materialize(contested.select("name", F.explode("keys").alias("city"), "identity"))
+
+
+def _keep_apart(resolved: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """Give each key that leads to several namesakes the one that it spells, accents included.
+
+    A key that could mean more than one of them stays on its own.
+    """
+    if namesakes.isEmpty():
+        return resolved
+    contested = namesakes.select(F.col("name").alias("target"))
+    accented = namesakes.select(bare_name("city"), "identity").toDF("name", "target")
+    by_accents = _unambiguous(accented)
+    meant = F.coalesce("listed_as", "spelt_as")
+    match = F.when(meant == F.col("city"), "established").when(meant.isNotNull(), "variant")
+    parted = (
+        resolved.join(contested, "target", "left_semi")
+        .join(namesakes.select("city", F.col("identity").alias("listed_as")), "city", "left")
+        .join(by_accents.toDF("bare", "spelt_as"), bare_name("city") == F.col("bare"), "left")
+        .withColumn("identity", F.coalesce(meant, "city"))
+        .withColumn("match", match.otherwise("unresolved"))
+    )
+    others = resolved.join(contested, "target", "left_anti")
+    return others.unionByName(parted.select(resolved.columns))
+
+
 def _resolve(mentions: _Mentions) -> DataFrame:
     label = F.get("cells", cities.CITY_CELL)
     former = F.regexp_extract(label, r"(?is)\(formerly\s(.*)\)", 1)
@@ -140,17 +183,18 @@ def _resolve(mentions: _Mentions) -> DataFrame:
         lambda: _folded_pairs(mentions.list_rows.where(former != ""), former, label),
         lambda: _folded_pairs(mentions.answers, "city", "place_name"),
     )
-    targets = _attach(_classify(spellings, answered), renamed, answered)
+    targets, namesakes = concurrently(
+        listed.sparkSession,
+        lambda: _attach(_classify(spellings, answered), renamed, answered),
+        lambda: _namesakes(spellings, mentions.list_rows),
+    )
 
-    input_count = F.bit_count("inputs").cast("long")
-    preferred = F.min_by("city", F.struct(-input_count, ~_is_listed(), F.length("city"), "city"))
-    identities = spellings.groupBy(F.col("name").alias("target")).agg(preferred.alias("identity"))
+    identities = spellings.groupBy(F.col("name").alias("target")).agg(_preferred_key())
     is_variant = (F.col("name") == F.col("target")) & (F.col("city") != F.col("identity"))
-    return salted_join(spellings, targets.join(identities, "target"), ["name"]).select(
-        "city",
-        "identity",
-        F.when(is_variant, "variant").otherwise(F.col("match")).alias("match"),
-        input_count.alias("source_count"),
+    resolved = salted_join(spellings, targets.join(identities, "target"), ["name"])
+    resolved = resolved.withColumn("match", F.when(is_variant, "variant").otherwise(F.col("match")))
+    return _keep_apart(resolved, namesakes).select(
+        "city", "identity", "match", F.bit_count("inputs").cast("long").alias("source_count")
     )
 
 

@@ -1,5 +1,9 @@
 """Identity resolution on invented names whose true identities are known."""
 
+import random
+import string
+from itertools import combinations
+
 from curbscore.plans.names.identity import city_identity_resolution, resolved_city_demand
 from tests.support import (
     assert_rows,
@@ -65,6 +69,49 @@ def test_each_kind_of_evidence(spark, tmp_path):
     )
 
 
+def test_namesakes_and_names_in_brackets_keep_their_own_identity_and_demand(spark, tmp_path):
+    listed = [("Sāra", "North", "900000"), ("Sara", "South", "300000"), ("Birch", "North", "1")]
+    visited = ["Sāra (Urban)", "Sàra", "(Old) Birch", "Birch (East) End", "???"]
+    source = write_inputs(
+        tmp_path,
+        {
+            "population_pages": [(1, list_page(*listed, ("Sara[a]", "South", "300000")))],
+            "tourism_cities": [(name, 1.0) for name in visited],
+        },
+    )
+    own = ["sāra", "sara", "sàra", "birch", "(old) birch", "birch (east) end", "???"]
+    variants = {"sāra (urban)": "sāra", "sara[a]": "sara"}
+    identities = city_identity_resolution(spark, source).select("city", "identity")
+    assert dict(rows_of(identities)) == dict(zip(own, own)) | variants
+    assert_rows(resolved_city_demand(spark, source).select("city"), [(name,) for name in own])
+
+
+def test_planted_identities_are_found_with_high_precision_and_recall(spark, tmp_path):
+    rng = random.Random(3)
+    towns = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(7, 12))) for _ in range(300)]
+    towns += [f"{town}a" for town in towns[:30]]
+    truth = {}
+    for town in towns:
+        place = rng.randrange(len(town) - 3)
+        swapped = town[:place] + town[place + 1] + town[place] + town[place + 2 :]
+        dropped = town[:place] + town[place + 1 :]
+        accented = town.replace("e", "é")
+        for name in (town, swapped, dropped, accented, f"{town} (urban)", f"{town}\t"):
+            truth[name] = town
+    tables = {
+        "population_pages": [(1, list_page(*((town, "North", "500000") for town in towns)))],
+        "tourism_cities": [(name, 1.0) for name in truth],
+    }
+    result = city_identity_resolution(spark, write_inputs(tmp_path, tables))
+    found = dict(rows_of(result.select("city", "identity")))
+    true_pairs, found_pairs = (
+        {(a, b) for a, b in combinations(truth, 2) if identity[a] == identity[b]}
+        for identity in (truth, found)
+    )
+    assert len(true_pairs & found_pairs) >= 0.99 * len(found_pairs)
+    assert len(true_pairs & found_pairs) >= 0.97 * len(true_pairs)
+
+
 def test_resolved_demand_equals_the_demand_of_inputs_without_mistakes(spark, tmp_path):
     def inputs(listed, visited, served, rated, polled):
         return {
