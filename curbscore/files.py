@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Files:
     """The Hadoop file systems of a session."""
@@ -18,6 +20,7 @@ class Files:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._published: dict[str, list[str]] = {}
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         located = self._hadoop.Path(path)
@@ -54,6 +57,31 @@ class Files:
         context = self._hadoop.FileContext.getFileContext(destination.toUri(), self._settings)
         context.rename(self._locate(staged)[1], destination, options)
 
+    def swap_folder(self, staged: str | None, target: str) -> None:
+        """Put a finished folder, or with ``None`` nothing, in the place of ``target``.
+
+        The old folder is first renamed into ``_superseded`` beside it, and comes back if the new
+        one cannot take its place. It is removed only if this object published it.
+        """
+        file_system, located = self._locate(target)
+        parent, old = located.getParent().toString(), None
+        is_own = self._published.pop(target, None) == self.names(target)
+        if self.exists(target):
+            shelf = self.new_folder(parent if is_own else f"{parent}/{SUPERSEDED}", "_")
+            old = f"{shelf.path}/{located.getName()}"
+            self.publish(target, old, replace=False)
+        try:
+            file_system.mkdirs(located.getParent())
+            if staged:
+                self.publish(staged, target, replace=False)
+                self._published[target] = self.names(target)
+        except Exception:
+            if old:
+                self.publish(old, target, replace=False)
+            raise
+        if old and is_own:
+            shelf.remove()
+
     def new_folder(self, parent: str, prefix: str) -> OwnPath:
         """Create a folder with a unique name."""
         file_system, located = self._locate(f"{parent}/{prefix}{uuid.uuid4().hex}")

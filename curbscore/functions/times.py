@@ -37,11 +37,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def as_instant(time: Column) -> Column:
-    """The same UTC moment as a ``timestamp``, the type that watermarks need."""
-    return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time))
-
-
 def as_utc_time(instant: Column) -> Column:
     """The UTC time, without a zone, of a ``timestamp``."""
     return time_literal(_EPOCH) + interval(MICROSECOND) * F.unix_micros(instant)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.operators.shares import overall
@@ -24,6 +25,35 @@ def restrict_keys(df: DataFrame, keys: DataFrame, key: str, at_most: int) -> Dat
     return df.join(broadcast_if_short(keys.select(key), at_most), key, "left_semi")
 
 
+class KeyScope:
+    """The keys of some rows, for parting a much larger table into what they concern and the rest.
+
+    A few keys are broadcast, so that the table does not move. ``rows`` is read several times.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Column | str) -> None:
+        self._rows = rows
+        self._keys = [F.col(key) if isinstance(key, str) else key for key in keys]
+        self._names = [f"_scope_{number}" for number in range(len(keys))]
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        listed = self._rows.select(self._keys).toDF(*self._names).distinct()
+        return broadcast_if_short(listed, listed.count())
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
+        same = [key == F.col(name) for key, name in zip(self._keys, self._names)]
+        return df.join(self._listed, same, how)
+
+    def inside(self, df: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(df, "left_semi")
+
+    def outside(self, df: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(df, "left_anti")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

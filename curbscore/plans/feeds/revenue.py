@@ -53,7 +53,7 @@ def revenue_upsert(
     ledger = VersionedTable(outputs, "revenue", _LEDGER_SCHEMA, by_hash("city", buckets))
     if not ledger.exists:
         ledger.overwrite(_snapshot(spark, source))
-    ledger.merge(materialize(read_good_lines(spark, source, _FEED)), _newest_figures)
+    ledger.merge(materialize(read_good_lines(spark, source, _FEED)), ["city"], _newest_figures)
     action = (
         F.when(F.col("opening").isNull(), "inserted")
         .when(F.col("opening") == F.struct(*_REVENUES), "unchanged")
@@ -100,9 +100,10 @@ def ranked_csv_export(
     rows = read_input(spark, source, _FEED).select("city", city_revenue().alias("city_revenue"))
     order = [F.desc_nulls_last("city_revenue"), F.asc_nulls_last("city")]
     ranking = with_position(rows, order, "row_no").select("row_no", *rows.columns)
-    path = Outputs.at(spark, output).path("revenue_ranking" + (".csv" if single_file else ""))
+    outputs = Outputs.at(spark, output)
+    path = outputs.path("revenue_ranking" + (".csv" if single_file else ""))
     if single_file:
         write_csv_file(ranking, path, ["row_no"])
     else:
-        write_csv_folder(ranking, path)
+        write_csv_folder(ranking, path, outputs.files)
     return read_csv_export(spark, path, ranking.schema)

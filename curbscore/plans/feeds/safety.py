@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
+from curbscore.operators.joins import KeyScope
 from curbscore.operators.selection import last_per_key
 from curbscore.operators.timeline import change_points, with_next_time
 from curbscore.sinks.outputs import Output, Outputs
@@ -15,6 +16,9 @@ from curbscore.sources.inputs import Source
 from curbscore.sources.schemas import measures_of
 
 _FIGURES = measures_of("safety")
+_HISTORY_SCHEMA = "city string, valid_from timestamp_ntz, valid_to timestamp_ntz, " + ", ".join(
+    f"{name} long" for name in _FIGURES
+)
 
 
 def _one_line_per_export(lines: DataFrame) -> DataFrame:
@@ -34,15 +38,14 @@ def safety_history(
     """Keep each city's safety figures as dated versions in the stored table ``safety_history``.
 
     Every report is kept in ``safety_reports``, even one that changed nothing, because a late
-    file can turn it into the start of a version. The versions of the buckets that new lines
-    touch are then rebuilt, so files may come in any order and more than once.
+    file can turn it into the start of a version. The versions of the cities that the lines
+    name are then rebuilt, so files may come in any order and more than once.
     """
     outputs = Outputs.at(spark, output)
     lines = materialize(read_good_lines(spark, source, "safety"))
     reports = VersionedTable(outputs, "safety_reports", lines.schema, by_hash("city", buckets))
-    reports.merge(lines, _one_line_per_export)
-    touched = reports.partitions_of(lines)
-    versions = _versions(reports.read(touched))
-    history = VersionedTable(outputs, "safety_history", versions.schema, reports.partition_by)
-    history.replace(versions, touched)
+    reports.merge(lines, ["city", "exported_at"], _one_line_per_export)
+    touched, cities = reports.partitions_of(lines), KeyScope(lines, "city")
+    history = VersionedTable(outputs, "safety_history", _HISTORY_SCHEMA, reports.partition_by)
+    history.revise(touched, cities, lambda _: _versions(cities.inside(reports.read(touched))))
     return history.read()

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbscore.sinks.batches import NO_BATCH, Batch
 from curbscore.sinks.outputs import Outputs
 
 
 class BatchLog:
     """A plain Parquet table with a folder for each day and, inside it, each micro-batch.
 
-    A replayed batch overwrites its own folders, so every row is stored exactly once.
+    A replayed batch overwrites its own folders, so every row is stored exactly once. The log
+    remembers its last batch, and refuses an older one or one of another stream.
 
     Args:
         time: The column whose calendar day places a row.
@@ -38,9 +40,13 @@ class BatchLog:
         reader = self._outputs.spark.read.schema(self._schema)
         return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one micro-batch."""
-        place = {"day": F.col(self._time).cast("date"), "batch": F.lit(batch_id)}
+        files, record = self._outputs.files, f"{self._path}/_last_batch.json"
+        last = Batch(*files.read_json(record)) if files.exists(record) else NO_BATCH
+        if not batch.replays(last, self._path):
+            files.write_json(record, batch)
+        place = {"day": F.col(self._time).cast("date"), "batch": F.lit(batch.number)}
         placed = rows.select(self._schema.names).withColumns(place).hint("rebalance", "day")
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*place).parquet(self._path)

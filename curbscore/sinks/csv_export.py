@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,26 +21,38 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write one file with a header per partition; name order is partition order."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-
+def write_csv_folder(df: DataFrame, path: str, files: Files | None = None) -> None:
+    """Replace a folder by one file with a header per partition; name order is partition order."""
+    files = files or Files(df.sparkSession)
+    with files.staging(path) as staging:
+        df.write.options(**WRITE_OPTIONS).csv(f"{staging}/parts")
+        files.swap_folder(f"{staging}/parts", path)
 
-def write_csv_file(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
-    """Replace the one named file, which never exists half-written.
 
-    One task writes the file, so this is meant for small results. The work before the write
-    stays parallel.
-    """
+@contextmanager
+def staged_csv_file(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> Iterator[None]:
+    """Write one file aside, and give it its name when the block ends well."""
     files = Files(df.sparkSession)
     single = df.repartition(1)
     with files.staging(path) as staging:
         folder = f"{staging}/parts"
-        write_csv_folder(single.sortWithinPartitions(*order_by) if order_by else single, folder)
+        ordered = single.sortWithinPartitions(*order_by) if order_by else single
+        ordered.write.options(**WRITE_OPTIONS).csv(folder)
         (part,) = (name for name in files.names(folder) if name.startswith("part-"))
+        yield
         files.publish(f"{folder}/{part}", path)
 
 
+def write_csv_file(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
+    """Replace the one named file, which never exists half-written.
+
+    One task writes the file, so this is meant for small results. The work before the write
+    stays parallel.
+    """
+    with staged_csv_file(df, path, order_by):
+        pass
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``csv_export`` wrote, keeping line breaks, and null apart from empty text."""
     # By default Spark also reads "" as null. A marker that occurs nowhere turns that off.

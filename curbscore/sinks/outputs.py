@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from curbscore.execution import scratch_folder
 from curbscore.files import Files
 from curbscore.functions.times import on_days
-from curbscore.sinks.csv_export import WRITE_OPTIONS, read_csv_export, write_csv_file
+from curbscore.sinks.csv_export import WRITE_OPTIONS, read_csv_export, staged_csv_file
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,9 @@ class Dataset:
 class Outputs:
     """Named results under one root folder.
 
-    No name leads to a half-written result. Files and new tables are written aside and renamed
-    into place. A table that is already there is overwritten by Spark, which takes it out of the
-    catalog and hides the new parts until all are committed; until then ``read`` refuses it too.
+    No name leads to a half-written result. Everything is written aside and renamed into place, so
+    a failed write leaves the earlier result as it was, and a job may replace a table that it reads.
+    Folders of earlier runs are never deleted, but set aside in ``_superseded``.
 
     Args:
         root: The folder. By default a new one inside ``spark.checkpoint.dir``.
@@ -77,38 +78,45 @@ class Outputs:
 
     def replace_table(self, name: str, df: DataFrame, csv_parts: bool = False) -> DataFrame:
         """Overwrite a table, schema included, and read it back by name."""
-        table, path = self.table_name(name), self.path(name)
-        file_format, options = self._storage(csv_parts)
-        if self.files.exists(path):
-            df.write.saveAsTable(table, file_format, "overwrite", path=path, **options)
-        else:
-            with self.files.staging(path) as staging:
-                df.write.save(f"{staging}/table", file_format, **options)
-                self.files.publish(f"{staging}/table", path, replace=False)
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self._create_table(name, df.schema, csv_parts)
-        return self.spark.table(table)
+        with self._staged_table(name, df, csv_parts):
+            pass
+        return self.spark.table(self.table_name(name))
 
     def replace_days(self, name: str, df: DataFrame, days: Sequence[date] | None) -> DataFrame:
         """Store a history divided by its ``day`` column and read all of it back.
 
-        With ``days``, only those are replaced, and the files of the others are not touched.
+        With ``days``, just those are replaced, also by nothing, and no other day is touched.
         """
+        path = self.path(name)
         rows = df if days is None else df.where(on_days(F.col("day"), days))
-        writer = rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-        writer = writer.option("partitionOverwriteMode", "static" if days is None else "dynamic")
-        writer.save(self.path(name), self.table_format)
-        stored = self.spark.read.load(self.path(name), self.table_format, df.schema)
-        return stored.select(df.columns)
+        with self.files.staging(path) as staging:
+            staged = f"{staging}/table"
+            rows.hint("rebalance", "day").write.partitionBy("day").save(staged, self.table_format)
+            filled = self.files.names(staged)
+            if days is None or not self.files.exists(path):
+                self.files.swap_folder(staged, path)
+            else:
+                for day in {f"day={day}" for day in days}:
+                    new = f"{staged}/{day}" if day in filled else None
+                    self.files.swap_folder(new, f"{path}/{day}")
+        return self.spark.read.load(path, self.table_format, df.schema).select(df.columns)
 
     def write(self, dataset: Dataset, df: DataFrame) -> DataFrame:
         """Replace a dataset by the declared columns of ``df`` and read it back."""
-        rows = df.select(StructType.fromDDL(dataset.schema).names)
-        if dataset.is_file:
-            write_csv_file(rows, self.path(dataset.name), dataset.order_by)
+        self.write_together({dataset: df})
+        if dataset.is_file or dataset.csv_parts:
             return self.read(dataset)
-        table = self.replace_table(dataset.name, rows, dataset.csv_parts)
-        return self.read(dataset) if dataset.csv_parts else table
+        return self.spark.table(self.table_name(dataset.name))
+
+    def write_together(self, results: Mapping[Dataset, DataFrame]) -> None:
+        """Replace several datasets, and none of them before all have been written aside."""
+        with ExitStack() as staged:
+            for dataset, df in results.items():
+                name, rows = dataset.name, df.select(StructType.fromDDL(dataset.schema).names)
+                if dataset.is_file:
+                    staged.enter_context(staged_csv_file(rows, self.path(name), dataset.order_by))
+                else:
+                    staged.enter_context(self._staged_table(name, rows, dataset.csv_parts))
 
     def read(self, dataset: Dataset) -> DataFrame:
         """Read a dataset stored here, perhaps by another session, with its declared types."""
@@ -128,6 +136,17 @@ class Outputs:
         if not (dataset.is_file or self.spark.catalog.tableExists(self.table_name(dataset.name))):
             self._create_table(dataset.name, StructType.fromDDL(dataset.schema), dataset.csv_parts)
 
+    @contextmanager
+    def _staged_table(self, name: str, df: DataFrame, csv_parts: bool) -> Iterator[None]:
+        """Write a table aside, and swap it in when the block ends well."""
+        file_format, options = self._storage(csv_parts)
+        with self.files.staging(self.path(name)) as staging:
+            df.write.save(f"{staging}/table", file_format, **options)
+            yield
+            self.files.swap_folder(f"{staging}/table", self.path(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        self._create_table(name, df.schema, csv_parts)
+
     def _create_table(self, name: str, schema: StructType, csv_parts: bool) -> None:
         file_format, options = self._storage(csv_parts)
         table, path = self.table_name(name), self.path(name)

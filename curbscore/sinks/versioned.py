@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbscore.execution import materialize
 from curbscore.files import OwnPath
+from curbscore.operators.joins import KeyScope
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Outputs
 
 DEFAULT_BUCKETS = 8
@@ -27,9 +30,16 @@ def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> str:
     return f"pmod(xxhash64({key}), {buckets})"
 
 
-def days_onward(days: set[str], stored: set[str]) -> set[str]:
-    """The ``days``, and all ``stored`` days after the first of them."""
-    return days | {day for day in stored if days and day > min(days)}
+def by_day_and_hash(time: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
+    """Divide each day of a table into buckets of keys."""
+    return f"concat({by_day(time)}, '_', {by_hash(key, buckets)})"
+
+
+def days_onward(touched: set[str], stored: set[str]) -> set[str]:
+    """The ``stored`` days from the first ``touched`` one on; if divided, the touched buckets."""
+    first_day = min(touched).partition("_")[0]
+    buckets = {name.partition("_")[2] for name in touched} | {""}
+    return {name for name in stored if name >= first_day and name.partition("_")[2] in buckets}
 
 
 @dataclass(frozen=True)
@@ -39,9 +49,14 @@ class _Version:
     schema: dict
     partition_by: str
     number: int = 0
+    stream_id: str | None = None
     batch_id: int = -1
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def batch(self) -> Batch:
+        return Batch(self.stream_id, self.batch_id)
+
     @property
     def file_name(self) -> str:
         return f"{self.number:012d}.json"
@@ -50,17 +65,17 @@ class _Version:
 class VersionedTable:
     """A table whose every update becomes visible at once or not at all.
 
-    An update writes only the partitions it touches, into a new folder, and then publishes a
+    An update writes only the partitions it changes, into a new folder, and then publishes a
     numbered list of the folders that make up the table. A failed update leaves the earlier list
-    in force, and of two simultaneous updates one fails. An update that repeats the last
-    ``batch_id`` is skipped, which makes a replayed micro-batch harmless.
+    in force, and of two simultaneous updates one fails. An update that replays the last ``batch``
+    is skipped; one with an older batch, or from another stream, fails.
 
     What this object wrote is removed two versions after its last use. What earlier runs wrote is
     left alone.
 
     Args:
         schema: The columns of a new table.
-        partition_by: How a new table is divided: ``by_day`` or ``by_hash``.
+        partition_by: How a new table is divided: ``by_day``, ``by_hash`` or both.
     """
 
     def __init__(
@@ -111,40 +126,60 @@ class VersionedTable:
         """The days or buckets into which the rows fall."""
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace all rows."""
-        self.replace(rows, self.partitions, batch_id)
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows. Columns that they lack are null."""
+        if not self._holds(batch):
+            self._commit(self._placed(rows).hint("rebalance", _PARTITION), self.partitions, batch)
 
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored rows + changes)``."""
-        touched = self.partitions_of(changes) if self.exists else set()
-        rows = changes.to(self._schema).unionByName(self.read(touched))
-        self.replace(combine(rows), touched, batch_id)
+        """Replace the stored rows with the keys of ``changes`` by ``combine(those + changes)``."""
+        rows = changes.to(self._schema)
+        touched = self.partitions_of(rows) if self.exists else set()
+        self.revise(touched, KeyScope(rows, *keys), lambda old: combine(rows.union(old)), batch)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    def revise(
+        self,
+        partitions: Collection[str],
+        scope: KeyScope,
+        rebuild: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
     ) -> None:
-        """Put ``rows`` in place of the given partitions, as one new version.
+        """Replace the rows of some partitions that are in ``scope`` by ``rebuild(those rows)``.
 
-        Columns that the rows lack are null. They may open new partitions but not fall into others.
+        Only these are shuffled. A partition in which they stay the same is not written, and the
+        rest of a changed one is copied as it is. No new row may fall into another stored partition.
         """
-        old = self._version
-        if batch_id is not None and batch_id <= old.batch_id:
+        if not self.exists:
+            self.overwrite(rebuild(self.read()), batch)
+            return
+        if self._holds(batch):
             return
-        kept = {name: folder for name, folder in old.folders.items() if name not in partitions}
-        folder, filled = self._write(rows, kept)
-        new = _Version(
-            old.schema,
-            old.partition_by,
-            old.number + 1,
-            old.batch_id if batch_id is None else batch_id,
-            kept | dict.fromkeys(filled, folder.name),
-        )
+        old = scope.inside(self.read(partitions))
+        new = rebuild(old).to(self._schema)
+        both = materialize(new.withColumn("_sign", F.lit(1)).union(old.select("*", F.lit(-1))))
+        balance = both.groupBy(self._schema.names).agg(F.sum("_sign").alias("_sign"))
+        if changed := self.partitions_of(balance.where("_sign != 0")):
+            replaced = changed.intersection(partitions)
+            rebuilt = self._placed(both.where("_sign > 0")).where(F.col(_PARTITION).isin(changed))
+            copied = self._placed(scope.outside(self.read(replaced)))
+            self._commit(rebuilt.hint("rebalance", _PARTITION).union(copied), replaced, batch)
+
+    def _holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.replays(self._version.batch, self._path)
+
+    def _commit(self, placed: DataFrame, replaced: Collection[str], batch: Batch | None) -> None:
+        """Publish a version that has the placed rows instead of the replaced partitions."""
+        old = self._version
+        kept = {name: folder for name, folder in old.folders.items() if name not in replaced}
+        folder, filled = self._write(placed, kept)
+        folders = kept | dict.fromkeys(filled, folder.name)
+        new = _Version(old.schema, old.partition_by, old.number + 1, *(batch or old.batch), folders)
         listing = self._files.create_json(f"{self._path}/versions/{new.file_name}", asdict(new))
         self._version = new
         self._written += [folder, listing]
@@ -157,13 +192,14 @@ class VersionedTable:
     def _partition(self) -> Column:
         return F.expr(self.partition_by).cast("string").alias(_PARTITION)
 
-    def _write(self, rows: DataFrame, kept: Collection[str]) -> tuple[OwnPath, list[str]]:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._schema).select("*", self._partition())
+
+    def _write(self, placed: DataFrame, kept: Collection[str]) -> tuple[OwnPath, list[str]]:
         """Write a data folder that is fit to publish, and name the partitions it fills."""
         folder = self._files.new_folder(self._path, "data-")
         try:
-            placed = rows.to(self._schema).select("*", self._partition())
-            writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-            writer.mode("append").parquet(folder.path)
+            placed.write.partitionBy(_PARTITION).mode("append").parquet(folder.path)
             filled = self._files.partition_values(folder.path, _PARTITION)
             if any(partition in kept for partition in filled):
                 raise ValueError(f"rows fall into partitions of {self._path} that are to be kept")

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.model.weather import READING_ORDER, latest_readings
+from curbscore.operators.joins import KeyScope
 from curbscore.operators.selection import first_per_key, stack
 from curbscore.operators.timeline import change_points
 from curbscore.sinks.batch_log import BatchLog
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Output, Outputs
-from curbscore.sinks.versioned import VersionedTable, by_day, by_hash, days_onward
+from curbscore.sinks.versioned import VersionedTable, by_day_and_hash, by_hash, days_onward
 from curbscore.sources.inputs import Source
 from curbscore.streaming import runner
 from curbscore.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -40,24 +42,30 @@ def stream_marks_changes(
     """Keep every reading whose marks differ from the city's previous one in ``marks_changes``.
 
     A late reading can create or disprove a change, so all marks are logged by day and a batch
-    replays the log from its earliest day on; earlier days are not read. The stored table also
-    holds each city's first reading, without old marks.
+    replays its own cities from its earliest day on; earlier days are not read. The stored table
+    also holds each city's first reading, without old marks.
     """
     outputs = Outputs.at(spark, output)
-    daily, by_city = by_day("fetched_at"), by_hash("city", options.buckets)
+    daily = by_day_and_hash("fetched_at", "city", options.buckets)
+    by_city = by_hash("city", options.buckets)
     log = BatchLog(outputs, "marks_log", StructType.fromDDL(_MARKS_SCHEMA), "fetched_at")
     changes = VersionedTable(outputs, "marks_changes", f"{_MARKS_SCHEMA}, old_marks long", daily)
     latest = VersionedTable(outputs, "latest_marks", _MARKS_SCHEMA, by_city)
 
-    def replay(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        days = days_onward(changes.partitions_of(batch), log.days)
-        # Opening marks have no time, so they sort before the city's readings.
-        timeline = stack([log.read(days), _opening_marks(changes.read(days), latest.read())])
-        found = change_points(timeline, "city", READING_ORDER, ["marks"])
-        found = found.dropna(subset="fetched_at").withColumn("old_marks", F.col("previous.marks"))
-        changes.replace(found, days, batch_id)
-        latest.merge(batch, latest_readings, batch_id)
+    def replay(rows: DataFrame, batch: Batch) -> None:
+        log.append(rows, batch)
+        touched, cities = changes.partitions_of(rows), KeyScope(rows, "city")
+
+        def redo(undone: DataFrame) -> DataFrame:
+            opening = _opening_marks(undone, cities.inside(latest.read(latest.partitions_of(rows))))
+            # Opening marks have no time, so they sort before the city's readings.
+            timeline = stack([cities.inside(log.read(days_onward(touched, log.days))), opening])
+            found = change_points(timeline, "city", READING_ORDER, ["marks"])
+            found = found.withColumn("old_marks", F.col("previous.marks"))
+            return found.dropna(subset="fetched_at")
+
+        changes.revise(days_onward(touched, changes.partitions), cities, redo, batch)
+        latest.merge(rows, ["city"], latest_readings, batch)
 
     readings = runner.reading_stream(spark, source, model, options)
     runner.run_stream(readings, outputs, "marks_changes", replay, options)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import materialize
 from curbscore.model import demand, hours, weather
 from curbscore.plans.market.all_cities import standing_signals
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_hash
 from curbscore.sources.inputs import Source
@@ -44,8 +45,8 @@ def stream_latest_weather(
     by_city = by_hash("city", options.buckets)
     latest = VersionedTable(outputs, "latest_weather", _LATEST_SCHEMA, by_city)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest.merge(batch, weather.latest_readings, batch_id)
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        latest.merge(rows, ["city"], weather.latest_readings, batch)
 
     readings = _marked_readings(spark, source, model, options)
     runner.run_stream(readings, outputs, "latest_weather", upsert, options)
@@ -57,7 +58,7 @@ def stream_live_demand(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
     follow_clock: bool = False,
 ) -> DataFrame:
@@ -67,21 +68,21 @@ def stream_live_demand(
     it every share, so each batch publishes a whole new version. With ``follow_clock``, each is
     scored at the hour it is published, in the clock's zone.
     """
-    outputs = Outputs.at(spark, output)
+    outputs, clock = Outputs.at(spark, output), clock or Clock.now()
     by_city = by_hash("city", options.buckets)
     latest = VersionedTable(outputs, "live_demand_weather", _LATEST_SCHEMA, by_city)
     published = VersionedTable(outputs, "live_demand", _DEMAND_SCHEMA)
     cities = materialize(standing_signals(spark, source, model))
 
-    def publish(batch_id: int | None = None) -> None:
+    def publish(batch: Batch | None = None) -> None:
         moment = Clock.now(clock.zone) if follow_clock else clock
         market = demand.market_matrix(cities, latest.read(), model)
         columns = demand.demand_columns(market, hours.current_time_score(model, moment), model)
-        published.overwrite(market.withColumns(columns), batch_id)
+        published.overwrite(market.withColumns(columns), batch)
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        latest.merge(batch, weather.latest_readings, batch_id)
-        publish(batch_id)
+    def rescore(rows: DataFrame, batch: Batch) -> None:
+        latest.merge(rows, ["city"], weather.latest_readings, batch)
+        publish(batch)
 
     readings = _marked_readings(spark, source, model, options)
     runner.run_stream(readings, outputs, "live_demand", rescore, options)

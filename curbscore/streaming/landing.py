@@ -13,6 +13,7 @@ from curbscore.functions.text import city_key
 from curbscore.model.weather import MEASUREMENTS, delivered_readings, with_marks
 from curbscore.operators.selection import last_per_key, stack
 from curbscore.sinks.batch_log import BatchLog
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_hash
 from curbscore.sources import deliveries
@@ -44,14 +45,14 @@ def stream_weather_ingest(
         outputs, "rejected_responses", rejected_responses(responses).schema, "fetched_at"
     )
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(rows: DataFrame, batch: Batch) -> None:
         concurrently(
             spark,
-            lambda: readings.append(accepted(batch), batch_id),
-            lambda: rejects.append(rejected_responses(batch), batch_id),
+            lambda: readings.append(accepted(rows), batch),
+            lambda: rejects.append(rejected_responses(rows), batch),
         )
 
-    stream = runner.first_deliveries(responses, options)
+    stream = runner.first_deliveries(responses)
     runner.run_stream(stream, outputs, "weather_ingest", land, options)
     return stack([readings.read(), rejects.read().withColumn("city", city_key())]).select(
         "response_id",
@@ -86,12 +87,12 @@ def stream_feed_files(
     rejects = BatchLog(outputs, "rejected_lines", deliveries.bad_lines(lines).schema, "exported_at")
     newest = partial(last_per_key, keys=["city"], order_by=deliveries.NEWEST)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(rows: DataFrame, batch: Batch) -> None:
         upserts = [
-            partial(table.merge, deliveries.good_lines(batch, feed), newest, batch_id)
+            partial(table.merge, deliveries.good_lines(rows, feed), ["city"], newest, batch)
             for feed, table in tables.items()
         ]
-        concurrently(spark, *upserts, lambda: rejects.append(deliveries.bad_lines(batch), batch_id))
+        concurrently(spark, *upserts, lambda: rejects.append(deliveries.bad_lines(rows), batch))
 
     runner.run_stream(lines, outputs, "feed_files", load, options)
     return stack(

@@ -1,6 +1,6 @@
 """Weather figures per hour, per sliding period and per rain spell.
 
-Each batch is aggregated alone and then merged into the stored figures, so a period is never
+Each batch is merged with the stored figures of its own cities and periods, so a period is never
 closed and a late response corrects it.
 """
 
@@ -15,7 +15,9 @@ from curbscore.config import DEFAULT_MODEL, DemandModel
 from curbscore.functions.arithmetic import percent
 from curbscore.functions.times import HOUR, floor_time, interval
 from curbscore.model.weather import delivered_readings, with_city
+from curbscore.operators.joins import KeyScope
 from curbscore.operators.timeline import merge_spans
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_day, days_onward
 from curbscore.sources.inputs import Source
@@ -53,8 +55,8 @@ def stream_hourly_weather(
     )
     table = VersionedTable(outputs, "hourly_weather", hours.schema, by_day("hour_start"))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, _combine_hours, batch_id)
+    def add(rows: DataFrame, batch: Batch) -> None:
+        table.merge(rows, ["city", "hour_start"], _combine_hours, batch)
 
     runner.run_stream(hours, outputs, "hourly_weather", add, options)
     mean_marks = F.col("total_marks") / F.col("readings")
@@ -85,14 +87,14 @@ def stream_reject_rate(
         "response_id", "fetched_at", F.col("temperature").isNull().alias("failed")
     )
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("fetched_at", period, slide)).agg(
+    def add(rows: DataFrame, batch: Batch) -> None:
+        counts = rows.groupBy(F.window("fetched_at", period, slide)).agg(
             F.count("*").alias("responses"), F.count_if("failed").alias("rejects")
         )
         periods = counts.withColumn("period_start", F.col("window.start"))
-        table.merge(periods, _combine_periods, batch_id)
+        table.merge(periods, ["period_start"], _combine_periods, batch)
 
-    stream = runner.first_deliveries(outcomes, options)
+    stream = runner.first_deliveries(outcomes)
     runner.run_stream(stream, outputs, "reject_rates", add, options)
     return table.read()
 
@@ -107,12 +109,12 @@ def stream_rain_spells(
     """Keep each city's rain spells in table ``rain_spells``.
 
     Rainy readings at most ``max_pause`` apart form a spell. Every new one enters as a spell of
-    its own and is united with the stored ones, so a late reading can join two spells. Spells
+    its own and is united with those of its city, so a late reading can join two spells. Spells
     that ended on a day out of the batch's reach are not read.
     """
     outputs = Outputs.at(spark, output)
     readings = with_city(delivered_readings(runner.response_stream(spark, source, options)))
-    spells = runner.first_deliveries(readings.where(F.col("rainfall_mm") > 0), options).select(
+    spells = runner.first_deliveries(readings.where(F.col("rainfall_mm") > 0)).select(
         "city",
         F.col("fetched_at").alias("spell_start"),
         F.col("fetched_at").alias("spell_end"),
@@ -122,12 +124,14 @@ def stream_rain_spells(
     table = VersionedTable(outputs, "rain_spells", spells.schema, by_day("spell_end"))
     figures = {"readings": F.sum, "max_rainfall_mm": F.max}
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(rows: DataFrame, batch: Batch) -> None:
+        def unite(stored: DataFrame) -> DataFrame:
+            candidates = stored.unionByName(rows)
+            return merge_spans(candidates, "city", "spell_start", "spell_end", max_pause, figures)
+
         reach = (F.col("spell_start") - interval(max_pause)).alias("spell_end")
-        days = days_onward(table.partitions_of(batch.select(reach)), table.partitions)
-        candidates = table.read(days).unionByName(batch)
-        united = merge_spans(candidates, "city", "spell_start", "spell_end", max_pause, figures)
-        table.replace(united, days, batch_id)
+        days = days_onward(table.partitions_of(rows.select(reach)), table.partitions)
+        table.revise(days, KeyScope(rows, "city"), unite, batch)
 
     runner.run_stream(spells, outputs, "rain_spells", add, options)
     return table.read()

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbscore.config import DEFAULT_MODEL, DemandModel
-from curbscore.functions.times import HOUR, interval
+from curbscore.execution import materialize
+from curbscore.functions.times import HOUR, floor_time, interval
 from curbscore.model.rides import usable_counts
+from curbscore.operators.joins import KeyScope
 from curbscore.operators.selection import stack
 from curbscore.operators.timeline import with_period_totals
 from curbscore.sinks.batch_log import BatchLog
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sinks.versioned import VersionedTable, by_day
 from curbscore.sources.inputs import Source
@@ -53,21 +56,31 @@ def stream_rides_with_weather(
     """Keep every usable ride count beside the weather of its hour in ``rides_with_weather``.
 
     Either side may come first and arbitrarily late, which a watermarked join cannot allow. So
-    the readings are logged, and a batch pairs again the days that its rows can affect.
+    the readings are logged, and a batch pairs again only the cities and hours it can affect.
     """
     outputs = Outputs.at(spark, output)
     log = BatchLog(outputs, "rides_weather_log", StructType.fromDDL(_LOG_SCHEMA), "fetched_at")
     paired = VersionedTable(outputs, "rides_with_weather", _PAIRED_SCHEMA, by_day("hour_start"))
     counts = usable_counts(runner.read_stream(spark, source, "ride_counts", options))
     is_count, fetched_at = F.col("count_id").isNotNull(), F.col("fetched_at")
+    start = F.col("hour_start")
+    city_hour = ("city", floor_time(start, HOUR))
 
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.where(~is_count), batch_id)
-        affected = F.explode(F.array("hour_start", fetched_at, fetched_at - interval(HOUR)))
-        days = paired.partitions_of(batch.select(affected.alias("hour_start")).dropna())
+    def pair(rows: DataFrame, batch: Batch) -> None:
+        log.append(rows.where(~is_count), batch)
+        starts = F.explode(F.array(start, fetched_at, fetched_at - interval(HOUR)))
+        affected = rows.select("city", starts.alias("hour_start")).dropna()
+        days = paired.partitions_of(affected)
         next_days = {str(date.fromisoformat(day) + timedelta(days=1)) for day in days}
-        day_counts = stack([paired.read(days), batch.where(is_count)]).select(counts.columns)
-        paired.replace(pair_with_weather(day_counts, log.read(days | next_days)), days, batch_id)
+
+        def pair_again(stored: DataFrame) -> DataFrame:
+            open_counts = materialize(stack([stored, rows.where(is_count)]).select(counts.columns))
+            spanned = F.explode(F.array(start, start + interval(HOUR))).alias("hour_start")
+            needed = KeyScope(open_counts.select("city", spanned), *city_hour)
+            logged = log.read(days | next_days).withColumn("hour_start", fetched_at)
+            return pair_with_weather(open_counts, needed.inside(logged).drop("hour_start"))
+
+        paired.revise(days, KeyScope(affected, *city_hour), pair_again, batch)
 
     arrivals = stack([counts, runner.reading_stream(spark, source, model, options)])
     runner.run_stream(arrivals, outputs, "rides_with_weather", pair, options)

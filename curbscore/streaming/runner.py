@@ -7,14 +7,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from curbscore.config import DemandModel
-from curbscore.execution import spread
-from curbscore.functions.times import as_instant
 from curbscore.model import weather
+from curbscore.sinks.batches import Batch
 from curbscore.sinks.outputs import Outputs
 from curbscore.sinks.versioned import DEFAULT_BUCKETS
 from curbscore.sources.inputs import TABLE_PREFIX, Source, conform, locate
@@ -39,36 +36,32 @@ class StreamOptions:
     Attributes:
         poll_interval: Keep running and look for files this often, such as ``"1 minute"``.
         max_files_per_batch: Cuts a backlog into batches that each commit on their own.
-        max_lateness: By default a response counts however late it is, so the id of every
-            response is remembered. A limit such as ``"7 days"`` bounds that state, at the price
-            of ignoring responses fetched longer ago than that.
+        large_batches: By default each batch is dealt over all cores before it is parsed, so that
+            even one file keeps them busy. Batches with a split per core can save that shuffle.
         buckets: Into how many buckets a new table keyed by city is divided. A batch rewrites
-            only the buckets it touches.
+            only the buckets it changes.
     """
 
     poll_interval: str | None = None
     max_files_per_batch: int = 10_000
-    max_lateness: str | None = None
+    large_batches: bool = False
     buckets: int = DEFAULT_BUCKETS
 
 
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def _read(reader: DataFrameReader | DataStreamReader, place: str, name: str) -> DataFrame:
-    if place.startswith(TABLE_PREFIX):
-        return conform(reader.table(place.removeprefix(TABLE_PREFIX)), name)
-    # A stream reads a folder or a pattern. As a pattern, a path may also be one file.
-    folder, slash, last_part = place.rpartition("/")
-    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}{slash}{{{last_part}}}")
-
-
 def read_stream(
     spark: SparkSession, source: Source, name: str, options: StreamOptions
 ) -> DataFrame:
     """The named input's Parquet files as they arrive, with the declared schema."""
     reader = spark.readStream.option("maxFilesPerTrigger", options.max_files_per_batch)
-    return _read(reader, locate(spark, source, name), name)
+    place = locate(spark, source, name)
+    if place.startswith(TABLE_PREFIX):
+        return conform(reader.table(place.removeprefix(TABLE_PREFIX)), name)
+    # A stream reads a folder or a pattern. As a pattern, a path may also be one file.
+    folder, slash, last_part = place.rpartition("/")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}{slash}{{{last_part}}}")
 
 
 def document_stream(
@@ -76,20 +69,13 @@ def document_stream(
 ) -> DataFrame:
     """``read_stream`` for rows that are costly to parse: even one file keeps all cores busy."""
     stream = read_stream(spark, source, name, options)
-    at_rest = _read(spark.read, locate(spark, source, name), name)
-    return spread(stream, sized_like=at_rest)
+    cores = spark.sparkContext.defaultParallelism
+    return stream if options.large_batches else stream.repartition(cores)
 
 
-def first_deliveries(responses: DataFrame, options: StreamOptions) -> DataFrame:
-    """Drop second deliveries of a response, also across batches and restarts."""
-    if options.max_lateness is None:
-        return responses.dropDuplicates(["response_id"])
-    return (
-        responses.withColumn("_instant", as_instant(F.col("fetched_at")))
-        .withWatermark("_instant", options.max_lateness)
-        .dropDuplicates(["response_id", "_instant"])
-        .drop("_instant")
-    )
+def first_deliveries(responses: DataFrame) -> DataFrame:
+    """Drop second deliveries of a response, however late, also across batches and restarts."""
+    return responses.dropDuplicates(["response_id"])
 
 
 def response_stream(spark: SparkSession, source: Source, options: StreamOptions) -> DataFrame:
@@ -103,7 +89,7 @@ def reading_stream(
     """Each arriving reading that names a city, once, with its total ``marks``."""
     responses = response_stream(spark, source, options)
     readings = weather.with_city(weather.delivered_readings(responses))
-    marked = weather.with_marks(first_deliveries(readings, options), model)
+    marked = weather.with_marks(first_deliveries(readings), model)
     return marked.select(*readings.columns, weather.comfort().alias("marks"))
 
 
@@ -125,25 +111,26 @@ def run_stream(
     stream: DataFrame,
     outputs: Outputs,
     name: str,
-    update: Callable[[DataFrame, int], None],
+    update: Callable[[DataFrame, Batch], None],
     options: StreamOptions,
 ) -> None:
-    """Call ``update(batch, batch_id)`` for each micro-batch with rows; it may read them again.
+    """Call ``update(rows, batch)`` for each micro-batch with rows; it may read them again.
 
     Progress is kept beside the tables. After a failure the last batch comes again under the same
     id, which neither a ``VersionedTable`` nor a ``BatchLog`` counts twice.
     """
+    checkpoint = outputs.path(f"_streams/{name}")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def on_batch(rows: DataFrame, number: int) -> None:
+        rows.persist()
         try:
             # Reading the whole batch also commits the stream's state when every table skips it.
-            if batch.count():
-                update(batch, batch_id)
+            if rows.count():
+                update(rows, Batch(outputs.files.read_json(f"{checkpoint}/metadata")["id"], number))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", outputs.path(f"_streams/{name}"))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if options.poll_interval:
         writer = writer.trigger(processingTime=options.poll_interval)
     else:

@@ -46,16 +46,23 @@ def outputs(spark: SparkSession, tmp_path: Path) -> Outputs:
     return Outputs(spark, tmp_path / "out")
 
 
+def generated_data() -> Path:
+    """The folder of the generated inputs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def tiny() -> Path:
     """Generated inputs for about 200 cities."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return generated_data() / "sf0.001"
 
 
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Generated inputs for about 2,000 cities."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return generated_data() / "sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -14,10 +14,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from curbscore import Clock
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sql_checks import check_sql
 
 START = datetime(2024, 1, 1)
+# The end of the generated inputs, and the moment that the SQL statements score.
+MORNING = Clock(datetime(2024, 1, 15, 9))
 
 
 def at(hours: float) -> datetime:
@@ -59,8 +62,8 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> Path:
 def sql_result(name: str, folder: Path) -> pa.Table:
     """The result of the named DuckDB statement over a folder of raw inputs."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in folder.glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(check_sql(name)))
 
 

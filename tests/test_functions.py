@@ -90,11 +90,6 @@ CASES = {
             datetime(2024, 1, 1, 5, 0, 0, 1): datetime(2024, 1, 1, 6),
         },
     ),
-    "instant": (
-        "timestamp_ntz",
-        times.as_instant,
-        {SKIPPED_IN_NEW_YORK: SKIPPED_IN_NEW_YORK.replace(tzinfo=UTC)},
-    ),
     "time of an instant": (
         "timestamp",
         times.as_utc_time,

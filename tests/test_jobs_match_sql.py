@@ -8,7 +8,7 @@ import pytest
 from curbscore import Outputs
 from curbscore.jobs import JOBS
 from curbscore.sql_checks import checked_jobs
-from tests.support import assert_matches_sql
+from tests.support import MORNING, assert_matches_sql
 
 STATED = [name for name in JOBS if name in checked_jobs()]
 
@@ -24,8 +24,9 @@ def results(spark, folder, tmp_path_factory):
     root = tmp_path_factory.mktemp("results")
 
     def run(name):
-        arguments = {}
-        if "output" in inspect.signature(JOBS[name]).parameters:
+        parameters = inspect.signature(JOBS[name]).parameters
+        arguments = {"clock": MORNING} if "clock" in parameters else {}
+        if "output" in parameters:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
             arguments["output"] = Outputs(spark, root / name, database=name)
         return JOBS[name](spark, folder, **arguments).toArrow()

@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbscore import Outputs
+from curbscore.operators.joins import KeyScope
 from curbscore.sinks.batch_log import BatchLog
-from curbscore.sinks.csv_export import read_csv_export, write_csv_file
+from curbscore.sinks.batches import Batch, ForeignBatchError
+from curbscore.sinks.csv_export import read_csv_export, write_csv_file, write_csv_folder
 from curbscore.sinks.outputs import Dataset
 from curbscore.sinks.versioned import VersionedTable, by_hash
 from tests.support import assert_rows, at, file_versions, leftovers, rows_of
 
 COUNTS = "key string, n long"
+FIRST, SECOND = Batch("a stream", 0), Batch("a stream", 1)
+OUT_OF_TURN = [FIRST, *(Batch("another stream", number) for number in range(3))]
 
 
 def add_counts(rows):
@@ -59,20 +63,51 @@ def test_a_table_is_replaced_with_its_schema(spark, tmp_path, table_format):
     assert_rows(outputs.read(Dataset(name, COUNTS)), [("b", 1)])
 
 
-@pytest.mark.parametrize("is_rerun", [False, True])
-def test_a_table_that_was_not_written_to_the_end_is_not_shown(spark, outputs, tmp_path, is_rerun):
+def test_a_table_that_was_not_written_to_the_end_is_not_shown(spark, outputs, tmp_path):
     dataset, rows = Dataset("broken_off", COUNTS), spark.createDataFrame([("a", 1)], COUNTS)
-    if is_rerun:
-        outputs.write(dataset, rows)
     with pytest.raises(Exception, match="lost"):
         outputs.write(dataset, rows.union(failing(rows)))
     assert not spark.catalog.tableExists(dataset.name)
-    assert (tmp_path / "out" / dataset.name).exists() == is_rerun
-    assert not list(tmp_path.glob(f"out/{dataset.name}/part-*"))
+    assert not (tmp_path / "out" / dataset.name).exists()
     with pytest.raises(FileNotFoundError):
         outputs.read(dataset)
 
 
+def test_a_failed_rerun_leaves_the_earlier_results(spark, outputs, tmp_path):
+    dataset, rows = Dataset("written_before", COUNTS), spark.createDataFrame([("a", 1)], COUNTS)
+    dated = {"day": F.lit(at(0).date())}
+    writes = [
+        lambda df: outputs.write(dataset, df),
+        lambda df: write_csv_folder(df, outputs.path("export")),
+        lambda df: outputs.replace_days("history", df.withColumns(dated), None),
+        lambda df: outputs.replace_days("history", df.withColumns(dated), [at(0).date()]),
+    ]
+    for write in writes:
+        write(rows)
+        before = file_versions(tmp_path)
+        with pytest.raises(Exception, match="lost"):
+            write(rows.union(failing(rows)).coalesce(1))
+        assert file_versions(tmp_path) == before
+    assert_rows(spark.table(dataset.name), [("a", 1)])
+    assert_rows(outputs.read(dataset), [("a", 1)])
+
+
+def test_a_swap_that_fails_brings_the_old_folder_back(spark, outputs):
+    outputs.replace_table("swapped", spark.range(3))
+    with pytest.raises(Exception, match="nowhere"):
+        outputs.files.swap_folder(outputs.path("nowhere"), outputs.path("swapped"))
+    assert spark.read.parquet(outputs.path("swapped")).count() == 3
+
+
+def test_a_replaced_table_is_removed_only_by_the_run_that_wrote_it(spark, outputs, tmp_path):
+    for rows in (1, 2):
+        outputs.replace_table("kept_aside", spark.range(rows))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["kept_aside"]
+    assert Outputs(spark, outputs.root).replace_table("kept_aside", spark.range(3)).count() == 3
+    (earlier,) = tmp_path.glob("out/_superseded/*/kept_aside")
+    assert spark.read.parquet(str(earlier)).count() == 2
+
+
 def test_a_temporary_view_of_the_same_name_is_left_alone(spark, outputs):
     spark.range(3).createOrReplaceTempView("namesake")
     assert outputs.replace_table("namesake", spark.range(1)).count() == 1
@@ -83,8 +118,11 @@ def test_a_batch_log_holds_a_replayed_batch_once(spark, outputs):
     rows = spark.createDataFrame([(at(1),), (at(25),)], "time timestamp_ntz")
     log = BatchLog(outputs, "log", rows.schema, "time")
     assert log.read().count() == 0
-    for batch_id in (0, 1, 1):
-        log.append(rows, batch_id)
+    for batch in (FIRST, SECOND, SECOND):
+        log.append(rows, batch)
+    for batch in OUT_OF_TURN:
+        with pytest.raises(ForeignBatchError):
+            log.append(rows.limit(1), batch)
     assert_rows(log.read({"2024-01-02", "2024-01-03"}), [(at(25),)] * 2)
     assert spark.read.parquet(outputs.path("log")).count() == 4
 
@@ -93,7 +131,8 @@ class TestVersionedTable:
     @pytest.fixture(autouse=True)
     def table(self, spark, outputs):
         table = VersionedTable(outputs, "counts", COUNTS, by_hash("key", 4))
-        table.merge(spark.createDataFrame([(key, 1) for key in "abcdefgh"], COUNTS), add_counts, 0)
+        rows = spark.createDataFrame([(key, 1) for key in "abcdefgh"], COUNTS)
+        table.merge(rows, ["key"], add_counts, FIRST)
         return table
 
     @pytest.fixture
@@ -102,31 +141,42 @@ class TestVersionedTable:
 
     def test_a_merge_rewrites_only_the_buckets_it_touches(self, table, change):
         before = set(table.read().inputFiles())
-        table.merge(change, add_counts, 1)
+        table.merge(change, ["key"], add_counts, SECOND)
         assert len(before) > 1 and len(before - set(table.read().inputFiles())) == 1
         assert dict(rows_of(table.read())) == dict.fromkeys("bcdefgh", 1) | {"a": 11}
 
     def test_a_replayed_batch_changes_nothing(self, table, change, outputs):
-        table.merge(change, add_counts, 1)
+        table.merge(change, ["key"], add_counts, SECOND)
         reopened = VersionedTable(outputs, "counts", COUNTS)
-        reopened.merge(change, add_counts, 1)
+        reopened.merge(change, ["key"], add_counts, SECOND)
         assert dict(rows_of(reopened.read()))["a"] == 11
 
+    def test_a_batch_out_of_turn_is_refused(self, table, change, outputs):
+        table.merge(change, ["key"], add_counts, SECOND)
+        for batch in OUT_OF_TURN:
+            with pytest.raises(ForeignBatchError):
+                VersionedTable(outputs, "counts").merge(change, ["key"], add_counts, batch)
+
+    def test_a_merge_that_changes_nothing_writes_nothing(self, table, change, tmp_path):
+        before = file_versions(tmp_path)
+        table.merge(change.withColumn("n", F.lit(0)), ["key"], add_counts, SECOND)
+        assert file_versions(tmp_path) == before
+
     def test_it_keeps_its_buckets_when_reopened_with_others(self, change, outputs):
         reopened = VersionedTable(outputs, "counts", COUNTS, by_hash("key", 97))
-        reopened.merge(change, add_counts)
+        reopened.merge(change, ["key"], add_counts)
         assert rows_of(reopened.read().where("key = 'a'")) == [("a", 11)]
 
     def test_a_failed_merge_leaves_the_table_as_it_was(self, table, change, tmp_path):
         before = file_versions(tmp_path)
         with pytest.raises(Exception, match="lost"):
-            table.merge(change, failing, 1)
+            table.merge(change, ["key"], failing, SECOND)
         assert file_versions(tmp_path) == before
         assert table.read().count() == 8
 
     def test_the_second_of_two_simultaneous_updates_fails(self, table, change, outputs):
         rival = VersionedTable(outputs, "counts", COUNTS)
-        table.merge(change, add_counts)
+        table.merge(change, ["key"], add_counts)
         with pytest.raises(Exception, match="already exists"):
             rival.overwrite(change)
         assert VersionedTable(outputs, "counts").read().count() == 8
@@ -141,4 +191,4 @@ class TestVersionedTable:
 
     def test_rows_cannot_displace_a_partition_that_is_to_be_kept(self, table, change):
         with pytest.raises(ValueError, match="to be kept"):
-            table.replace(change, partitions=())
+            table.revise((), KeyScope(change, "key"), lambda _: change)

@@ -3,19 +3,23 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbscore import Clock
+from curbscore.execution import materialize
 from curbscore.jobs import JOBS
+from curbscore.sinks import versioned
 from curbscore.sinks.batch_log import BatchLog
 from curbscore.sinks.versioned import VersionedTable
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.streaming.periods import stream_hourly_weather
 from curbscore.streaming.runner import StreamOptions
 from tests.support import (
+    MORNING,
     assert_matches_sql,
     at,
     input_table,
@@ -55,7 +59,7 @@ def crashing_in_the_second_batch(write):
 
     def write_and_crash(*arguments):
         write(*arguments)
-        if arguments[-1] == 1:
+        if arguments[-1].number == 1:
             raise ConnectionError("crashed")
 
     return write_and_crash
@@ -72,23 +76,58 @@ def test_a_stream_survives_disorder_and_a_crash(spark, tiny, outputs, tmp_path,
     for table in STREAMED_INPUTS:
         for part in parts[table][:2]:
             deliver(part, source[table])
+    moment = {"clock": MORNING} if name == "stream_live_demand" else {}
+    job = partial(JOBS[name], spark, source, outputs, options=ONE_FILE_AT_A_TIME, **moment)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        sink, method = CRASH_AFTER.get(name, (VersionedTable, "replace"))
+        sink, method = CRASH_AFTER.get(name, (VersionedTable, "revise"))
         patch.setattr(sink, method, crashing_in_the_second_batch(getattr(sink, method)))
-        JOBS[name](spark, source, outputs, options=ONE_FILE_AT_A_TIME)
+        job()
 
     for table in STREAMED_INPUTS:
         deliver(parts[table][2], source[table])
-    assert_matches_sql(JOBS[name](spark, source, outputs, options=ONE_FILE_AT_A_TIME), name, tiny)
+    assert_matches_sql(job(), name, tiny)
 
 
-def test_a_lateness_limit_ignores_older_responses(spark, outputs, tmp_path):
-    source, options = {"weather_payloads": tmp_path / "log"}, StreamOptions(max_lateness="1 day")
-    for hours in ([100], [100, 90, 50]):
+def test_a_response_counts_once_however_late_and_never_after_a_lost_checkpoint(
+    spark, outputs, tmp_path
+):
+    source = {"weather_payloads": tmp_path / "log"}
+    for hours in ([90_000], [90_000, 1]):
         rows = [response(hour, "alder", hour, payload(25)) for hour in hours]
         deliver(input_table("weather_payloads", rows), source["weather_payloads"])
-        result = stream_hourly_weather(spark, source, outputs, options=options)
-    assert sorted(rows_of(result.select("hour_start", "readings"))) == [(at(90), 1), (at(100), 1)]
+        result = stream_hourly_weather(spark, source, outputs)
+    assert sorted(rows_of(result.select("hour_start", "readings"))) == [(at(1), 1), (at(90_000), 1)]
+
+    (tmp_path / "out" / "_streams").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="restore the stream's checkpoint"):
+        stream_hourly_weather(spark, source, outputs)
+
+
+@pytest.mark.parametrize(
+    "table",
+    ["marks_changes", "rain_spells", "hourly_weather", "rides_with_weather", "latest_weather"],
+)
+def test_one_late_reading_costs_a_few_rows_and_one_partition(
+    spark, outputs, tmp_path, monkeypatch, table
+):
+    source = {"weather_payloads": tmp_path / "log", "ride_counts": tmp_path / "counts"}
+    moments = list(enumerate((f"city {n}", 24 * day + 5) for n in range(500) for day in range(4)))
+    log = [response(number, city, hour, payload(hour, 1)) for number, (city, hour) in moments]
+    counts = [(number, city, at(hour), 3) for number, (city, hour) in [*moments, (-1, ("new", 29))]]
+    deliver(input_table("weather_payloads", log), source["weather_payloads"])
+    deliver(input_table("ride_counts", counts), source["ride_counts"])
+    job = partial(JOBS[f"stream_{table}"], spark, source, outputs, options=ONE_FILE_AT_A_TIME)
+    before = set(job().inputFiles())
+
+    reworked = []
+    monkeypatch.setattr(
+        versioned, "materialize", lambda rows: reworked.append(materialize(rows)) or reworked[-1]
+    )
+    late = [response(-1, "new", 29.5, payload(25, 1))]
+    deliver(input_table("weather_payloads", late), source["weather_payloads"])
+    written = set(job().inputFiles()) - before
+    assert 0 < sum(rows.count() for rows in reworked) <= 2
+    assert len({path.rpartition("/")[0] for path in written}) == 1
 
 
 def test_live_demand_is_published_at_the_present_hour_before_any_weather(
