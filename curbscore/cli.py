@@ -36,7 +36,7 @@ def _add_plain_flag(parser: argparse.ArgumentParser, name: str, default: Any) ->
         form = {"action": "store_true"}
     elif isinstance(default, timedelta):
         form = {"type": _hours, "metavar": "HOURS"}
-    elif isinstance(default, datetime):
+    elif name == "train_before":
         form = {"type": datetime.fromisoformat, "metavar": "TIME"}
     elif isinstance(default, tuple):
         form = {"type": type(default[0]), "nargs": "+"}
@@ -48,15 +48,16 @@ def _add_plain_flag(parser: argparse.ArgumentParser, name: str, default: Any) ->
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
-    parser.add_argument("--source", help="the folder of the inputs, or table:DATABASE")
-    parser.add_argument(
-        "--input",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "PLACE"),
-        help="an input that lies elsewhere; repeatable",
-    )
+    if "source" in parameters:
+        parser.add_argument("--source", help="the folder of the inputs, or table:DATABASE")
+        parser.add_argument(
+            "--input",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PLACE"),
+            help="an input that lies elsewhere; repeatable",
+        )
     parser.add_argument("--save", help="write the result to this new Parquet folder")
     if "output" in parameters:
         parser.add_argument("--output", required=True, help="the folder for what the job stores")
@@ -93,7 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _job_arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(JOBS[flags.job]).parameters
     values = {name: getattr(flags, name) for name in parameters if name not in _SHARED_PARAMETERS}
-    values["source"] = {OTHER_INPUTS: flags.source, **dict(flags.input)}
+    if "source" in parameters:
+        values["source"] = {OTHER_INPUTS: flags.source, **dict(flags.input)}
     if "output" in parameters:
         values["output"] = Outputs(spark, flags.output, flags.database)
     if "model" in parameters and flags.model:

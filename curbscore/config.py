@@ -97,7 +97,8 @@ class DemandModel:
 class Clock:
     """The moment that is scored and the zone whose hour of day applies.
 
-    An ``as_of`` without a zone is taken as UTC; one with a zone is converted to UTC.
+    An ``as_of`` without a zone is taken as UTC; one with a zone is converted to UTC. A job that is
+    given no clock scores the present moment in UTC.
     """
 
     as_of: datetime
@@ -121,6 +122,3 @@ class Clock:
 
 
 DEFAULT_MODEL = DemandModel()
-
-# Jobs score this moment unless given another, so that a bare call is reproducible.
-DEFAULT_CLOCK = Clock(datetime(2024, 1, 15, 9))

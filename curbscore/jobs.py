@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from curbscore.learning import anomalies, backtest, calibration, forecast, imputation, segments
 from curbscore.plans.audits import coverage, documents, quality
 from curbscore.plans.feeds import loading, revenue, safety
-from curbscore.plans.market import all_cities, allocation, breakdowns, peers, priorities
+from curbscore.plans.market import (
+    all_cities,
+    allocation,
+    breakdowns,
+    corrections,
+    peers,
+    priorities,
+)
 from curbscore.plans.names import identity, matching
 from curbscore.plans.population import listing, rollout
 from curbscore.plans.shortlist import backfill, ingest, publish, run, scores
@@ -22,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         run.demand_end_to_end,
         run.resume_demand_run,
         run.demand_run_restart,
+        run.demand_rescore_job,
         run.score_matrix_job,
         ingest.population_table,
         ingest.tourism_table,
@@ -48,6 +56,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         all_cities.all_city_weather,
         all_cities.all_city_score_matrix,
         all_cities.all_city_demand,
+        corrections.demand_corrections_job,
         breakdowns.demand_by_hour_of_day,
         breakdowns.demand_by_state,
         breakdowns.service_areas,

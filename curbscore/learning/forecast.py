@@ -6,7 +6,7 @@ with few counts or none leans on the level that its signals suggest.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,11 +121,12 @@ def ride_forecast(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    train_before: datetime = datetime(2024, 1, 12),
+    train_before: datetime | None = None,
 ) -> DataFrame:
     """Train on the counts before ``train_before``, store the model, and predict all later counts.
 
-    Each hour sees only the weather fetched by its start.
+    By default the last counted day and the three before it are predicted. Each hour sees only
+    the weather fetched by its start.
     """
     outputs = Outputs.at(spark, output)
     counts = read_counts(spark, source)
@@ -136,6 +137,9 @@ def ride_forecast(
         lambda: materialize(standing_signals(spark, source, model)),
     )
     signals = score_city(cities, model).withColumn("city_score", F.col("city_pct"))
+    if train_before is None:
+        last_day = hours.agg(F.max(F.col("hour_start").cast("date"))).first()[0] or date.today()
+        train_before = datetime.combine(last_day - timedelta(days=3), time())
     is_training = F.col("hour_start") < time_literal(train_before)
     train_ride_model(hours.where(is_training), signals.select("city", *_FEATURES), outputs, model)
 

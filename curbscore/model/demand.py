@@ -15,10 +15,11 @@ from curbscore.config import SIGNALS, DemandModel
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent, weighted_sum
 from curbscore.model.cities import keyed_by_city, on_shortlist
-from curbscore.model.signals import score_city, score_weather
+from curbscore.model.signals import SIZE_COLUMNS, size_shares
+from curbscore.model.weather import comfort
 from curbscore.operators.ordered import with_position
 from curbscore.operators.selection import stack, top_k
-from curbscore.operators.shares import overall, share_of_total, total_of
+from curbscore.operators.shares import exact_sums, overall, share_of_total
 
 SCORE_COLUMNS = (
     "city_score",
@@ -97,13 +98,17 @@ def market_matrix(cities: DataFrame, weather: DataFrame, model: DemandModel) ->
     """Each city's state, six unrounded scores and ``base_demand``, its demand without the hour.
 
     ``cities`` is a dimension with its feed shares, and ``weather`` holds the current marks. Their
-    join is materialized, because the shares read it twice.
+    join is materialized and its totals are taken in one pass, so the result is cheap to read again.
     """
-    marks = weather.select("city", "temp_marks", "rain_marks")
+    marks = weather.select("city", comfort().alias("marks"))
     signals = materialize(cities.join(marks, "city", "left"))
-    scored = score_weather(score_city(signals, model), model)
-    unrounded = {"city_score": F.col("city_pct"), "weather_score": F.col("weather_pct")}
-    matrix = without_gaps(scored.withColumns(unrounded).select("city", "state", *SCORE_COLUMNS))
+    (sums,) = signals.agg(exact_sums(signals, *SIZE_COLUMNS, "marks")).first()
+    totals = {name: F.lit(total).cast("double") for name, total in sums.asDict().items()}
+    unrounded = {
+        "city_score": size_shares(totals)["city_pct"],
+        "weather_score": percent(F.col("marks"), totals["marks"]),
+    }
+    matrix = without_gaps(signals.withColumns(unrounded).select("city", "state", *SCORE_COLUMNS))
     return matrix.withColumn("base_demand", base_demand(model.weights))
 
 
@@ -125,5 +130,7 @@ def demand_columns(demand: DataFrame, time_score: Column, model: DemandModel) ->
     """
     lift = time_score * model.time_weight
     expected = F.col("base_demand") + lift
-    total = total_of(demand, "base_demand") + overall(demand, F.count("base_demand")) * lift
+    sums = exact_sums(demand, "base_demand").withField("cities", F.count("base_demand"))
+    base = overall(demand, sums)
+    total = base["base_demand"] + base["cities"] * lift
     return {"expected_demand": expected, "contribution": percent(expected, total)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbscore.config import Clock, DemandModel
 from curbscore.functions.arithmetic import percent, table_literal
-from curbscore.operators.shares import overall, share_of_total
+from curbscore.operators.shares import share_of_total
 
 _NO_SCORE = "hour %d has no time score"
 
@@ -33,24 +33,25 @@ def time_scores(spark: SparkSession, model: DemandModel) -> DataFrame:
     return score_hours(hour_profile(spark, model), model)
 
 
-def current_time_score(model: DemandModel, clock: Clock) -> Column:
-    """The score of the clock's hour as a constant. Fails at once if the hour has none."""
-    value, total = model.hour_values[clock.hour], math.fsum(filter(None, model.hour_values))
+def current_time_score(model: DemandModel, clock: Clock | None) -> Column:
+    """The score of the clock's hour, or of the present one. Fails at once if the hour has none."""
+    hour = (clock or Clock.now()).hour
+    value, total = model.hour_values[hour], math.fsum(filter(None, model.hour_values))
     if value is None or total == 0:
-        raise ValueError(_NO_SCORE % clock.hour)
+        raise ValueError(_NO_SCORE % hour)
     return F.round(percent(F.lit(value), F.lit(total)), model.decimals)
 
 
-def _or_fail(score: Column, hour: Column) -> Column:
-    return F.coalesce(score, F.raise_error(F.format_string(_NO_SCORE, hour)))
-
-
 def time_score_at(scores: DataFrame, hour: int) -> Column:
-    """One hour's score in a table, as a value on every row. The query fails if there is none."""
-    return _or_fail(overall(scores.where(F.col("hour") == hour), F.max("time_score")), F.lit(hour))
+    """One hour's score in a table, as a constant. Fails at once if there is none."""
+    (score,) = scores.where(F.col("hour") == hour).select("time_score").first() or [None]
+    if score is None:
+        raise ValueError(_NO_SCORE % hour)
+    return F.lit(score)
 
 
 def with_time_score(df: DataFrame, scores: DataFrame) -> DataFrame:
     """Join the at most 24 scores on ``hour``. The query fails if a row's hour has none."""
     joined = df.join(F.broadcast(scores), "hour", "left")
-    return joined.withColumn("time_score", _or_fail(F.col("time_score"), F.col("hour")))
+    failure = F.raise_error(F.format_string(_NO_SCORE, "hour"))
+    return joined.withColumn("time_score", F.coalesce("time_score", failure))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.config import DemandModel
+from curbscore.functions.times import HOUR, floor_time
 from curbscore.model.cities import keyed_by_city
-from curbscore.model.weather import MEASUREMENTS, with_city, with_marks
+from curbscore.model.weather import MEASUREMENTS, READING_ORDER, with_city, with_marks
 from curbscore.operators.selection import last_per_key
-from curbscore.operators.timeline import as_of_join
+from curbscore.operators.timeline import as_of_grid, as_of_join
 
 MAX_WEATHER_AGE = timedelta(hours=3)
 
@@ -36,8 +37,17 @@ def with_mean_rides(cities: DataFrame, counts: DataFrame) -> DataFrame:
 def with_prior_weather(
     hours: DataFrame, readings: DataFrame, model: DemandModel, max_age: timedelta = MAX_WEATHER_AGE
 ) -> DataFrame:
-    """Add the marks of the city's last reading by ``hour_start``; null if it is too old."""
-    instants = last_per_key(with_city(readings), ["city", "fetched_at"], ["response_id"])
-    instants = instants.select("city", "fetched_at", *MEASUREMENTS)
-    matched = as_of_join(hours, instants, "city", "hour_start", "fetched_at", max_age)
+    """Add the marks of the city's last reading by ``hour_start``; null if it is too old.
+
+    ``hours`` has one row per city and start. If all start on the hour, nothing needs sorting.
+    """
+    start = F.col("hour_start")
+    if hours.where(start > floor_time(start, HOUR)).isEmpty():
+        current = as_of_grid(with_city(readings), "city", READING_ORDER, HOUR, max_age)
+        current = current.withColumnRenamed("as_of", "hour_start")
+        matched = hours.join(current, ["city", "hour_start"], "left")
+    else:
+        instants = last_per_key(with_city(readings), ["city", "fetched_at"], ["response_id"])
+        instants = instants.select("city", "fetched_at", *MEASUREMENTS)
+        matched = as_of_join(hours, instants, "city", "hour_start", "fetched_at", max_age)
     return with_marks(matched, model).select(*hours.columns, "temp_marks", "rain_marks")

@@ -6,15 +6,16 @@ and cities are matched afterwards. A row with a null component has no score.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.config import DemandModel
-from curbscore.functions.arithmetic import checked_sum
+from curbscore.functions.arithmetic import checked_sum, percent
 from curbscore.model.weather import comfort
-from curbscore.operators.shares import share_of_total
+from curbscore.operators.shares import exact_sums, overall, share_of_total
 from curbscore.sources.schemas import measures_of
 
 # The column that holds each feed signal's value before it becomes a share.
@@ -24,6 +25,7 @@ RAW_COLUMNS = {
     "poi": "poi_raw_score",
     "safety": "safety_raw",
 }
+SIZE_COLUMNS = ("population_L", "tourists_count_cr")
 
 
 def _scored(df: DataFrame, signal: str, raw: str, model: DemandModel) -> DataFrame:
@@ -78,14 +80,14 @@ def score_weather(weather: DataFrame, model: DemandModel) -> DataFrame:
     return _scored(marks, "weather", "weather_raw_score", model)
 
 
+def size_shares(totals: Column | Mapping[str, Column]) -> dict[str, Column]:
+    """The shares of population and tourists and their mean, given the ``SIZE_COLUMNS`` totals."""
+    people, tourists = (percent(F.col(name), totals[name]) for name in SIZE_COLUMNS)
+    return {"population_pct": people, "tourist_pct": tourists, "city_pct": (people + tourists) / 2}
+
+
 def score_city(dimension: DataFrame, model: DemandModel) -> DataFrame:
-    """Add the shares of population and tourists, their mean and the rounded ``city_score``."""
-    shares = {
-        "population_pct": share_of_total(dimension, "population_L"),
-        "tourist_pct": share_of_total(dimension, "tourists_count_cr"),
-    }
-    return (
-        dimension.withColumns(shares)
-        .withColumn("city_pct", (F.col("population_pct") + F.col("tourist_pct")) / 2)
-        .withColumn("city_score", F.round("city_pct", model.decimals))
-    )
+    """Add the ``size_shares`` and the rounded ``city_score``."""
+    shares = size_shares(overall(dimension, exact_sums(dimension, *SIZE_COLUMNS)))
+    score = F.round("city_pct", model.decimals)
+    return dimension.withColumns(shares).withColumn("city_score", score)

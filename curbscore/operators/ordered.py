@@ -109,15 +109,12 @@ def exact_percentiles(
 
     ``histogram`` has one row per group and value, with its frequency in ``count``.
     """
-    cumulative = with_running(histogram, [value], {"_upto": (F.sum, F.col("count"))}, per)
+    # A group's size has no value, so it sorts first and runs along to all of the group's rows.
     sizes = histogram.groupBy(*per).agg(F.sum("count").alias("_size"))
-    return (
-        cumulative.join(sizes, list(per))
-        .groupBy(*per)
-        .agg(
-            *(
-                F.min(F.when(F.col("_upto") * 100 >= F.col("_size") * pct, F.col(value))).alias(out)
-                for out, pct in percentiles.items()
-            )
-        )
+    running = {"_upto": (F.sum, F.col("count")), "_size": (F.max, F.col("_size"))}
+    rows = histogram.unionByName(sizes, allowMissingColumns=True)
+    reached = (
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_size") * pct, F.col(value))).alias(out)
+        for out, pct in percentiles.items()
     )
+    return with_running(rows, [value], running, per).groupBy(*per).agg(*reached)

@@ -16,6 +16,11 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def exact_sums(df: DataFrame, *columns: str) -> Column:
+    """An aggregate with a field for the exact sum of each column, so that one pass gives all."""
+    return F.struct(*(exact_sum(F.col(c), df.schema[c].dataType).alias(c) for c in columns))
+
+
 def total_of(df: DataFrame, column: str) -> Column:
     """The exact sum of a column's non-null values."""
     return overall(df, exact_sum(F.col(column), df.schema[column].dataType))

@@ -132,7 +132,8 @@ def with_cluster(
     def not_yet_linked(sampled: DataFrame) -> DataFrame:
         sampled = sampled.withColumn("other", F.col("site.id"))
         linked = sampled.where(F.col("distance_km") <= max_km).select("id", "other").distinct()
-        return sampled.join(linked, ["id", "other"], "left_anti")
+        marked = salted_join(sampled, linked.withColumn("linked", F.lit(True)), ["id", "other"])
+        return marked.where(F.col("linked").isNull())
 
     _require_positive(max_km)
     side = (chord_km(max_km) - _SLACK_KM) / math.sqrt(3)

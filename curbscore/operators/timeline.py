@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize
-from curbscore.functions.times import floor_time, interval
+from curbscore.functions.times import ceil_time, floor_time, interval
 from curbscore.operators.joins import salted_join
 from curbscore.operators.ordered import Aggregate, with_running
-from curbscore.operators.selection import stack
+from curbscore.operators.selection import last_per_key, stack
 
 
 def as_of_join(
@@ -48,6 +48,21 @@ def as_of_join(
     )
 
 
+def as_of_grid(
+    events: DataFrame, key: str, order_by: Sequence[str], step: timedelta, max_age: timedelta
+) -> DataFrame:
+    """Each key's latest event, at most ``max_age`` old, for every multiple ``as_of`` of ``step``.
+
+    ``order_by`` begins with the event's time. Probes that all lie on the grid can join this
+    instead of being sorted into an ``as_of_join``.
+    """
+    time, as_of = F.col(order_by[0]), F.col("as_of")
+    stepped = events.withColumn("as_of", ceil_time(time, step))
+    later = F.array(*(as_of + interval(step * n) for n in range(max_age // step + 1)))
+    lasting = last_per_key(stepped, [key, "as_of"], order_by).withColumn("as_of", F.explode(later))
+    return last_per_key(lasting.where(time >= as_of - interval(max_age)), [key, "as_of"], order_by)
+
+
 def _on_grid(
     df: DataFrame, time: Column, step: timedelta, is_tail: bool, tie: int = 0
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.model import demand, hours
 from curbscore.model.cities import full_dimension
@@ -39,7 +39,7 @@ def score_market(
 ) -> DataFrame:
     """Every known city with its state, six unrounded scores and ``base_demand``.
 
-    Pages and payloads are parsed once, and the result is materialized. A caller that needs the
+    Pages and payloads are parsed once, and the result is cheap to reread. A caller that needs the
     decoded weather log itself passes it as ``decoded``. A source that names a stored
     ``all_city_score_matrix`` is spared all of that: many views can then share one scoring run.
     """
@@ -51,7 +51,7 @@ def score_market(
         lambda: standing_signals(spark, source, model),
         lambda: read_responses(spark, source) if decoded is None else decoded,
     )
-    return materialize(demand.market_matrix(cities, current_weather(responses, model), model))
+    return demand.market_matrix(cities, current_weather(responses, model), model)
 
 
 def all_city_dimension(
@@ -86,7 +86,7 @@ def all_city_demand(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Store every known city's unrounded demand, contribution and rank at the clock's hour."""
     time_score = hours.current_time_score(model, clock)

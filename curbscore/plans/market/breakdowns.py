@@ -9,9 +9,10 @@ from curbscore.config import DEFAULT_MODEL, SIGNALS, DemandModel
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent
 from curbscore.model import demand, hours
-from curbscore.model.weather import delivered_readings, latest_located
+from curbscore.model.weather import READING_ORDER, delivered_readings, latest_located
 from curbscore.operators.joins import salted_join
 from curbscore.operators.ordered import with_position
+from curbscore.operators.selection import last_per_key
 from curbscore.operators.shares import overall
 from curbscore.operators.spatial import with_cluster
 from curbscore.plans.market.all_cities import score_market
@@ -61,7 +62,9 @@ def service_areas(
     city.
     """
     decoded = read_responses(spark, source, with_place=True)
-    readings = materialize(delivered_readings(decoded, "lat", "lon"))
+    readings = delivered_readings(decoded, "lat", "lon")
+    readings = readings.withColumn("no_site", F.col("lat").isNull())
+    readings = materialize(last_per_key(readings, ["city", "no_site"], READING_ORDER))
     market = score_market(spark, source, model, readings).select("city", "base_demand")
     located = market.join(latest_located(readings).select("city", "lat", "lon"), "city")
     members = materialize(with_cluster(materialize(located), max_km))

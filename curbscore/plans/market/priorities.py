@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import concurrently, materialize
 from curbscore.functions.times import seconds_between, time_literal
 from curbscore.model.cities import keyed_by_city
@@ -42,7 +42,7 @@ def weather_poll_plan(
     spark: SparkSession,
     source: Source,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
     requests: int = 1000,
     useless_after: timedelta = timedelta(days=1),
 ) -> DataFrame:
@@ -50,9 +50,11 @@ def weather_poll_plan(
 
     ``priority`` is base demand times ``staleness``, which grows from 0 to 1 over
     ``useless_after``, times ``success_rate``, the smoothed part of the city's past polls that
-    gave a reading.
+    gave a reading. Polls after the clock's moment play no part.
     """
-    decoded = materialize(read_responses(spark, source).drop("payload", "stored_at").distinct())
+    as_of = time_literal((clock or Clock.now()).as_of)
+    past = read_responses(spark, source, wanted=lambda log: log.where(F.col("fetched_at") <= as_of))
+    decoded = materialize(past.drop("payload", "stored_at").distinct())
     read_at = F.when(F.col("temperature").isNotNull(), F.col("fetched_at"))
     history = (
         keyed_by_city(decoded)
@@ -62,7 +64,7 @@ def weather_poll_plan(
             ((F.count(read_at) + 1) / (F.count("*") + 1)).alias("success_rate"),
         )
     )
-    age = seconds_between(F.col("last_reading_at"), time_literal(clock.as_of)).cast("double")
+    age = seconds_between(F.col("last_reading_at"), as_of).cast("double")
     # least() skips the null age of a city that has never had a reading, which gives 1.
     staleness = F.greatest(F.least(age / useless_after.total_seconds(), F.lit(1.0)), F.lit(0.0))
     cities = (

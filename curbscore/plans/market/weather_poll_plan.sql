@@ -1,4 +1,4 @@
--- uses: all_city_demand
+-- uses: past_payloads as weather_payloads, all_city_demand
 WITH cities AS (
     SELECT city, base_demand, max(fetched_at) FILTER (accepted) AS last_reading_at,
         (count(*) FILTER (accepted) + 1) / (count(response_id) + 1) AS success_rate,

@@ -54,11 +54,14 @@ def hourly_demand_backfill(
 ) -> DataFrame:
     """Replay the shortlist's demand for every past hour, with the weather fetched by then.
 
-    Stores ``hourly_demand`` divided by day; with ``days``, only those are replaced. The log is
-    reduced to one row per city and hour first, so the windows see only hours or the shortlist.
+    Stores ``hourly_demand`` divided by day; with ``days``, only those are replaced, and later
+    responses are not read. The log is reduced to one row per city and hour first, so the windows
+    see only hours or the shortlist.
     """
     dimension = ingest.compute_dimension(spark, source, model)
     decoded = ingest.shortlist_responses(spark, source, dimension, model)
+    if days:
+        decoded = decoded.where(F.col("fetched_at").cast("date") <= max(days))
     matrix, marks = concurrently(
         spark,
         lambda: matrix_without_weather(spark, source, dimension, model),

@@ -31,6 +31,7 @@ WEATHER_FAILURES = Dataset(
     "payload string",
 )
 TRANSPORT = Dataset("transport", _VOLUMES, csv_parts=True)
+TRANSPORT_VOLUMES = Dataset("transport_volumes", _VOLUMES)
 TRANSPORT_FILE = Dataset("transport.csv", _VOLUMES)
 POI = Dataset(
     "points_of_interest",
@@ -49,6 +50,7 @@ MATRIX_FILE = Dataset(
     "transport_score double, poi_score double, safety_score double",
     order_by=("city",),
 )
+MATRIX_WITH_GAPS = Dataset("shortlist_scores.csv", MATRIX_FILE.schema, order_by=("city",))
 
 DEMAND_FILE = Dataset(
     "final_expected_demand.csv",

@@ -138,6 +138,14 @@ def transport_ingest_job(
     return Outputs.at(spark, output).write(dataset, volumes)
 
 
+def ingest_transport(
+    spark: SparkSession, source: Source, outputs: Outputs, model: DemandModel
+) -> DataFrame:
+    """Store the passenger volumes as a typed table, which is scored, and export them as CSV."""
+    volumes = signals.transport_volume(read_input(spark, source, "movements"), model)
+    return outputs.write(datasets.TRANSPORT, outputs.write(datasets.TRANSPORT_VOLUMES, volumes))
+
+
 def ingest_poi(spark: SparkSession, source: Source, outputs: Outputs) -> DataFrame:
     """Store the points-of-interest feed with its declared types."""
     return outputs.write(datasets.POI, read_input(spark, source, "poi"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import materialize
 from curbscore.model import demand, hours
 from curbscore.plans.shortlist import datasets
-from curbscore.plans.shortlist.scores import compute_matrix, stored_matrix
+from curbscore.plans.shortlist.scores import compute_matrix
 from curbscore.sinks.outputs import Output, Outputs
 from curbscore.sources.inputs import Source
 
@@ -25,7 +25,7 @@ def publish_demand(outputs: Outputs, model: DemandModel, clock: Clock) -> DataFr
 
 def publish_report(outputs: Outputs, model: DemandModel, clock: Clock) -> DataFrame:
     """Put the stored scores beside the stored demand in table ``silver_all_scores``."""
-    matrix, ranked = stored_matrix(outputs, model), outputs.read(datasets.DEMAND_FILE)
+    matrix, ranked = outputs.read(datasets.MATRIX_WITH_GAPS), outputs.read(datasets.DEMAND_FILE)
     report = demand.score_report(matrix, ranked, _stored_time_score(outputs, clock))
     return outputs.write(datasets.REPORT, report)
 
@@ -36,12 +36,25 @@ def publish_contribution(outputs: Outputs, model: DemandModel) -> DataFrame:
     return outputs.write(datasets.CONTRIBUTION_FILE, shares)
 
 
+def republish(outputs: Outputs, model: DemandModel, clock: Clock) -> None:
+    """Replace demand, report and contribution together, from the stored scores alone."""
+    matrix, time_score = outputs.read(datasets.MATRIX_WITH_GAPS), _stored_time_score(outputs, clock)
+    ranked = demand.rank_shortlist(matrix, time_score, model)
+    outputs.write_together(
+        {
+            datasets.DEMAND_FILE: ranked,
+            datasets.REPORT: demand.score_report(matrix, ranked, time_score),
+            datasets.CONTRIBUTION_FILE: demand.demand_contribution(ranked, model),
+        }
+    )
+
+
 def expected_demand_job(
     spark: SparkSession,
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Rank the shortlisted cities by expected demand at the clock's hour.
 
@@ -57,7 +70,7 @@ def score_report_job(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Report every score beside each shortlisted city's demand, as table ``silver_all_scores``.
 
@@ -75,7 +88,7 @@ def demand_contribution_job(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Publish each shortlisted city's part of total demand, out of 100.
 

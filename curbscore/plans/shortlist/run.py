@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import concurrently
 from curbscore.plans.shortlist import datasets, ingest, publish, scores
 from curbscore.sinks.outputs import Dataset, Output, Outputs
@@ -21,7 +21,6 @@ from curbscore.sources.schemas import FEED_SCHEMAS
 log = logging.getLogger(__name__)
 
 RAW_INPUTS = ("population_pages", "weather_payloads", *FEED_SCHEMAS)
-EVENING_CLOCK = Clock(datetime(2024, 1, 15, 18))
 
 STAGE_OUTPUTS: dict[str, Sequence[Dataset]] = {
     "cities": (
@@ -32,10 +31,15 @@ STAGE_OUTPUTS: dict[str, Sequence[Dataset]] = {
         datasets.CITIES_FILE,
     ),
     "weather": (datasets.WEATHER_FILE, datasets.WEATHER_FAILURES),
-    "transport": (datasets.TRANSPORT,),
+    "transport": (datasets.TRANSPORT_VOLUMES, datasets.TRANSPORT),
     "poi": (datasets.POI,),
     "hours": (datasets.HOUR_PROFILE_FILE,),
-    "scores": (*datasets.SCORES.values(), datasets.TIME_SCORES, datasets.MATRIX_FILE),
+    "scores": (
+        *datasets.SCORES.values(),
+        datasets.TIME_SCORES,
+        datasets.MATRIX_WITH_GAPS,
+        datasets.MATRIX_FILE,
+    ),
     "demand": (datasets.DEMAND_FILE,),
     "report": (datasets.REPORT,),
     "contribution": (datasets.CONTRIBUTION_FILE,),
@@ -61,20 +65,17 @@ class DemandRun:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
-    def start(cls, outputs: Outputs, source: Source, model: DemandModel, clock: Clock) -> DemandRun:
+    def start(
+        cls, outputs: Outputs, source: Source, model: DemandModel, clock: Clock | None
+    ) -> DemandRun:
         """Begin a run that redoes every stage. Nothing is written if an input is unusable."""
-        run = cls(outputs, read_inputs(outputs.spark, source, RAW_INPUTS), model, clock)
-        parameters = {
-            "run_id": run.run_id,
-            "as_of": clock.as_of.isoformat(),
-            "zone": clock.zone,
-            "model": model.to_dict(),
-        }
-        outputs.files.write_json(_record_path(outputs, "parameters"), parameters)
+        inputs = read_inputs(outputs.spark, source, RAW_INPUTS)
+        run = cls(outputs, inputs, model, clock or Clock.now())
+        run.record()
         return run
 
     @classmethod
-    def resume(cls, outputs: Outputs, source: Source) -> DemandRun:
+    def resume(cls, outputs: Outputs, source: Source | None = None) -> DemandRun:
         """Take up the folder's last run, with the model and the moment that it recorded."""
         path = _record_path(outputs, "parameters")
         if not outputs.files.exists(path):
@@ -82,12 +83,22 @@ class DemandRun:
         recorded = outputs.files.read_json(path)
         return cls(
             outputs,
-            read_inputs(outputs.spark, source, RAW_INPUTS),
+            {} if source is None else read_inputs(outputs.spark, source, RAW_INPUTS),
             DemandModel.from_dict(recorded["model"]),
             Clock(datetime.fromisoformat(recorded["as_of"]), recorded["zone"]),
             recorded["run_id"],
         )
 
+    def record(self) -> None:
+        """Store the run's parameters as those of the folder's last run."""
+        parameters = {
+            "run_id": self.run_id,
+            "as_of": self.clock.as_of.isoformat(),
+            "zone": self.clock.zone,
+            "model": self.model.to_dict(),
+        }
+        self.outputs.files.write_json(_record_path(self.outputs, "parameters"), parameters)
+
     def score(self) -> DataFrame:
         """Run the stages up to the score matrix, and return the stored matrix."""
         outputs, inputs, model, spark = self.outputs, self.inputs, self.model, self.outputs.spark
@@ -97,7 +108,7 @@ class DemandRun:
             self._stage("weather", ingest.ingest_weather, spark, inputs, outputs, model)
 
         def feeds_and_hours() -> None:
-            self._stage("transport", ingest.transport_ingest_job, spark, inputs, outputs, model)
+            self._stage("transport", ingest.ingest_transport, spark, inputs, outputs, model)
             self._stage("poi", ingest.ingest_poi, spark, inputs, outputs)
             self._stage("hours", ingest.ingest_hours, outputs, model)
 
@@ -140,7 +151,7 @@ def score_matrix_job(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Ingest the raw inputs and assemble the six scores of each shortlisted city.
 
@@ -155,7 +166,7 @@ def demand_end_to_end(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Run all nine stages, from the seven raw inputs to ranking, report and contribution."""
     return DemandRun.start(Outputs.at(spark, output), source, model, clock).finish()
@@ -173,9 +184,30 @@ def demand_run_restart(
     source: Source,
     output: Output = None,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = EVENING_CLOCK,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Run in two sittings: stop after the score matrix, then resume from what was stored."""
     outputs = Outputs.at(spark, output)
     score_matrix_job(spark, source, outputs, model, clock)
     return resume_demand_run(spark, source, outputs)
+
+
+def demand_rescore_job(
+    spark: SparkSession, output: Output, clock: Clock | None = None
+) -> DataFrame:
+    """Score a new hour from an earlier run's stored scores, without any raw input.
+
+    Demand, report and contribution are replaced together, by the model that the run recorded.
+    Nothing is written if the scores or the hour's time score are missing.
+    """
+    outputs = Outputs.at(spark, output)
+    run = replace(DemandRun.resume(outputs), clock=clock or Clock.now())
+    publish.republish(outputs, run.model, run.clock)
+    run.record()
+    report = outputs.read(datasets.REPORT)
+    run_hour = F.lit(run.clock.hour).cast("long").alias("run_hour")
+    return (
+        report.select("city", run_hour, *report.columns[1:])
+        .join(outputs.read(datasets.DEMAND_FILE).drop("expected_demand"), "city")
+        .join(outputs.read(datasets.CONTRIBUTION_FILE), "city")
+    )

@@ -119,21 +119,20 @@ def compute_matrix(spark: SparkSession, source: Source, model: DemandModel) -> D
     return others.join(weather.select("city", "weather_score"), "city", "left")
 
 
-def stored_matrix(outputs: Outputs, model: DemandModel) -> DataFrame:
-    """The shortlist's scores, with null gaps, from the stored score tables."""
-    scored = {signal: outputs.read(dataset) for signal, dataset in datasets.SCORES.items()}
-    return demand.shortlist_matrix(scored["city"], scored, model)
-
-
 def store_scores(
     spark: SparkSession, source: Source, outputs: Outputs, model: DemandModel
 ) -> DataFrame:
-    """Score the ingested datasets; store the seven score tables and ``silver_all_scores.csv``."""
+    """Score the ingested datasets; store the seven score tables and the shortlist's matrix.
+
+    The matrix is kept both with its gaps and, as ``silver_all_scores.csv``, with 0 in them, so no
+    later stage reads the score tables again.
+    """
+    read = outputs.read
     scorers = {
-        "city": lambda: signals.score_city(outputs.read(datasets.CITIES_FILE), model),
-        "weather": lambda: signals.score_weather(outputs.read(datasets.WEATHER_FILE), model),
-        "transport": lambda: signals.score_transport(outputs.read(datasets.TRANSPORT), model),
-        "poi": lambda: signals.score_poi(outputs.read(datasets.POI), model),
+        "city": lambda: signals.score_city(read(datasets.CITIES_FILE), model),
+        "weather": lambda: signals.score_weather(read(datasets.WEATHER_FILE), model),
+        "transport": lambda: signals.score_transport(read(datasets.TRANSPORT_VOLUMES), model),
+        "poi": lambda: signals.score_poi(read(datasets.POI), model),
         "revenue": lambda: scored_feed(spark, source, "revenue", model),
         "safety": lambda: scored_feed(spark, source, "safety", model),
     }
@@ -142,8 +141,11 @@ def store_scores(
         outputs.write(datasets.SCORES[signal], scorers[signal]())
 
     def store_hours() -> None:
-        profile = outputs.read(datasets.HOUR_PROFILE_FILE)
+        profile = read(datasets.HOUR_PROFILE_FILE)
         outputs.write(datasets.TIME_SCORES, hours.score_hours(profile, model))
 
     concurrently(spark, store_hours, *(partial(store_signal, signal) for signal in scorers))
-    return outputs.write(datasets.MATRIX_FILE, demand.without_gaps(stored_matrix(outputs, model)))
+    scored = {signal: read(dataset) for signal, dataset in datasets.SCORES.items()}
+    matrix = demand.shortlist_matrix(scored["city"], scored, model)
+    with_gaps = outputs.write(datasets.MATRIX_WITH_GAPS, matrix)
+    return outputs.write(datasets.MATRIX_FILE, demand.without_gaps(with_gaps))

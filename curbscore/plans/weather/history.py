@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbscore.config import DEFAULT_CLOCK, DEFAULT_MODEL, Clock, DemandModel
+from curbscore.config import DEFAULT_MODEL, Clock, DemandModel
 from curbscore.execution import materialize
 from curbscore.functions.arithmetic import percent
 from curbscore.functions.times import floor_time, interval, on_days, time_literal
@@ -100,7 +100,7 @@ def weather_nearest_fill(
     spark: SparkSession,
     source: Source,
     model: DemandModel = DEFAULT_MODEL,
-    clock: Clock = DEFAULT_CLOCK,
+    clock: Clock | None = None,
     max_age: timedelta = timedelta(days=1),
     max_km: float = 10.0,
 ) -> DataFrame:
@@ -109,7 +109,7 @@ def weather_nearest_fill(
     """
     located = weather.latest_located(read_responses(spark, source, with_place=True))
     located = materialize(weather.with_marks(located, model))
-    is_fresh = F.col("fetched_at") >= time_literal(clock.as_of - max_age)
+    is_fresh = F.col("fetched_at") >= time_literal((clock or Clock.now()).as_of - max_age)
     stale = located.where(~is_fresh).select("city", "lat", "lon")
     offer = F.struct(F.col("city").alias("donor"), weather.comfort().alias("weather_raw_score"))
     fresh = located.where(is_fresh).select(offer.alias("site"), "lat", "lon")

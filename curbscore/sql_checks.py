@@ -1,7 +1,7 @@
 """The DuckDB statements, kept beside the jobs, that say independently what each one returns.
 
 They favour plainness over speed. A file may start with ``-- uses: a, b`` to read the results of
-other files as if they were tables.
+other files as if they were tables; ``a as b`` lets file ``a`` stand in for the input ``b``.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
+def _text(step: str) -> str:
+    return _statements()[step.split()[0]]
+
+
 def _with_dependencies(name: str) -> list[str]:
-    first_line = _statements()[name].partition("\n")[0]
+    first_line = _text(name).partition("\n")[0]
     used = first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else []
     return [*dict.fromkeys(step for other in used for step in _with_dependencies(other)), name]
 
@@ -31,6 +35,7 @@ def checked_jobs() -> set[str]:
 
 def check_sql(name: str) -> str:
     """One self-contained statement over views named after the raw inputs."""
-    texts = _statements()
-    steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in _with_dependencies(name)]
+    steps = [
+        f"{step.split()[-1]} AS MATERIALIZED (\n{_text(step)})" for step in _with_dependencies(name)
+    ]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

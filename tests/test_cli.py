@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 import json
 
 import pyarrow.parquet as pq
@@ -13,10 +14,12 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_every_job_has_a_help_page(capsys):
     parser = build_parser()
-    for name in JOBS:
+    for name, job in JOBS.items():
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert "--source" in capsys.readouterr().out
+        page = capsys.readouterr().out
+        assert "--save" in page
+        assert ("--source" in page) == ("source" in inspect.signature(job).parameters)
 
 
 def test_model_clock_and_output_reach_the_job(tiny, tmp_path):

@@ -5,14 +5,17 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbscore import Clock, DemandModel, Outputs
+from curbscore.model import demand
 from curbscore.plans.shortlist import datasets, publish, run
 from curbscore.plans.shortlist.ingest import transport_ingest_job
 from curbscore.plans.weather.readings import response_time_scores
 from curbscore.sources.inputs import InputError
 from curbscore.sources.schemas import FEED_SCHEMAS
 from tests.support import (
+    MORNING,
     assert_rows,
     file_versions,
     leftovers,
@@ -89,8 +92,8 @@ def with_csv_feeds(example, folder):
 
 
 def test_a_run_from_csv_feeds_publishes_every_output(spark, example, outputs, tmp_path):
-    result = run.demand_end_to_end(spark, with_csv_feeds(example, tmp_path), outputs, MODEL)
-    assert_rows(result, AT_NINE)
+    source = with_csv_feeds(example, tmp_path)
+    assert_rows(run.demand_end_to_end(spark, source, outputs, MODEL, MORNING), AT_NINE)
 
     def lines(name):
         return (tmp_path / "out" / name).read_text().splitlines()
@@ -147,6 +150,34 @@ def test_resuming_redoes_only_what_is_incomplete(spark, example, outputs, tmp_pa
     assert spark.table("after_restart.transport").count() == 3
 
 
+def test_a_new_hour_is_scored_from_the_stored_scores_alone(spark, outputs, tmp_path, monkeypatch):
+    raw = write_inputs(tmp_path / "raw", EXAMPLE)
+    without_five = replace(MODEL, hour_values=(0,) * 5 + (None,) + MODEL.hour_values[6:])
+    run.demand_end_to_end(spark, raw, outputs, without_five, MORNING)
+    raw.rename(tmp_path / "archived")
+    at_nine = file_versions(tmp_path / "out")
+
+    with pytest.raises(ValueError, match="hour 5 has no time score"):
+        run.demand_rescore_job(spark, outputs, Clock(datetime(2024, 1, 15, 5)))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        lost = {"contribution": F.raise_error("lost").cast("double")}
+        patch.setattr(demand, "demand_contribution", lambda ranked, _: ranked.withColumns(lost))
+        run.demand_rescore_job(spark, outputs, MIDNIGHT)
+    assert file_versions(tmp_path / "out") == at_nine
+
+    monkeypatch.setattr(Clock, "now", lambda: MIDNIGHT)
+    result = run.demand_rescore_job(spark, outputs)
+    assert_rows(result.select("city", "run_hour", "expected_demand", "contribution"), AT_MIDNIGHT)
+    assert_rows(
+        result.where("city = 'birch'"),
+        [("birch", 0, 20.39, 30.69, 30.42, 25.0, None, 24.19, 0.0, 20.95, 2, 23.82)],
+    )
+    replaced = at_nine.items() - file_versions(tmp_path / "out").items()
+    published = (datasets.DEMAND_FILE, datasets.REPORT, datasets.CONTRIBUTION_FILE)
+    visible = {path.split("/")[0] for path, _ in replaced if not path.startswith(".")}
+    assert visible == {"_run", *(dataset.name for dataset in published)}
+
+
 def test_nothing_is_written_if_a_column_is_missing(spark, example, outputs, tmp_path):
     source = with_csv_feeds(example, tmp_path)
     source["safety"].write_text("city,safety_index\nAlder,40\n")
@@ -165,8 +196,9 @@ def test_there_must_be_a_run_to_resume(spark, example, outputs):
 )
 def test_an_hour_without_a_score_is_an_error(spark, example, job):
     evenings_only = replace(MODEL, hour_values=(None,) * 18 + (1,) * 6)
+    moment = {} if job is response_time_scores else {"clock": MORNING}
     with pytest.raises(Exception, match="has no time score"):
-        job(spark, example, model=evenings_only).collect()
+        job(spark, example, model=evenings_only, **moment).collect()
 
 
 def test_transport_can_be_one_named_file(spark, example, outputs, tmp_path):

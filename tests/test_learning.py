@@ -19,9 +19,19 @@ from curbscore.plans.weather.monitoring import approx_daily_cities
 from curbscore.sources.inputs import read_inputs
 from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sql_checks import checked_jobs
-from tests.support import assert_rows, at, payload, response, rows_of, sql_result, write_inputs
+from tests.support import (
+    MORNING,
+    assert_rows,
+    at,
+    payload,
+    response,
+    rows_of,
+    sql_result,
+    write_inputs,
+)
 
-UNSTATED = [name for name in JOBS if name not in {*checked_jobs(), "resume_demand_run"}]
+NEED_AN_EARLIER_RUN = {"resume_demand_run", "demand_rescore_job"}
+UNSTATED = [name for name in JOBS if name not in checked_jobs() | NEED_AN_EARLIER_RUN]
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -82,7 +92,7 @@ def test_the_hour_profile_ignores_which_cities_were_counted_when(spark, tiny, ou
     assert scores == pytest.approx({3: 0, 8: 10, 9: 30, 10: 60})
 
     fitted = load_model(spark, outputs.path(calibration.HOURS_FILE))
-    city = all_city_demand(spark, tiny, outputs, fitted).first()
+    city = all_city_demand(spark, tiny, outputs, fitted, MORNING).first()
     assert city.expected_demand - city.base_demand == pytest.approx(3.0)
 
 
@@ -121,6 +131,20 @@ def test_the_forecast_is_finite_with_little_or_no_training(spark, awkward, train
     assert np.isfinite(result.predicted_rides).all() and (result.predicted_rides >= 0).all()
 
 
+def test_the_forecast_ignores_weather_fetched_after_the_hour_began(spark, tmp_path):
+    days = range(12)
+    log = [response(day, "alder", 24 * day, payload(25, 20 * (day % 2))) for day in days]
+    counts = [(day, "alder", at(24 * day), 10 if day % 2 else 100) for day in days]
+    # Three Mondays: dry, with a downpour just after the hour began, and with one as it began.
+    log += [response(day, "alder", 24 * day - 1, payload(25)) for day in (14, 21, 28)]
+    log += [response(n, "alder", h, payload(25, 20)) for n, h in [(31, 504.001), (32, 672)]]
+    counts += [(day, "alder", at(24 * day), 0) for day in (14, 21, 28)]
+    source = write_inputs(tmp_path, {"weather_payloads": log, "ride_counts": counts})
+    result = forecast.ride_forecast(spark, source, train_before=at(24 * 13))
+    predicted = dict(result.select("count_id", "predicted_rides").collect())
+    assert predicted[21] == predicted[14] > 2 * predicted[28]
+
+
 def test_imputed_revenue_beats_the_median(spark, sample):
     result = revenue_imputation(spark, sample).toPandas()
     known = result[result.known]

@@ -3,6 +3,7 @@
 import inspect
 import re
 import sys
+from datetime import date
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -10,9 +11,13 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from curbscore import DEFAULT_MODEL
 from curbscore.execution import shared_folder, spread
 from curbscore.jobs import JOBS
-from curbscore.operators.joins import MAX_BROADCAST_ROWS, restrict_keys, salted_join
+from curbscore.operators.joins import MAX_BROADCAST_ROWS, KeyScope, restrict_keys, salted_join
+from curbscore.plans.market import breakdowns
+from curbscore.plans.market.all_cities import score_market
+from curbscore.plans.shortlist import backfill
 
 
 @pytest.fixture
@@ -76,6 +81,48 @@ def test_exploded_facts_are_not_broadcast_even_if_no_key_is_hot(spark, plan_of):
     assert "SortMergeJoin" in plan_of(joined).partition("Initial Plan")[0]
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_stored_table_is_parted_by_a_few_keys_without_moving(spark, plan_of):
+    scope = KeyScope(spark.range(3).toDF("stored"), "stored")
+    for part in (scope.inside, scope.outside):
+        plan = plan_of(part(spark.range(1000).toDF("stored")))
+        assert "BroadcastHashJoin" in plan and "hashpartitioning(stored" not in plan
+
+
+def test_the_scored_market_is_one_scan_without_subqueries(spark, tiny, plan_of):
+    plan = plan_of(score_market(spark, tiny, DEFAULT_MODEL))
+    assert plan.count("Scan") == 1 and "Subquery" not in plan
+
+
+def test_whole_hours_meet_their_weather_without_a_window(spark, tiny, plan_of):
+    assert "Window" not in plan_of(JOBS["rides_by_weather_marks"](spark, tiny))
+
+
+def first_checkpointed(module, monkeypatch, job):
+    """Run a job until the module checkpoints something, and return that table."""
+
+    def interrupt(df):
+        raise InterruptedError(df)
+
+    monkeypatch.setattr(module, "materialize", interrupt)
+    with pytest.raises(InterruptedError) as interruption:
+        job()
+    return interruption.value.args[0]
+
+
+def test_a_backfill_reads_no_response_after_its_days(spark, tiny, plan_of, monkeypatch):
+    def redo_one_day():
+        backfill.hourly_demand_backfill(spark, tiny, days=[date(2024, 1, 2)])
+
+    plan = plan_of(first_checkpointed(backfill, monkeypatch, redo_one_day))
+    assert "LessThan(fetched_at,2024-01-03" in plan
+
+
+def test_service_areas_keep_at_most_two_readings_of_a_city(spark, tiny, monkeypatch):
+    kept = first_checkpointed(breakdowns, monkeypatch, lambda: JOBS["service_areas"](spark, tiny))
+    assert kept.groupBy("city").count().agg(F.max("count")).first()[0] <= 2
+
+
 def test_an_input_with_enough_splits_is_not_shuffled(spark, plan_of):
     scan = spark.range(0, 1000, numPartitions=1000).withColumn("text", F.lit("x"))
     assert "Exchange" not in plan_of(spread(scan))

@@ -11,16 +11,21 @@ from curbscore.plans.feeds.safety import safety_history
 from curbscore.plans.market.all_cities import MATRIX, all_city_score_matrix
 from curbscore.plans.market.breakdowns import demand_by_state
 from curbscore.plans.shortlist.backfill import hourly_demand_backfill
+from curbscore.plans.shortlist.ingest import tourism_table
 from curbscore.plans.weather.history import daily_weather_scores
 from curbscore.plans.weather.readings import weather_rejects
 from tests.awkward_inputs import AWKWARD_INPUTS, FEED_FILES, WEATHER
 from tests.support import (
+    MORNING,
     assert_matches_sql,
     assert_rows,
+    at,
     file_versions,
     leftovers,
     payload,
     response,
+    rows_of,
+    sql_result,
     write_inputs,
 )
 
@@ -32,6 +37,52 @@ def test_deliveries_may_come_late_and_twice(spark, awkward, outputs, tmp_path, j
         source = write_inputs(tmp_path / str(turn), AWKWARD_INPUTS | {"feed_files": files})
         result = job(spark, source, outputs)
     assert_matches_sql(result, job.__name__, awkward)
+    applied = file_versions(tmp_path / "out")
+    job(spark, source, outputs)
+    assert file_versions(tmp_path / "out") == applied
+
+
+def test_the_tourism_table_can_be_made_from_itself(spark, awkward, outputs):
+    tourism_table(spark, awkward, outputs)
+    again = tourism_table(spark, {"tourism_cities": "table:tourism_city"}, outputs.root)
+    assert_matches_sql(again, "tourism_table", awkward)
+
+
+def test_a_redone_day_without_rows_is_empty(spark, outputs, tmp_path):
+    log = [response(1, "alder", 20, payload(25)), response(2, "birch", 30, payload(25))]
+    daily_weather_scores(spark, write_inputs(tmp_path / "all", {"weather_payloads": log}), outputs)
+    withdrawn = write_inputs(tmp_path / "withdrawn", {})
+    redone = daily_weather_scores(spark, withdrawn, outputs.root, days=[date(2024, 1, 2)])
+    assert_rows(redone, [(date(2024, 1, 1), "alder", 1, 100.0, 100.0)])
+
+
+def test_corrected_demand_is_that_of_feeds_corrected_by_hand(spark, outputs, tmp_path):
+    tourism, safety = "city,tourists_count_cr\n", "city,safety_index,crime_rate\n"
+    before = {
+        "tourism_cities": [("Alder", 3.0), ("Birch", 1.0)],
+        "safety": [("Alder", 90, 0), (" ALDER", 80, 0), ("Birch", 10, 10), (None, 50, 50)],
+        "feed_files": [
+            (1, "safety.csv", at(2), safety + "alder,30,30\nAlder,20,70\nBirch,x,1"),
+            (2, "safety.csv", at(1), safety + "alder,99,0"),
+            (3, "tourism_cities.csv", at(1), tourism + "Alder,3\nCedar,9"),
+        ],
+    }
+    after = {
+        "tourism_cities": [("alder", 3.0), ("Birch", 1.0), ("cedar", 9.0)],
+        "safety": [("alder", 20, 70), ("Birch", 10, 10), (None, 50, 50)],
+    }
+    folders = [write_inputs(tmp_path / str(n), tables) for n, tables in enumerate([before, after])]
+    old, new = (sql_result("all_city_demand", folder) for folder in folders)
+    result = JOBS["demand_corrections_job"](spark, folders[0], outputs, clock=MORNING)
+
+    figures = ["city", "base_demand", "expected_demand", "contribution", "demand_rank"]
+    assert_rows(result.select(figures), rows_of(new.select(figures)))
+    earlier = rows_of(old.select(["city", "base_demand", "demand_rank"]))
+    assert_rows(result.select("city", "old_demand", "old_rank"), [*earlier, ("cedar", None, None)])
+    counts = dict(rows_of(result.select("city", "corrected_feeds")))
+    assert counts == {"alder": 2, "birch": 0, "cedar": 1}
+    for feed, rows in after.items():
+        assert_rows(spark.table(f"corrected_{feed}"), rows)
 
 
 def test_jobs_can_start_from_the_decoded_log(spark, awkward, outputs, tmp_path):
