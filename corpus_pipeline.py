@@ -36,7 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Folder) ->
         kept = remove_repeated_lines(rows).where(~changed | F.col("text").rlike(WORD))
         if "n_chars" not in rows.columns:
             return kept
-        return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+        length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+        return kept.withColumn("n_chars", length)
 
     return with_own_columns(docs, shorten)
 

@@ -108,6 +108,12 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return texts.mapInArrow(grow, schema)
 
 
+def _first_holders(df: DataFrame, key: str) -> DataFrame:
+    """Each key that several documents have, with the lowest of their ids as ``source_id``."""
+    holders = df.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    return holders.where(F.col("source_id") < F.col("last")).drop("last")
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """The windows whose min-hash occurs in several documents, of which ``source_id`` is the first.
 
@@ -115,12 +121,9 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> Da
     """
     with workspace(texts.sparkSession) as store_briefly:
         windows = store_briefly(_windows(spread_small(texts), search))
-        holders = windows.groupBy("min_hash").agg(
-            F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-        )
-        sources = store_briefly(holders.where("source_id < last_id").drop("last_id"))
+        sources = store_briefly(_first_holders(windows, "min_hash"))
         shared = salted_join(windows, sources, ["min_hash"], "inner")
-        starts = {"first": F.col("centre") - F.col("before"), "last": F.col("centre") - F.col("after")}
+        starts = {"first": F.expr("centre - before"), "last": F.expr("centre - after")}
         return store(shared.withColumns(starts).drop("before", "after"))
 
 
@@ -186,7 +189,8 @@ def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
             packed = [excerpt.astype(np.uint32).tobytes() for excerpt in words]
             yield found.append_column("words", pa.array(packed, pa.binary()))
 
-    return _with_spans(texts, spans).mapInArrow(cut, "doc_id long, start int, end int, words binary")
+    schema = "doc_id long, start int, end int, words binary"
+    return _with_spans(texts, spans).mapInArrow(cut, schema)
 
 
 def similar_stretches(
@@ -217,12 +221,15 @@ def similar_stretches(
         pending += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+def _verified(
+    texts: DataFrame, candidates: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
     """The passages within the candidates that are similar enough to their source."""
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     excerpts = store(_excerpts(texts, candidates.select(ours).union(candidates.select(theirs))))
     paired = salted_join(candidates, excerpts.toDF(*theirs, "source_words"), theirs, "inner")
-    paired = paired.join(excerpts, ours).select("doc_id", "start", "source_id", "words", "source_words")
+    paired = paired.join(excerpts, ours)
+    paired = paired.select("doc_id", "start", "source_id", "words", "source_words")
     schema = pa.schema(zip(_PASSAGE, [pa.int64(), pa.int32(), pa.int32(), pa.int64()]))
 
     def passages(batch: pa.RecordBatch) -> Iterator[dict[str, int]]:
@@ -248,7 +255,11 @@ def _exact_rest(
     """
     length = search.min_words
     windows = shared.where("leading").select(
-        "min_hash", "source_id", "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")
+        "min_hash",
+        "source_id",
+        "doc_id",
+        F.col("first").alias("start"),
+        (F.col("last") + length).alias("end"),
     )
     found = verified.toDF("found_id", "found_start", "found_end", "found_source")
     inside = F.expr("doc_id = found_id AND start >= found_start AND end <= found_end")
@@ -266,9 +277,10 @@ def _exact_rest(
             }
             yield pa.record_batch(columns)
 
-    runs = store(_with_spans(texts, spans).mapInArrow(digest, "doc_id long, start int, digest long"))
-    holders = runs.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    repeats = salted_join(runs, holders.where("source_id < last_id"), ["digest"], "inner")
+    schema = "doc_id long, start int, digest long"
+    runs = store(_with_spans(texts, spans).mapInArrow(digest, schema))
+    holders = _first_holders(runs, "digest")
+    repeats = salted_join(runs, holders, ["digest"], "inner")
     repeats = repeats.where("doc_id != source_id").withColumn("end", F.col("start") + length)
     return repeats.select(_PASSAGE)
 
@@ -283,9 +295,11 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
         shared = _shared_windows(texts, search, store)
         verified = store(_verified(texts, store(_candidates(shared, search)), search, store))
         found = verified.union(_exact_rest(texts, shared, verified, search, store))
-        earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("doc_id").orderBy("start")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         apart = F.col("start") > F.max("end").over(earlier)
-        merged = _sessions(found, ["doc_id"], "start", apart, "passage").groupBy("doc_id", "passage")
+        numbered = _sessions(found, ["doc_id"], "start", apart, "passage")
+        merged = numbered.groupBy("doc_id", "passage")
         merged = merged.agg(F.min("start"), F.max("end"), F.min("source_id")).drop("passage")
         return materialize(merged.toDF(*_PASSAGE))
 

@@ -33,7 +33,8 @@ _SHAPE_GRAMS = (1, 2, 3)
 _CALIBRATION_FOLDS = 3
 # A capital is "A", a digit "0", and any other letter "a"; punctuation stands for itself.
 _CHARACTER_KINDS = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
+    + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
 
@@ -48,7 +49,7 @@ class QualityModel:
 
 
 def _shapes(words: Words, hashes: Lists) -> Lists:
-    """Per word, the kinds of its first and last character and whether it repeats the word before."""
+    """Per word, the kinds of its first and last character, and whether it repeats the last word."""
     kinds = np.frombuffer(words.data.translate(_CHARACTER_KINDS), np.uint8)
     repeats = np.zeros(len(hashes.values), np.uint64)
     repeats[1:] = hashes.values[1:] == hashes.values[:-1]

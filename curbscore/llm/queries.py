@@ -24,7 +24,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 def similar_documents(spark: SparkSession, corpus: Folder, every: int = 100) -> DataFrame:
     """The ten best BM25 matches for the whole text of each document whose id ``every`` divides."""
     docs = read_table(spark, corpus, "documents")
-    asked = docs.where(F.col("doc_id") % every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    asked = docs.where(F.col("doc_id") % every == 0).selectExpr("doc_id AS query_id", "text")
     return search(build_index(docs), asked)
 
 
@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, corpus: Folder) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, corpus: Folder, threshold: float = 0.7) -> DataFrame:
-    """Each document's quality. The labels of a quarter of the ids are ``held_out`` to judge it by."""
+    """Each document's quality. A quarter of the labels are ``held_out``, to judge the model by."""
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_quality(docs, read_table(spark, corpus, "labels").where(~held_out))

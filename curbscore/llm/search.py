@@ -91,9 +91,10 @@ def _query_blocks(index: Index, queries: DataFrame, block_terms: int) -> Iterato
             terms, _ = Words(chunk["text"]).hashes().tally()
             yield pa.record_batch({"query_id": chunk["doc_id"], "terms": terms.to_arrow()})
 
-    texts = identified_texts(one_row_per_id(queries.select("query_id", "text").toDF("doc_id", "text")))
+    texts = identified_texts(one_row_per_id(queries.selectExpr("query_id AS doc_id", "text")))
     split_up = materialize(texts.mapInArrow(split, "query_id long, terms array<long>"))
-    counted = with_running(split_up.where(F.size("terms") > 0), ["query_id"], {"upto": (F.sum, F.size("terms"))})
+    size = F.size("terms")
+    counted = with_running(split_up.where(size > 0), ["query_id"], {"upto": (F.sum, size)})
     blocks = materialize(counted.withColumn("block", F.floor((F.col("upto") - 1) / block_terms)))
     for (number,) in sorted(blocks.select("block").distinct().collect()):
         block = blocks.where(F.col("block") == number)
@@ -107,7 +108,9 @@ def _query_blocks(index: Index, queries: DataFrame, block_terms: int) -> Iterato
         yield _QueryBlock(rows["query_id"].to_numpy(), positions, terms, idf)
 
 
-def _search_shards(shards: DataFrame, sent: Broadcast, k: int, scoring: tuple[float, ...]) -> DataFrame:
+def _search_shards(
+    shards: DataFrame, sent: Broadcast, k: int, scoring: tuple[float, ...]
+) -> DataFrame:
     """Per task and query, the best ``k`` hits that reach the query's floor."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +121,14 @@ def _search_shards(shards: DataFrame, sent: Broadcast, k: int, scoring: tuple[fl
                 searcher = Searcher(Shard.from_arrow(batch, row), terms, idf, *scoring)
                 for number, query in enumerate(Lists(positions, offsets)):
                     ids, scores = hits[number]
-                    new_ids, new = searcher.top(query, k, scores[-1] if len(ids) == k else floors[number])
+                    floor = scores[-1] if len(ids) == k else floors[number]
+                    new_ids, new = searcher.top(query, k, floor)
                     if len(new):
                         hits[number] = best(np.append(ids, new_ids), np.append(scores, new), k)
         ids, scores = zip(*hits)
-        columns = np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
-        yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
+        askers = np.repeat(query_ids, list(map(len, ids)))
+        columns = [askers, np.concatenate(ids), np.concatenate(scores)]
+        yield pa.record_batch(columns, names=["query_id", "doc_id", "score"])
 
     return shards.mapInArrow(search, _HITS)
 
@@ -135,7 +140,7 @@ def _top(hits: DataFrame, k: int) -> DataFrame:
 
 def _no_hits(index: Index) -> DataFrame:
     nothing = index.shards.sparkSession.range(0)
-    return nothing.selectExpr("id AS query_id", "id AS doc_id", "double(id) AS score", "int(id) AS rank")
+    return nothing.selectExpr("id query_id", "id doc_id", "double(id) score", "int(id) rank")
 
 
 def _search_block(index: Index, block: _QueryBlock, k: int, k1: float, b: float) -> DataFrame:
@@ -147,7 +152,8 @@ def _search_block(index: Index, block: _QueryBlock, k: int, k1: float, b: float)
     while done < index.parts:
         if done:
             full = top.where(F.col("rank") == k).toArrow()
-            floors[np.searchsorted(block.ids, full["query_id"].to_numpy())] = full["score"].to_numpy()
+            places = np.searchsorted(block.ids, full["query_id"].to_numpy())
+            floors[places] = full["score"].to_numpy()
         queries = (block.ids, block.queries.values, block.queries.offsets)
         sent = context.broadcast((*queries, block.terms, block.idf, floors))
         wave = index.shards.where(F.col("part").between(done, upto - 1))
@@ -178,4 +184,5 @@ def search(
     blocks = _query_blocks(index, queries, block_terms) if index.words else []
     tops = (_search_block(index, block, k, k1, b) for block in blocks)
     score = (F.col("score") * SCORE_UNIT).alias("score")
-    return reduce(DataFrame.union, tops, _no_hits(index)).select("query_id", "rank", "doc_id", score)
+    hits = reduce(DataFrame.union, tops, _no_hits(index))
+    return hits.select("query_id", "rank", "doc_id", score)

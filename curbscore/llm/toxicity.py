@@ -52,7 +52,7 @@ class Chain:
 
 
 def stem_rates(texts: pa.Array) -> tuple[Lists, np.ndarray]:
-    """The hashed words and word beginnings of each whole text, and the logarithms of their rates."""
+    """The hashed words and word beginnings of each whole text, and their rates on a log scale."""
     words = Words(texts, _NOT_IN_WORDS)
     lengths = words.ends - words.starts
     forms = [mix(words.hashes().values), *(words.hashes(n).values for n in _STEM_BYTES)]
@@ -102,7 +102,8 @@ def _kinds(sample: Sample, count: int) -> np.ndarray:
     centres = points[[np.argmax(points @ points.sum(axis=0))]]
     while len(centres) < count:
         distances = 1 - (points @ centres.T).max(axis=1)
-        centres = np.vstack([centres, points[np.argmax(distances * (points @ (distances @ points)))]])
+        typical_outlier = np.argmax(distances * (points @ (distances @ points)))
+        centres = np.vstack([centres, points[typical_outlier]])
     for _ in range(20):
         kinds[members] = (points @ centres.T).argmax(axis=1)[:, None] == np.arange(count)
         centres = kinds[members].T @ points

@@ -23,7 +23,7 @@ Featurizer = Callable[[pa.Array], tuple[Lists, np.ndarray]]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled documents that a model learns from, and the most features in all of them."""
+    """The most labelled documents that a model learns from, and the most features in them all."""
 
     documents: int = 10_000
     features: int = 8_000_000
@@ -65,7 +65,7 @@ def labelled_sample(
     lack a label for some category are not used, nor are labels without a document.
     """
     marks = F.array(*(F.max(F.col(name).cast("int") != 0) for name in categories)).alias("marks")
-    known = labels.groupBy("doc_id").agg(marks).where(F.size(F.array_compact("marks")) == len(categories))
+    known = labels.groupBy("doc_id").agg(marks).where(F.forall("marks", F.isnotnull))
     texts = identified_texts(one_row_per_id(docs))
     lot = [F.xxhash64("doc_id"), F.col("doc_id")]
     drawn = known.join(texts, "doc_id", "left_semi").orderBy(*lot).limit(bound.documents)
@@ -73,7 +73,7 @@ def labelled_sample(
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             features, values = featurize(chunk["text"])
-            described = chunk.select(["doc_id", "marks"]).append_column("features", features.to_arrow())
+            described = chunk.drop_columns("text").append_column("features", features.to_arrow())
             yield described.append_column("values", Lists(values, features.offsets).to_arrow())
 
     schema = "doc_id long, marks array<boolean>, features array<int>, values array<float>"

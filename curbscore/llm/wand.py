@@ -48,7 +48,7 @@ class Shard(NamedTuple):
     @classmethod
     def build(cls, parts: Sequence[tuple[np.ndarray, Lists, np.ndarray]]) -> Shard:
         """Invert parts of ids, distinct terms per document and their frequencies."""
-        lengths = np.concatenate([terms.sums(counts.astype(np.int64)) for _, terms, counts in parts])
+        lengths = np.concatenate([terms.sums(counts) for _, terms, counts in parts], dtype=np.int64)
         by_length = np.argsort(lengths, kind="stable")
         sizes = np.concatenate([terms.lengths for _, terms, _ in parts])
         regrouped = ranges(offsets_of(sizes)[by_length], sizes[by_length])
@@ -81,12 +81,19 @@ class Searcher:
     """A shard's lists for the ``terms`` of a block of queries, scored with global statistics."""
 
     def __init__(
-        self, shard: Shard, terms: np.ndarray, idf: np.ndarray, mean_length: float, k1: float, b: float
+        self,
+        shard: Shard,
+        terms: np.ndarray,
+        idf: np.ndarray,
+        mean_length: float,
+        k1: float,
+        b: float,
     ) -> None:
         self._doc_ids = shard.doc_ids
         first = np.searchsorted(shard.terms, terms)
         shard_offsets = offsets_of(shard.list_lengths)
-        self._lengths = shard_offsets[np.searchsorted(shard.terms, terms, "right")] - shard_offsets[first]
+        beyond = np.searchsorted(shard.terms, terms, "right")
+        self._lengths = shard_offsets[beyond] - shard_offsets[first]
         self._offsets = offsets_of(self._lengths)
         postings = ranges(shard_offsets[first], self._lengths)
         self._documents = shard.documents[postings]
@@ -112,7 +119,7 @@ class Searcher:
         self.postings_walked = 0
 
     def top(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that score ``floor`` or more, which is above 0.
+        """Ids and scores of the best ``k`` documents that reach the positive score ``floor``.
 
         ``query`` holds positions in ``terms``. Of equal scores, the lower id is better.
         """
@@ -123,7 +130,8 @@ class Searcher:
         walked = query[ranks > skipped[-1]] if pivot else query
         postings = ranges(self._offsets[walked], self._lengths[walked])
         self.postings_walked += len(postings)
-        partial = np.bincount(self._documents[postings], self._impacts[postings], self._lookup.shape[1])
+        documents = self._lookup.shape[1]
+        partial = np.bincount(self._documents[postings], self._impacts[postings], documents)
 
         bounds = partial + np.repeat(self._block_maxima[skipped].sum(axis=0), BLOCK_DOCUMENTS)
         waiting = np.flatnonzero(bounds >= floor)
@@ -133,7 +141,8 @@ class Searcher:
             found, waiting = waiting[:batch], waiting[batch:]
             full = partial[found] + self._lookup[skipped[:, None], found].sum(axis=0)
             good = full >= floor
-            ids, scores = best(np.append(ids, self._doc_ids[found[good]]), np.append(scores, full[good]), k)
+            ids, scores = np.append(ids, self._doc_ids[found[good]]), np.append(scores, full[good])
+            ids, scores = best(ids, scores, k)
             floor = scores[-1] if len(scores) == k else floor
             waiting, batch = waiting[bounds[waiting] >= floor], batch * 4
         return ids, scores

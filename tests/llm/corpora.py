@@ -57,7 +57,7 @@ ODD_TEXTS = {
     -5: " \t\r\n\x0b\x0c",
     -4: "One",
     -3: "oNE\n",
-    -2: "É é \x00 😀\x1c <|endoftext|>",
+    -2: "É\xa0é \x00 😀\x1c <|endoftext|>",
     -1: LONG_TEXT,
     2**62: LONG_TEXT + " and so on",
 }
@@ -78,6 +78,6 @@ def documents(spark: SparkSession, rows: Iterable[tuple], sources: Mapping = {})
 
 
 def with_odd_rows(spark: SparkSession, texts: Iterable[str]) -> tuple[DataFrame, dict]:
-    """The texts, numbered from 0, among odd and stray rows; and the text that counts for each id."""
+    """The texts, numbered from 0, among odd and stray rows; and the text that counts per id."""
     by_id = dict(sorted((dict(enumerate(texts)) | ODD_TEXTS).items()))
     return documents(spark, [*STRAY_ROWS, *reversed(by_id.items())]), by_id

@@ -47,7 +47,7 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
 
 def test_odd_rows_have_fingerprints_and_equal_texts_equal_ones(spark):
     rows = weighted_fingerprints(documents(spark, [*ODD_TEXTS.items(), *STRAY_ROWS])).collect()
-    prints = {doc_id: {row.fingerprint for row in rows if row.doc_id == doc_id} for doc_id, _ in rows}
+    prints = {key: {row.fingerprint for row in rows if row.doc_id == key} for key, _ in rows}
     assert len(rows) == len(ODD_TEXTS) + 3 and {len(row.fingerprint) for row in rows} == {256}
     assert prints[-7] == prints[-6] == prints[-5] != prints[-4]
     assert prints[-4] < prints[-3] and prints[None] == prints[-4] | prints[-7]

@@ -19,25 +19,29 @@ def test_sources_take_turns_in_code_point_order_with_null_last(spark):
 
 def test_capped_sources_pass_on_their_share_and_each_comes_near_its_target(spark):
     rng = random.Random(0)
-    lengths = {"big": [rng.randint(1, 400) for _ in range(600)], "mid": [50] * 200, "tiny": [10] * 3}
+    big = [rng.randint(1, 400) for _ in range(600)]
+    lengths = {"big": big, "mid": [50] * 200, "tiny": [10] * 3}
     lengths |= {"unweighted": [9], "twice": [rng.randint(1, 300) for _ in range(200)]}
     flat = [(source, length) for source, sizes in lengths.items() for length in sizes]
     texts = {doc_id: "w " * length for doc_id, (_, length) in enumerate(flat)} | ODD_TEXTS
     sources = {doc_id: source for doc_id, (source, _) in enumerate(flat)}
     docs = documents(spark, [*texts.items(), *STRAY_ROWS], sources)
-    stated = [("big", 1.0), ("mid", 1.0), ("tiny", 6.0), ("twice", 0.5), ("twice", 0.5), (None, 1.0)]
+    stated = [("big", 1.0), ("mid", 1.0), ("tiny", 6.0), (None, 1.0), *[("twice", 0.5)] * 2]
     weights = spark.createDataFrame(stated, "source string, weight double")
 
     plan = plan_mix(docs, weights)
     rows = plan.collect()
-    assert {row.doc_id: row["size"] for row in rows} == {n: len(words_of(t)) for n, t in texts.items()}
+    word_counts = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
+    assert {row.doc_id: row["size"] for row in rows} == word_counts
     # "tiny" runs dry at once, and "mid" only when it gets its part of what "tiny" passes on.
     level = (sum(row["size"] for row in rows) - 90 - 30_000) / 3
-    targets = {"tiny": 90, "mid": 30_000, "unweighted": 0, "big": level, "twice": level, None: level}
+    targets = {"tiny": 90, "mid": 30_000, "unweighted": 0}
+    targets |= dict.fromkeys(["big", "twice", None], level)
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         sizes = [row["size"] for row in own]
-        assert all(row.target == pytest.approx(target) and row.source_size == sum(sizes) for row in own)
+        assert all(row.target == pytest.approx(target) for row in own)
+        assert {row.source_size for row in own} == {sum(sizes)}
         assert abs(sum(row.taken for row in own) - target) <= max(sizes) / 2
         whole = target // sum(sizes)
         assert {row.copies for row in own if row["size"]} <= {whole, min(whole + 1, 3)}

@@ -18,7 +18,7 @@ from curbscore.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_TEXTS, STRAY_ROWS, documents, prose
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
-FRAGMENTS = [*"aZ1' \t\n\x0b\x1c\x85 ́Σİ😀.", "'s", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*"aZ1' \t\n\x0b\x1c\x85\xa0\u0301Σİ😀.", "'s", "'ll", "<|endoftext|>", "word"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -15,14 +15,15 @@ NEAR, FAR, SHORT = range(40, 50), range(50, 60), range(60, 70)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1, max_size=3), st.integers(1, 6))
+@given(st.lists(st.lists(st.integers(0, 9), max_size=25), max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_lies_in_one_window_whose_centre_is_its_minimum(lists, width):
     hashes = Lists(np.array(sum(lists, []), np.uint64), offsets_of(list(map(len, lists))))
     left, centre, right = compact_windows(hashes, width)
     for first, last in zip(hashes.offsets, hashes.offsets[1:]):
         for start in range(first, last):
             for end in range(start + width, last + 1):
-                (held,) = centre[(left <= start) & (start <= centre) & (centre < end) & (end <= right)]
+                around = (left <= start) & (end <= right)
+                (held,) = centre[around & (start <= centre) & (centre < end)]
                 assert hashes.values[held] == hashes.values[start:end].min()
 
 

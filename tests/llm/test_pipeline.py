@@ -70,7 +70,8 @@ def test_a_near_duplicate_with_other_lines_goes(staged):
 def test_the_mix_repeats_a_small_source_and_thins_a_large_one(staged):
     mixed = staged["mixing"]
     assert set(ids(mixed.where("source = 'b'")).values()) == {3}
-    assert len(ids(mixed.where("source = 'a'"))) < len(ids(staged["near_dedup"].where("source = 'a'")))
+    offered = staged["near_dedup"].where("source = 'a'")
+    assert ids(mixed.where("source = 'a'")).keys() < ids(offered).keys()
     assert all(words_of(row.text) for row in mixed.collect())
 
 

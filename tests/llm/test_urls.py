@@ -21,7 +21,8 @@ def pages(spark, rows):
 
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     cases = {
-        " HTTPS://guest@WWW.Example.com.:443//a//b/?utm_source=x&z=1&a=2#top": "example.com/a/b?a=2&z=1",
+        " HTTPS://guest@WWW.Example.com.:443//a//b/#top": "example.com/a/b",
+        "http://example.com/?utm_source=x&z=1&a=2": "example.com?a=2&z=1",
         "http://example.com:8080/%7e%41%2f%zz%?&": "example.com:8080/~A%2F%zz%",
         "http://example.com?next=http://other.example/": "example.com?next=http://other.example/",
         "http:///path": None,
