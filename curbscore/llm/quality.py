@@ -126,7 +126,7 @@ def _unit(values: np.ndarray) -> np.ndarray:
 
 def _fit(sample: Sample, used: np.ndarray, cost: float) -> tuple[np.ndarray, np.ndarray]:
     good = sample.labels[:, 0]
-    ratios = log_count_ratios(*(sample.holders(used & side, DIMENSIONS) for side in (good, ~good)))
+    ratios = log_count_ratios(*(sample.holders(used & side) for side in (good, ~good)))
     rows = [(row, _unit(ratios.take(row))) for row, chosen in zip(sample.features, used) if chosen]
     return ratios, fit_hinge(rows, np.where(good[used], 1, -1), DIMENSIONS, cost)
 
@@ -143,7 +143,7 @@ def fit_quality(
     Margins become probabilities by a logistic fit on out-of-fold margins. Null labels are not
     used. Without labels every text scores 0.5, and with one class all texts lean to that class.
     """
-    sample = labelled_sample(docs, labels, [label], ngram_indicators, bound)
+    sample = labelled_sample(docs, labels, [label], ngram_indicators, DIMENSIONS, bound)
     unseen = np.zeros(len(sample.labels))
     for held_out in sample.folds(_CALIBRATION_FOLDS):
         unseen[held_out] = _margins(sample.features, *_fit(sample, ~held_out, cost))[held_out]

@@ -4,12 +4,12 @@ WITH postings AS (
     FROM (SELECT doc_id, len(words) AS length, unnest(words) AS term FROM document_words)
     GROUP BY doc_id, length, term
 ),
+corpus AS (SELECT count(*) AS total, avg(len(words)) AS mean_length FROM document_words),
 impacts AS (
-    SELECT doc_id, term,
-        ln(1 + ((SELECT count(*) FROM documents) - holders + 0.5) / (holders + 0.5)) AS idf,
-        1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM document_words)) AS damping,
+    SELECT doc_id, term, ln(1 + (total - holders + 0.5) / (holders + 0.5)) AS idf,
+        1.2 * (0.25 + 0.75 * length / mean_length) AS damping,
         ceil(idf * 2.2 * frequency / (frequency + damping) * 2 ** 20) / 2 ** 20 AS impact
-    FROM postings
+    FROM postings, corpus
 ),
 scores AS (
     SELECT asked.doc_id AS query_id, impacts.doc_id, sum(impact) AS score

@@ -11,7 +11,7 @@ language. A link uses only the *markers*: features that clearly go with its cate
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +76,9 @@ def _marker_rates(features: Lists, values: np.ndarray, markers: np.ndarray) -> n
 
 def _markers(sample: Sample, used: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """The features that most clearly go with the positive ones of the used documents, sorted."""
-    inside = sample.holders(used & positive, DIMENSIONS)
+    inside = sample.holders(used & positive)
     features = np.flatnonzero(inside > 1)
-    inside, outside = inside[features], sample.holders(used & ~positive, DIMENSIONS)[features]
+    inside, outside = inside[features], sample.holders(used & ~positive)[features]
     positives, negatives = np.sum(used & positive), np.sum(used & ~positive)
     if not positives or not negatives:
         return features[:0]
@@ -152,10 +152,14 @@ def fit_toxicity(
     and puts them at the head of the chain. Rows with a null label are not used. Without any
     labelled document every probability is 0.5, and nothing is rejected.
     """
-    sample = labelled_sample(docs, labels, categories, stem_rates, bound)
+    sample = labelled_sample(docs, labels, categories, stem_rates, DIMENSIONS, bound)
+    # Only a feature of several positive documents can ever be a marker.
+    vocabulary = np.flatnonzero(sample.holders(sample.labels.any(axis=1)) > 1)
+    sample = sample.restricted(vocabulary)
     widened = np.column_stack([_kinds(sample, kinds), sample.labels])
     names = [*(f"kind_{number + 1}" for number in range(kinds)), *categories]
-    return train_chain(Sample(sample.features, sample.values, widened), names, folds)
+    chain = train_chain(replace(sample, labels=widened), names, folds)
+    return replace(chain, markers=vocabulary[chain.markers])
 
 
 def chain_probabilities(texts: pa.Array, markers: np.ndarray, weights: np.ndarray) -> np.ndarray:

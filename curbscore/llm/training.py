@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbscore.execution import ship_with_tasks
 from curbscore.llm.corpus import identified_texts, one_row_per_id, workspace
-from curbscore.llm.words import Lists, chunks, text_slices
+from curbscore.llm.words import Lists, chunks, offsets_of, text_slices
 from curbscore.operators.joins import broadcast_if_short
 
 ship_with_tasks(__name__)
@@ -36,6 +36,7 @@ class Sample:
     features: Lists
     values: Lists
     labels: np.ndarray
+    dimensions: int
 
     def folds(self, count: int) -> list[np.ndarray]:
         """Masks that divide the documents, and those of each combination of labels, evenly."""
@@ -43,20 +44,31 @@ class Sample:
         fold[np.lexsort(self.labels.T)] = np.arange(len(fold)) % count
         return [fold == number for number in range(count)]
 
-    def holders(self, rows: np.ndarray, dimensions: int) -> np.ndarray:
+    def holders(self, rows: np.ndarray) -> np.ndarray:
         """For each feature, how many of the documents in a mask have it."""
-        counts = np.zeros(dimensions, np.int32)
+        counts = np.zeros(self.dimensions, np.int32)
         for features, chosen in zip(self.features, rows):
             if chosen:
                 counts[features] += 1
         return counts
 
+    def restricted(self, vocabulary: np.ndarray) -> Sample:
+        """The sample with only the given sorted features, numbered anew from 0."""
+        numbers = np.full(self.dimensions, -1, np.int32)
+        numbers[vocabulary] = np.arange(len(vocabulary))
+        renumbered = Lists(numbers[self.features.values], self.features.offsets)
+        offsets = offsets_of([np.count_nonzero(row >= 0) for row in renumbered])
+        kept = renumbered.values >= 0
+        features, values = (Lists(part.values[kept], offsets) for part in (renumbered, self.values))
+        return Sample(features, values, self.labels, len(vocabulary))
+
 
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
     featurize: Featurizer,
+    dimensions: int,
     bound: SampleBound,
 ) -> Sample:
     """Draw whole documents at random until the bound is reached, and fetch only their features.
@@ -86,7 +98,8 @@ def labelled_sample(
             described = described.where(lot[0] < sizes[fitting][0])
         rows = described.orderBy(*lot).toArrow()
     marks = Lists.from_arrow(rows["marks"]).values.reshape(-1, len(categories))
-    return Sample(Lists.from_arrow(rows["features"]), Lists.from_arrow(rows["values"]), marks)
+    features, values = (Lists.from_arrow(rows[name]) for name in ("features", "values"))
+    return Sample(features, values, marks, dimensions)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbscore.llm import queries, toxicity
+from curbscore.llm import quality, queries, toxicity
 from curbscore.llm.corpus import read_table
 from curbscore.llm.quality import fit_hinge, fit_quality, ngram_indicators, score_quality
 from curbscore.llm.toxicity import fit_toxicity, score_toxicity
@@ -63,7 +63,8 @@ def test_a_link_is_trained_on_what_its_predecessor_says_of_unseen_documents(monk
     monkeypatch.setattr(toxicity, "_markers", lambda _, used, positive: np.flatnonzero(used))
     labels = np.arange(80) % 2 == 0
     own_word_each = Lists(np.arange(80), np.arange(81))
-    sample = Sample(own_word_each, Lists(np.ones(80), np.arange(81)), np.column_stack([labels] * 2))
+    ones = Lists(np.ones(80), own_word_each.offsets)
+    sample = Sample(own_word_each, ones, np.column_stack([labels] * 2), 80)
     chain = toxicity.train_chain(sample, ["memorised", "later"], folds=4)
     assert abs(chain.weights[len(chain.markers), 1]) < 0.1
 
@@ -73,7 +74,7 @@ def test_the_sample_keeps_to_its_bounds_and_skips_unusable_labels(spark):
     rows = [(n, None if n < 10 else n % 2) for n in range(60)] + [(None, 1), (10, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, good int")
     whole, few, small = (
-        labelled_sample(docs, labels, ["good"], ngram_indicators, bound)
+        labelled_sample(docs, labels, ["good"], ngram_indicators, quality.DIMENSIONS, bound)
         for bound in (SampleBound(), SampleBound(documents=7), SampleBound(features=100))
     )
     assert (len(whole.labels), whole.labels.sum(), len(few.labels)) == (40, 21, 7)
