@@ -34,7 +34,12 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     folder = f"{common}/{RAW_FOLDER}"
     if common and not common.startswith(TABLE_PREFIX) and Files(spark).exists(folder):
         return read_delivery_folder(spark, folder)
-    return spread(read_input(spark, source, "feed_files")).withColumn("skipped_lines", F.lit(0))
+    return as_whole_files(spread(read_input(spark, source, "feed_files")))
+
+
+def as_whole_files(feed_files: DataFrame) -> DataFrame:
+    """Mark each row as all of a file, not one of the parts that ``read_delivery_folder`` makes."""
+    return feed_files.withColumn("skipped_lines", F.lit(0))
 
 
 def _file_columns() -> list[Column]:

@@ -76,7 +76,8 @@ def stream_feed_files(
     Bad lines are appended to table ``rejected_lines``. A late, older file replaces nothing.
     """
     outputs = Outputs.at(spark, output)
-    lines = deliveries.validate_lines(runner.document_stream(spark, source, "feed_files", options))
+    files = runner.document_stream(spark, source, "feed_files", options)
+    lines = deliveries.validate_lines(deliveries.as_whole_files(files))
     by_city = by_hash("city", options.buckets)
     tables = {
         feed: VersionedTable(

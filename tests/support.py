@@ -19,8 +19,9 @@ from curbscore.sources.schemas import INPUT_SCHEMAS
 from curbscore.sql_checks import check_sql
 
 START = datetime(2024, 1, 1)
-# The end of the generated inputs, and the moment that the SQL statements score.
+# The moments that the SQL statements score; the generated inputs end at the first.
 MORNING = Clock(datetime(2024, 1, 15, 9))
+EVENING = Clock(datetime(2024, 1, 15, 18))
 
 
 def at(hours: float) -> datetime:

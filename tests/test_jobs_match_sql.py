@@ -8,7 +8,7 @@ import pytest
 from curbscore import Outputs
 from curbscore.jobs import JOBS
 from curbscore.sql_checks import checked_jobs
-from tests.support import MORNING, assert_matches_sql
+from tests.support import EVENING, MORNING, assert_matches_sql
 
 STATED = [name for name in JOBS if name in checked_jobs()]
 
@@ -25,7 +25,8 @@ def results(spark, folder, tmp_path_factory):
 
     def run(name):
         parameters = inspect.signature(JOBS[name]).parameters
-        arguments = {"clock": MORNING} if "clock" in parameters else {}
+        clock = EVENING if name == "demand_run_restart" else MORNING
+        arguments = {"clock": clock} if "clock" in parameters else {}
         if "output" in parameters:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
             arguments["output"] = Outputs(spark, root / name, database=name)
