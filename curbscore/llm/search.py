@@ -185,4 +185,4 @@ def search(
     tops = (_search_block(index, block, k, k1, b) for block in blocks)
     score = (F.col("score") * SCORE_UNIT).alias("score")
     hits = reduce(DataFrame.union, tops, _no_hits(index))
-    return hits.select("query_id", "rank", "doc_id", score)
+    return hits.select("query_id", F.col("rank").cast("long"), "doc_id", score)
