@@ -114,17 +114,17 @@ def _as_earlier(df: DataFrame, *kept: str) -> DataFrame:
     return df.toDF(*(name if name in kept else f"earlier_{name}" for name in df.columns))
 
 
-def _may_match(jaccard: Jaccard) -> Column:
-    """Whether a posting and an ``earlier_`` one of the same token pass all three filters.
+def _may_match(jaccard: Jaccard, own: str = "", other: str = "earlier_") -> Column:
+    """Whether two postings of one token, whose columns begin as given, pass all three filters.
 
     ``reach`` bounds the overlap by the length of a line and by the token's position in it.
     """
-    size, other_size = F.col("size"), F.col("earlier_size")
+    size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
     differing = sum(
-        F.bit_count(F.col(half).bitwiseXOR(F.col(f"earlier_{half}")))
+        F.bit_count(F.col(own + half).bitwiseXOR(F.col(other + half)))
         for half in ("low_bits", "high_bits")
     )
-    by_position = jaccard.reached(F.least("reach", "earlier_reach"), size, other_size)
+    by_position = jaccard.reached(F.least(f"{own}reach", f"{other}reach"), size, other_size)
     by_bitmap = jaccard.reached(F.shiftright(size + other_size - differing, 1), size, other_size)
     return by_position & by_bitmap
 
@@ -142,11 +142,14 @@ def _promising_postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     postings = postings.select("token", *_LINE, size, reach, "low_bits", "high_bits")
     crowded = F.shiftright("token", _HASH_BITS) >= _CROWDED_LEVEL
     rare = postings.where(~crowded)
-    other_line = (F.col("doc_id") != F.col("earlier_doc_id")) | (
-        F.col("line_no") != F.col("earlier_line_no")
+    meets = (
+        F.expr("own.token = other.token")
+        & _may_match(jaccard, "own.", "other.")
+        & F.expr("own.doc_id != other.doc_id OR own.line_no != other.line_no")
     )
-    meets = (F.col("token") == F.col("earlier_token")) & _may_match(jaccard) & other_line
-    return rare.join(_as_earlier(rare), meets, "left_semi").union(postings.where(crowded))
+    # Both sides are the very same plan, so they share one shuffle.
+    promising = rare.alias("own").join(rare.alias("other"), meets, "left_semi")
+    return promising.union(postings.where(crowded))
 
 
 def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
