@@ -10,6 +10,9 @@ one comparison per line, not one per pair.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,9 @@ _SLOTS_PER_BLOCK = 4096
 _CROWDED_LEVEL = 16 * _LEVELS_PER_DOUBLING
 # Bitmaps tell little about long lines. These must share one more prefix word per so many words.
 _WORDS_PER_WITNESS = 64
+_OTHER_SPACES = "\t\x0b\x0c\r"
+# Long lines have a second bitmap, of their odd tokens, which doubles the bits.
+_BITMAPS = ("bits", "odd_bits")
 _TRIES = (1, 32, 1000)
 _LINE = ["doc_id", "line_no"]
 _EARLIER_LINE = ["earlier_doc_id", "earlier_line_no"]
@@ -44,65 +50,69 @@ def _lines(text: Column) -> Column:
 
 def _plain(text: Column) -> Column:
     """In lower case, with a space for each white space character within a line."""
-    return F.regexp_replace(F.lower(text), r"[\x09\x0B-\x0D]", " ")
+    is_odd = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
+    spaced = F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")
+    return F.lower(F.when(is_odd, spaced).otherwise(text))
 
 
 def _words(plain_line: Column) -> Column:
-    return F.array_remove(F.split(plain_line, " "), "")
+    """The words of a line that has some. A split at one character needs no regular expression."""
+    line = F.trim(plain_line)
+    return F.when(line.contains("  "), F.split(line, " +")).otherwise(F.split(line, " "))
+
+
+def _slot(word: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - slot_bits)
 
 
-def _commonness(texts: DataFrame, slots: int) -> DataFrame:
+def _commonness(texts: DataFrame, slot_bits: int) -> DataFrame:
     """One row with ``levels``: per hash slot, the logarithm of how often its words occur.
 
     Any global order keeps the join exact, so words may share a slot. That bounds the table.
     """
-    words = F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " "))
-    seen = texts.select(words.alias("word")).select(F.pmod(F.xxhash64("word"), F.lit(slots)))
-    counts = texts.sparkSession.range(slots).union(seen).groupBy("id").count()
+    lines = texts.select(F.explode_outer(_lines(F.lower("text"))).alias("line"))
+    words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
+    seen = words.select(_slot(F.col("word"), slot_bits))
+    counts = texts.sparkSession.range(1 << slot_bits).union(seen).groupBy("id").count()
     level = (F.log2("count") * _LEVELS_PER_DOUBLING).cast("tinyint").alias("levels")
     in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
     blocks = counts.select("id", level).groupBy(F.floor(F.col("id") / _SLOTS_PER_BLOCK))
     return blocks.agg(in_order).toDF("id", "levels").agg(F.flatten(in_order).alias("levels"))
 
 
-def _bitmap(tokens: Column, half: int) -> Column:
-    """64 parities over one half of the tokens. Sets differ in at least as many tokens as bits."""
+def _bitmap(tokens: Column, odd_only: bool) -> Column:
+    """64 parities over the tokens. Two sets differ in at least as many tokens as bits."""
 
     def flip(bits: Column, token: Column) -> Column:
-        in_half = (F.shiftright(token, 6) + half).bitwiseAND(1)
-        place = token.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
+        bit = token.bitwiseAND(1) if odd_only else F.lit(1).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit, F.hash(token)))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _sketches(texts: DataFrame, commonness: DataFrame, slots: int, jaccard: Jaccard) -> DataFrame:
+def _sketches(texts: DataFrame, levels: Column, slot_bits: int, jaccard: Jaccard) -> DataFrame:
     """For each line with words: the digest, size, bitmaps and prefix of its set of tokens.
 
     A token is a word's hash below its level of commonness, so sorting puts rare words first.
     """
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[F.pmod(word, F.lit(slots))].cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
-
-    lines = texts.select("doc_id", F.posexplode(_lines(_plain(F.col("text")))).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    lines = lines.withColumn("levels", overall(commonness, F.first("levels")))
-    lines = lines.select(*_LINE, F.sort_array(F.transform(hashes, token)).alias("ordered"))
+        level = F.coalesce(F.col("levels")[_slot(word, slot_bits)].cast("long"), F.lit(0))
+        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(identity)
+
+    numbered = F.posexplode_outer(_lines(_plain(F.col("text")))).alias("line_no", "line")
+    lines = texts.select("doc_id", numbered).where(F.trim("line") != "")
+    lines = lines.withColumn("levels", levels)
+    ordered = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token)))
     tokens, size = F.col("tokens"), F.size("tokens")
-    posted = jaccard.prefix_length(size) + _extra_witnesses(size)
-    return (
-        with_column_once(lines, "tokens", F.col("ordered"))
-        .where(size > 0)
-        .select(
-            *_LINE,
-            F.xxhash64(tokens).alias("digest"),
-            size.alias("size"),
-            _bitmap(tokens, 0).alias("low_bits"),
-            _bitmap(tokens, 1).alias("high_bits"),
-            F.slice(tokens, 1, posted).alias("prefix"),
-        )
+    return lines.select(*_LINE, ordered.alias("tokens")).select(
+        *_LINE,
+        F.xxhash64(tokens).alias("digest"),
+        size.alias("size"),
+        _bitmap(tokens, odd_only=False).alias("bits"),
+        F.when(size >= _WORDS_PER_WITNESS, _bitmap(tokens, odd_only=True)).alias("odd_bits"),
+        F.slice(tokens, 1, jaccard.prefix_length(size) + _extra_witnesses(size)).alias("prefix"),
     )
 
 
@@ -120,10 +130,9 @@ def _may_match(jaccard: Jaccard, own: str = "", other: str = "earlier_") -> Colu
     ``reach`` bounds the overlap by the length of a line and by the token's position in it.
     """
     size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
-    differing = sum(
-        F.bit_count(F.col(own + half).bitwiseXOR(F.col(other + half)))
-        for half in ("low_bits", "high_bits")
-    )
+    every, odd = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in _BITMAPS)
+    by_halves = F.bit_count(odd) + F.bit_count(odd.bitwiseXOR(every))
+    differing = F.coalesce(by_halves, F.bit_count(every))
     by_position = jaccard.reached(F.least(f"{own}reach", f"{other}reach"), size, other_size)
     by_bitmap = jaccard.reached(F.shiftright(size + other_size - differing, 1), size, other_size)
     return by_position & by_bitmap
@@ -139,7 +148,7 @@ def _promising_postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     size = F.col("size")
     postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     reach = F.least(size, size - F.col("position") + _extra_witnesses(size)).alias("reach")
-    postings = postings.select("token", *_LINE, size, reach, "low_bits", "high_bits")
+    postings = postings.select("token", *_LINE, size, reach, *_BITMAPS)
     crowded = F.shiftright("token", _HASH_BITS) >= _CROWDED_LEVEL
     rare = postings.where(~crowded)
     meets = (
@@ -162,13 +171,16 @@ def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return found.withColumn("line_no", F.explode("numbers")).select(*_LINE, words.alias("words"))
 
 
-def _verified(meetings: DataFrame, word_sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+def _verified(
+    meetings: DataFrame, word_sets: DataFrame, jaccard: Jaccard, store: Store
+) -> DataFrame:
     """The lines that truly match an earlier line with which they share enough prefix words."""
     needed = _extra_witnesses(F.least("size", "earlier_size")).alias("extra")
     passed = meetings.where(_is_later() & _may_match(jaccard))
     pairs = passed.groupBy(*_LINE, *_EARLIER_LINE, needed).count().where("count > extra")
     pairs = store(pairs.select(*_LINE, *_EARLIER_LINE))
-    compared = salted_join(pairs, _as_earlier(word_sets), _EARLIER_LINE, "inner").join(word_sets, _LINE)
+    with_earlier = salted_join(pairs, _as_earlier(word_sets), _EARLIER_LINE, "inner")
+    compared = with_earlier.join(word_sets, _LINE)
     matches = compared.where(jaccard.holds(F.col("words"), F.col("earlier_words")))
     return store(matches.select(*_LINE).distinct())
 
@@ -194,34 +206,37 @@ def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: St
     return settled.union(_verified(meetings, word_sets, jaccard, store))
 
 
-def repeated_lines(texts: DataFrame, threshold: float = 0.8, slots: int = 1 << 20) -> DataFrame:
+def repeated_lines(texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20) -> DataFrame:
     """``(doc_id, removed_lines)``: the numbers, from 0, of the lines that match an earlier line.
 
-    ``texts`` has unique ids. Documents without such a line have no row. ``slots`` is the size in
-    bytes of the table of word frequencies that every task gets; it changes only the cost.
+    ``texts`` has unique ids. Documents without such a line have no row. Every task gets a table of
+    word frequencies of ``2 ** slot_bits`` bytes, whose size changes only the cost.
     """
     jaccard = Jaccard(threshold)
     if threshold * _WORDS_PER_WITNESS < 2:
         raise ValueError(f"the threshold for lines is at least {2 / _WORDS_PER_WITNESS}")
-    same_set = ["digest", "size", "low_bits", "high_bits"]
+    same_set = ["digest", "size", "bits"]
     with workspace(texts.sparkSession) as store:
-        commonness = store(_commonness(spread_small(texts), slots))
+        levels = overall(store(_commonness(spread_small(texts), slot_bits)), F.first("levels"))
         with workspace(texts.sparkSession) as store_briefly:
-            sketches = store_briefly(_sketches(spread_small(texts), commonness, slots, jaccard))
+            sketches = store_briefly(_sketches(spread_small(texts), levels, slot_bits, jaccard))
             sets = sketches.groupBy(*same_set).agg(
-                F.min(F.struct(*_LINE, "prefix")).alias("first"), F.count("*").alias("copies")
+                F.min(F.struct(*_LINE, "odd_bits", "prefix")).alias("first"),
+                F.count("*").alias("copies"),
             )
             sets = store(sets.select(*same_set, "first.*", "copies"))
             originals = _as_earlier(sets.where("copies > 1").select(*same_set, *_LINE), *same_set)
-            copies = salted_join(sketches.drop("prefix"), originals, same_set, "inner")
+            copies = salted_join(sketches.select(*same_set, *_LINE), originals, same_set, "inner")
             copies = store(copies.where(_is_later()).select(*_LINE))
         repeats = copies.union(_near_repeats(texts, sets, jaccard, store))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
         return materialize(repeats.groupBy("doc_id").agg(numbers))
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, slots: int = 1 << 20) -> DataFrame:
-    """Remove every line whose words have a Jaccard similarity of ``threshold`` to an earlier line's.
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20
+) -> DataFrame:
+    """Remove every line that has a Jaccard similarity of ``threshold`` to an earlier line.
 
     Lines end at line feeds and are ordered by ``doc_id`` and position. The earlier line may be in
     the same document and may itself be removed. Returns all columns, with the shortened ``text``,
@@ -232,7 +247,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, slots: int =
     count once, rows without an id pass unchanged, and an empty table stays empty.
     """
     docs = one_row_per_id(docs)
-    marked = attach(docs, repeated_lines(identified_texts(docs), threshold, slots))
+    marked = attach(docs, repeated_lines(identified_texts(docs), threshold, slot_bits))
     text, removed = F.col("text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:

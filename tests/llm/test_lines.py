@@ -4,7 +4,8 @@ import random
 import re
 
 from curbscore.llm.corpus import WORD
-from curbscore.llm.lines import remove_repeated_lines
+from curbscore.llm.jaccard import Jaccard
+from curbscore.llm.lines import _promising_postings, remove_repeated_lines
 from tests.llm.corpora import edited, prose, similar, with_odd_rows
 from tests.support import assert_rows
 
@@ -36,9 +37,19 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark):
     spelt = [rng.choice([" ", "  ", "\t"]).join(line) + rng.choice(["", "\r"]) for line in lines]
     docs, by_id = with_odd_rows(spark, ("\n".join(spelt[at::300]) for at in range(300)))
 
-    result = remove_repeated_lines(docs, slots=5000)
+    result = remove_repeated_lines(docs, slot_bits=13)
     without_id = [(None, text, [], "size") for text in ("One", "One", None)]
     assert sorted(result.columns) == sorted(docs.columns)
     assert_rows(
-        result.select("doc_id", "text", "removed_lines", "size"), [*by_all_pairs(by_id), *without_id]
+        result.select("doc_id", "text", "removed_lines", "size"),
+        [*by_all_pairs(by_id), *without_id],
     )
+
+
+def test_postings_are_shuffled_once_for_both_sides_of_their_join(spark, capsys):
+    columns = "id doc_id, id line_no, int(id) size, id bits, id odd_bits, array(id, -id) prefix"
+    sets = spark.sql(f"SELECT {columns} FROM range(9)").hint("merge")
+    postings = _promising_postings(sets, Jaccard(0.8))
+    postings.collect()
+    postings.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
