@@ -6,11 +6,11 @@ packs them in pools of bounded size, so no token is shuffled.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, count
 from operator import attrgetter
-from os import PathLike
 from pathlib import Path
 from typing import NamedTuple
 
@@ -110,7 +110,7 @@ def _pools(
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str | PathLike[str],
+    tokenizer_file: str | os.PathLike[str],
     tiers: Sequence[int] = (512, 1024, 2048),
     end_id: int = 1,
     devices: int = 8,
@@ -137,6 +137,8 @@ def pack_documents(
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         if "encoder" not in shared.value:
+            # A task has one core, so the tokenizer's own threads would only cost memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         first_id = TaskContext.get().partitionId() << 32
         sequence_ids, step_ids = count(first_id), count(first_id)
