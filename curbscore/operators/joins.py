@@ -38,8 +38,10 @@ class KeyScope:
 
     @cached_property
     def _listed(self) -> DataFrame:
-        listed = self._rows.select(self._keys).toDF(*self._names).distinct()
-        return broadcast_if_short(listed, listed.count())
+        listed = self._rows.select(self._keys).toDF(*self._names)
+        if self._rows.count() <= MAX_BROADCAST_ROWS:
+            return F.broadcast(listed)
+        return broadcast_if_short(listed.distinct(), listed.distinct().count())
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
         same = [key == F.col(name) for key, name in zip(self._keys, self._names)]

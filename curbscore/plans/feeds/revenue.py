@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscore.execution import materialize
+from curbscore.execution import concurrently, materialize
 from curbscore.functions.arithmetic import percent
 from curbscore.model.cities import keyed_by_city
 from curbscore.model.signals import city_revenue
@@ -51,9 +51,12 @@ def revenue_upsert(
     """
     outputs = Outputs.at(spark, output)
     ledger = VersionedTable(outputs, "revenue", _LEDGER_SCHEMA, by_hash("city", buckets))
-    if not ledger.exists:
-        ledger.overwrite(_snapshot(spark, source))
-    ledger.merge(materialize(read_good_lines(spark, source, _FEED)), ["city"], _newest_figures)
+    lines, _ = concurrently(
+        spark,
+        lambda: materialize(read_good_lines(spark, source, _FEED)),
+        lambda: None if ledger.exists else ledger.overwrite(_snapshot(spark, source)),
+    )
+    ledger.merge(lines, ["city"], _newest_figures)
     action = (
         F.when(F.col("opening").isNull(), "inserted")
         .when(F.col("opening") == F.struct(*_REVENUES), "unchanged")
