@@ -140,11 +140,15 @@ class Outputs:
     def _staged_table(self, name: str, df: DataFrame, csv_parts: bool) -> Iterator[None]:
         """Write a table aside, and swap it in when the block ends well."""
         file_format, options = self._storage(csv_parts)
+        table, catalog = self.table_name(name), self.spark.catalog
         with self.files.staging(self.path(name)) as staging:
             df.write.save(f"{staging}/table", file_format, **options)
             yield
+            # A managed namesake takes its folder with it, which might be the one swapped in here.
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+                self.spark.sql(f"DROP TABLE {table}")
             self.files.swap_folder(f"{staging}/table", self.path(name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._create_table(name, df.schema, csv_parts)
 
     def _create_table(self, name: str, schema: StructType, csv_parts: bool) -> None:

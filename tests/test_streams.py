@@ -135,7 +135,7 @@ def test_live_demand_is_published_at_the_present_hour_before_any_weather(
 ):
     folder = write_inputs(tmp_path / "in", {"tourism_cities": [("Alder", 1.0)]})
     (tmp_path / "log").mkdir()
-    monkeypatch.setattr(Clock, "now", lambda zone: Clock(at(8), zone))
+    monkeypatch.setattr(Clock, "now", lambda zone="UTC": Clock(at(8), zone))
     source = {"*": folder, "weather_payloads": tmp_path / "log"}
     result = JOBS["stream_live_demand"](spark, source, outputs, follow_clock=True)
     assert rows_of(result) == [("alder", 0.0, 20.5, 100.0)]
