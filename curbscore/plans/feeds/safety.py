@@ -45,7 +45,10 @@ def safety_history(
     lines = materialize(read_good_lines(spark, source, "safety"))
     reports = VersionedTable(outputs, "safety_reports", lines.schema, by_hash("city", buckets))
     reports.merge(lines, ["city", "exported_at"], _one_line_per_export)
-    touched, cities = reports.partitions_of(lines), KeyScope(lines, "city")
     history = VersionedTable(outputs, "safety_history", _HISTORY_SCHEMA, reports.partition_by)
-    history.revise(touched, cities, lambda _: _versions(cities.inside(reports.read(touched))))
+    if history.exists:
+        touched, cities = reports.partitions_of(lines), KeyScope(lines, "city")
+        history.revise(touched, cities, lambda _: _versions(cities.inside(reports.read(touched))))
+    else:
+        history.overwrite(_versions(reports.read()))
     return history.read()
