@@ -39,7 +39,8 @@ _WORDS_PER_WITNESS = 64
 _OTHER_SPACES = "\t\x0b\x0c\r"
 # Long lines have a second bitmap, of their odd tokens, which doubles the bits.
 _BITMAPS = ("bits", "odd_bits")
-_TRIES = (1, 32, 1000)
+# How many of a list's earliest lines are tried in turn, if it has so many postings for each.
+_TRIES, _POSTINGS_PER_TRY = (1, 32, 1000), 8
 _LINE = ["doc_id", "line_no"]
 _EARLIER_LINE = ["earlier_doc_id", "earlier_line_no"]
 
@@ -185,19 +186,28 @@ def _verified(
     return store(matches.select(*_LINE).distinct())
 
 
+def _earliest_postings(postings: DataFrame) -> DataFrame:
+    """The beginnings of the long lists, with each posting's ``place`` and its list's ``count``."""
+    long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
+    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
+    leading = postings.withColumn("place", place).where(F.col("place") <= max(_TRIES))
+    return leading.join(long_lists, "token")
+
+
 def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Of lines with distinct sets, those that match an earlier one.
 
-    A line tries the earliest line of each of its prefix words, then ever more of them. Only the
-    lines that this does not settle meet all earlier postings.
+    Where a prefix word has many postings, a line tries the earliest, then ever more of them. Only
+    the lines that this does not settle meet all earlier postings.
     """
     postings = store(_promising_postings(sets, jaccard))
     word_sets = store(_word_sets(texts, postings))
-    (longest_list,) = postings.groupBy("token").count().agg(F.max("count")).first()
-    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
+    earliest = store(_earliest_postings(postings))
+    (longest_list,) = earliest.agg(F.max("count")).first()
     settled = postings.select(*_LINE).limit(0)
-    for tries in (tries for tries in _TRIES if 8 * tries < (longest_list or 0)):
-        heads = postings.withColumn("place", place).where(F.col("place") <= tries)
+    for tries in (tries for tries in _TRIES if tries * _POSTINGS_PER_TRY <= (longest_list or 0)):
+        is_long = F.col("count") >= tries * _POSTINGS_PER_TRY
+        heads = earliest.where(is_long & (F.col("place") <= tries))
         unsettled = postings.join(settled, _LINE, "left_anti")
         meetings = salted_join(unsettled, _as_earlier(heads, "token"), ["token"], "inner")
         settled = settled.union(_verified(meetings, word_sets, jaccard, store))
