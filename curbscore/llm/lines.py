@@ -186,14 +186,6 @@ def _verified(
     return store(matches.select(*_LINE).distinct())
 
 
-def _earliest_postings(postings: DataFrame) -> DataFrame:
-    """The beginnings of the long lists, with each posting's ``place`` and its list's ``count``."""
-    long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
-    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
-    leading = postings.withColumn("place", place).where(F.col("place") <= max(_TRIES))
-    return leading.join(long_lists, "token")
-
-
 def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Of lines with distinct sets, those that match an earlier one.
 
@@ -202,13 +194,15 @@ def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: St
     """
     postings = store(_promising_postings(sets, jaccard))
     word_sets = store(_word_sets(texts, postings))
-    earliest = store(_earliest_postings(postings))
-    (longest_list,) = earliest.agg(F.max("count")).first()
+    long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
+    counted = store(salted_join(postings, long_lists, ["token"], "inner"))
+    (longest_list,) = counted.agg(F.max("count")).first()
+    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
     settled = postings.select(*_LINE).limit(0)
     for tries in (tries for tries in _TRIES if tries * _POSTINGS_PER_TRY <= (longest_list or 0)):
-        is_long = F.col("count") >= tries * _POSTINGS_PER_TRY
-        heads = earliest.where(is_long & (F.col("place") <= tries))
-        unsettled = postings.join(settled, _LINE, "left_anti")
+        listed = counted.where(F.col("count") >= tries * _POSTINGS_PER_TRY)
+        heads = listed.withColumn("place", place).where(F.col("place") <= tries)
+        unsettled = store(listed.join(settled, _LINE, "left_anti")) if tries > 1 else listed
         meetings = salted_join(unsettled, _as_earlier(heads, "token"), ["token"], "inner")
         settled = settled.union(_verified(meetings, word_sets, jaccard, store))
     unsettled = postings.join(settled, _LINE, "left_anti")
