@@ -18,9 +18,9 @@ class Jaccard:
     def __init__(self, threshold: float) -> None:
         if not 0 < threshold <= 1:
             raise ValueError("a Jaccard threshold lies above 0 and at most at 1")
-        ratio = Fraction(threshold).limit_denominator(10_000)
-        self._part = F.lit(ratio.numerator).cast("long")
-        self._whole = F.lit(ratio.denominator).cast("long")
+        self.ratio = Fraction(threshold).limit_denominator(10_000)
+        self._part = F.lit(self.ratio.numerator).cast("long")
+        self._whole = F.lit(self.ratio.denominator).cast("long")
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether this many common tokens are enough for sets of these sizes."""

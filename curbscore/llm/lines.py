@@ -10,8 +10,7 @@ one comparison per line, not one per pair.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,101 +25,28 @@ from curbscore.llm.corpus import (
     workspace,
 )
 from curbscore.llm.jaccard import Jaccard
+from curbscore.llm.line_sketches import (
+    HASH_BITS,
+    LEVELS_PER_DOUBLING,
+    LINE,
+    WORDS_PER_WITNESS,
+    arrow_sketches,
+    extra_witnesses,
+    lines_of,
+    native_sketches,
+    plain,
+    words_of,
+)
 from curbscore.operators.joins import salted_join
-from curbscore.operators.shares import overall
 
-_HASH_BITS = 55
-_LEVELS_PER_DOUBLING = 2
-_SLOTS_PER_BLOCK = 4096
 # The postings of a word that occurs more than 2**16 times are never gathered in one task.
-_CROWDED_LEVEL = 16 * _LEVELS_PER_DOUBLING
-# Bitmaps tell little about long lines. These must share one more prefix word per so many words.
-_WORDS_PER_WITNESS = 64
-_OTHER_SPACES = "\t\x0b\x0c\r"
-# Long lines have a second bitmap, of their odd tokens, which doubles the bits.
+_CROWDED_LEVEL = 16 * LEVELS_PER_DOUBLING
 _BITMAPS = ("bits", "odd_bits")
 # How many of a list's earliest lines are tried in turn, if it has so many postings for each.
 _TRIES, _POSTINGS_PER_TRY = (1, 32, 1000), 8
-_LINE = ["doc_id", "line_no"]
 _EARLIER_LINE = ["earlier_doc_id", "earlier_line_no"]
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
-def _plain(text: Column) -> Column:
-    """In lower case, with a space for each white space character within a line."""
-    is_odd = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
-    spaced = F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")
-    return F.lower(F.when(is_odd, spaced).otherwise(text))
-
-
-def _words(plain_line: Column) -> Column:
-    """The words of a line that has some. A split at one character needs no regular expression."""
-    line = F.trim(plain_line)
-    return F.when(line.contains("  "), F.split(line, " +")).otherwise(F.split(line, " "))
-
-
-def _slot(word: Column, slot_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - slot_bits)
-
-
-def _commonness(texts: DataFrame, slot_bits: int) -> DataFrame:
-    """One row with ``levels``: per hash slot, the logarithm of how often its words occur.
-
-    Any global order keeps the join exact, so words may share a slot. That bounds the table.
-    """
-    lines = texts.select(F.explode_outer(_lines(F.lower("text"))).alias("line"))
-    words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
-    seen = words.select(_slot(F.col("word"), slot_bits))
-    counts = texts.sparkSession.range(1 << slot_bits).union(seen).groupBy("id").count()
-    level = (F.log2("count") * _LEVELS_PER_DOUBLING).cast("tinyint").alias("levels")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
-    blocks = counts.select("id", level).groupBy(F.floor(F.col("id") / _SLOTS_PER_BLOCK))
-    return blocks.agg(in_order).toDF("id", "levels").agg(F.flatten(in_order).alias("levels"))
-
-
-def _bitmap(tokens: Column, odd_only: bool) -> Column:
-    """64 parities over the tokens. Two sets differ in at least as many tokens as bits."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        bit = token.bitwiseAND(1) if odd_only else F.lit(1).cast("long")
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, F.hash(token)))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
-
-
-def _sketches(texts: DataFrame, levels: Column, slot_bits: int, jaccard: Jaccard) -> DataFrame:
-    """For each line with words: the digest, size, bitmaps and prefix of its set of tokens.
-
-    A token is a word's hash below its level of commonness, so sorting puts rare words first.
-    """
-
-    def token(word: Column) -> Column:
-        level = F.coalesce(F.col("levels")[_slot(word, slot_bits)].cast("long"), F.lit(0))
-        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(identity)
-
-    numbered = F.posexplode_outer(_lines(_plain(F.col("text")))).alias("line_no", "line")
-    lines = texts.select("doc_id", numbered).where(F.trim("line") != "")
-    lines = lines.withColumn("levels", levels)
-    ordered = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token)))
-    tokens, size = F.col("tokens"), F.size("tokens")
-    return lines.select(*_LINE, ordered.alias("tokens")).select(
-        *_LINE,
-        F.xxhash64(tokens).alias("digest"),
-        size.alias("size"),
-        _bitmap(tokens, odd_only=False).alias("bits"),
-        F.when(size >= _WORDS_PER_WITNESS, _bitmap(tokens, odd_only=True)).alias("odd_bits"),
-        F.slice(tokens, 1, jaccard.prefix_length(size) + _extra_witnesses(size)).alias("prefix"),
-    )
-
-
-def _extra_witnesses(size: Column) -> Column:
-    return F.floor(size / _WORDS_PER_WITNESS).cast("int")
-
-
 def _as_earlier(df: DataFrame, *kept: str) -> DataFrame:
     return df.toDF(*(name if name in kept else f"earlier_{name}" for name in df.columns))
 
@@ -148,9 +74,9 @@ def _promising_postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The postings that pass the filters against some other line, and those of crowded words."""
     size = F.col("size")
     postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    reach = F.least(size, size - F.col("position") + _extra_witnesses(size)).alias("reach")
-    postings = postings.select("token", *_LINE, size, reach, *_BITMAPS)
-    crowded = F.shiftright("token", _HASH_BITS) >= _CROWDED_LEVEL
+    reach = F.least(size, size - F.col("position") + extra_witnesses(size)).alias("reach")
+    postings = postings.select("token", *LINE, size, reach, *_BITMAPS)
+    crowded = F.shiftright("token", HASH_BITS) >= _CROWDED_LEVEL
     rare = postings.where(~crowded)
     meets = (
         F.expr("own.token = other.token")
@@ -166,24 +92,24 @@ def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct ``words`` of the given lines."""
     wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     found = with_column_once(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id"), "lines", _lines(F.col("text"))
+        texts.join(wanted.hint("shuffle_hash"), "doc_id"), "lines", lines_of(F.col("text"))
     )
-    words = F.array_distinct(_words(_plain(F.col("lines")[F.col("line_no")])))
-    return found.withColumn("line_no", F.explode("numbers")).select(*_LINE, words.alias("words"))
+    words = F.array_distinct(words_of(plain(F.col("lines")[F.col("line_no")])))
+    return found.withColumn("line_no", F.explode("numbers")).select(*LINE, words.alias("words"))
 
 
 def _verified(
     meetings: DataFrame, word_sets: DataFrame, jaccard: Jaccard, store: Store
 ) -> DataFrame:
     """The lines that truly match an earlier line with which they share enough prefix words."""
-    needed = _extra_witnesses(F.least("size", "earlier_size")).alias("extra")
+    needed = extra_witnesses(F.least("size", "earlier_size")).alias("extra")
     passed = meetings.where(_is_later() & _may_match(jaccard))
-    pairs = passed.groupBy(*_LINE, *_EARLIER_LINE, needed).count().where("count > extra")
-    pairs = store(pairs.select(*_LINE, *_EARLIER_LINE))
+    pairs = passed.groupBy(*LINE, *_EARLIER_LINE, needed).count().where("count > extra")
+    pairs = store(pairs.select(*LINE, *_EARLIER_LINE))
     with_earlier = salted_join(pairs, _as_earlier(word_sets), _EARLIER_LINE, "inner")
-    compared = with_earlier.join(word_sets, _LINE)
+    compared = with_earlier.join(word_sets, LINE)
     matches = compared.where(jaccard.holds(F.col("words"), F.col("earlier_words")))
-    return store(matches.select(*_LINE).distinct())
+    return store(matches.select(*LINE).distinct())
 
 
 def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
@@ -197,48 +123,51 @@ def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: St
     long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
     counted = store(salted_join(postings, long_lists, ["token"], "inner"))
     (longest_list,) = counted.agg(F.max("count")).first()
-    place = F.row_number().over(Window.partitionBy("token").orderBy(*_LINE))
-    settled = postings.select(*_LINE).limit(0)
+    place = F.row_number().over(Window.partitionBy("token").orderBy(*LINE))
+    settled = postings.select(*LINE).limit(0)
     for tries in (tries for tries in _TRIES if tries * _POSTINGS_PER_TRY <= (longest_list or 0)):
         listed = counted.where(F.col("count") >= tries * _POSTINGS_PER_TRY)
         heads = listed.withColumn("place", place).where(F.col("place") <= tries)
-        unsettled = store(listed.join(settled, _LINE, "left_anti")) if tries > 1 else listed
+        unsettled = store(listed.join(settled, LINE, "left_anti")) if tries > 1 else listed
         meetings = salted_join(unsettled, _as_earlier(heads, "token"), ["token"], "inner")
         settled = settled.union(_verified(meetings, word_sets, jaccard, store))
-    unsettled = postings.join(settled, _LINE, "left_anti")
+    unsettled = postings.join(settled, LINE, "left_anti")
     meetings = salted_join(_as_earlier(postings, "token"), unsettled, ["token"], "inner")
     return settled.union(_verified(meetings, word_sets, jaccard, store))
 
 
-def repeated_lines(texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20) -> DataFrame:
+def repeated_lines(
+    texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
+) -> DataFrame:
     """``(doc_id, removed_lines)``: the numbers, from 0, of the lines that match an earlier line.
 
     ``texts`` has unique ids. Documents without such a line have no row. Every task gets a table of
-    word frequencies of ``2 ** slot_bits`` bytes, whose size changes only the cost.
+    word frequencies of ``2 ** slot_bits`` bytes, whose size changes only the cost. So does
+    ``native``: with it no Python runs on the executors, and without it words cost less.
     """
     jaccard = Jaccard(threshold)
-    if threshold * _WORDS_PER_WITNESS < 2:
-        raise ValueError(f"the threshold for lines is at least {2 / _WORDS_PER_WITNESS}")
+    if threshold * WORDS_PER_WITNESS < 2:
+        raise ValueError(f"the threshold for lines is at least {2 / WORDS_PER_WITNESS}")
     same_set = ["digest", "size", "bits"]
     with workspace(texts.sparkSession) as store:
-        levels = overall(store(_commonness(spread_small(texts), slot_bits)), F.first("levels"))
         with workspace(texts.sparkSession) as store_briefly:
-            sketches = store_briefly(_sketches(spread_small(texts), levels, slot_bits, jaccard))
+            sketch = partial(native_sketches, store=store) if native else arrow_sketches
+            sketches = store_briefly(sketch(spread_small(texts), slot_bits, jaccard))
             sets = sketches.groupBy(*same_set).agg(
-                F.min(F.struct(*_LINE, "odd_bits", "prefix")).alias("first"),
+                F.min(F.struct(*LINE, "odd_bits", "prefix")).alias("first"),
                 F.count("*").alias("copies"),
             )
             sets = store(sets.select(*same_set, "first.*", "copies"))
-            originals = _as_earlier(sets.where("copies > 1").select(*same_set, *_LINE), *same_set)
-            copies = salted_join(sketches.select(*same_set, *_LINE), originals, same_set, "inner")
-            copies = store(copies.where(_is_later()).select(*_LINE))
+            originals = _as_earlier(sets.where("copies > 1").select(*same_set, *LINE), *same_set)
+            copies = salted_join(sketches.select(*same_set, *LINE), originals, same_set, "inner")
+            copies = store(copies.where(_is_later()).select(*LINE))
         repeats = copies.union(_near_repeats(texts, sets, jaccard, store))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
         return materialize(repeats.groupBy("doc_id").agg(numbers))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20
+    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
 ) -> DataFrame:
     """Remove every line that has a Jaccard similarity of ``threshold`` to an earlier line.
 
@@ -251,14 +180,14 @@ def remove_repeated_lines(
     count once, rows without an id pass unchanged, and an empty table stays empty.
     """
     docs = one_row_per_id(docs)
-    marked = attach(docs, repeated_lines(identified_texts(docs), threshold, slot_bits))
+    marked = attach(docs, repeated_lines(identified_texts(docs), threshold, slot_bits, native))
     text, removed = F.col("text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    shortened = F.transform(F.array(_lines(text)), without_removed)[0]
+    shortened = F.transform(F.array(lines_of(text)), without_removed)[0]
     return marked.withColumns(
         {
             "text": F.when(removed.isNull(), text).otherwise(shortened),

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pytest
+
 from curbscore.llm.corpus import WORD
 from curbscore.llm.jaccard import Jaccard
 from curbscore.llm.lines import _promising_postings, remove_repeated_lines
-from tests.llm.corpora import edited, prose, similar, with_odd_rows
+from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows
 from tests.support import assert_rows
 
 
@@ -23,7 +25,8 @@ def by_all_pairs(texts):
         yield doc_id, kept if removed else text, removed, "size"
 
 
-def test_every_line_with_an_earlier_match_goes_and_no_other(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_every_line_with_an_earlier_match_goes_and_no_other(spark, native):
     rng = random.Random(0)
     lines = [prose(rng, rng.choice([1, 2, 5, 9, 30, 120, 500])) for _ in range(400)]
     lines += [edited(rng, line, round(len(line) * rng.uniform(0, 0.2))) for line in lines]
@@ -37,7 +40,7 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark):
     spelt = [rng.choice([" ", "  ", "\t"]).join(line) + rng.choice(["", "\r"]) for line in lines]
     docs, by_id = with_odd_rows(spark, ("\n".join(spelt[at::300]) for at in range(300)))
 
-    result = remove_repeated_lines(docs, slot_bits=13)
+    result = remove_repeated_lines(docs, slot_bits=13, native=native)
     without_id = [(None, text, [], "size") for text in ("One", "One", None)]
     assert sorted(result.columns) == sorted(docs.columns)
     assert_rows(
@@ -46,6 +49,12 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark):
     )
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " \n")]])
+def test_a_table_without_words_is_unchanged(spark, rows):
+    result = remove_repeated_lines(documents(spark, rows), native=False)
+    assert_rows(result.select("doc_id", "text"), rows)
+
+
 def test_postings_are_shuffled_once_for_both_sides_of_their_join(spark, capsys):
     columns = "id doc_id, id line_no, int(id) size, id bits, id odd_bits, array(id, -id) prefix"
     sets = spark.sql(f"SELECT {columns} FROM range(9)").hint("merge")
