@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds a million edges at a time.
 BATCHES_PER_CHUNK = 100
+EDGES_PER_CHUNK = 1_000_000
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -41,11 +42,11 @@ def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _local_roots(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
-    """``(node, root)`` for every chunk of edges in which a node occurs."""
+def _local_roots(edges: DataFrame, seed: int, batches_per_chunk: int | None) -> DataFrame:
+    """``(node, root)`` for each chunk of edges in which a node occurs; ``None`` makes just one."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, batches_per_chunk):
+        for chunk in batched(batches, batches_per_chunk or EDGES_PER_CHUNK):
             yield _contract_chunk(pa.Table.from_batches(chunk))
 
     ends = [
@@ -53,33 +54,34 @@ def _local_roots(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFra
         for end in edges.columns
     ]
     node_type = edges.schema[0].dataType.simpleString()
-    return (
-        edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .repartitionByRange("high.node", "low.node")
-        .sortWithinPartitions("high.node")
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
-    )
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    ranges = ordered.repartitionByRange("high.node", "low.node").sortWithinPartitions("high.node")
+    chunks = ranges if batches_per_chunk else ordered.coalesce(1)
+    return chunks.mapInArrow(contract, f"node {node_type}, root {node_type}")
 
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK, last_edges: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """``(node, component)`` for every node that the two-column ``edges`` link to another.
 
     ``component`` is one of the component's nodes. Each pass draws a lot for every node, cuts the
     edges into even ranges (which splits a hub), and collapses what is connected inside a range.
     The next pass sees only the links between ranges. A constant part of the nodes disappears
-    every time, so even one long chain takes a logarithmic number of passes.
+    every time, so even one long chain takes a logarithmic number of passes. Once no more
+    than ``last_edges`` are left, they are collapsed as a single chunk.
     """
     a, b = edges.columns
     edges = materialize(edges.where(F.col(a) != F.col(b)).distinct())
     passes = []
-    while not passes or not edges.isEmpty():
+    while edges.count() > last_edges:
         roots = materialize(_local_roots(edges, len(passes), batches_per_chunk))
         lot = F.xxhash64("root", F.lit(len(passes)))
         passes.append(roots.groupBy("node").agg(F.min_by("root", lot).alias("component")))
         links = roots.join(passes[-1], "node").where(F.col("root") != F.col("component"))
         edges = materialize(links.select("root", "component").distinct())
 
-    labels = passes.pop()
+    labels = materialize(_local_roots(edges, len(passes), None).toDF("node", "component"))
     while passes:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         merged = salted_join(passes.pop(), later, ["component"])

@@ -61,12 +61,14 @@ def kilometres(places, others):
     return 2 * 6371 * np.arcsin(np.sqrt(np.sin((lat2 - lat1) / 2) ** 2 + east))
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("last_edges", [0, 200, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, last_edges):
     rng = random.Random(0)
     edges = list(pairwise(rng.sample(range(1500), 1500)))
     edges += [(2000, leaf) for leaf in range(2001, 3000)]
     edges += [tuple(rng.sample(range(4000, 4600), 2)) for _ in range(300)]
-    labels = connected_components(spark.createDataFrame([*edges, (9999, 9999)], "a long, b long"))
+    table = spark.createDataFrame([*edges, (9999, 9999)], "a long, b long")
+    labels = connected_components(table, last_edges=last_edges)
     assert groups_of(rows_of(labels)) == connect(edges)
 
 
