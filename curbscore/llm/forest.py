@@ -35,7 +35,7 @@ ship_with_tasks(__name__)
 
 # Below its region, a leaf is sorted by one byte of each of this many further signature values.
 _DEEPER_LEVELS = 7
-_LEAVES_PER_RUN = 4096
+_LEAVES_PER_RUN = 512
 _SHINGLES_PER_STEP = 1024
 
 
@@ -83,15 +83,15 @@ def _sketches(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The distinct ``shingles`` of the wanted documents."""
+    """The wanted rows, one per document, with the document's distinct ``shingles``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = _shingle_sets(chunk["text"], width)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets.to_arrow()})
+            yield chunk.drop_columns("text").append_column("shingles", sets.to_arrow())
 
-    ids = wanted.select("doc_id").distinct().hint("shuffle_hash")
-    return texts.join(ids, "doc_id").mapInArrow(cut, "doc_id long, shingles array<long>")
+    joined = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    return joined.mapInArrow(cut, f"{wanted.schema.toNullable().toDDL()}, shingles array<long>")
 
 
 def _shared_leaves(originals: DataFrame, forest: Forest, store: Store) -> DataFrame:
@@ -121,45 +121,45 @@ def _as_pairs(df: DataFrame) -> DataFrame:
     return df.where("doc_id != other").select(*ends).distinct()
 
 
-def _best_per_document(offers: DataFrame, merit: Column, keep: int) -> DataFrame:
-    merits = offers.groupBy("doc_id", "other").agg(merit.alias("merit"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("merit"), "other"))
-    return merits.withColumn("place", place).where(F.col("place") <= keep).select("doc_id", "other")
-
-
 def _candidates(leaves: DataFrame, crowded: Column, forest: Forest) -> DataFrame:
     """Pairs of neighbours in the sorted orders, at the depth that each region's density calls for.
 
-    In crowded regions a document keeps its deepest neighbours over all trees, and also tries
-    the most central member, which tends to be the text from which the others were edited.
+    From its crowded regions a document keeps the deepest neighbours over all trees. It also tries
+    their most central member, which tends to be the text from which the others were edited.
     A huge region is sorted in several runs.
     """
+    pull = F.sum("members").over(Window.partitionBy("doc_id"))
     run = F.pmod(F.xxhash64("doc_id", "region"), F.ceil(F.col("members") / _LEAVES_PER_RUN))
-    in_order = Window.partitionBy("region", run).orderBy("path", "doc_id")
-    leaf = F.struct(F.col("doc_id").alias("other"), F.col("path").alias("other_path"))
-    following = F.array(*(F.lead(leaf, n + 1).over(in_order) for n in range(forest.neighbours)))
-    near = leaves.withColumn("following", following)
-    near = near.select("*", F.inline(F.array_compact("following")))
-    near = near.select(
-        "doc_id", "other", "members", _common_depth(F.col("path"), F.col("other_path")).alias("depth")
-    )
-    deep = near.where(crowded)
-    both_ways = deep.union(deep.select("other", "doc_id", "members", "depth"))
-    deepest = _best_per_document(both_ways, F.sum(F.col("depth") + 1), forest.neighbours)
-
-    weighed = leaves.where(crowded)
-    weighed = weighed.withColumn("pull", F.sum("members").over(Window.partitionBy("doc_id")))
-    centres = weighed.groupBy("region").agg(F.max(F.struct("pull", "doc_id")).alias("centre"))
-    centres = centres.select("region", F.col("centre.doc_id").alias("other"))
-    to_centres = salted_join(leaves.where(crowded), centres, ["region"])
-    central = _best_per_document(to_centres, F.sum("members"), 1)
-    return _as_pairs(near.where(~crowded).select("doc_id", "other").union(deepest).union(central))
+    placed = leaves.withColumns({"pull": pull, "run": run})
+
+    in_run = Window.partitionBy("region", "run")
+    leaf = F.struct(F.col("doc_id").alias("other"), F.col("path").alias("other_path"), "pull")
+    steps = [step for step in range(-forest.neighbours, forest.neighbours + 1) if step]
+    around = (F.lead(leaf, step).over(in_run.orderBy("path", "doc_id")) for step in steps)
+    centre = F.when(crowded, F.max_by(leaf, F.struct("pull", "doc_id")).over(in_run))
+    offers = placed.withColumn("offers", F.array(centre, *around))
+    offers = offers.select("*", F.posexplode("offers").alias("place", "offer"))
+
+    is_centre, depth = F.col("place") == 0, _common_depth(F.col("path"), F.col("offer.other_path"))
+    offers = offers.select(
+        "doc_id",
+        "offer.other",
+        F.when(is_centre, "central").when(crowded, "deep").otherwise("sparse").alias("kind"),
+        F.when(is_centre, F.col("offer.pull")).otherwise(depth).alias("merit"),
+    ).where("other != doc_id")
+    merits = offers.repartition("doc_id").groupBy("doc_id", "kind", "other")
+    merits = merits.agg(F.max("merit").alias("merit"), F.count("*").alias("trees"))
+    best_first = F.desc("merit"), F.desc("trees"), "other"
+    by_merit = Window.partitionBy("doc_id", "kind").orderBy(*best_first)
+    ranked = merits.withColumn("rank", F.row_number().over(by_merit))
+    quota = F.when(F.col("kind") == "deep", forest.neighbours).otherwise(1)
+    return _as_pairs(ranked.where((F.col("kind") == "sparse") | (F.col("rank") <= quota)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    compared = salted_join(pairs, sets.toDF("other", "others"), ["other"], "inner")
-    compared = compared.join(sets, "doc_id")
+    others = sets.select("doc_id", "shingles").toDF("other", "others")
+    compared = salted_join(pairs, others, ["other"], "inner").join(sets, "doc_id")
     similar = jaccard.holds(F.col("shingles"), F.col("others"))
     return compared.where(similar).select("other", "doc_id")
 
@@ -203,23 +203,30 @@ def _crossing_pairs(members: DataFrame, jaccard: Jaccard, store: Store) -> DataF
 
 
 def _groups(
-    texts: DataFrame, originals: DataFrame, width: int, jaccard: Jaccard, forest: Forest, store: Store
+    texts: DataFrame,
+    originals: DataFrame,
+    width: int,
+    jaccard: Jaccard,
+    forest: Forest,
+    store: Store,
 ) -> DataFrame:
     """``(node, component)`` for the documents with distinct sets that are linked to another."""
     crowded = F.col("members") > forest.neighbours + 1
     leaves = _shared_leaves(originals, forest, store)
-    sets = store(_full_sets(texts, leaves, width))
-    links = store(_confirmed(store(_candidates(leaves, crowded, forest)), sets, jaccard))
-    groups = store(connected_components(links))
-
-    grouped = store(_with_group(leaves.where(crowded).select("doc_id", "region"), groups))
-    divided = grouped.groupBy("region").agg((F.min("group") != F.max("group")).alias("divided"))
-    members = salted_join(grouped, divided.where("divided"), ["region"], "inner")
-    members = store(sets.join(members.select("doc_id", "group").distinct(), "doc_id"))
+    if leaves.isEmpty():
+        return leaves.select("doc_id", "doc_id").toDF("node", "component")
+    wanted = leaves.groupBy("doc_id").agg(F.max(crowded).alias("crowded"))
+    sets = store(_full_sets(texts, wanted, width))
+    candidates = store(_candidates(leaves, crowded, forest))
+    groups = connected_components(store(_confirmed(candidates, sets, jaccard)))
+
+    members = store(_with_group(sets.where("crowded"), groups))
     if members.isEmpty():
         return groups
-    further = store(_confirmed(store(_crossing_pairs(members, jaccard, store)), sets, jaccard))
-    return groups if further.isEmpty() else store(connected_components(groups.union(further)))
+    crossing = store(_crossing_pairs(members, jaccard, store))
+    if crossing.isEmpty():
+        return groups
+    return connected_components(groups.union(_confirmed(crossing, sets, jaccard)))
 
 
 def near_duplicate_groups(
@@ -229,7 +236,7 @@ def near_duplicate_groups(
 
     A-Z count as a-z, and a text of fewer than ``shingle_words`` words is one shingle. Every link
     is confirmed on the full sets, however long the texts. Returns per document ``doc_id``,
-    ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept`` (it is that id).
+    ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept`` (has that id).
 
     A null text or one without words is linked with nothing. Rows that share an id count once,
     rows without an id are left out, other columns are ignored, and an empty table gives no rows.
