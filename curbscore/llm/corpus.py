@@ -74,13 +74,16 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator and return just the columns of ``docs``.
+def with_own_columns(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str
+) -> DataFrame:
+    """Apply an operator and return just the columns of ``docs``, and the operator's ``added`` ones.
 
     Extra columns go by other names meanwhile, so that no column of the operator replaces them.
     """
+    docs = docs.drop(*added)
     names = [name if name in _STANDARD else f"extra_{n}" for n, name in enumerate(docs.columns)]
-    return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+    return operator(docs.toDF(*names)).select(*names, *added).toDF(*docs.columns, *added)
 
 
 @contextmanager

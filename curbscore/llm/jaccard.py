@@ -24,13 +24,17 @@ class Jaccard:
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether this many common tokens are enough for sets of these sizes."""
-        return overlap * self._whole >= (size + other_size - overlap) * self._part
+        return overlap * (self._whole + self._part) >= (size + other_size) * self._part
+
+    def tolerates(self, differing: Column, size: Column, other_size: Column) -> Column:
+        """Whether similar sets of these sizes can have this many tokens that only one holds."""
+        allowance = (size + other_size) * (self._whole - self._part)
+        return differing * (self._whole + self._part) <= allowance
 
     def holds(self, tokens: Column, others: Column) -> Column:
         """Whether two arrays of distinct tokens are similar enough."""
         overlap = F.size(F.array_intersect(tokens, others))
-        total = F.size(tokens) + F.size(others)
-        return overlap * (self._whole + self._part) >= total * self._part
+        return self.reached(overlap, F.size(tokens), F.size(others))
 
     def prefix_length(self, size: Column) -> Column:
         """How many leading tokens of a set are sure to include one of any similar set's prefix."""

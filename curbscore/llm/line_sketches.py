@@ -4,30 +4,22 @@ A *token* is a word's hash below its level of commonness, so that sorting puts r
 The level is the logarithm of how often the words of its hash slot occur. Any global order keeps
 the join exact, so words may share a slot, and that bounds the table of levels.
 
-A line's sketch is the ``digest`` and ``size`` of its set of tokens, its ``prefix``, and 64 parities
-of its tokens in ``bits``. Long lines have 64 more, of their odd tokens, in ``odd_bits``.
+A line's sketch is the ``size`` of its set of tokens, its ``prefix``, and 64 parities of its tokens
+in ``bits``. Long lines have 64 more, of their odd tokens, in ``odd_bits``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbscore.execution import ship_with_tasks
 from curbscore.llm.corpus import Store
 from curbscore.llm.jaccard import Jaccard
-from curbscore.llm.words import Lists, Words, chunks, mix, offsets_of, ranges
 from curbscore.operators.shares import overall
 
-ship_with_tasks(__name__)
-
 LINE = ["doc_id", "line_no"]
 HASH_BITS = 55
 LEVELS_PER_DOUBLING = 2
@@ -35,9 +27,6 @@ LEVELS_PER_DOUBLING = 2
 WORDS_PER_WITNESS = 64
 _SLOTS_PER_BLOCK = 4096
 _OTHER_SPACES = "\t\x0b\x0c\r"
-_SKETCH = (
-    "doc_id long, line_no int, digest long, size int, bits long, odd_bits long, prefix array<long>"
-)
 
 
 def lines_of(text: Column) -> Column:
@@ -45,33 +34,39 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def plain(text: Column) -> Column:
-    """In lower case, with a space for each white space character within a line."""
+def plain_lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that has words: trimmed, in lower case, and with spaces for all white space."""
+    text = F.col("text")
     is_odd = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
-    spaced = F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")
-    return F.lower(F.when(is_odd, spaced).otherwise(text))
+    spaced = F.when(is_odd, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
+    numbered = F.posexplode_outer(lines_of(F.lower(spaced))).alias("line_no", "line")
+    return texts.select("doc_id", numbered).withColumn("line", F.trim("line")).where("line != ''")
 
 
-def words_of(plain_line: Column) -> Column:
-    """The words of a line that has some. A split at one character needs no regular expression."""
-    line = F.trim(plain_line)
+def words_of(line: Column) -> Column:
+    """The words of a plain line. A split at one character needs no regular expression."""
     return F.when(line.contains("  "), F.split(line, " +")).otherwise(F.split(line, " "))
 
 
+def extra_witnesses(size: Column) -> Column:
+    """How many prefix words beyond the first a line of this size shares with any similar one."""
+    return F.floor(size / WORDS_PER_WITNESS).cast("int")
+
+
 def _slot(word: Column, slot_bits: int) -> Column:
     return F.shiftrightunsigned(F.hash(word), 32 - slot_bits)
 
 
-def _commonness(texts: DataFrame, slot_bits: int) -> DataFrame:
+def _commonness(lines: DataFrame, slot_bits: int) -> DataFrame:
     """One row with the ``levels`` of all slots."""
-    lines = texts.select(F.explode_outer(lines_of(F.lower("text"))).alias("line"))
     words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
-    seen = words.select(_slot(F.col("word"), slot_bits))
-    counts = texts.sparkSession.range(1 << slot_bits).union(seen).groupBy("id").count()
-    level = (F.log2("count") * LEVELS_PER_DOUBLING).cast("tinyint").alias("levels")
+    seen = words.groupBy(_slot(F.col("word"), slot_bits).cast("long").alias("id")).count()
+    counts = lines.sparkSession.range(1 << slot_bits).join(seen.hint("shuffle_hash"), "id", "left")
+    level = F.log2(F.coalesce("count", F.lit(1))) * LEVELS_PER_DOUBLING
+    slots = counts.select("id", level.cast("tinyint").alias("levels"))
     in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
-    blocks = counts.select("id", level).groupBy(F.floor(F.col("id") / _SLOTS_PER_BLOCK))
-    return blocks.agg(in_order).toDF("id", "levels").agg(F.flatten(in_order).alias("levels"))
+    blocks = slots.groupBy(F.floor(F.col("id") / _SLOTS_PER_BLOCK)).agg(in_order)
+    return blocks.toDF("id", "levels").agg(F.flatten(in_order).alias("levels"))
 
 
 def _bitmap(tokens: Column, odd_only: bool) -> Column:
@@ -84,91 +79,22 @@ def _bitmap(tokens: Column, odd_only: bool) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def native_sketches(texts: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
-    """The sketch of each line with words, by Spark's built-in functions alone."""
-    levels = overall(store(_commonness(texts, slot_bits)), F.first("levels"))
+def sketch_lines(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
+    """The sketch of each plain line."""
+    levels = overall(store(_commonness(lines, slot_bits)), F.first("levels"))
 
     def token(word: Column) -> Column:
         level = F.coalesce(F.col("levels")[_slot(word, slot_bits)].cast("long"), F.lit(0))
         identity = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
         return F.shiftleft(level, HASH_BITS).bitwiseOR(identity)
 
-    numbered = F.posexplode_outer(lines_of(plain(F.col("text")))).alias("line_no", "line")
-    lines = texts.select("doc_id", numbered).where(F.trim("line") != "")
-    lines = lines.withColumn("levels", levels)
     ordered = F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), token)))
+    sets = lines.withColumn("levels", levels).select(*LINE, ordered.alias("tokens"))
     tokens, size = F.col("tokens"), F.size("tokens")
-    return lines.select(*LINE, ordered.alias("tokens")).select(
+    return sets.select(
         *LINE,
-        F.xxhash64(tokens).alias("digest"),
         size.alias("size"),
         _bitmap(tokens, odd_only=False).alias("bits"),
         F.when(size >= WORDS_PER_WITNESS, _bitmap(tokens, odd_only=True)).alias("odd_bits"),
         F.slice(tokens, 1, jaccard.prefix_length(size) + extra_witnesses(size)).alias("prefix"),
     )
-
-
-def extra_witnesses(size: Column) -> Column:
-    """How many prefix words beyond the first a line of this size shares with any similar one."""
-    return F.floor(size / WORDS_PER_WITNESS).cast("int")
-
-
-def _counted_levels(texts: DataFrame, slot_bits: int) -> np.ndarray:
-    """The level of every slot. Each task counts its own words, and blocks of slots are added up."""
-    width = min(_SLOTS_PER_BLOCK, 1 << slot_bits)
-    shape, schema = ((1 << slot_bits) // width, width), "block long, counts binary"
-
-    def as_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if len(blocks := np.flatnonzero(counts.any(axis=1))):
-            yield pa.record_batch({"block": blocks, "counts": list(map(bytes, counts[blocks]))})
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << slot_bits, np.int64)
-        for chunk in chunks(batches):
-            slots = Words(chunk["text"]).hashes().values >> 64 - slot_bits
-            np.add.at(counts, slots.view(np.int64), 1)
-        return as_blocks(counts.reshape(shape))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(shape, np.int64)
-        for batch in batches:
-            for block, counts in zip(*batch.columns):
-                totals[block.as_py()] += np.frombuffer(counts.as_py(), np.int64)
-        return totals
-
-    by_block = texts.select("text").mapInArrow(count, schema).repartition("block")
-    totals = by_block.mapInArrow(lambda batches: as_blocks(add_up(batches)), schema).toArrow()
-    return (np.log2(add_up(totals.to_batches()).ravel() + 1) * LEVELS_PER_DOUBLING).astype(np.uint8)
-
-
-def arrow_sketches(texts: DataFrame, slot_bits: int, jaccard: Jaccard) -> DataFrame:
-    """The sketch of each line with words, by NumPy, which takes less time per word."""
-    levels = texts.sparkSession.sparkContext.broadcast(_counted_levels(texts, slot_bits))
-    part, whole = jaccard.ratio.as_integer_ratio()
-
-    def sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        lines = pc.split_pattern(chunk["text"].fill_null(""), "\n")
-        words = Words(lines.flatten()).hashes(fold_case=False)
-        worded = np.flatnonzero(words.lengths)
-        level = levels.value[words.values >> 64 - slot_bits].astype(np.uint64)
-        unordered = level << HASH_BITS | words.values & (1 << HASH_BITS) - 1
-        sets, _ = Lists(unordered, offsets_of(words.lengths[worded])).tally()
-
-        tokens, starts, sizes = sets.values, sets.offsets[:-1], sets.lengths
-        bits = np.uint64(1) << (tokens >> 1 & 63)
-        every, odd = (np.bitwise_xor.reduceat(b, starts) for b in (bits, bits * (tokens & 1)))
-        posted = np.minimum(sizes, sizes * (whole - part) // whole + 1 + sizes // WORDS_PER_WITNESS)
-        rows = lines.value_parent_indices().to_numpy()[worded]
-        columns = {
-            "doc_id": chunk["doc_id"].take(rows),
-            "line_no": (worded - lines.offsets.to_numpy()[rows]).astype(np.int32),
-            "digest": sets.sums(mix(tokens)).view(np.int64),
-            "size": sizes.astype(np.int32),
-            "bits": every.view(np.int64),
-            "odd_bits": pa.array(odd.view(np.int64), mask=sizes < WORDS_PER_WITNESS),
-            "prefix": Lists(tokens[ranges(starts, posted)], offsets_of(posted)).to_arrow(),
-        }
-        return pa.record_batch(columns)
-
-    lowered = texts.withColumn("text", F.lower("text"))
-    return lowered.mapInArrow(lambda batches: map(sketch, chunks(batches)), _SKETCH)

@@ -1,8 +1,9 @@
 """Removal of lines that repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words in lower case. Words are ordered from rare to common, and only the
-prefix of each line is posted. Postings meet on their word and must pass the length, positional
-and bitmap filters; the lines that remain are compared word for word.
+A line is the set of its words in lower case. Of equal lines only the first enters the join. Words
+are ordered from rare to common, and only the prefix of each line is posted. Postings meet on their
+word and must pass the length, positional and bitmap filters; the lines that remain are compared
+word for word.
 
 A line goes as soon as one earlier match is known, so a large family of similar lines costs about
 one comparison per line, not one per pair.
@@ -10,18 +11,18 @@ one comparison per line, not one per pair.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.execution import materialize, with_column_once
 from curbscore.llm.corpus import (
+    WORD,
     Store,
     attach,
     identified_texts,
     one_row_per_id,
     spread_small,
+    with_own_columns,
     workspace,
 )
 from curbscore.llm.jaccard import Jaccard
@@ -30,11 +31,10 @@ from curbscore.llm.line_sketches import (
     LEVELS_PER_DOUBLING,
     LINE,
     WORDS_PER_WITNESS,
-    arrow_sketches,
     extra_witnesses,
     lines_of,
-    native_sketches,
-    plain,
+    plain_lines,
+    sketch_lines,
     words_of,
 )
 from curbscore.operators.joins import salted_join
@@ -58,11 +58,12 @@ def _may_match(jaccard: Jaccard, own: str = "", other: str = "earlier_") -> Colu
     """
     size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
     every, odd = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in _BITMAPS)
-    by_halves = F.bit_count(odd) + F.bit_count(odd.bitwiseXOR(every))
-    differing = F.coalesce(by_halves, F.bit_count(every))
-    by_position = jaccard.reached(F.least(f"{own}reach", f"{other}reach"), size, other_size)
-    by_bitmap = jaccard.reached(F.shiftright(size + other_size - differing, 1), size, other_size)
-    return by_position & by_bitmap
+    by_halves = F.coalesce(F.bit_count(odd) + F.bit_count(odd.bitwiseXOR(every)), F.lit(0))
+    return (
+        jaccard.tolerates(F.bit_count(every), size, other_size)
+        & jaccard.reached(F.least(f"{own}reach", f"{other}reach"), size, other_size)
+        & jaccard.tolerates(by_halves, size, other_size)
+    )
 
 
 def _is_later() -> Column:
@@ -70,56 +71,68 @@ def _is_later() -> Column:
     return (doc_id > earlier) | (doc_id == earlier) & (F.col("line_no") > F.col("earlier_line_no"))
 
 
-def _promising_postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The postings that pass the filters against some other line, and those of crowded words."""
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """Each distinct plain line, at the place where it first occurs."""
+    # The hash spares the sort most comparisons of texts.
+    equal = plain_lines(texts).groupBy(F.xxhash64("line"), "line")
+    return equal.agg(F.min(F.struct(*LINE)).alias("first")).select("first.*", "line")
+
+
+def _is_crowded(side: str = "") -> Column:
+    return F.shiftright(f"{side}token", HASH_BITS) >= _CROWDED_LEVEL
+
+
+def _posting_list(side: str = "") -> Column:
+    """Where a posting meets others: under its token, or on its own if that is crowded."""
+    alone = F.xxhash64(*(side + name for name in ("token", *LINE)))
+    return F.when(_is_crowded(side), alone).otherwise(F.col(f"{side}token"))
+
+
+def _promising_postings(sketches: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The postings that pass the filters against some other line, and those of crowded words.
+
+    The shorter line of a pair must hold the word among its ``leading`` ones, about half of its
+    prefix. So the postings of longer lines are found against these alone, and then their partners.
+    """
     size = F.col("size")
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    postings = sketches.select("*", F.posexplode_outer("prefix").alias("position", "token"))
     reach = F.least(size, size - F.col("position") + extra_witnesses(size)).alias("reach")
-    postings = postings.select("token", *LINE, size, reach, *_BITMAPS)
-    crowded = F.shiftright("token", HASH_BITS) >= _CROWDED_LEVEL
-    rare = postings.where(~crowded)
-    meets = (
-        F.expr("own.token = other.token")
-        & _may_match(jaccard, "own.", "other.")
-        & F.expr("own.doc_id != other.doc_id OR own.line_no != other.line_no")
-    )
-    # Both sides are the very same plan, so they share one shuffle.
-    promising = rare.alias("own").join(rare.alias("other"), meets, "left_semi")
-    return promising.union(postings.where(crowded))
+    # All sides of both joins read this one shuffle.
+    postings = postings.select("token", *LINE, size, reach, *_BITMAPS).repartition(_posting_list())
+    is_leading = _is_crowded() | jaccard.reached(F.col("reach"), size, size)
+    postings = with_column_once(postings, "leading", is_leading)
 
+    def meeting(others: DataFrame, condition: Column) -> DataFrame:
+        together = _posting_list("own.") == _posting_list("other.")
+        return postings.alias("own").join(others.alias("other"), together & condition, "left_semi")
 
-def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct ``words`` of the given lines."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
-    found = with_column_once(
-        texts.join(wanted.hint("shuffle_hash"), "doc_id"), "lines", lines_of(F.col("text"))
-    )
-    words = F.array_distinct(words_of(plain(F.col("lines")[F.col("line_no")])))
-    return found.withColumn("line_no", F.explode("numbers")).select(*LINE, words.alias("words"))
+    passes = _may_match(jaccard, "own.", "other.") & F.expr("own.leading OR other.leading")
+    itself = F.expr("own.doc_id = other.doc_id AND own.line_no = other.line_no")
+    leading = postings.where("leading").hint("merge")
+    longer = meeting(leading, passes & ~itself | _is_crowded("own."))
+    return meeting(longer.hint("shuffle_hash"), passes | itself).drop("leading")
 
 
-def _verified(
-    meetings: DataFrame, word_sets: DataFrame, jaccard: Jaccard, store: Store
-) -> DataFrame:
+def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """The lines that truly match an earlier line with which they share enough prefix words."""
-    needed = extra_witnesses(F.least("size", "earlier_size")).alias("extra")
-    passed = meetings.where(_is_later() & _may_match(jaccard))
-    pairs = passed.groupBy(*LINE, *_EARLIER_LINE, needed).count().where("count > extra")
-    pairs = store(pairs.select(*LINE, *_EARLIER_LINE))
-    with_earlier = salted_join(pairs, _as_earlier(word_sets), _EARLIER_LINE, "inner")
-    compared = with_earlier.join(word_sets, LINE)
-    matches = compared.where(jaccard.holds(F.col("words"), F.col("earlier_words")))
-    return store(matches.select(*LINE).distinct())
+    sizes = F.col("size"), F.col("earlier_size")
+    passed = meetings.where(_may_match(jaccard) & _is_later())
+    pairs = passed.groupBy(*LINE, *_EARLIER_LINE, *sizes).count()
+    pairs = store(pairs.where(F.col("count") > extra_witnesses(F.least(*sizes))).drop("count"))
+    compared = salted_join(pairs, _as_earlier(lines), _EARLIER_LINE, "inner").join(lines, LINE)
+    common = F.array_intersect(words_of(F.col("line")), words_of(F.col("earlier_line")))
+    return store(compared.where(jaccard.reached(F.size(common), *sizes)).select(*LINE).distinct())
 
 
-def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """Of lines with distinct sets, those that match an earlier one.
+def _near_repeats(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
+    """Of distinct lines, those that match an earlier one.
 
     Where a prefix word has many postings, a line tries the earliest, then ever more of them. Only
     the lines that this does not settle meet all earlier postings.
     """
-    postings = store(_promising_postings(sets, jaccard))
-    word_sets = store(_word_sets(texts, postings))
+    postings = store(_promising_postings(sketch_lines(lines, slot_bits, jaccard, store), jaccard))
+    posted = postings.select(*LINE).distinct().hint("shuffle_hash")
+    suspects = store(lines.join(posted, LINE, "left_semi"))
     long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
     counted = store(salted_join(postings, long_lists, ["token"], "inner"))
     (longest_list,) = counted.agg(F.max("count")).first()
@@ -130,44 +143,48 @@ def _near_repeats(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, store: St
         heads = listed.withColumn("place", place).where(F.col("place") <= tries)
         unsettled = store(listed.join(settled, LINE, "left_anti")) if tries > 1 else listed
         meetings = salted_join(unsettled, _as_earlier(heads, "token"), ["token"], "inner")
-        settled = settled.union(_verified(meetings, word_sets, jaccard, store))
+        settled = settled.union(_verified(meetings, suspects, jaccard, store))
     unsettled = postings.join(settled, LINE, "left_anti")
     meetings = salted_join(_as_earlier(postings, "token"), unsettled, ["token"], "inner")
-    return settled.union(_verified(meetings, word_sets, jaccard, store))
+    return settled.union(_verified(meetings, suspects, jaccard, store))
 
 
-def repeated_lines(
-    texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
-) -> DataFrame:
-    """``(doc_id, removed_lines)``: the numbers, from 0, of the lines that match an earlier line.
+def original_lines(texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20) -> DataFrame:
+    """``(doc_id, original_lines)``: the numbers, from 0, of lines that match no earlier line.
 
-    ``texts`` has unique ids. Documents without such a line have no row. Every task gets a table of
-    word frequencies of ``2 ** slot_bits`` bytes, whose size changes only the cost. So does
-    ``native``: with it no Python runs on the executors, and without it words cost less.
+    ``texts`` has unique ids. Lines without words are not listed, and documents with nothing to
+    list have no row. Every task gets a table of word frequencies of ``2 ** slot_bits`` bytes,
+    whose size changes only the cost.
     """
     jaccard = Jaccard(threshold)
     if threshold * WORDS_PER_WITNESS < 2:
         raise ValueError(f"the threshold for lines is at least {2 / WORDS_PER_WITNESS}")
-    same_set = ["digest", "size", "bits"]
     with workspace(texts.sparkSession) as store:
-        with workspace(texts.sparkSession) as store_briefly:
-            sketch = partial(native_sketches, store=store) if native else arrow_sketches
-            sketches = store_briefly(sketch(spread_small(texts), slot_bits, jaccard))
-            sets = sketches.groupBy(*same_set).agg(
-                F.min(F.struct(*LINE, "odd_bits", "prefix")).alias("first"),
-                F.count("*").alias("copies"),
-            )
-            sets = store(sets.select(*same_set, "first.*", "copies"))
-            originals = _as_earlier(sets.where("copies > 1").select(*same_set, *LINE), *same_set)
-            copies = salted_join(sketches.select(*same_set, *LINE), originals, same_set, "inner")
-            copies = store(copies.where(_is_later()).select(*LINE))
-        repeats = copies.union(_near_repeats(texts, sets, jaccard, store))
-        numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-        return materialize(repeats.groupBy("doc_id").agg(numbers))
+        lines = store(_first_copies(spread_small(texts)))
+        repeats = _near_repeats(lines, slot_bits, jaccard, store).toDF("doc_id", "repeat")
+        both = lines.select(*LINE).unionByName(repeats, allowMissingColumns=True)
+        numbers = F.array_except(F.collect_list("line_no"), F.collect_list("repeat"))
+        # A document's lines lie scattered, so collecting them before the shuffle would not pay.
+        by_document = both.repartition("doc_id").groupBy("doc_id")
+        return materialize(by_document.agg(F.sort_array(numbers).alias("original_lines")))
+
+
+def _shortened(docs: DataFrame) -> DataFrame:
+    """Take out the lines that have words and are not among a document's ``original_lines``."""
+    text, lines, removed = F.col("text").cast("string"), F.col("lines"), F.col("removed_lines")
+    judged = F.coalesce(F.when(F.col("doc_id").isNotNull(), text), F.lit(""))
+    docs = with_column_once(docs, "lines", lines_of(judged))
+
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    unlisted = F.array_except(numbers, F.coalesce("original_lines", F.array()))
+    repeats = F.filter(unlisted, lambda number: lines[number].rlike(WORD))
+    staying = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+    shortened = F.when(F.size(removed) > 0, F.array_join(staying, "\n")).otherwise(text)
+    return with_column_once(docs, "removed_lines", repeats).withColumn("text", shortened)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
+    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20
 ) -> DataFrame:
     """Remove every line that has a Jaccard similarity of ``threshold`` to an earlier line.
 
@@ -180,17 +197,5 @@ def remove_repeated_lines(
     count once, rows without an id pass unchanged, and an empty table stays empty.
     """
     docs = one_row_per_id(docs)
-    marked = attach(docs, repeated_lines(identified_texts(docs), threshold, slot_bits, native))
-    text, removed = F.col("text"), F.col("removed_lines")
-
-    def without_removed(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    shortened = F.transform(F.array(lines_of(text)), without_removed)[0]
-    return marked.withColumns(
-        {
-            "text": F.when(removed.isNull(), text).otherwise(shortened),
-            "removed_lines": F.coalesce(removed, F.array()),
-        }
-    )
+    originals = original_lines(identified_texts(docs), threshold, slot_bits)
+    return with_own_columns(docs, lambda rows: _shortened(attach(rows, originals)), "removed_lines")

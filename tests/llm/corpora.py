@@ -20,7 +20,7 @@ VOCABULARY = [
 ]
 _FREQUENCIES = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 # Names that operators use for their own columns.
-CLASHING = ("size", "count", "words", "rank", "score", "toxic", "copy", "removed_lines", "a.b")
+CLASHING = "size count words rank score toxic copy lines original_lines removed_lines a.b".split()
 
 
 def prose(rng: random.Random, length: int) -> list[str]:

@@ -25,8 +25,10 @@ def by_all_pairs(texts):
         yield doc_id, kept if removed else text, removed, "size"
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_every_line_with_an_earlier_match_goes_and_no_other(spark, native):
+@pytest.mark.parametrize("crowded_words", [False, True])
+def test_every_line_with_an_earlier_match_goes_and_no_other(spark, monkeypatch, crowded_words):
+    if crowded_words:
+        monkeypatch.setattr("curbscore.llm.lines._CROWDED_LEVEL", 10)
     rng = random.Random(0)
     lines = [prose(rng, rng.choice([1, 2, 5, 9, 30, 120, 500])) for _ in range(400)]
     lines += [edited(rng, line, round(len(line) * rng.uniform(0, 0.2))) for line in lines]
@@ -40,7 +42,7 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark, native):
     spelt = [rng.choice([" ", "  ", "\t"]).join(line) + rng.choice(["", "\r"]) for line in lines]
     docs, by_id = with_odd_rows(spark, ("\n".join(spelt[at::300]) for at in range(300)))
 
-    result = remove_repeated_lines(docs, slot_bits=13, native=native)
+    result = remove_repeated_lines(docs, slot_bits=13)
     without_id = [(None, text, [], "size") for text in ("One", "One", None)]
     assert sorted(result.columns) == sorted(docs.columns)
     assert_rows(
@@ -51,14 +53,16 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark, native):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " \n")]])
 def test_a_table_without_words_is_unchanged(spark, rows):
-    result = remove_repeated_lines(documents(spark, rows), native=False)
+    result = remove_repeated_lines(documents(spark, rows))
     assert_rows(result.select("doc_id", "text"), rows)
 
 
-def test_postings_are_shuffled_once_for_both_sides_of_their_join(spark, capsys):
-    columns = "id doc_id, id line_no, int(id) size, id bits, id odd_bits, array(id, -id) prefix"
-    sets = spark.sql(f"SELECT {columns} FROM range(9)").hint("merge")
+def test_postings_are_shuffled_once_for_all_sides_of_their_joins(spark, capsys):
+    columns = "id doc_id, id line_no, int(id) size, id bits, id odd_bits, array(1L, id) prefix"
+    sets = spark.sql(f"SELECT {columns} FROM range(50, 59)")
     postings = _promising_postings(sets, Jaccard(0.8))
     postings.collect()
     postings.explain()
-    assert "ReusedExchange" in capsys.readouterr().out
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("- Exchange") == 1
+    assert final_plan.count("- ReusedExchange") == 2
