@@ -10,16 +10,24 @@ in ``bits``. Long lines have 64 more, of their odd tokens, in ``odd_bits``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbscore.execution import ship_with_tasks
 from curbscore.llm.corpus import Store
 from curbscore.llm.jaccard import Jaccard
+from curbscore.llm.words import Lists, Words, chunks, mix, offsets_of, ranges
 from curbscore.operators.shares import overall
 
+ship_with_tasks(__name__)
+
 LINE = ["doc_id", "line_no"]
 HASH_BITS = 55
 LEVELS_PER_DOUBLING = 2
@@ -27,6 +35,7 @@ LEVELS_PER_DOUBLING = 2
 WORDS_PER_WITNESS = 64
 _SLOTS_PER_BLOCK = 4096
 _OTHER_SPACES = "\t\x0b\x0c\r"
+_SKETCH = "doc_id long, line_no int, size int, bits long, odd_bits long, prefix array<long>"
 
 
 def lines_of(text: Column) -> Column:
@@ -79,8 +88,8 @@ def _bitmap(tokens: Column, odd_only: bool) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def sketch_lines(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
-    """The sketch of each plain line."""
+def native_sketches(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
+    """The sketch of each plain line, by Spark's built-in functions alone."""
     levels = overall(store(_commonness(lines, slot_bits)), F.first("levels"))
 
     def token(word: Column) -> Column:
@@ -98,3 +107,60 @@ def sketch_lines(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Stor
         F.when(size >= WORDS_PER_WITNESS, _bitmap(tokens, odd_only=True)).alias("odd_bits"),
         F.slice(tokens, 1, jaccard.prefix_length(size) + extra_witnesses(size)).alias("prefix"),
     )
+
+
+def _counted_levels(texts: DataFrame, slot_bits: int) -> np.ndarray:
+    """The level of every slot. Each task counts its own words, and blocks of slots are added up."""
+    width = min(_SLOTS_PER_BLOCK, 1 << slot_bits)
+    shape, schema = ((1 << slot_bits) // width, width), "block long, counts binary"
+
+    def as_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if len(blocks := np.flatnonzero(counts.any(axis=1))):
+            yield pa.record_batch({"block": blocks, "counts": list(map(bytes, counts[blocks]))})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << slot_bits, np.int64)
+        for chunk in chunks(batches):
+            slots = Words(chunk["text"]).hashes().values >> 64 - slot_bits
+            np.add.at(counts, slots.view(np.int64), 1)
+        return as_blocks(counts.reshape(shape))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(shape, np.int64)
+        for batch in batches:
+            for block, counts in zip(*batch.columns):
+                totals[block.as_py()] += np.frombuffer(counts.as_py(), np.int64)
+        return totals
+
+    by_block = texts.select("text").mapInArrow(count, schema).repartition("block")
+    totals = by_block.mapInArrow(lambda batches: as_blocks(add_up(batches)), schema).toArrow()
+    return (np.log2(add_up(totals.to_batches()).ravel() + 1) * LEVELS_PER_DOUBLING).astype(np.uint8)
+
+
+def arrow_sketches(lines: DataFrame, slot_bits: int, jaccard: Jaccard) -> DataFrame:
+    """The sketch of each plain line, by NumPy, which takes less time per word."""
+    texts = lines.withColumnRenamed("line", "text")
+    levels = texts.sparkSession.sparkContext.broadcast(_counted_levels(texts, slot_bits))
+    part, whole = jaccard.ratio.as_integer_ratio()
+
+    def sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words(chunk["text"]).hashes(fold_case=False)
+        level = levels.value[words.values >> 64 - slot_bits].astype(np.uint64)
+        unordered = level << HASH_BITS | words.values & (1 << HASH_BITS) - 1
+        sets, _ = Lists(unordered, words.offsets).tally()
+
+        tokens, starts, sizes = sets.values, sets.offsets[:-1], sets.lengths
+        bits = np.uint64(1) << (tokens >> 1 & 63)
+        every, odd = (np.bitwise_xor.reduceat(b, starts) for b in (bits, bits * (tokens & 1)))
+        posted = np.minimum(sizes, sizes * (whole - part) // whole + 1 + sizes // WORDS_PER_WITNESS)
+        columns = {
+            "doc_id": chunk["doc_id"],
+            "line_no": chunk["line_no"],
+            "size": sizes.astype(np.int32),
+            "bits": every.view(np.int64),
+            "odd_bits": pa.array(odd.view(np.int64), mask=sizes < WORDS_PER_WITNESS),
+            "prefix": Lists(tokens[ranges(starts, posted)], offsets_of(posted)).to_arrow(),
+        }
+        return pa.record_batch(columns)
+
+    return texts.mapInArrow(lambda batches: map(sketch, chunks(batches)), _SKETCH)

@@ -11,6 +11,8 @@ one comparison per line, not one per pair.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,11 @@ from curbscore.llm.line_sketches import (
     LEVELS_PER_DOUBLING,
     LINE,
     WORDS_PER_WITNESS,
+    arrow_sketches,
     extra_witnesses,
     lines_of,
+    native_sketches,
     plain_lines,
-    sketch_lines,
     words_of,
 )
 from curbscore.operators.joins import salted_join
@@ -124,13 +127,15 @@ def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Jaccard, store: St
     return store(compared.where(jaccard.reached(F.size(common), *sizes)).select(*LINE).distinct())
 
 
-def _near_repeats(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Store) -> DataFrame:
+def _near_repeats(
+    lines: DataFrame, sketches: DataFrame, jaccard: Jaccard, store: Store
+) -> DataFrame:
     """Of distinct lines, those that match an earlier one.
 
     Where a prefix word has many postings, a line tries the earliest, then ever more of them. Only
     the lines that this does not settle meet all earlier postings.
     """
-    postings = store(_promising_postings(sketch_lines(lines, slot_bits, jaccard, store), jaccard))
+    postings = store(_promising_postings(sketches, jaccard))
     posted = postings.select(*LINE).distinct().hint("shuffle_hash")
     suspects = store(lines.join(posted, LINE, "left_semi"))
     long_lists = postings.groupBy("token").count().where(F.col("count") >= _POSTINGS_PER_TRY)
@@ -149,19 +154,24 @@ def _near_repeats(lines: DataFrame, slot_bits: int, jaccard: Jaccard, store: Sto
     return settled.union(_verified(meetings, suspects, jaccard, store))
 
 
-def original_lines(texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20) -> DataFrame:
+def original_lines(
+    texts: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
+) -> DataFrame:
     """``(doc_id, original_lines)``: the numbers, from 0, of lines that match no earlier line.
 
     ``texts`` has unique ids. Lines without words are not listed, and documents with nothing to
     list have no row. Every task gets a table of word frequencies of ``2 ** slot_bits`` bytes,
-    whose size changes only the cost.
+    whose size changes only the cost. So does ``native``: with it no Python runs on the executors,
+    and without it words cost less.
     """
     jaccard = Jaccard(threshold)
     if threshold * WORDS_PER_WITNESS < 2:
         raise ValueError(f"the threshold for lines is at least {2 / WORDS_PER_WITNESS}")
     with workspace(texts.sparkSession) as store:
         lines = store(_first_copies(spread_small(texts)))
-        repeats = _near_repeats(lines, slot_bits, jaccard, store).toDF("doc_id", "repeat")
+        sketch = partial(native_sketches, store=store) if native else arrow_sketches
+        sketches = sketch(lines, slot_bits, jaccard)
+        repeats = _near_repeats(lines, sketches, jaccard, store).toDF("doc_id", "repeat")
         both = lines.select(*LINE).unionByName(repeats, allowMissingColumns=True)
         numbers = F.array_except(F.collect_list("line_no"), F.collect_list("repeat"))
         # A document's lines lie scattered, so collecting them before the shuffle would not pay.
@@ -184,7 +194,7 @@ def _shortened(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20
+    docs: DataFrame, threshold: float = 0.8, slot_bits: int = 20, native: bool = True
 ) -> DataFrame:
     """Remove every line that has a Jaccard similarity of ``threshold`` to an earlier line.
 
@@ -197,5 +207,5 @@ def remove_repeated_lines(
     count once, rows without an id pass unchanged, and an empty table stays empty.
     """
     docs = one_row_per_id(docs)
-    originals = original_lines(identified_texts(docs), threshold, slot_bits)
+    originals = original_lines(identified_texts(docs), threshold, slot_bits, native)
     return with_own_columns(docs, lambda rows: _shortened(attach(rows, originals)), "removed_lines")

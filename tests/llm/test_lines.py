@@ -7,6 +7,7 @@ import pytest
 
 from curbscore.llm.corpus import WORD
 from curbscore.llm.jaccard import Jaccard
+from curbscore.llm.line_sketches import arrow_sketches
 from curbscore.llm.lines import _promising_postings, remove_repeated_lines
 from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows
 from tests.support import assert_rows
@@ -25,9 +26,9 @@ def by_all_pairs(texts):
         yield doc_id, kept if removed else text, removed, "size"
 
 
-@pytest.mark.parametrize("crowded_words", [False, True])
-def test_every_line_with_an_earlier_match_goes_and_no_other(spark, monkeypatch, crowded_words):
-    if crowded_words:
+@pytest.mark.parametrize("native, crowded", [(True, False), (False, False), (True, True)])
+def test_every_line_with_an_earlier_match_goes_and_no_other(spark, monkeypatch, native, crowded):
+    if crowded:
         monkeypatch.setattr("curbscore.llm.lines._CROWDED_LEVEL", 10)
     rng = random.Random(0)
     lines = [prose(rng, rng.choice([1, 2, 5, 9, 30, 120, 500])) for _ in range(400)]
@@ -42,7 +43,7 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark, monkeypatch,
     spelt = [rng.choice([" ", "  ", "\t"]).join(line) + rng.choice(["", "\r"]) for line in lines]
     docs, by_id = with_odd_rows(spark, ("\n".join(spelt[at::300]) for at in range(300)))
 
-    result = remove_repeated_lines(docs, slot_bits=13)
+    result = remove_repeated_lines(docs, slot_bits=13, native=native)
     without_id = [(None, text, [], "size") for text in ("One", "One", None)]
     assert sorted(result.columns) == sorted(docs.columns)
     assert_rows(
@@ -52,15 +53,15 @@ def test_every_line_with_an_earlier_match_goes_and_no_other(spark, monkeypatch,
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " \n")]])
-def test_a_table_without_words_is_unchanged(spark, rows):
-    result = remove_repeated_lines(documents(spark, rows))
+@pytest.mark.parametrize("native", [True, False])
+def test_a_table_without_words_is_unchanged(spark, rows, native):
+    result = remove_repeated_lines(documents(spark, rows), native=native)
     assert_rows(result.select("doc_id", "text"), rows)
 
 
 def test_postings_are_shuffled_once_for_all_sides_of_their_joins(spark, capsys):
-    columns = "id doc_id, id line_no, int(id) size, id bits, id odd_bits, array(1L, id) prefix"
-    sets = spark.sql(f"SELECT {columns} FROM range(50, 59)")
-    postings = _promising_postings(sets, Jaccard(0.8))
+    lines = spark.sql("SELECT id doc_id, 0 line_no, 'a b c d e f g h i ' || id line FROM range(9)")
+    postings = _promising_postings(arrow_sketches(lines, 13, Jaccard(0.8)), Jaccard(0.8))
     postings.collect()
     postings.explain()
     final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
