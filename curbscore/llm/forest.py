@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from curbscore.llm.corpus import (
     workspace,
 )
 from curbscore.llm.jaccard import Jaccard
-from curbscore.llm.words import Lists, Words, chunks, mix, shingles
+from curbscore.llm.words import Lists, Words, chunks, mix, offsets_of, ranges, shingles
 from curbscore.operators.components import connected_components
 from curbscore.operators.joins import salted_join
 
@@ -37,6 +38,7 @@ ship_with_tasks(__name__)
 _DEEPER_LEVELS = 7
 _LEAVES_PER_RUN = 512
 _SHINGLES_PER_STEP = 1024
+_SHINGLES_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -169,36 +171,75 @@ def _with_group(df: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _crossing_pairs(members: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """Every pair of documents from different groups that prefix filtering cannot rule out.
+def _prefix_postings(members: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+    """The shingles under which a document may meet a similar one of another group.
 
     Shingles are ordered by how many of these documents hold them. A document's own edits so come
     first, and one that was edited too much never posts the shingles that all of its family share.
-    Under each shingle, the members of the largest group are not paired with each other.
+    ``reach`` is the most that a document can share with another group from that shingle on.
+
+    Documents are dealt into blocks of even size. A block looks each shingle up once, however many
+    of its documents hold it, and orders its own sets.
     """
-    size, reach = F.col("size"), F.col("reach")
-    held = members.select(
-        "doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    part, whole = jaccard.ratio.as_integer_ratio()
+    (total,) = members.agg(F.sum(F.size("shingles"))).first()
+    blocks = members.sparkSession.sparkContext.defaultParallelism + total // _SHINGLES_PER_BLOCK
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    held = members.withColumn("size", F.size("shingles")).select(
+        "block", "group", "size", F.explode("shingles").alias("shingle")
+    )
+    tallies = store(
+        held.groupBy("shingle", "block").agg(
+            F.count("*").alias("holders"),
+            F.min("size").alias("least_size"),
+            F.min("group").alias("first_group"),
+            F.max("group").alias("last_group"),
+        )
     )
-    counts = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min(size).alias("least_size"),
-        (F.min("group") != F.max("group")).alias("crossing"),
+    counts = tallies.groupBy("shingle").agg(
+        F.sum("holders").alias("holders"),
+        F.min("least_size").alias("least_size"),
+        (F.min("first_group") != F.max("last_group")).alias("crossing"),
     )
-    shared = salted_join(held, counts.where("crossing").drop("crossing"), ["shingle"], "inner")
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    postings = shared.withColumn("reach", F.row_number().over(from_the_end))
-    smallest_partner = F.greatest("least_size", reach)
-    postings = postings.where(jaccard.reached(reach, size, smallest_partner))
-    postings = store(postings.select("shingle", "doc_id", "group", "size", "reach"))
+    asked = tallies.select("shingle", "block")
+    answers = salted_join(asked, counts.where("crossing").drop("crossing"), ["shingle"], "inner")
+
+    def post(docs: pa.Table, crossing: pa.Table) -> pa.Table:
+        crossing = crossing.sort_by([("holders", "descending"), ("shingle", "ascending")])
+        sets = Lists.from_arrow(docs["shingles"])
+        places = pc.index_in(sets.values, crossing["shingle"].combine_chunks())
+        shared = sets.sums(places.is_valid().cast(pa.int64()).to_numpy())
+        ordered, _ = Lists(places.drop_null().to_numpy(), offsets_of(shared)).tally()
+        reach, size = ranges(np.ones_like(shared), shared), sets.lengths[ordered.owners]
+        smallest_partner = np.maximum(crossing["least_size"].to_numpy()[ordered.values], reach)
+        posted = reach * (whole + part) >= (size + smallest_partner) * part
+        owners = docs.select(["doc_id", "group"]).take(ordered.owners[posted])
+        columns = {
+            "shingle": crossing["shingle"].take(ordered.values[posted]),
+            "doc_id": owners["doc_id"],
+            "group": owners["group"],
+            "size": size[posted],
+            "reach": reach[posted],
+        }
+        return pa.table(columns)
+
+    by_block = members.groupBy("block").cogroup(answers.groupBy("block"))
+    schema = "shingle long, doc_id long, group long, size long, reach long"
+    return store(by_block.applyInArrow(post, schema))
+
+
+def _crossing_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Every pair of documents from different groups that prefix filtering cannot rule out.
 
+    Under each shingle, the members of the largest group are not paired with each other.
+    """
     shares = postings.groupBy("shingle", "group").count()
     largest = shares.groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
     outsiders = salted_join(postings, largest, ["shingle"]).where("group != largest.group")
     outsiders = outsiders.select(postings.columns)
     outsiders = outsiders.toDF("shingle", "other", "other_group", "other_size", "other_reach")
     met = salted_join(postings, outsiders, ["shingle"], "inner")
-    possible = jaccard.reached(F.least(reach, "other_reach"), size, F.col("other_size"))
+    possible = jaccard.reached(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
     return _as_pairs(met.where((F.col("group") != F.col("other_group")) & possible))
 
 
@@ -223,7 +264,7 @@ def _groups(
     members = store(_with_group(sets.where("crowded"), groups))
     if members.isEmpty():
         return groups
-    crossing = store(_crossing_pairs(members, jaccard, store))
+    crossing = store(_crossing_pairs(_prefix_postings(members, jaccard, store), jaccard))
     if crossing.isEmpty():
         return groups
     return connected_components(groups.union(_confirmed(crossing, sets, jaccard)))

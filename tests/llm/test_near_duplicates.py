@@ -3,7 +3,9 @@
 import random
 from itertools import combinations
 
-from curbscore.llm.forest import near_duplicate_groups
+from curbscore.llm.corpus import workspace
+from curbscore.llm.forest import _crossing_pairs, _prefix_postings, near_duplicate_groups
+from curbscore.llm.jaccard import Jaccard
 from tests.llm.corpora import edited, prose, shingles_of, similar, with_odd_rows, words_of
 from tests.support import assert_rows
 
@@ -34,3 +36,33 @@ def test_crowds_chains_and_borderline_pairs_are_grouped_exactly(spark):
     rng.shuffle(texts)
     docs, by_id = with_odd_rows(spark, map(" ".join, texts))
     assert_rows(near_duplicate_groups(docs, shingle_words=4), groups_by_all_pairs(by_id, 4))
+
+
+def test_crowds_that_share_no_shingle_stay_apart(spark):
+    texts = [
+        " ".join([*(f"{crowd}{number}" for number in range(60)), f"ending{copy}"])
+        for crowd in ("one", "other")
+        for copy in range(40)
+    ]
+    docs, by_id = with_odd_rows(spark, texts)
+    assert_rows(near_duplicate_groups(docs), groups_by_all_pairs(by_id, 5))
+
+
+def test_the_exact_join_alone_finds_every_link_between_groups(spark, many_partitions):
+    rng = random.Random(1)
+    sets = {
+        doc_id: {*rng.sample(range(30), rng.randint(22, 30)), *rng.sample(range(30, 90), 2)}
+        for doc_id in range(120)
+    }
+    group = {doc_id: doc_id if doc_id % 3 else 0 for doc_id in sets}
+    members = spark.createDataFrame(
+        [(doc_id, group[doc_id], sorted(held)) for doc_id, held in sets.items()],
+        "doc_id long, group long, shingles array<long>",
+    )
+    apart = {(one, other) for one, other in combinations(sets, 2) if group[one] != group[other]}
+    links = {(one, other) for one, other in apart if similar(sets[one], sets[other])}
+
+    with workspace(spark) as store:
+        postings = _prefix_postings(members, Jaccard(0.8), store)
+        found = set(map(tuple, _crossing_pairs(postings, Jaccard(0.8)).collect()))
+    assert set() < links <= found < apart
