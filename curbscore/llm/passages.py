@@ -6,8 +6,9 @@ subsequences by their min-hash: a node's window holds those that contain it and
 Windows of equal min-hash are joined, and where the intervals of enough hash functions overlap,
 the two passages are compared word for word.
 
-A window is joined to the earliest window of its min-hash, not to all of them. A min-hash whose
-windows are not all explained that way is searched exactly, so no exact repeat is ever missed.
+Joining each window to the earliest window of its min-hash settles most repeats. Words that this
+leaves in place are then searched for in all earlier documents with shared windows, by way of their
+rarest shingles, so that a common line does not pair up all its holders.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ ship_with_tasks(__name__)
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _PASSAGE = ["doc_id", "start", "end", "source_id"]
+_REGION = ["doc_id", "start"]
+# Keeps rounding in a running sum from ruling out a passage that lies just on the threshold.
+_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,6 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 left, centre, right = compact_windows(hashes, width)
                 columns = {
                     "doc_id": chunk["doc_id"].take(owners[centre]),
-                    "leading": np.full(len(centre), number == 0),
                     "min_hash": hashes.values[centre].view(np.int64),
                     "centre": (centre - tokens.offsets[owners[centre]]).astype(np.int32),
                     "before": np.minimum(centre - left, width - 1).astype(np.int32),
@@ -104,13 +107,14 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    schema = "doc_id long, leading boolean, min_hash long, centre int, before int, after int"
+    schema = "doc_id long, min_hash long, centre int, before int, after int"
     return texts.mapInArrow(grow, schema)
 
 
-def _first_holders(df: DataFrame, key: str) -> DataFrame:
+def _first_holders(df: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Each key that several documents have, with the lowest of their ids as ``source_id``."""
-    holders = df.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    holders = df.groupBy(key).agg(*ends, *totals)
     return holders.where(F.col("source_id") < F.col("last")).drop("last")
 
 
@@ -133,21 +137,12 @@ def _sessions(df: DataFrame, per: list[str], order: str, begins: Column, out: st
     return df.withColumn(out, begins).withColumn(out, F.count_if(out).over(in_order))
 
 
-def _candidates(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """The interval join: stretches of a document in which enough windows point to one place.
+def _agreed(hits: DataFrame, lane: list[str], search: PassageSearch) -> DataFrame:
+    """Per lane, the stretches in which enough windows overlap, and where their ``shift`` leads.
 
-    Windows form a ``lane`` if they lie at about the same distance from their counterparts. A sweep
-    over a lane counts the windows around each passage start, at most one per hash function.
+    A sweep over a lane counts the windows around each passage start, at most one per hash function.
     """
-    own = F.col("doc_id") == F.col("source_id")
-    origins = shared.where(own).groupBy("min_hash").agg(F.min("centre").alias("origin"))
-    hits = salted_join(shared.where(~own), origins, ["min_hash"])
-    pair, lane = ["doc_id", "source_id"], ["doc_id", "source_id", "lane"]
     shift, at = F.col("shift"), F.col("at")
-    hits = hits.select(*pair, "first", "last", (F.col("origin") - F.col("centre")).alias("shift"))
-    jump = shift - F.lag(shift).over(Window.partitionBy(*pair).orderBy(shift))
-    hits = _sessions(hits, pair, "shift", jump > search.min_words, "lane")
-
     edges = hits.select(*lane, shift, F.expr("stack(2, first, 1, last + 1, -1) AS (at, step)"))
     sweep = Window.partitionBy(*lane).orderBy(at)
     swept = edges.withColumns({"depth": F.sum("step").over(sweep), "until": F.lead(at).over(sweep)})
@@ -160,7 +155,22 @@ def _candidates(shared: DataFrame, search: PassageSearch) -> DataFrame:
         end.alias("end"),
         F.greatest(start + F.min(shift), F.lit(0)).alias("source_start"),
         (end + F.max(shift)).alias("source_end"),
-    ).drop("lane", "stretch")
+    ).drop("stretch")
+
+
+def _candidates(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """The interval join: stretches of a document in which enough windows point to one place.
+
+    Windows form a ``lane`` if they lie at about the same distance from their counterparts.
+    """
+    own = F.col("doc_id") == F.col("source_id")
+    origins = shared.where(own).groupBy("min_hash").agg(F.min("centre").alias("origin"))
+    hits = salted_join(shared.where(~own), origins, ["min_hash"])
+    pair, shift = ["doc_id", "source_id"], F.col("shift")
+    hits = hits.select(*pair, "first", "last", (F.col("origin") - F.col("centre")).alias("shift"))
+    jump = shift - F.lag(shift).over(Window.partitionBy(*pair).orderBy(shift))
+    hits = _sessions(hits, pair, "shift", jump > search.min_words, "lane")
+    return _agreed(hits, [*pair, "lane"], search).drop("lane")
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -193,6 +203,27 @@ def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return _with_spans(texts, spans).mapInArrow(cut, schema)
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], excerpts: str) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, about a megabyte of the column ``excerpts`` at a time."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch[excerpts]))
+
+
+def _unpacked(search: PassageSearch, *excerpts: bytes) -> Lists:
+    """The shingles of the ``words`` of some excerpts."""
+    lengths = np.array([len(excerpt) // 4 for excerpt in excerpts], np.int64)
+    words = Lists(np.frombuffer(b"".join(excerpts), np.uint32), offsets_of(lengths))
+    return shingles(words, search.shingle_words)
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """For each value, the last place before it that has the same value, or -1."""
+    order = np.argsort(values, kind="stable")
+    again = values[order[1:]] == values[order[:-1]]
+    previous = np.full(len(values), -1)
+    previous[order[1:][again]] = order[:-1][again]
+    return previous
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int]]:
@@ -228,61 +259,191 @@ def _verified(
     ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     excerpts = store(_excerpts(texts, candidates.select(ours).union(candidates.select(theirs))))
     paired = salted_join(candidates, excerpts.toDF(*theirs, "source_words"), theirs, "inner")
-    paired = paired.join(excerpts, ours)
-    paired = paired.select("doc_id", "start", "source_id", "words", "source_words")
+    return _compared(paired.join(excerpts, ours), search)
+
+
+def _compared(paired: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages within each row's ``words`` that resemble some of its ``source_words``.
+
+    If the rows mark their ``unfound`` shingles, those that cannot explain any are passed over.
+    """
+    columns = ["doc_id", "start", "source_id", "words", "source_words"]
+    marks = ["unfound"] if "unfound" in paired.columns else []
+    paired = paired.select(*columns, *marks)
     schema = pa.schema(zip(_PASSAGE, [pa.int64(), pa.int32(), pa.int32(), pa.int64()]))
 
     def passages(batch: pa.RecordBatch) -> Iterator[dict[str, int]]:
-        for row in zip(*batch.columns):
+        for row in zip(*(_promising(batch, search) if marks else batch).select(columns).columns):
             doc_id, start, source_id, *sides = (value.as_py() for value in row)
-            lengths = np.array([len(side) // 4 for side in sides])
-            words = Lists(np.frombuffer(b"".join(sides), np.uint32), offsets_of(lengths))
-            for first, end in similar_stretches(*shingles(words, search.shingle_words), search):
+            for first, end in similar_stretches(*_unpacked(search, *sides), search):
                 yield dict(zip(_PASSAGE, (doc_id, start + first, start + end, source_id)))
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(list(passages(batch)), schema) for batch in batches)
+        parts = _sliced(_sliced(batches, "words"), "source_words")
+        return (pa.RecordBatch.from_pylist(list(passages(part)), schema) for part in parts)
 
     return paired.mapInArrow(verify, "doc_id long, start int, end int, source_id long")
 
 
-def _exact_rest(
+def _merged(found: DataFrame) -> DataFrame:
+    """Join the passages that overlap or touch, under the lowest of their sources."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("start") > F.max("end").over(earlier)
+    merged = _sessions(found, ["doc_id"], "start", apart, "passage").groupBy("doc_id", "passage")
+    merged = merged.agg(F.min("start"), F.max("end"), F.min("source_id")).drop("passage")
+    return merged.toDF(*_PASSAGE)
+
+
+def _shared_shingles(regions: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """Each ``shingle`` that several documents have in a region, ``at`` its place in the region.
+
+    It occurs ``uses`` times in all, first in the document ``source_id``.
+    """
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _sliced(batches, "words"):
+            tokens = _unpacked(search, *chunk["words"].to_pylist())
+            places = ranges(np.zeros_like(tokens.lengths), tokens.lengths).astype(np.int32)
+            owners = chunk.select(_REGION).take(tokens.owners).append_column("at", pa.array(places))
+            yield owners.append_column("shingle", pa.array(tokens.values.view(np.int64)))
+
+    schema = "doc_id long, start int, at int, shingle long"
+    postings = regions.select(*_REGION, "words").mapInArrow(post, schema)
+    holders = store(_first_holders(postings, "shingle", F.count("*").alias("uses")))
+    return store(salted_join(postings, holders, ["shingle"], "inner"))
+
+
+def _telling_shingles(
+    tokens: np.ndarray, uses: np.ndarray, unfound: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Shingles of which a source must have one, to explain a passage with an ``unfound`` shingle.
+
+    ``uses`` is 0 for the shingles that no earlier document has. The rarest of the others are picked
+    until those that are left could not make up such a passage on their own.
+    """
+    left, previous = uses > 0, _previous(tokens)
+    while left.any():
+        inside, final = np.zeros_like(left), np.flatnonzero(left)[-1]
+        for first in np.flatnonzero(left & ~np.append(False, left[:-1])).tolist():
+            too_short = final - first + 1 < search.min_shingles
+            if too_short or inside[final] or not unfound[first:].any():
+                break
+            new = previous[first:] < first
+            share = np.cumsum(new & left[first:]) / np.cumsum(new)
+            width = np.flatnonzero(left[first:] & (share >= search.threshold)).max(initial=0) + 1
+            if width >= search.min_shingles and unfound[first : first + width].any():
+                inside[first : first + width] = True
+        inside &= left
+        if not inside.any():
+            break
+        left &= ~np.isin(tokens, tokens[inside & (uses < 2 * uses[inside].min())])
+    return np.unique(tokens[(uses > 0) & ~left])
+
+
+def _with_probes(regions: DataFrame, search: PassageSearch) -> DataFrame:
+    """The regions that may hold a further repeat, with their telling shingles as ``probes``.
+
+    ``unfound`` replaces ``spans``: a byte per shingle, set if one of its words lies outside them.
+    """
+    kept = [*_REGION, "end", "words", "seen"]
+
+    def probe(words: pa.Scalar, seen: pa.Scalar, spans: pa.Scalar) -> tuple[bytes, np.ndarray]:
+        (tokens,) = _unpacked(search, words.as_py())
+        uses, unfound = np.zeros(len(tokens), np.int64), np.ones(len(tokens), bool)
+        uses[seen.values.field("at").to_numpy()] = seen.values.field("uses").to_numpy()
+        for span in spans.as_py():
+            unfound[span["start"] : max(span["end"] - search.shingle_words + 1, 0)] = False
+        return unfound.tobytes(), _telling_shingles(tokens, uses, unfound, search).view(np.int64)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            unfound, probes = zip(*map(probe, batch["words"], batch["seen"], batch["spans"]))
+            marked = batch.select(kept).append_column("unfound", pa.array(unfound, pa.binary()))
+            yield marked.append_column("probes", pa.array(probes, pa.list_(pa.int64())))
+
+    schema = f"{regions.select(kept).schema.toDDL()}, unfound binary, probes array<long>"
+    return regions.mapInArrow(pick, schema).where(F.size("probes") > 0)
+
+
+def _promising(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The pairs in which running counts allow a similar passage with an ``unfound`` shingle.
+
+    The counts can only flatter a passage: a common shingle counts every time, any other just once.
+    """
+    ours = _unpacked(search, *pairs["words"].to_pylist())
+    theirs = _unpacked(search, *pairs["source_words"].to_pylist())
+    size, places = len(ours.values), np.arange(len(ours.values))
+    keys = np.concatenate([side.values + side.owners.astype(np.uint64) for side in (ours, theirs)])
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    own, other = np.split(numbers, [size])
+    losses = search.threshold * (np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
+    foreign = np.cumsum(losses[size:])
+    least, most = np.full(len(numbers), np.inf), np.zeros(len(numbers))
+    np.minimum.at(least, other, foreign)
+    np.maximum.at(most, other, foreign)
+    common = np.isfinite(least[own])
+    gains = np.where(common, 1 - search.threshold, -losses[:size])
+    # Each pair begins so far below the one before that no passage gains by running on into it.
+    balance = np.cumsum(gains) - (ours.offsets[:-1] + ours.offsets[1:])[ours.owners]
+    best = np.maximum.accumulate(np.append(balance - least[own], -np.inf)[::-1])[::-1]
+
+    unfound = np.frombuffer(b"".join(pairs["unfound"].to_pylist()), bool)
+    next_unfound = np.minimum.accumulate(np.where(unfound, places, size)[::-1])[::-1]
+    shortest = np.minimum(np.maximum(next_unfound, places + search.min_shingles - 1), size)
+    begins = common & (best[shortest] + _SLACK >= balance - gains - most[own])
+    return pairs.filter(ours.sums(begins.astype(np.int32)) > 0)
+
+
+def _unexplained(regions: DataFrame, found: DataFrame) -> DataFrame:
+    """The regions that are not wholly found, with the ``spans`` found, counted from their start."""
+    start, end = F.col("start"), F.col("end")
+    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct(start, end)).alias("spans"))
+    regions = regions.join(lists.hint("shuffle_hash"), "doc_id", "left")
+    spans = F.filter(F.coalesce("spans", F.array()), lambda s: (s.end > start) & (s.start < end))
+    regions = regions.where(~F.exists(spans, lambda s: (s.start <= start) & (s.end >= end)))
+
+    def moved(span: Column) -> Column:
+        first = F.greatest(span.start - start, F.lit(0))
+        return F.struct(first.alias("start"), (span.end - start).alias("end"))
+
+    return regions.withColumn("spans", F.transform(spans, moved))
+
+
+def _completed(
     texts: DataFrame, shared: DataFrame, verified: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
-    """Exact repeats among the windows of each min-hash that has a window left unexplained.
+    """The verified passages, merged with those that repeat any other earlier document.
 
-    Equal passages have equal min-hashes, so the windows of one hash function hold them all.
+    A passage and its source both lie in regions where enough shared windows overlap. Of equal
+    regions, the first stands for all. A region with unexplained words meets the first holders of
+    its telling shingles and, if words remain, all their earlier holders.
     """
-    length = search.min_words
-    windows = shared.where("leading").select(
-        "min_hash",
-        "source_id",
-        "doc_id",
-        F.col("first").alias("start"),
-        (F.col("last") + length).alias("end"),
-    )
-    found = verified.toDF("found_id", "found_start", "found_end", "found_source")
-    inside = F.expr("doc_id = found_id AND start >= found_start AND end <= found_end")
-    unexplained = windows.where("doc_id != source_id").join(found, inside, "left_anti")
-    open_hashes = unexplained.select("min_hash").distinct()
-    spans = salted_join(windows, open_hashes, ["min_hash"], "inner")
-
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cut, words in map(_cut_out, chunks(batches)):
-            digests = shingles(words, length)
-            columns = {
-                "doc_id": cut["doc_id"].take(digests.owners),
-                "start": ranges(cut["start"].to_numpy(), digests.lengths).astype(np.int32),
-                "digest": digests.values.view(np.int64),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "doc_id long, start int, digest long"
-    runs = store(_with_spans(texts, spans).mapInArrow(digest, schema))
-    holders = _first_holders(runs, "digest")
-    repeats = salted_join(runs, holders, ["digest"], "inner")
-    repeats = repeats.where("doc_id != source_id").withColumn("end", F.col("start") + length)
-    return repeats.select(_PASSAGE)
+    spans = _agreed(shared.withColumn("shift", F.lit(0)), ["doc_id"], search)
+    regions = store(_excerpts(texts, spans))
+    digests = regions.select(*_REGION, "end", F.xxhash64("words").alias("digest"))
+    copies = salted_join(digests, _first_holders(digests, "digest"), ["digest"], "inner")
+    copies = store(copies.where("doc_id != source_id").select(_PASSAGE))
+    postings = _shared_shingles(regions.join(copies, _REGION, "left_anti"), search, store)
+
+    seen = postings.where("doc_id != source_id").repartition(*_REGION).groupBy(_REGION)
+    width = F.max("at") - F.min("at") + 1
+    seen = seen.agg(F.collect_list(F.struct("at", "uses")).alias("seen"), width.alias("width"))
+    seen = seen.where(F.col("width") >= search.min_shingles)
+    suspects = regions.join(seen.hint("merge"), _REGION)
+    theirs = ["source_id", "source_start"]
+    sources = regions.select(*_REGION, "words").toDF(*theirs, "source_words")
+    found = store(_merged(verified.union(copies)))
+    for holders in (postings.where("doc_id = source_id"), postings):
+        suspects = store(_with_probes(_unexplained(suspects, found), search))
+        probes = suspects.select(*_REGION, F.explode("probes").alias("shingle"))
+        partners = holders.select(*_REGION, "shingle").toDF(*theirs, "shingle")
+        meetings = salted_join(partners, probes, ["shingle"], "inner").where("source_id < doc_id")
+        pairs = store(meetings.drop("shingle").distinct())
+        paired = salted_join(pairs, suspects.select(*_REGION, "words", "unfound"), _REGION, "inner")
+        paired = salted_join(paired, sources, theirs, "inner")
+        found = store(_merged(found.union(_compared(paired, search))))
+    return found
 
 
 def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -294,14 +455,7 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     with workspace(texts.sparkSession) as store:
         shared = _shared_windows(texts, search, store)
         verified = store(_verified(texts, store(_candidates(shared, search)), search, store))
-        found = verified.union(_exact_rest(texts, shared, verified, search, store))
-        in_order = Window.partitionBy("doc_id").orderBy("start")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        apart = F.col("start") > F.max("end").over(earlier)
-        numbered = _sessions(found, ["doc_id"], "start", apart, "passage")
-        merged = numbered.groupBy("doc_id", "passage")
-        merged = merged.agg(F.min("start"), F.max("end"), F.min("source_id")).drop("passage")
-        return materialize(merged.toDF(*_PASSAGE))
+        return materialize(_completed(texts, shared, verified, search, store))
 
 
 def _without_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:

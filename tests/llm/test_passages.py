@@ -82,3 +82,25 @@ def test_the_text_loses_just_the_words_of_its_passages(cleaned):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def replaced(words, *places):
+    """A copy with made-up words at some places."""
+    return [f"<{at}>" if at in places else word for at, word in enumerate(words)]
+
+
+def test_near_repeats_are_found_when_their_shingles_first_occur_in_third_documents(spark):
+    rng = random.Random(1)
+    texts, repeats = [], []
+    for family in range(10):
+        passage = prose(rng, 70)
+        pieces = [passage[at : at + 45] + prose(rng, 20) for at in (0, 25)]
+        texts += pieces if family % 2 else [replaced(passage, 10, 22, 48, 60)]
+        texts += [passage, replaced(passage, 35)]
+        repeats.append(len(texts) - 1)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    rows = {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
+    assert [rows[doc_id].removed_passages for doc_id in repeats] == [
+        [(0, 70, doc_id - 1)] for doc_id in repeats
+    ]
+    assert {doc_id for doc_id, row in rows.items() if row.removed_words} == set(repeats)
