@@ -30,7 +30,17 @@ from curbscore.llm.corpus import (
     spread_small,
     workspace,
 )
-from curbscore.llm.words import Lists, Words, chunks, mix, offsets_of, ranges, shingles, text_slices
+from curbscore.llm.words import (
+    Lists,
+    Words,
+    chunks,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    shingles,
+    text_slices,
+)
 from curbscore.operators.joins import salted_join
 
 ship_with_tasks(__name__)
@@ -224,32 +234,84 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _match_starts(ours: np.ndarray, theirs: np.ndarray, kinds: int, width: int) -> np.ndarray:
+    """Where in ``ours`` a longest run of shingles begins that ``theirs`` has too.
+
+    Shingles are numbered below ``kinds``. Where a phrase repeats over and over, a place is left out
+    if any stretch of ``width`` or more has the same shingles when it begins one phrase earlier.
+    """
+    absent, varying, nothing = -1, -2, -3
+    before = np.append(varying, theirs[:-1])
+    follows = np.full(kinds, absent)
+    follows[theirs] = before
+    follows[theirs[follows[theirs] != before]] = varying
+    expected = follows[ours]
+    begins = (expected != absent) & (expected != np.append(nothing, ours[:-1]))
+
+    previous = _previous(ours)
+    period = np.arange(len(ours)) - previous
+    again = np.flatnonzero(begins & (previous >= 0) & (period <= width))
+    changes = np.append(run_starts(period), len(ours))
+    begins[again] = changes[np.searchsorted(changes, again, "right")] - again < period[again]
+    return np.flatnonzero(begins)
+
+
+def _resembles(own: np.ndarray, theirs: np.ndarray, previous: np.ndarray, threshold: float) -> bool:
+    """Whether a stretch of ``theirs`` is similar enough to ``own`` and has both its ends."""
+    member = np.bincount(own, minlength=theirs.max() + 1) > 0
+    size, inside = np.count_nonzero(member), member[theirs]
+    balance = np.cumsum(np.where(inside, 1, -threshold * (previous < 0)))
+    at_best = np.maximum.accumulate(balance[::-1])[::-1] - balance + 1
+    begins = inside & ~np.append(False, inside[:-1]) & (at_best + _SLACK >= threshold * size)
+    for start in np.flatnonzero(begins):
+        head, tail = (np.flatnonzero(theirs[start:] == end) for end in (own[0], own[-1]))
+        if not (len(head) and len(tail)):
+            break
+        new, common = previous[start:] < start, inside[start:]
+        similarity = np.cumsum(new & common) / (size + np.cumsum(new & ~common))
+        if similarity[max(head[0], tail[0]) :].max() >= threshold:
+            return True
+    return False
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int]]:
-    """The stretches of ``ours``, as word positions, that resemble a stretch of ``theirs``.
+    """Stretches of ``ours``, as word positions, that cover all that resemble one of ``theirs``.
 
-    Both hold shingles. They are trimmed to their first and last common shingle and compared as
-    sets. If that fails, ours is split where the two diverge most and each part is tried again.
+    Both hold shingles, which are compared as sets. A stretch begins and ends with a shingle that
+    its counterpart has. Extending both along a common run never makes them less similar, so only
+    the ends of such runs are tried, and running counts rule out most pairs of them.
     """
-    known, first_places = np.unique(theirs, return_index=True)
-    common = np.flatnonzero(np.isin(ours, known))
-    places = first_places[np.searchsorted(known, ours[common])]
-    pending = [(common, places)]
-    while pending:
-        here, there = pending.pop()
-        if not len(here) or here[-1] - here[0] + 1 < search.min_shingles:
-            continue
-        own = set(ours[here[0] : here[-1] + 1].tolist())
-        other = set(theirs[there.min() : there.max() + 1].tolist())
-        overlap = len(own & other)
-        if overlap / (len(own) + len(other) - overlap) >= search.threshold:
-            yield int(here[0]), int(here[-1]) + search.shingle_words
-            continue
-        breaks = np.maximum(np.diff(here), np.abs(np.diff(there)))
-        widest = np.flatnonzero(breaks == breaks.max())
-        cut = widest[len(widest) // 2] + 1
-        pending += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
+    kinds, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    kinds, ours, theirs = len(kinds), numbers[: len(ours)], numbers[len(ours) :]
+    common = np.bincount(theirs, minlength=kinds)[ours] > 0
+    here = np.flatnonzero(common)
+    if not len(here) or here[-1] - here[0] + 1 < search.min_shingles:
+        return
+    earliest, latest = np.full(kinds, len(theirs)), np.full(kinds, -1)
+    np.minimum.at(earliest, theirs, np.arange(len(theirs)))
+    np.maximum.at(latest, theirs, np.arange(len(theirs)))
+    our_previous, their_previous = _previous(ours), _previous(theirs)
+    distinct = offsets_of(their_previous < 0)
+    foreign = offsets_of((their_previous < 0) & (np.bincount(ours, minlength=kinds)[theirs] == 0))
+    ends = len(ours) - 1 - _match_starts(ours[::-1], theirs[::-1], kinds, search.min_shingles)
+    covered = 0
+    for first in _match_starts(ours, theirs, kinds, search.min_shingles).tolist():
+        lasts = ends[(ends - first + 1 >= search.min_shingles) & (ends >= covered)]
+        if not len(lasts):
+            return
+        new = our_previous[first:] < first
+        own, overlap = np.cumsum(new)[lasts - first], np.cumsum(new & common[first:])[lasts - first]
+        # Any counterpart that has both ends reaches at least from low to high.
+        low = np.minimum(latest[ours[first]], latest[ours[lasts]])
+        high = np.maximum(np.maximum(earliest[ours[first]], earliest[ours[lasts]]) + 1, low)
+        extra = np.maximum(foreign[high] - foreign[low], distinct[high] - distinct[low] - overlap)
+        for last in lasts[overlap / (own + extra) >= search.threshold].tolist():
+            if _resembles(ours[first : last + 1], theirs, their_previous, search.threshold):
+                covered = last + 1
+                yield first, last + search.shingle_words
+                break
 
 
 def _verified(

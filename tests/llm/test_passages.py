@@ -7,9 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbscore.llm.passages import compact_windows, remove_repeated_passages
-from curbscore.llm.words import Lists, offsets_of
-from tests.llm.corpora import documents, edited, prose, with_odd_rows, words_of
+from curbscore.llm.passages import (
+    PassageSearch,
+    compact_windows,
+    remove_repeated_passages,
+    similar_stretches,
+)
+from curbscore.llm.words import Lists, offsets_of, shingles
+from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows, words_of
 
 NEAR, FAR, SHORT = range(40, 50), range(50, 60), range(60, 70)
 
@@ -104,3 +109,40 @@ def test_near_repeats_are_found_when_their_shingles_first_occur_in_third_documen
         [(0, 70, doc_id - 1)] for doc_id in repeats
     ]
     assert {doc_id for doc_id, row in rows.items() if row.removed_words} == set(repeats)
+
+
+def shingled(ours, theirs, search):
+    words = Lists(np.array(ours + theirs, np.uint64), offsets_of([len(ours), len(theirs)]))
+    return shingles(words, search.shingle_words)
+
+
+def covered_places(ours, theirs, search):
+    return {at for span in similar_stretches(ours, theirs, search) for at in range(*span)}
+
+
+def test_a_passage_around_one_edit_is_found_within_a_looser_copy():
+    search, source = PassageSearch(), list(range(101))
+    copy = [1000 + at if at in (6, 12, 19, 50, 81, 88, 94) else at for at in source]
+    assert covered_places(*shingled(copy, source, search), search) == set(range(20, 81))
+
+
+@pytest.mark.parametrize("vocabulary", [3, 8, 1000])
+def test_similar_stretches_match_comparing_all_pairs_of_stretches(vocabulary):
+    rng, search = random.Random(vocabulary), PassageSearch(min_words=12, shingle_words=2)
+    for _ in range(60):
+        source = rng.choices(range(vocabulary), k=rng.randint(12, 40))
+        source[6:6] = source[: rng.randint(0, 3)] * 5
+        copy = list(source)
+        for _ in range(rng.randint(1, 4)):
+            at, origin = rng.randrange(len(copy)), rng.randrange(len(source))
+            put = rng.choice([[], [rng.randrange(vocabulary)], source[origin : origin + 6]])
+            copy[at : at + rng.randint(0, 2)] = put
+        ours, theirs = shingled(copy, source, search)
+        others = {frozenset(theirs[a:b].tolist()) for b in range(len(theirs) + 1) for a in range(b)}
+        expected = set()
+        for start in range(len(ours)):
+            for end in range(start + search.min_shingles, len(ours) + 1):
+                own, ends = set(ours[start:end].tolist()), set(ours[[start, end - 1]].tolist())
+                if any(ends <= other and similar(own, other) for other in others):
+                    expected.update(range(start, end + search.shingle_words - 1))
+        assert covered_places(ours, theirs, search) == expected, (copy, source)
