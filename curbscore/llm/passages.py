@@ -62,7 +62,7 @@ class PassageSearch:
     shingle_words: int = 5
     threshold: float = 0.8
     hashes: int = 6
-    agreeing: int = 3
+    agreeing: int = 2
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.min_words and 1 <= self.agreeing <= self.hashes):

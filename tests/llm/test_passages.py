@@ -146,3 +146,12 @@ def test_similar_stretches_match_comparing_all_pairs_of_stretches(vocabulary):
                 if any(ends <= other and similar(own, other) for other in others):
                     expected.update(range(start, end + search.shingle_words - 1))
         assert covered_places(ours, theirs, search) == expected, (copy, source)
+
+
+def test_hardly_any_shortest_passage_on_the_threshold_is_missed(spark):
+    rng, pairs = random.Random(2), 1500
+    passages = [prose(rng, 50) for _ in range(pairs)]
+    texts = passages + [replaced(passage, 25) for passage in passages]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    found = cleaned.where(f"doc_id >= {pairs} AND removed_words = 50").count()
+    assert found >= 0.995 * pairs
