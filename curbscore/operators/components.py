@@ -68,13 +68,13 @@ def connected_components(
     ``component`` is one of the component's nodes. Each pass draws a lot for every node, cuts the
     edges into even ranges (which splits a hub), and collapses what is connected inside a range.
     The next pass sees only the links between ranges. A constant part of the nodes disappears
-    every time, so even one long chain takes a logarithmic number of passes. Once no more
-    than ``last_edges`` are left, they are collapsed as a single chunk.
+    every time, so even one long chain takes a logarithmic number of passes. Once a pass leaves
+    no more than ``last_edges``, they are collapsed as a single chunk.
     """
     a, b = edges.columns
     edges = materialize(edges.where(F.col(a) != F.col(b)).distinct())
     passes = []
-    while edges.count() > last_edges:
+    while not passes or edges.count() > last_edges:
         roots = materialize(_local_roots(edges, len(passes), batches_per_chunk))
         lot = F.xxhash64("root", F.lit(len(passes)))
         passes.append(roots.groupBy("node").agg(F.min_by("root", lot).alias("component")))

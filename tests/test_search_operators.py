@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from curbscore.operators import components
 from curbscore.operators.components import connected_components
 from curbscore.operators.neighbours import nearest_neighbours
 from curbscore.operators.skyline import undominated
@@ -72,6 +73,22 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, last_edges):
     assert groups_of(rows_of(labels)) == connect(edges)
 
 
+def test_the_single_last_chunk_gets_only_the_links_between_ranges(spark, monkeypatch):
+    local_roots, last_chunks = components._local_roots, []
+
+    def watched(edges, seed, batches_per_chunk):
+        if batches_per_chunk is None:
+            last_chunks.append(edges.count())
+        return local_roots(edges, seed, batches_per_chunk)
+
+    monkeypatch.setattr(components, "_local_roots", watched)
+    edges = [(node, node + 1) for node in range(0, 2000, 2)]
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert groups_of(rows_of(labels)) == connect(edges)
+    assert last_chunks == [0]
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 @pytest.mark.parametrize("sparse_limit", [8, 1000])
 def test_nearest_site(spark, sparse_limit):
     points, sites = scattered_places(1), scattered_places(2)
