@@ -8,12 +8,13 @@ the two passages are compared word for word.
 
 Joining each window to the earliest window of its min-hash settles most repeats. Words that this
 leaves in place are then searched for in all earlier documents with shared windows, by way of their
-rarest shingles, so that a common line does not pair up all its holders.
+rarest shingles, so that a common line does not pair up all its holders. The regions that ask for
+the same holders form a family, which fetches each of them once; no table lists its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,7 @@ from curbscore.llm.corpus import (
     spread_small,
     workspace,
 )
+from curbscore.llm.shingle_index import SLACK, ShingleIndex
 from curbscore.llm.words import (
     Lists,
     Words,
@@ -50,8 +52,13 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _PASSAGE = ["doc_id", "start", "end", "source_id"]
 _REGION = ["doc_id", "start"]
-# Keeps rounding in a running sum from ruling out a passage that lies just on the threshold.
-_SLACK = 1e-3
+_OURS, _THEIRS = [*_REGION, "end"], ["source_id", "source_start", "source_end"]
+_FOUND = "doc_id long, start int, end int, source_id long"
+_SEEN = np.dtype([("at", np.int32), ("uses", np.int64), ("source_id", np.int64)])
+# A large family is cut into tiles, with about so many bytes of excerpts on either side.
+_TILE_BYTES = 1 << 20
+# A region tries so many sources first, then ever more at a time, up to so many shingles in all.
+_FIRST_TRIES, _SHINGLES_AT_ONCE = 8, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -97,7 +104,7 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Per window, its ``min_hash`` and the word at which that shingle begins, its ``centre``.
 
     The shortest passages of the window begin ``before`` to ``after`` words ahead of the centre.
-    Every longer passage is made of those.
+    Every longer passage is made of those. ``again`` says that the text had the min-hash before.
     """
     width = search.min_shingles
 
@@ -114,10 +121,11 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
                     "centre": (centre - tokens.offsets[owners[centre]]).astype(np.int32),
                     "before": np.minimum(centre - left, width - 1).astype(np.int32),
                     "after": np.maximum(centre + width - right, 0).astype(np.int32),
+                    "again": _previous(hashes.values[centre] ^ mix(owners[centre])) >= 0,
                 }
                 yield pa.record_batch(columns)
 
-    schema = "doc_id long, min_hash long, centre int, before int, after int"
+    schema = "doc_id long, min_hash long, centre int, before int, after int, again boolean"
     return texts.mapInArrow(grow, schema)
 
 
@@ -128,17 +136,41 @@ def _first_holders(df: DataFrame, key: str, *totals: Column) -> DataFrame:
     return holders.where(F.col("source_id") < F.col("last")).drop("last")
 
 
+def _by_document(
+    df: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Hand ``work`` the columns, by name, of all rows of some documents at a time."""
+
+    def whole(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(map(len, parts)):
+            rows = pa.Table.from_batches(parts)
+            yield from work(**{name: rows[name].to_numpy() for name in rows.column_names})
+
+    def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            ids = batch["doc_id"].to_numpy()
+            if last := int(np.searchsorted(ids, ids[-1])):
+                yield from whole([*waiting, batch[:last]])
+                waiting = []
+            waiting.append(batch[last:])
+        yield from whole(waiting)
+
+    return df.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(regroup, schema)
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """The windows whose min-hash occurs in several documents, of which ``source_id`` is the first.
 
-    Their shortest passages begin at the words ``first`` to ``last``.
+    Their shortest passages begin at the words ``first`` to ``last``, and ``shift`` words further
+    on in that document. Both sides of the join are stored, so Spark can split a skewed partition.
     """
-    with workspace(texts.sparkSession) as store_briefly:
-        windows = store_briefly(_windows(spread_small(texts), search))
-        sources = store_briefly(_first_holders(windows, "min_hash"))
-        shared = salted_join(windows, sources, ["min_hash"], "inner")
-        starts = {"first": F.expr("centre - before"), "last": F.expr("centre - after")}
-        return store(shared.withColumns(starts).drop("before", "after"))
+    windows = store(_windows(spread_small(texts), search))
+    origin = F.min_by("centre", "doc_id").alias("origin")
+    sources = store(_first_holders(windows.where("NOT again"), "min_hash", origin))
+    places = "centre - before AS first", "centre - after AS last", "origin - centre AS shift"
+    shared = windows.join(sources.hint("shuffle_hash"), "min_hash")
+    return shared.selectExpr("doc_id", "source_id", *places)
 
 
 def _sessions(df: DataFrame, per: list[str], order: str, begins: Column, out: str) -> DataFrame:
@@ -147,46 +179,57 @@ def _sessions(df: DataFrame, per: list[str], order: str, begins: Column, out: st
     return df.withColumn(out, begins).withColumn(out, F.count_if(out).over(in_order))
 
 
-def _agreed(hits: DataFrame, lane: list[str], search: PassageSearch) -> DataFrame:
+def _agreed(lanes: np.ndarray, windows: np.ndarray, search: PassageSearch) -> pa.RecordBatch:
     """Per lane, the stretches in which enough windows overlap, and where their ``shift`` leads.
 
     A sweep over a lane counts the windows around each passage start, at most one per hash function.
     """
-    shift, at = F.col("shift"), F.col("at")
-    edges = hits.select(*lane, shift, F.expr("stack(2, first, 1, last + 1, -1) AS (at, step)"))
-    sweep = Window.partitionBy(*lane).orderBy(at)
-    swept = edges.withColumns({"depth": F.sum("step").over(sweep), "until": F.lead(at).over(sweep)})
-    agreed = swept.where(F.col("depth") >= search.agreeing)
-    apart = at - F.lag("until").over(sweep) >= search.min_words
-    stretches = _sessions(agreed, lane, "at", apart, "stretch").groupBy(*lane, "stretch")
-    start, end = F.min(at), F.max("until") - 1 + search.min_words
-    return stretches.agg(
-        start.alias("start"),
-        end.alias("end"),
-        F.greatest(start + F.min(shift), F.lit(0)).alias("source_start"),
-        (end + F.max(shift)).alias("source_end"),
-    ).drop("stretch")
-
-
-def _candidates(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    doc_id, source_id, first, last, shift = windows
+    edges = np.concatenate([first, last + 1]) + np.tile(lanes << 32, 2)
+    order = np.argsort(edges)
+    edges, depth = edges[order], np.cumsum(np.where(order < len(lanes), 1, -1))
+    following = np.searchsorted(edges, edges, "right")
+    agreed = depth[following - 1] >= search.agreeing
+    at, until, window = edges[agreed], edges[following[agreed]], order[agreed] % len(lanes)
+    begins = np.flatnonzero(at - np.append(-search.min_words, until[:-1]) >= search.min_words)
+    leading = window[begins]
+    start = at[begins] - (lanes[leading] << 32)
+    end = start + np.maximum.reduceat(until, begins) - at[begins] - 1 + search.min_words
+    source_start = np.maximum(start + np.minimum.reduceat(shift[window], begins), 0)
+    source_end = end + np.maximum.reduceat(shift[window], begins)
+    ours, theirs = np.array([[start, end], [source_start, source_end]], np.int32)
+    return pa.record_batch([doc_id[leading], *ours, source_id[leading], *theirs], _OURS + _THEIRS)
+
+
+def _stretches(shared: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join: stretches of a document in which enough windows point to one place.
 
-    Windows form a ``lane`` if they lie at about the same distance from their counterparts.
+    Windows form a lane if they lie at about the same distance from their counterparts. A stretch
+    that is its own source is a region: there enough windows overlap, wherever they point.
     """
-    own = F.col("doc_id") == F.col("source_id")
-    origins = shared.where(own).groupBy("min_hash").agg(F.min("centre").alias("origin"))
-    hits = salted_join(shared.where(~own), origins, ["min_hash"])
-    pair, shift = ["doc_id", "source_id"], F.col("shift")
-    hits = hits.select(*pair, "first", "last", (F.col("origin") - F.col("centre")).alias("shift"))
-    jump = shift - F.lag(shift).over(Window.partitionBy(*pair).orderBy(shift))
-    hits = _sessions(hits, pair, "shift", jump > search.min_words, "lane")
-    return _agreed(hits, [*pair, "lane"], search).drop("lane")
 
+    def sweep(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        doc_id, source_id, first, last, shift = windows = np.stack(list(columns.values()))
+        unmoved = np.stack([doc_id, doc_id, first, last, np.zeros_like(shift)])
+        yield _agreed(np.searchsorted(doc_id, doc_id), unmoved, search)
+
+        order = np.lexsort((shift, source_id, doc_id))
+        doc_id, source_id, _, _, shift = hits = windows[:, order[(doc_id != source_id)[order]]]
+        begins = np.diff(shift, prepend=0) > search.min_words
+        begins[run_starts(doc_id, source_id)] = True
+        yield _agreed(np.cumsum(begins), hits, search)
+
+    windows = shared.select("doc_id", "source_id", "first", "last", "shift")
+    return _by_document(windows, sweep, f"{_FOUND}, source_start int, source_end int")
 
-def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The texts that have rows ``(doc_id, start, end)``, each with the list of its ``spans``."""
-    lists = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(lists.hint("shuffle_hash"), "doc_id")
+
+def _with_spans(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The texts on either side of some stretches, each with the list of its distinct ``spans``."""
+    is_region = F.expr("doc_id = source_id AS is_region")
+    spans = stretches.select(*_OURS, is_region).union(stretches.select(*_THEIRS, is_region))
+    spans = spans.repartition("doc_id").groupBy(_OURS).agg(F.max("is_region").alias("is_region"))
+    listed = F.collect_list(F.struct("start", "end", "is_region")).alias("spans")
+    return texts.join(spans.groupBy("doc_id").agg(listed).hint("shuffle_hash"), "doc_id")
 
 
 def _cut_out(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Lists]:
@@ -201,7 +244,7 @@ def _cut_out(chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, Lists]:
     return spans, Lists(content, offsets_of(lengths))
 
 
-def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def _excerpts(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """The ``words`` of each distinct span, as 32-bit hashes."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +252,8 @@ def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
             packed = [excerpt.astype(np.uint32).tobytes() for excerpt in words]
             yield found.append_column("words", pa.array(packed, pa.binary()))
 
-    schema = "doc_id long, start int, end int, words binary"
-    return _with_spans(texts, spans).mapInArrow(cut, schema)
+    schema = "doc_id long, start int, end int, is_region boolean, words binary"
+    return _with_spans(texts, stretches).mapInArrow(cut, schema)
 
 
 def _sliced(batches: Iterable[pa.RecordBatch], excerpts: str) -> Iterator[pa.RecordBatch]:
@@ -262,7 +305,7 @@ def _resembles(own: np.ndarray, theirs: np.ndarray, previous: np.ndarray, thresh
     size, inside = np.count_nonzero(member), member[theirs]
     balance = np.cumsum(np.where(inside, 1, -threshold * (previous < 0)))
     at_best = np.maximum.accumulate(balance[::-1])[::-1] - balance + 1
-    begins = inside & ~np.append(False, inside[:-1]) & (at_best + _SLACK >= threshold * size)
+    begins = inside & ~np.append(False, inside[:-1]) & (at_best + SLACK >= threshold * size)
     for start in np.flatnonzero(begins):
         head, tail = (np.flatnonzero(theirs[start:] == end) for end in (own[0], own[-1]))
         if not (len(head) and len(tail)):
@@ -314,37 +357,31 @@ def similar_stretches(
                 break
 
 
-def _verified(
-    texts: DataFrame, candidates: DataFrame, search: PassageSearch, store: Store
-) -> DataFrame:
-    """The passages within the candidates that are similar enough to their source."""
-    ours, theirs = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    excerpts = store(_excerpts(texts, candidates.select(ours).union(candidates.select(theirs))))
-    paired = salted_join(candidates, excerpts.toDF(*theirs, "source_words"), theirs, "inner")
-    return _compared(paired.join(excerpts, ours), search)
-
+def _as_batch(passages: Iterable[tuple[int, int, int, int]]) -> pa.RecordBatch:
+    """Rows of ``doc_id``, ``start``, ``end`` and ``source_id``."""
+    schema = pa.schema(zip(_PASSAGE, [pa.int64(), pa.int32(), pa.int32(), pa.int64()]))
+    return pa.RecordBatch.from_pylist([dict(zip(_PASSAGE, row)) for row in passages], schema)
 
-def _compared(paired: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages within each row's ``words`` that resemble some of its ``source_words``.
 
-    If the rows mark their ``unfound`` shingles, those that cannot explain any are passed over.
-    """
-    columns = ["doc_id", "start", "source_id", "words", "source_words"]
-    marks = ["unfound"] if "unfound" in paired.columns else []
-    paired = paired.select(*columns, *marks)
-    schema = pa.schema(zip(_PASSAGE, [pa.int64(), pa.int32(), pa.int32(), pa.int64()]))
+def _verified(candidates: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages within the candidates that are similar enough to their source."""
 
-    def passages(batch: pa.RecordBatch) -> Iterator[dict[str, int]]:
-        for row in zip(*(_promising(batch, search) if marks else batch).select(columns).columns):
-            doc_id, start, source_id, *sides = (value.as_py() for value in row)
-            for first, end in similar_stretches(*_unpacked(search, *sides), search):
-                yield dict(zip(_PASSAGE, (doc_id, start + first, start + end, source_id)))
+    def passages(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
+        for doc_id, start, source_id, ours, theirs in zip(*batch.to_pydict().values()):
+            if ours == theirs:
+                yield doc_id, start, start + len(ours) // 4, source_id
+                continue
+            for first, end in similar_stretches(*_unpacked(search, ours, theirs), search):
+                yield doc_id, start + first, start + end, source_id
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = _sliced(_sliced(batches, "words"), "source_words")
-        return (pa.RecordBatch.from_pylist(list(passages(part)), schema) for part in parts)
+        return (_as_batch(passages(part)) for part in parts)
 
-    return paired.mapInArrow(verify, "doc_id long, start int, end int, source_id long")
+    excerpts = excerpts.select(*_OURS, "words")
+    paired = salted_join(candidates, excerpts.toDF(*_THEIRS, "source_words"), _THEIRS, "inner")
+    paired = paired.join(excerpts, _OURS).select(*_REGION, "source_id", "words", "source_words")
+    return paired.mapInArrow(verify, _FOUND)
 
 
 def _merged(found: DataFrame) -> DataFrame:
@@ -357,10 +394,17 @@ def _merged(found: DataFrame) -> DataFrame:
     return merged.toDF(*_PASSAGE)
 
 
+def _strands(seen: np.ndarray) -> np.ndarray:
+    """A key for each shingle, the same for those that have one first holder and are as common."""
+    doublings = np.frexp(seen["uses"])[1].astype(np.uint64)
+    return (mix(seen["source_id"]) + doublings).view(np.int64)
+
+
 def _shared_shingles(regions: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """Each ``shingle`` that several documents have in a region, ``at`` its place in the region.
+    """Per region, the ``strands`` of the shingles that several documents have in a region.
 
-    It occurs ``uses`` times in all, first in the document ``source_id``.
+    If those that earlier documents have could make up a passage, ``seen`` lists them: each lies
+    ``at`` a place in the region and occurs ``uses`` times in all, first in ``source_id``.
     """
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -370,16 +414,34 @@ def _shared_shingles(regions: DataFrame, search: PassageSearch, store: Store) ->
             owners = chunk.select(_REGION).take(tokens.owners).append_column("at", pa.array(places))
             yield owners.append_column("shingle", pa.array(tokens.values.view(np.int64)))
 
+    def gather(
+        doc_id: np.ndarray, start: np.ndarray, **fields: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((start, doc_id))
+        shared = np.empty(len(order), _SEEN)
+        for name, values in fields.items():
+            shared[name] = values[order]
+        cuts = run_starts(doc_id[order], start[order])
+        doc_id, start, strands, seen = doc_id[order[cuts]], start[order[cuts]], [], []
+        for own_id, region in zip(doc_id, np.split(shared, cuts[1:])):
+            earlier = region[region["source_id"] != own_id]
+            wide = len(earlier) and np.ptp(earlier["at"]) + 1 >= search.min_shingles
+            strands.append(np.unique(_strands(region)))
+            seen.append(earlier.tobytes() if wide else None)
+        lists = pa.array(strands, pa.list_(pa.int64())), pa.array(seen, pa.binary())
+        yield pa.record_batch([doc_id, start, *lists], [*_REGION, "strands", "seen"])
+
     schema = "doc_id long, start int, at int, shingle long"
     postings = regions.select(*_REGION, "words").mapInArrow(post, schema)
     holders = store(_first_holders(postings, "shingle", F.count("*").alias("uses")))
-    return store(salted_join(postings, holders, ["shingle"], "inner"))
+    shared = postings.join(holders.hint("shuffle_hash"), "shingle").drop("shingle")
+    return _by_document(shared, gather, "doc_id long, start int, strands array<long>, seen binary")
 
 
 def _telling_shingles(
     tokens: np.ndarray, uses: np.ndarray, unfound: np.ndarray, search: PassageSearch
 ) -> np.ndarray:
-    """Shingles of which a source must have one, to explain a passage with an ``unfound`` shingle.
+    """Marks shingles of which a source must have one, to explain a passage with an ``unfound`` one.
 
     ``uses`` is 0 for the shingles that no earlier document has. The rarest of the others are picked
     until those that are left could not make up such a passage on their own.
@@ -400,42 +462,72 @@ def _telling_shingles(
         if not inside.any():
             break
         left &= ~np.isin(tokens, tokens[inside & (uses < 2 * uses[inside].min())])
-    return np.unique(tokens[(uses > 0) & ~left])
+    return (uses > 0) & ~left
+
+
+def _family(seen: np.ndarray, probed: np.ndarray) -> int:
+    """The document under which a region is searched for. The choice changes only the cost.
+
+    ``probed`` has one shingle of each telling strand. If one of these brings most of the holders,
+    it is that one's first holder, and else the first holder of most of the region.
+    """
+    commonest = probed[probed["uses"].argmax()]
+    if 2 * commonest["uses"] > probed["uses"].sum():
+        return int(commonest["source_id"])
+    sources, counts = np.unique(seen["source_id"], return_counts=True)
+    return int(sources[counts.argmax()])
 
 
 def _with_probes(regions: DataFrame, search: PassageSearch) -> DataFrame:
-    """The regions that may hold a further repeat, with their telling shingles as ``probes``.
+    """The regions that may hold a further repeat, with their ``family`` and telling ``strands``.
 
-    ``unfound`` replaces ``spans``: a byte per shingle, set if one of its words lies outside them.
+    ``unfound`` has a byte per shingle, set if one of its words lies outside the ``spans``, and
+    ``probes`` one that is set for the telling shingles.
     """
-    kept = [*_REGION, "end", "words", "seen"]
+    kept = [*_REGION, "words"]
+    marks = {"unfound": pa.binary(), "probes": pa.binary()}
+    added = pa.struct({**marks, "strands": pa.list_(pa.int64()), "family": pa.int64()})
 
-    def probe(words: pa.Scalar, seen: pa.Scalar, spans: pa.Scalar) -> tuple[bytes, np.ndarray]:
+    def probe(words: pa.Scalar, listed: pa.Scalar, spans: pa.Scalar) -> tuple | None:
         (tokens,) = _unpacked(search, words.as_py())
-        uses, unfound = np.zeros(len(tokens), np.int64), np.ones(len(tokens), bool)
-        uses[seen.values.field("at").to_numpy()] = seen.values.field("uses").to_numpy()
+        seen = np.frombuffer(listed.as_py(), _SEEN)
+        placed, unfound = np.zeros(len(tokens), _SEEN), np.ones(len(tokens), bool)
+        placed[seen["at"]] = seen
         for span in spans.as_py():
             unfound[span["start"] : max(span["end"] - search.shingle_words + 1, 0)] = False
-        return unfound.tobytes(), _telling_shingles(tokens, uses, unfound, search).view(np.int64)
+        probes = _telling_shingles(tokens, placed["uses"], unfound, search)
+        if not probes.any():
+            return None
+        strands, firsts = np.unique(_strands(placed[probes]), return_index=True)
+        return unfound.tobytes(), probes.tobytes(), strands, _family(seen, placed[probes][firsts])
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            unfound, probes = zip(*map(probe, batch["words"], batch["seen"], batch["spans"]))
-            marked = batch.select(kept).append_column("unfound", pa.array(unfound, pa.binary()))
-            yield marked.append_column("probes", pa.array(probes, pa.list_(pa.int64())))
+        for batch in _sliced(batches, "words"):
+            rows = pa.array(list(map(probe, batch["words"], batch["seen"], batch["spans"])), added)
+            columns = [*batch.select(kept).columns, *rows.flatten()]
+            yield pa.record_batch(columns, [*kept, *added.names]).filter(rows.is_valid())
 
-    schema = f"{regions.select(kept).schema.toDDL()}, unfound binary, probes array<long>"
-    return regions.mapInArrow(pick, schema).where(F.size("probes") > 0)
+    schema = "doc_id long, start int, words binary, unfound binary, probes binary"
+    return regions.mapInArrow(pick, f"{schema}, strands array<long>, family long")
+
+
+def _shortest(unfound: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """For each shingle, the last one of the shortest passage from there with an ``unfound`` one."""
+    size, places = len(unfound), np.arange(len(unfound))
+    next_unfound = np.minimum.accumulate(np.where(unfound, places, size)[::-1])[::-1]
+    return np.minimum(np.maximum(next_unfound, places + search.min_shingles - 1), size)
 
 
-def _promising(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The pairs in which running counts allow a similar passage with an ``unfound`` shingle.
+def _promising(
+    tokens: np.ndarray, unfound: np.ndarray, sources: list[np.ndarray], search: PassageSearch
+) -> np.ndarray:
+    """For each source, whether running counts allow a similar passage with an ``unfound`` shingle.
 
     The counts can only flatter a passage: a common shingle counts every time, any other just once.
     """
-    ours = _unpacked(search, *pairs["words"].to_pylist())
-    theirs = _unpacked(search, *pairs["source_words"].to_pylist())
-    size, places = len(ours.values), np.arange(len(ours.values))
+    ours = Lists(np.tile(tokens, len(sources)), len(tokens) * np.arange(len(sources) + 1))
+    theirs = Lists(np.concatenate(sources), offsets_of(list(map(len, sources))))
+    size = len(ours.values)
     keys = np.concatenate([side.values + side.owners.astype(np.uint64) for side in (ours, theirs)])
     numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
     own, other = np.split(numbers, [size])
@@ -450,11 +542,72 @@ def _promising(pairs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     balance = np.cumsum(gains) - (ours.offsets[:-1] + ours.offsets[1:])[ours.owners]
     best = np.maximum.accumulate(np.append(balance - least[own], -np.inf)[::-1])[::-1]
 
-    unfound = np.frombuffer(b"".join(pairs["unfound"].to_pylist()), bool)
-    next_unfound = np.minimum.accumulate(np.where(unfound, places, size)[::-1])[::-1]
-    shortest = np.minimum(np.maximum(next_unfound, places + search.min_shingles - 1), size)
-    begins = common & (best[shortest] + _SLACK >= balance - gains - most[own])
-    return pairs.filter(ours.sums(begins.astype(np.int32)) > 0)
+    shortest = _shortest(np.tile(unfound, len(sources)), search)
+    begins = common & (best[shortest] + SLACK >= balance - gains - most[own])
+    return ours.sums(begins.astype(np.int32)) > 0
+
+
+def _in_growing_parts(holders: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The first few holders, then ever more of them, but no more than ``most`` at a time."""
+    tries = 1
+    while len(holders):
+        tries = min(tries * _FIRST_TRIES, most)
+        yield holders[:tries]
+        holders = holders[tries:]
+
+
+def _searched(tile: pa.Table, search: PassageSearch) -> Iterator[tuple[int, int, int, int]]:
+    """The passages of a tile's rows with ``probes`` that repeat one of its other, earlier rows.
+
+    Sources are tried from the earliest, and only for words that none before them has explained.
+    """
+    sources = tile.filter(tile["probes"].is_null()).sort_by([(key, "ascending") for key in _REGION])
+    if not 0 < len(sources) < len(tile):
+        return
+    lists = _unpacked(search, *sources["words"].to_pylist())
+    index = ShingleIndex(lists, search.threshold)
+    source_ids, theirs = sources["doc_id"].to_numpy(), list(lists)
+    suspects = tile.select([*_REGION, "words", "unfound", "probes"]).drop_null().to_pydict()
+    suspects["words"] = _unpacked(search, *suspects["words"])
+    for doc_id, start, ours, *marks in zip(*suspects.values()):
+        unfound, probes = (np.frombuffer(bytearray(mark), bool) for mark in marks)
+        numbers, previous = index.numbers(ours), _previous(ours)
+        holders = index.holders(numbers[probes], np.searchsorted(source_ids, doc_id))
+        for part in _in_growing_parts(holders, _SHINGLES_AT_ONCE // len(ours) + 1):
+            if not len(part := index.sieve(part, numbers, previous, _shortest(unfound, search))):
+                continue
+            for source in part[_promising(ours, unfound, [theirs[n] for n in part], search)]:
+                for first, end in similar_stretches(ours, theirs[source], search):
+                    unfound[first : end - search.shingle_words + 1] = False
+                    yield doc_id, start + first, start + end, source_ids[source]
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Give each member of a family a ``row`` and a ``column``, so that no task gets all of them.
+
+    A region with ``probes`` lies in one row and all columns, a source in one column and all rows.
+    The broadcast lists only families of more than one tile.
+    """
+    asks = F.col("probes").isNotNull()
+    sides = {"row": asks, "column": ~asks}
+    sizes = {name: F.sum(F.when(side, F.length("words"))) for name, side in sides.items()}
+    cuts = (F.ceil(size / _TILE_BYTES).alias(name) for name, size in sizes.items())
+    large = members.groupBy("family").agg(*cuts).where(F.greatest(*sides) > 1)
+    tiled = members.join(F.broadcast(large), "family", "left")
+    for name, side in sides.items():
+        count = F.coalesce(name, F.lit(1))
+        one, every = F.array(F.pmod(F.xxhash64(*_REGION), count)), F.sequence(F.lit(0), count - 1)
+        tiled = tiled.withColumn(name, F.explode(F.when(side, one).otherwise(every)))
+    return tiled
+
+
+def _family_sources(suspects: DataFrame, shared: DataFrame, store: Store) -> DataFrame:
+    """Per ``family``, the regions with one of its telling strands that precede a region asking."""
+    strand = F.explode("strands").alias("strand")
+    asked = suspects.select("family", "doc_id", strand).groupBy("family", "strand")
+    asked = asked.agg(F.max("doc_id").alias("last"))
+    held = salted_join(shared.select(*_REGION, strand), asked, ["strand"], "inner")
+    return store(held.where(F.col("doc_id") < F.col("last")).select("family", *_REGION).distinct())
 
 
 def _unexplained(regions: DataFrame, found: DataFrame) -> DataFrame:
@@ -473,39 +626,35 @@ def _unexplained(regions: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _completed(
-    texts: DataFrame, shared: DataFrame, verified: DataFrame, search: PassageSearch, store: Store
+    regions: DataFrame, verified: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
     """The verified passages, merged with those that repeat any other earlier document.
 
     A passage and its source both lie in regions where enough shared windows overlap. Of equal
-    regions, the first stands for all. A region with unexplained words meets the first holders of
-    its telling shingles and, if words remain, all their earlier holders.
+    regions, the first stands for all. A region with unexplained words meets all earlier holders of
+    its telling shingles in the tiles of its family.
     """
-    spans = _agreed(shared.withColumn("shift", F.lit(0)), ["doc_id"], search)
-    regions = store(_excerpts(texts, spans))
-    digests = regions.select(*_REGION, "end", F.xxhash64("words").alias("digest"))
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(_searched(tile, search))])
+
+    digests = regions.select(*_OURS, F.xxhash64("words").alias("digest"))
     copies = salted_join(digests, _first_holders(digests, "digest"), ["digest"], "inner")
     copies = store(copies.where("doc_id != source_id").select(_PASSAGE))
-    postings = _shared_shingles(regions.join(copies, _REGION, "left_anti"), search, store)
-
-    seen = postings.where("doc_id != source_id").repartition(*_REGION).groupBy(_REGION)
-    width = F.max("at") - F.min("at") + 1
-    seen = seen.agg(F.collect_list(F.struct("at", "uses")).alias("seen"), width.alias("width"))
-    seen = seen.where(F.col("width") >= search.min_shingles)
-    suspects = regions.join(seen.hint("merge"), _REGION)
-    theirs = ["source_id", "source_start"]
-    sources = regions.select(*_REGION, "words").toDF(*theirs, "source_words")
+    regions = store(regions.join(copies, _REGION, "left_anti"))
+    shared = store(_shared_shingles(regions, search, store))
+
     found = store(_merged(verified.union(copies)))
-    for holders in (postings.where("doc_id = source_id"), postings):
-        suspects = store(_with_probes(_unexplained(suspects, found), search))
-        probes = suspects.select(*_REGION, F.explode("probes").alias("shingle"))
-        partners = holders.select(*_REGION, "shingle").toDF(*theirs, "shingle")
-        meetings = salted_join(partners, probes, ["shingle"], "inner").where("source_id < doc_id")
-        pairs = store(meetings.drop("shingle").distinct())
-        paired = salted_join(pairs, suspects.select(*_REGION, "words", "unfound"), _REGION, "inner")
-        paired = salted_join(paired, sources, theirs, "inner")
-        found = store(_merged(found.union(_compared(paired, search))))
-    return found
+    seen = shared.select(*_REGION, "seen").where(F.col("seen").isNotNull())
+    suspects = _unexplained(regions, found).join(seen.hint("merge"), _REGION)
+    suspects = store(_with_probes(suspects, search))
+    sources = salted_join(_family_sources(suspects, shared, store), regions, _REGION, "inner")
+    members = suspects.drop("strands").unionByName(sources.drop("end"), allowMissingColumns=True)
+    # Tiles are small for the work that they hold, so Spark must not merge their partitions.
+    partitions = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = "family", "row", "column"
+    tiles = _in_tiles(store(members)).repartition(partitions, *tile).groupBy(*tile)
+    return store(_merged(found.union(tiles.applyInArrow(search_tile, _FOUND))))
 
 
 def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -515,9 +664,12 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     documents in which parts of the range were found.
     """
     with workspace(texts.sparkSession) as store:
-        shared = _shared_windows(texts, search, store)
-        verified = store(_verified(texts, store(_candidates(shared, search)), search, store))
-        return materialize(_completed(texts, shared, verified, search, store))
+        with workspace(texts.sparkSession) as store_briefly:
+            stretches = store(_stretches(_shared_windows(texts, search, store_briefly), search))
+        excerpts = store(_excerpts(texts, stretches))
+        verified = _verified(stretches.where("doc_id != source_id"), excerpts, search)
+        regions = excerpts.where("is_region").drop("is_region")
+        return materialize(_completed(regions, verified, search, store))
 
 
 def _without_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:

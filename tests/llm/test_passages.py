@@ -9,11 +9,14 @@ from hypothesis import strategies as st
 
 from curbscore.llm.passages import (
     PassageSearch,
+    _previous,
     compact_windows,
     remove_repeated_passages,
     similar_stretches,
 )
+from curbscore.llm.shingle_index import ShingleIndex
 from curbscore.llm.words import Lists, offsets_of, shingles
+from curbscore.operators.joins import salted_join
 from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows, words_of
 
 NEAR, FAR, SHORT = range(40, 50), range(50, 60), range(60, 70)
@@ -155,3 +158,49 @@ def test_hardly_any_shortest_passage_on_the_threshold_is_missed(spark):
     cleaned = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
     found = cleaned.where(f"doc_id >= {pairs} AND removed_words = 50").count()
     assert found >= 0.995 * pairs
+
+
+def varied(rng, words, edits, vocabulary):
+    """A copy in which some words are replaced, left out or put in."""
+    copy = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(copy))
+        copy[at : at + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+    return copy
+
+
+@pytest.mark.parametrize("vocabulary", [range(4), range(12), range(1000)])
+def test_the_sieve_keeps_every_text_with_a_similar_stretch(vocabulary):
+    rng, search = random.Random(3), PassageSearch(min_words=20, shingle_words=3)
+    original = rng.choices(vocabulary, k=40)
+    original[25:25] = original[5:12]
+    copies = [varied(rng, original, rng.randint(0, 10), vocabulary) for _ in range(30)]
+    words = Lists(np.array(sum(copies, []), np.uint64), offsets_of(list(map(len, copies))))
+    texts = shingles(words, search.shingle_words)
+    index, needless, ruled_out = ShingleIndex(texts, search.threshold), 0, 0
+    for _ in copies:
+        ours, _ = shingled(varied(rng, original, rng.randint(0, 10), vocabulary), [], search)
+        numbers, shortest = index.numbers(ours), np.arange(len(ours)) + search.min_shingles - 1
+        passed = index.sieve(index.holders(numbers, len(texts)), numbers, _previous(ours), shortest)
+        matching = {n for n, theirs in enumerate(texts) if covered_places(ours, theirs, search)}
+        assert matching <= set(passed)
+        needless += len(passed) - len(matching)
+        ruled_out += len(texts) - len(passed)
+    assert len(vocabulary) < 1000 or needless < ruled_out
+
+
+def test_a_family_of_edited_copies_is_searched_whole_without_joining_its_pairs(spark, monkeypatch):
+    rng, search, joined = random.Random(4), PassageSearch(), []
+    copies = [varied(rng, range(120), rng.randint(3, 9), range(200, 203)) for _ in range(150)]
+
+    def counting_join(*sides):
+        joined.append((rows := salted_join(*sides)).count())
+        return rows
+
+    monkeypatch.setattr("curbscore.llm.passages.salted_join", counting_join)
+    monkeypatch.setattr("curbscore.llm.passages._TILE_BYTES", 20_000, raising=False)
+    docs = documents(spark, enumerate(" ".join(map(str, copy)) for copy in copies))
+    for row in remove_repeated_passages(docs).collect():
+        pairs = (shingled(copies[row.doc_id], other, search) for other in copies[: row.doc_id])
+        assert removed_places(row) == {at for pair in pairs for at in covered_places(*pair, search)}
+    assert max(joined) < sum(map(len, copies))
