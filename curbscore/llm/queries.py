@@ -41,7 +41,7 @@ def deduplicated_passages(spark: SparkSession, corpus: Folder) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, corpus: Folder) -> DataFrame:
     """Each text without the lines that repeat an earlier line, and the numbers of those lines."""
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs, native=False)
+    return remove_repeated_lines(docs)
 
 
 def source_mix(spark: SparkSession, corpus: Folder) -> DataFrame:

@@ -9,6 +9,7 @@ from curbscore.llm.corpus import WORD
 from curbscore.llm.jaccard import Jaccard
 from curbscore.llm.line_sketches import arrow_sketches
 from curbscore.llm.lines import _promising_postings, remove_repeated_lines
+from curbscore.llm.queries import deduplicated_lines
 from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows
 from tests.support import assert_rows
 
@@ -67,3 +68,15 @@ def test_postings_are_shuffled_once_for_all_sides_of_their_joins(spark, capsys):
     final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
     assert final_plan.count("- Exchange") == 1
     assert final_plan.count("- ReusedExchange") == 2
+
+
+def test_a_corpus_is_deduplicated_without_python_on_the_executors(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(1, "a b c d e\nf"), (2, "g\nA b c d")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def refuse(*_):
+        pytest.fail("a Python function was prepared for the executors")
+
+    monkeypatch.setattr("pyspark.serializers.CloudPickleSerializer.dumps", refuse)
+    result = deduplicated_lines(spark, tmp_path).select("doc_id", "text", "removed_lines")
+    assert_rows(result, [(1, "a b c d e\nf", []), (2, "g", [1])])
