@@ -34,6 +34,9 @@ LEVELS_PER_DOUBLING = 2
 # Bitmaps tell little about long lines. These must share one more prefix word per so many words.
 WORDS_PER_WITNESS = 64
 _SLOTS_PER_BLOCK = 4096
+# Neighbouring slots are counted in one row, so that each task keeps and shuffles fewer rows.
+_ROW_BITS = 4
+_SLOTS_PER_ROW = 1 << _ROW_BITS
 _OTHER_SPACES = "\t\x0b\x0c\r"
 _SKETCH = "doc_id long, line_no int, size int, bits long, odd_bits long, prefix array<long>"
 
@@ -69,13 +72,19 @@ def _slot(word: Column, slot_bits: int) -> Column:
 def _commonness(lines: DataFrame, slot_bits: int) -> DataFrame:
     """One row with the ``levels`` of all slots."""
     words = lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
-    seen = words.groupBy(_slot(F.col("word"), slot_bits).cast("long").alias("id")).count()
-    counts = lines.sparkSession.range(1 << slot_bits).join(seen.hint("shuffle_hash"), "id", "left")
-    level = F.log2(F.coalesce("count", F.lit(1))) * LEVELS_PER_DOUBLING
-    slots = counts.select("id", level.cast("tinyint").alias("levels"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
-    blocks = slots.groupBy(F.floor(F.col("id") / _SLOTS_PER_BLOCK)).agg(in_order)
-    return blocks.toDF("id", "levels").agg(F.flatten(in_order).alias("levels"))
+    slots = words.select(_slot(F.col("word"), slot_bits).alias("slot"))
+    row, place = F.shiftright("slot", _ROW_BITS), F.col("slot").bitwiseAND(_SLOTS_PER_ROW - 1)
+    counts = (F.greatest(F.count(F.when(place == n, 1)), F.lit(1)) for n in range(_SLOTS_PER_ROW))
+    levels = F.array(*((F.log2(count) * LEVELS_PER_DOUBLING).cast("tinyint") for count in counts))
+    seen = slots.groupBy(row.alias("id")).agg(levels.alias("levels"))
+
+    ids = lines.sparkSession.range(1 << max(slot_bits - _ROW_BITS, 0))
+    rows = ids.select(F.col("id").cast("int")).join(seen.hint("shuffle_hash"), "id", "left")
+    unseen = F.array_repeat(F.lit(0).cast("tinyint"), _SLOTS_PER_ROW)
+    rows = rows.withColumn("levels", F.coalesce("levels", unseen))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"])
+    blocks = rows.groupBy(F.floor(F.col("id") * _SLOTS_PER_ROW / _SLOTS_PER_BLOCK)).agg(in_order)
+    return blocks.toDF("id", "levels").agg(F.slice(in_order, 1, 1 << slot_bits).alias("levels"))
 
 
 def _bitmap(tokens: Column, odd_only: bool) -> Column:

@@ -1,13 +1,16 @@
 """Line deduplication against comparing every line with all earlier ones."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbscore.llm.corpus import WORD
 from curbscore.llm.jaccard import Jaccard
-from curbscore.llm.line_sketches import arrow_sketches
+from curbscore.llm.line_sketches import LEVELS_PER_DOUBLING, _commonness, _slot, arrow_sketches
 from curbscore.llm.lines import _promising_postings, remove_repeated_lines
 from curbscore.llm.queries import deduplicated_lines
 from tests.llm.corpora import documents, edited, prose, similar, with_odd_rows
@@ -80,3 +83,20 @@ def test_a_corpus_is_deduplicated_without_python_on_the_executors(spark, tmp_pat
     monkeypatch.setattr("pyspark.serializers.CloudPickleSerializer.dumps", refuse)
     result = deduplicated_lines(spark, tmp_path).select("doc_id", "text", "removed_lines")
     assert_rows(result, [(1, "a b c d e\nf", []), (2, "g", [1])])
+
+
+@pytest.mark.parametrize("slot_bits", [2, 13])
+def test_every_word_is_counted_with_one_shuffled_row_for_sixteen_slots(spark, capsys, slot_bits):
+    words = [f"w{number}" for number in range(1, 1500) for _ in range(1 + 300 // number)]
+    lines = spark.range(1, numPartitions=2).select(F.lit(" ".join(words)).alias("line"))
+    slots = F.transform(F.split("line", " "), lambda word: _slot(word, slot_bits))
+    counts = Counter(lines.select(slots).first()[0])
+
+    commonness = _commonness(lines, slot_bits)
+    [(levels,)] = commonness.collect()
+    assert levels == [
+        int(math.log2(counts[slot] or 1) * LEVELS_PER_DOUBLING) for slot in range(2**slot_bits)
+    ]
+    commonness.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= math.ceil(2**slot_bits / 16)
