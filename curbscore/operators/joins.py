@@ -28,7 +28,8 @@ def restrict_keys(df: DataFrame, keys: DataFrame, key: str, at_most: int) -> Dat
 class KeyScope:
     """The keys of some rows, for parting a much larger table into what they concern and the rest.
 
-    A few keys are broadcast, so that the table does not move. ``rows`` is read several times.
+    A few keys are broadcast, so that the table does not move. ``rows`` is read several times, but
+    not at all for a table without files. Pass the table as a scan, whose splits are free to count.
     """
 
     def __init__(self, rows: DataFrame, *keys: Column | str) -> None:
@@ -44,6 +45,9 @@ class KeyScope:
         return broadcast_if_short(listed.distinct(), listed.distinct().count())
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
+        if df.rdd.getNumPartitions() == 0:
+            # The limit tells Spark that there are no rows, so it drops the steps that follow too.
+            return df.limit(0)
         same = [key == F.col(name) for key, name in zip(self._keys, self._names)]
         return df.join(self._listed, same, how)
 

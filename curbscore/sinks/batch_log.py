@@ -33,12 +33,18 @@ class BatchLog:
         """The days that hold rows, as ``YYYY-MM-DD``."""
         return set(self._outputs.files.partition_values(self._path, "day"))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of all days or of the given ones; no other day's files are listed."""
+    def read(self, days: Collection[str] | None = None, before: Batch | None = None) -> DataFrame:
+        """The rows of all days or of the given ones; no other day's files are listed.
+
+        With ``before``, only the files of earlier batches are read.
+        """
         chosen = self.days if days is None else self.days.intersection(days)
         paths = [f"{self._path}/day={day}" for day in sorted(chosen)]
         reader = self._outputs.spark.read.schema(self._schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        if before is None or not paths:
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        logged = reader.option("basePath", self._path).parquet(*paths)
+        return logged.where(F.col("batch") < before.number).select(self._schema.names)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one micro-batch."""

@@ -37,6 +37,8 @@ def by_day_and_hash(time: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
 
 def days_onward(touched: set[str], stored: set[str]) -> set[str]:
     """The ``stored`` days from the first ``touched`` one on; if divided, the touched buckets."""
+    if not touched:
+        return set()
     first_day = min(touched).partition("_")[0]
     buckets = {name.partition("_")[2] for name in touched} | {""}
     return {name for name in stored if name >= first_day and name.partition("_")[2] in buckets}
@@ -126,6 +128,10 @@ class VersionedTable:
         """The days or buckets into which the rows fall."""
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The partitions that an update by the rows has to read; none if the table is new."""
+        return self.partitions_of(rows) if self.exists else set()
+
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows. Columns that they lack are null."""
         if not self._holds(batch):
@@ -140,7 +146,7 @@ class VersionedTable:
     ) -> None:
         """Replace the stored rows with the keys of ``changes`` by ``combine(those + changes)``."""
         rows = changes.to(self._schema)
-        touched = self.partitions_of(rows) if self.exists else set()
+        touched = self.touched_by(rows)
         self.revise(touched, KeyScope(rows, *keys), lambda old: combine(rows.union(old)), batch)
 
     def revise(

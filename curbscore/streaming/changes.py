@@ -42,8 +42,8 @@ def stream_marks_changes(
     """Keep every reading whose marks differ from the city's previous one in ``marks_changes``.
 
     A late reading can create or disprove a change, so all marks are logged by day and a batch
-    replays its own cities from its earliest day on; earlier days are not read. The stored table
-    also holds each city's first reading, without old marks.
+    replays its own cities from its earliest day on; earlier days are not read, nor are its own
+    rows read back. The stored table also holds each city's first reading, without old marks.
     """
     outputs = Outputs.at(spark, output)
     daily = by_day_and_hash("fetched_at", "city", options.buckets)
@@ -54,12 +54,14 @@ def stream_marks_changes(
 
     def replay(rows: DataFrame, batch: Batch) -> None:
         log.append(rows, batch)
-        touched, cities = changes.partitions_of(rows), KeyScope(rows, "city")
+        touched, cities = changes.touched_by(rows), KeyScope(rows, "city")
 
         def redo(undone: DataFrame) -> DataFrame:
-            opening = _opening_marks(undone, cities.inside(latest.read(latest.partitions_of(rows))))
-            # Opening marks have no time, so they sort before the city's readings.
-            timeline = stack([cities.inside(log.read(days_onward(touched, log.days))), opening])
+            opening = _opening_marks(undone, cities.inside(latest.read(latest.touched_by(rows))))
+            logged = cities.inside(log.read(days_onward(touched, log.days), before=batch))
+            # Opening marks have no time, so they sort before the city's readings. A union runs in
+            # the session of its first table, and the batch's session has no adaptive execution.
+            timeline = stack([logged, rows, opening])
             found = change_points(timeline, "city", READING_ORDER, ["marks"])
             found = found.withColumn("old_marks", F.col("previous.marks"))
             return found.dropna(subset="fetched_at")
@@ -68,7 +70,8 @@ def stream_marks_changes(
         latest.merge(rows, ["city"], latest_readings, batch)
 
     readings = runner.reading_stream(spark, source, model, options)
-    runner.run_stream(readings, outputs, "marks_changes", replay, options)
+    marks = readings.select("response_id", "city", "fetched_at", "marks")
+    runner.run_stream(marks, outputs, "marks_changes", replay, options)
     return (
         changes.read()
         .where(F.col("old_marks").isNotNull())

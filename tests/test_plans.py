@@ -18,6 +18,7 @@ from curbscore.operators.joins import MAX_BROADCAST_ROWS, KeyScope, restrict_key
 from curbscore.plans.market import breakdowns
 from curbscore.plans.market.all_cities import score_market
 from curbscore.plans.shortlist import backfill
+from curbscore.sinks.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -89,6 +90,15 @@ def test_a_stored_table_is_parted_by_a_few_keys_without_moving(spark, plan_of):
         assert "BroadcastHashJoin" in plan and "hashpartitioning(stored" not in plan
 
 
+def test_no_keys_are_listed_for_a_table_without_files(spark, outputs, plan_of):
+    unreadable = spark.range(3).select(F.raise_error("read").cast("long").alias("key"))
+    table, scope = VersionedTable(outputs, "new", "key long"), KeyScope(unreadable, "key")
+    assert table.touched_by(unreadable) == set()
+    for part in (scope.inside, scope.outside):
+        assert "Join" not in plan_of(part(table.read()))
+        assert part(table.read()).collect() == []
+
+
 def test_the_scored_market_is_one_scan_without_subqueries(spark, tiny, plan_of):
     plan = plan_of(score_market(spark, tiny, DEFAULT_MODEL))
     assert plan.count("Scan") == 1 and "Subquery" not in plan

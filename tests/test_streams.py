@@ -21,6 +21,7 @@ from curbscore.streaming.runner import StreamOptions
 from tests.support import (
     MORNING,
     assert_matches_sql,
+    assert_rows,
     at,
     input_table,
     payload,
@@ -130,6 +131,54 @@ def test_one_late_reading_costs_a_few_rows_and_one_partition(
     assert len({path.rpartition("/")[0] for path in written}) == 1
 
 
+@pytest.mark.parametrize("name", ["stream_marks_changes", "stream_rides_with_weather"])
+def test_a_small_partition_is_written_as_one_file(spark, tiny, outputs, name):
+    files = JOBS[name](spark, tiny, outputs, options=ONE_FILE_AT_A_TIME).inputFiles()
+    assert 0 < len(files) == len({path.rpartition("/")[0] for path in files})
+
+
+@pytest.fixture
+def rows_read_from_logs(monkeypatch):
+    """How many rows each read of a log gives."""
+    sizes, read = [], BatchLog.read
+
+    def read_and_count(*arguments, **options):
+        rows = read(*arguments, **options)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(BatchLog, "read", read_and_count)
+    return sizes
+
+
+def test_marks_are_replayed_without_reading_a_batch_back(
+    spark, outputs, tmp_path, rows_read_from_logs
+):
+    # Made-up responses, among them copies, missing cities and a missing payload.
+    first = [
+        *[response(1, "Alder", 1, payload(25))] * 2,
+        response(2, " alder", 30, payload(45, 20)),
+        response(3, "birch", 2, payload(25)),
+        response(4, None, 2, payload(45)),
+        response(5, " ", 3, payload(25)),
+        response(6, "birch", 3, None),
+    ]
+    late = [
+        first[0],
+        response(7, "alder", 29, payload(45, 20)),
+        response(8, "birch", 26, payload(45, 20)),
+    ]
+    source, delivered = {"weather_payloads": tmp_path / "log"}, []
+    for rows, changed in ((first, [(2,)]), (late, [(7,), (8,)])):
+        deliver(input_table("weather_payloads", rows), source["weather_payloads"])
+        delivered += rows
+        result = JOBS["stream_marks_changes"](spark, source, outputs)
+        assert_rows(result.select("response_id"), changed)
+        folder = write_inputs(tmp_path / "in", {"weather_payloads": delivered})
+        assert_matches_sql(result, "stream_marks_changes", folder)
+    assert rows_read_from_logs == [0, 1]
+
+
 def test_live_demand_is_published_at_the_present_hour_before_any_weather(
     spark, outputs, tmp_path, monkeypatch
 ):
