@@ -1,7 +1,7 @@
 """The nearest word within two edits, found exactly and without comparing all pairs.
 
-Cut a word into six parts. Two edits touch at most two of them, so a near name contains the
-other four unchanged. Words and names that agree on four parts form a block, and a name is
+Cut a word into five parts. Two edits touch at most two of them, so a near name contains the
+other three unchanged. Words and names that agree on three parts form a block, and a name is
 compared only with the words of its blocks. Where many words agree, as with a long common
 ending, the rule is applied again to the two parts that are left.
 """
@@ -19,15 +19,17 @@ from curbscore.operators.selection import first_per_key, stack
 
 MAX_EDITS = 2
 SMALL_BLOCK_WORDS = 256
-_PARTS = 6
-# Two parts, and by how many characters each is longer than in the word. In a name, either each
-# part has at most one edit, or a single part has both.
+_PARTS = 5
+# Two parts, and by how many characters each is longer than in the word. In a name, parts that lie
+# apart have at most one edit each. Neighbours are one stretch, of which only the total growth
+# matters; that also covers two edits in a single part.
 _PAIRS = list(combinations(range(_PARTS), 2))
+_NEIGHBOURS = list(pairwise(range(_PARTS)))
+_APART = [pair for pair in _PAIRS if pair not in _NEIGHBOURS]
 _WORD_CUTS = [(*pair, 0, 0) for pair in _PAIRS]
 _NAME_CUTS = [
-    *((*pair, *growths) for pair in _PAIRS for growths in product((-1, 0, 1), repeat=2)),
-    *((0, 1, growth, 0) for growth in (-2, 2)),
-    *((0, part, 0, growth) for part in range(1, _PARTS) for growth in (-2, 2)),
+    *((*pair, *growths) for pair in _APART for growths in product((-1, 0, 1), repeat=2)),
+    *((*pair, 0, growth) for pair in _NEIGHBOURS for growth in range(-MAX_EDITS, MAX_EDITS + 1)),
 ]
 
 
@@ -43,11 +45,12 @@ def _into_blocks(texts: DataFrame, choices: Sequence[tuple[int, ...]]) -> DataFr
     def edge(part: Column) -> Column:
         return (part * word_length.cast("long") / _PARTS).cast("int")
 
+    are_neighbours = second == first + 1
     cuts = [
         F.lit(0),
         edge(first),
-        edge(first + 1) + growth1,
-        edge(second) + growth1,
+        edge(F.when(are_neighbours, first).otherwise(first + 1)) + growth1,
+        edge(F.when(are_neighbours, first).otherwise(second)) + growth1,
         edge(second + 1) + growth1 + growth2,
         F.col("length"),
     ]

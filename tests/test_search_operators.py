@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from curbscore.operators import components
+from curbscore.operators import components, spelling
 from curbscore.operators.components import connected_components
 from curbscore.operators.neighbours import nearest_neighbours
 from curbscore.operators.skyline import undominated
@@ -143,6 +143,26 @@ def test_two_edits_are_found_wherever_they_fall(spark):
     assert_rows(nearest_spelling(names, vocabulary, "name"), expected)
 
 
+def test_a_spelling_enters_the_join_in_few_blocks_and_in_each_once(spark, monkeypatch):
+    joined, pairs = [], spelling._pairs
+    monkeypatch.setattr(spelling, "_pairs", lambda *sides: joined.extend(sides) or pairs(*sides))
+    word, name = "abcdefghijklmnopqrst", "abcdefghijklmnopqrs#"
+    tables = [spark.createDataFrame([(text,)], "name string") for text in (name, word)]
+    assert_rows(nearest_spelling(*tables, "name"), [(name, word, 1)])
+    name_blocks, word_blocks = (rows_of(side.select("block")) for side in joined)
+    assert len(name_blocks) == len(set(name_blocks)) <= 74
+    assert len(word_blocks) == len(set(word_blocks)) <= 10
+
+
+@pytest.mark.parametrize("block_limit", [1, 1000])
+def test_null_empty_short_and_repeated_spellings(spark, block_limit):
+    names = [None, "", "b", "xy", "xy", "alde", "aldershot"]
+    words = [None, "ab", "ab", "cb", "wxyz", "alder"]
+    tables = [spark.createDataFrame([(t,) for t in side], "name string") for side in (names, words)]
+    expected = [("", "ab", 2), ("b", "ab", 1), ("xy", "ab", 2), ("alde", "alder", 1)]
+    assert_rows(nearest_spelling(*tables, "name", block_limit), expected)
+
+
 def test_undominated_rows_when_there_are_more_than_fit_one_pass(spark):
     rng = np.random.default_rng(0)
     trade_offs = rng.dirichlet([1, 1, 1], 150) * 12
