@@ -57,6 +57,7 @@ def stream_rides_with_weather(
 
     Either side may come first and arbitrarily late, which a watermarked join cannot allow. So
     the readings are logged, and a batch pairs again only the cities and hours it can affect.
+    Its own readings are not read back from the log.
     """
     outputs = Outputs.at(spark, output)
     log = BatchLog(outputs, "rides_weather_log", StructType.fromDDL(_LOG_SCHEMA), "fetched_at")
@@ -67,18 +68,21 @@ def stream_rides_with_weather(
     city_hour = ("city", floor_time(start, HOUR))
 
     def pair(rows: DataFrame, batch: Batch) -> None:
-        log.append(rows.where(~is_count), batch)
+        arrived = rows.where(~is_count)
+        log.append(arrived, batch)
         starts = F.explode(F.array(start, fetched_at, fetched_at - interval(HOUR)))
         affected = rows.select("city", starts.alias("hour_start")).dropna()
-        days = paired.partitions_of(affected)
+        days = paired.touched_by(affected)
         next_days = {str(date.fromisoformat(day) + timedelta(days=1)) for day in days}
 
         def pair_again(stored: DataFrame) -> DataFrame:
             open_counts = materialize(stack([stored, rows.where(is_count)]).select(counts.columns))
             spanned = F.explode(F.array(start, start + interval(HOUR))).alias("hour_start")
             needed = KeyScope(open_counts.select("city", spanned), *city_hour)
-            logged = log.read(days | next_days).withColumn("hour_start", fetched_at)
-            return pair_with_weather(open_counts, needed.inside(logged).drop("hour_start"))
+            logged = log.read(days | next_days, before=batch)
+            readings = stack([logged, arrived.select(logged.columns)])
+            relevant = needed.inside(readings.withColumn("hour_start", fetched_at))
+            return pair_with_weather(open_counts, relevant.drop("hour_start"))
 
         paired.revise(days, KeyScope(affected, *city_hour), pair_again, batch)
 

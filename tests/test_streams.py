@@ -179,6 +179,38 @@ def test_marks_are_replayed_without_reading_a_batch_back(
     assert rows_read_from_logs == [0, 1]
 
 
+def test_rides_are_paired_without_reading_a_batch_back(
+    spark, outputs, tmp_path, rows_read_from_logs
+):
+    # Made-up responses and counts, among them copies, missing values and a start off the hour.
+    first = {
+        "weather_payloads": [
+            *[response(1, "Alder", 24.25, payload(25))] * 2,
+            response(2, "birch", 2, payload(45, 20)),
+            response(3, None, 2, payload(45)),
+            response(4, "birch", 2.5, None),
+        ],
+        "ride_counts": [(1, " alder", at(23.5), 3), (2, None, at(2), 1), (3, "birch", at(2), None)],
+    }
+    late = {
+        "weather_payloads": [
+            first["weather_payloads"][0],
+            response(5, "alder", 24, payload(45, 2)),
+        ],
+        "ride_counts": [(4, "birch", at(2), 0), (5, "cedar", at(2), 7), (6, "", at(2), 7)],
+    }
+    source, delivered = {name: tmp_path / name for name in first}, {name: [] for name in first}
+    for tables, readings in ((first, [(1, 1)]), (late, [(1, 2), (4, 1), (5, 0)])):
+        for name, rows in tables.items():
+            deliver(input_table(name, rows), source[name])
+            delivered[name] += rows
+        result = JOBS["stream_rides_with_weather"](spark, source, outputs)
+        assert_rows(result.select("count_id", "readings"), readings)
+        folder = write_inputs(tmp_path / "in", delivered)
+        assert_matches_sql(result, "stream_rides_with_weather", folder)
+    assert rows_read_from_logs == [0, 2]
+
+
 def test_live_demand_is_published_at_the_present_hour_before_any_weather(
     spark, outputs, tmp_path, monkeypatch
 ):
